@@ -85,12 +85,12 @@ class Projection:
         if not 1 <= components <= dimension:
             raise ValueError(f"the components must number from 1 to {dimension}, not {components}")
 
-        def moments_of(matrix: np.ndarray) -> np.ndarray:
+        def moments_of(batch: pa.RecordBatch) -> np.ndarray:
             # With a leading 1, one product holds the count, the sums and the sums of products.
-            padded = np.column_stack([np.ones(len(matrix)), matrix])
+            padded = np.column_stack([np.ones(len(batch)), to_matrix(batch["vector"], dimension)])
             return padded.T @ padded
 
-        totals = total_of(entries, moments_of, (dimension + 1, dimension + 1))
+        totals = total_of(entries.select("vector"), moments_of, (dimension + 1, dimension + 1))
         moments = totals / max(totals[0, 0], 1)
         mean = moments[0, 1:]
         _, by_rising_variance = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean))

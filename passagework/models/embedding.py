@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from passagework.functions.arrow import to_matrix, to_vectors, unit_rows
 from passagework.functions.text import digest, tokens
 from passagework.functions.vectors import norm, vector_sum
+from passagework.models.neural import BatchedModel
 from passagework.operators.skew import salted_join
 from passagework.sources.scratch import stage
 
@@ -56,18 +57,21 @@ class TokenVectorModel:
 
         @F.arrow_udf("array<float>")
         def sum_token_vectors(texts: pa.Array) -> pa.Array:
-            vocabulary, by_dimension = shared.value
-            words, owners = batch_tokens(texts)
-            places = pc.index_in(words, value_set=vocabulary)
-            filled, starts = np.unique(owners[np.asarray(places.is_valid())], return_index=True)
-            places = np.asarray(places.drop_null()).astype(np.intp)
-            sums = np.zeros((len(texts), len(by_dimension)))
-            for position, weights in enumerate(by_dimension):
-                sums[filled, position] = np.add.reduceat(weights[places].astype(float), starts)
-            return _finish(sums, texts)
+            return _finish(_token_sums(texts, *shared.value), texts)
 
         return rows.withColumn(vector, sum_token_vectors(text))
 
+    def as_batched(self) -> BatchedModel:
+        """The same model behind the calls that a neural one gets, to stand in for one."""
+        shared = self._shared
+        if shared is None:
+            raise ValueError("the weights are too large to be loaded into a task")
+
+        def encode(texts: list[str]) -> np.ndarray:
+            return unit_rows(_token_sums(pa.array(texts), *shared.value))
+
+        return BatchedModel(lambda: encode, self.dimension)
+
     def _embed_by_join(self, rows: DataFrame, text: str, vector: str) -> DataFrame:
         keyed = stage(
             rows.withColumns({"_text": digest(text), "_row": F.monotonically_increasing_id()})
@@ -134,5 +138,16 @@ def batch_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), np.asarray(owners.filter(filled))
 
 
+def _token_sums(texts: pa.Array, vocabulary: pa.Array, by_dimension: np.ndarray) -> np.ndarray:
+    words, owners = batch_tokens(texts)
+    places = pc.index_in(words, value_set=vocabulary)
+    filled, starts = np.unique(owners[np.asarray(places.is_valid())], return_index=True)
+    known = np.asarray(places.drop_null()).astype(np.intp)
+    sums = np.zeros((len(texts), len(by_dimension)))
+    for position, weights in enumerate(by_dimension):
+        sums[filled, position] = np.add.reduceat(weights[known].astype(np.float64), starts)
+    return sums
+
+
 def _finish(sums: np.ndarray, texts: pa.Array) -> pa.Array:
     return to_vectors(unit_rows(sums).astype(np.float32), nulls=texts.is_null())

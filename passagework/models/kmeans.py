@@ -100,12 +100,13 @@ def _lloyd_pass(
     """The means of the centres' clusters, and the squared error around centres and means."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
-    def totals_of_blocks(matrix: np.ndarray) -> np.ndarray:
-        parts = np.hsplit(matrix, len(shared.value))
+    def totals_of_blocks(batch: pa.RecordBatch) -> np.ndarray:
+        parts = np.hsplit(to_matrix(batch["vector"]), len(shared.value))
         return np.vstack(list(map(_cluster_totals, parts, shared.value)))
 
     stacked = np.vstack(centres)
-    totals = total_of(vectors, totals_of_blocks, (len(stacked), stacked.shape[1] + 2))
+    shape = (len(stacked), stacked.shape[1] + 2)
+    totals = total_of(vectors.select("vector"), totals_of_blocks, shape)
     shared.unpersist()
     shifts, error = _shifts(totals), totals[:, 1].sum()
     means = np.split(stacked + shifts, np.cumsum([len(block) for block in centres])[:-1])

@@ -1,4 +1,4 @@
-"""Fixed-size statistics of a vector column, summed over the cluster."""
+"""Fixed-size statistics of a table, summed over the cluster."""
 
 from collections.abc import Callable, Iterator
 
@@ -11,9 +11,9 @@ from passagework.functions.vectors import vector_sum
 
 
 def total_of(
-    vectors: DataFrame, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]
+    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:
-    """Sum a statistic of batches of the ``vector`` column, which is a matrix of this shape.
+    """Sum a statistic of batches of rows, which is a matrix of this shape.
 
     Tasks add up their batches, and a shuffle by matrix row adds up the tasks. So only one
     matrix is collected, however many tasks there are.
@@ -22,12 +22,12 @@ def total_of(
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in filter(len, batches):
-            total += statistic(to_matrix(batch["vector"]).astype(np.float64))
-        rows = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch({"row": rows, "sums": to_vectors(total[rows])})
+            total += statistic(batch)
+        filled = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch({"row": filled, "sums": to_vectors(total[filled])})
 
-    partial = vectors.select("vector").mapInArrow(add_batches, "row bigint, sums array<double>")
-    rows = partial.groupBy("row").agg(vector_sum("sums", shape[1]).alias("sums")).toArrow()
+    partial = rows.mapInArrow(add_batches, "row bigint, sums array<double>")
+    summed = partial.groupBy("row").agg(vector_sum("sums", shape[1]).alias("sums")).toArrow()
     total = np.zeros(shape)
-    total[np.asarray(rows["row"])] = to_matrix(rows["sums"], shape[1])
+    total[np.asarray(summed["row"])] = to_matrix(summed["sums"], shape[1])
     return total

@@ -23,15 +23,17 @@ def salted_join(
     *,
     spread_by: list[str],
     rows_per_salt: int = ROWS_PER_SALT,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join in which ``rows`` may hold a key any number of times.
 
     The rows of a frequent key are dealt over salts by the columns ``spread_by``, which should
     tell them apart, and its lookup rows are copied to each salt. Other keys are not copied.
     Salts depend on the data alone, so a task that runs again sends each row the same way.
+    Keys are counted in ``rows``, or in ``counted`` if that has them too and is cheaper to read.
     """
     hashed = F.xxhash64(key)
-    sizes = rows.groupBy(hashed.alias("_key")).agg(
+    sizes = (rows if counted is None else counted).groupBy(hashed.alias("_key")).agg(
         F.ceil(F.count("*") / rows_per_salt).alias("_salts")
     )
     frequent = largest_groups(sizes.where(F.col("_salts") > 1), F.col("_salts"))

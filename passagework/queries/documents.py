@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from passagework.functions.paths import base_name
 from passagework.functions.splitting import Splitter
-from passagework.operators import chunking, corpus_reports, extraction
+from passagework.operators import chunking, corpus_reports, extraction, layout
 from passagework.plans import ingest
 from passagework.queries.inputs import new_location, new_table
 from passagework.sources.files import read_folder, write_folder
@@ -36,6 +36,11 @@ def extract_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.file_items(read_spread(spark, data_dir, "source_files"))
 
 
+def extract_layout_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paragraphs and pictures of the PDF files, tagged or not, in reading order."""
+    return layout.layout_items(read_spread(spark, data_dir, "source_files"))
+
+
 def extract_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled text items of the web pages."""
     return extraction.page_items(read_spread(spark, data_dir, "pages"))

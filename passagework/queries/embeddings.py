@@ -1,7 +1,10 @@
 """Embedding questions and chunks, and changing the model."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from passagework.models.neural import BatchedModel, onnx_encoder
 from passagework.operators import chunking, search
 from passagework.operators.evaluation import hit_overlap
 from passagework.operators.records import flatten
@@ -25,6 +28,22 @@ def embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedded.select("query_id", "embedding")
 
 
+def embed_with_neural_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed the parsed documents' chunks by bounded, retried calls to an encoder.
+
+    The settings ``spark.passagework.onnx.folder`` and ``spark.passagework.onnx.dimension`` name a
+    pretrained network. Without them the token vectors stand in for one.
+    """
+    if folder := spark.conf.get("spark.passagework.onnx.folder", None):
+        dimension = int(spark.conf.get("spark.passagework.onnx.dimension"))
+        model = BatchedModel(partial(onnx_encoder, folder), dimension)
+    else:
+        model = current_model(spark, data_dir).as_batched()
+    chunks = chunking.describe(chunking.item_chunks(read_table(spark, data_dir, "text_items")))
+    embedded = model.embed(chunks, "chunk", "embeddings")
+    return embedded.select("path", "metadata.chunk_index", "id", "embeddings")
+
+
 def embed_changed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for the parsed documents' chunks, taken from the index where it has the text."""
     chunks = chunking.item_chunks(read_table(spark, data_dir, "text_items"))

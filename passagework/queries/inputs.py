@@ -20,14 +20,10 @@ DIMENSION = 64
 NEXT_DIMENSION = 96
 
 
-def current_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    weights = read_table(spark, data_dir, "token_vectors")
-    return weights.select("token", F.col("vector_v1").alias("vector"))
-
-
 def current_model(spark: SparkSession, data_dir: str) -> TokenVectorModel:
     """The model in whose space the index lies."""
-    return TokenVectorModel(current_weights(spark, data_dir), DIMENSION)
+    weights = read_table(spark, data_dir, "token_vectors").withColumnRenamed("vector_v1", "vector")
+    return TokenVectorModel(weights, DIMENSION)
 
 
 def next_model(spark: SparkSession, data_dir: str) -> TokenVectorModel:
