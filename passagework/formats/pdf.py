@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import regex
 
 # The label of each marked-content tag. Any other tag is labelled "other".
-LABELS = {
+_LABELS = {
     b"/P": "text",
     b"/Title": "title",
     b"/H1": "section_header",
@@ -20,40 +20,36 @@ LABELS = {
     b"/Note": "footnote",
     b"/Formula": "formula",
 }
-SHOW_TEXT = (b"Tj", b"TJ", b"'", b'"')
-
 # What a backslash and these characters stand for in a string; any other stands for itself.
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 # The five bytes that Windows-1252 leaves undefined keep their own code point.
-_WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(256))
+_WINDOWS_1252 = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(256))
 
-_LITERAL = rb"(?P<literal>\((?:[^()\\]++|\\.|(?&literal))*+\))"
-_NAME = rb"/[^\s()<>\[\]{}/%]*+"
+# The syntax of a string, whose parentheses may nest, of a name, and of a comment.
+SYNTAX = {
+    b"literal": rb"(?P<literal>\((?:[^()\\]++|\\.|(?&literal))*+\))",
+    b"name": rb"/[^\s()<>\[\]{}/%]*+",
+    b"comment": rb"%[^\r\n]*+",
+}
 _STREAM = regex.compile(rb">>\s*stream\r?\n")
 _LENGTH = regex.compile(rb"/Length\s+(\d+)(\s+\d+\s+R)?")
-_TAG = regex.compile(_NAME)
-_STRING = regex.compile(rb"(?s)" + _LITERAL + rb"|<(?P<hex>[\s0-9A-Fa-f]*)>|%[^\r\n]*")
 _ESCAPE = regex.compile(rb"(?s)\\(?:([0-7]{1,3})|\r\n?|\n|(.))")
-_OPERATION = regex.compile(
-    rb"(?s)(?P<operands>(?:[\s\d.+\-\[\]]++|%b|%b|<<|>>|<[^>]*+>|%%[^\r\n]*+|true|false|null)*+)"
-    rb"(?P<operator>BI\s.*?[\s>]EI\b|[A-Za-z][A-Za-z*]*+|.|\Z)" % (_LITERAL, _NAME)
+_BLOCK = regex.compile(
+    rb"(?s)(%(name)b)\s*(?:BMC|(?:<<[^>]*>>|%(name)b)\s*BDC)"
+    rb"((?:[^(E%%/]++|%(literal)b|%(comment)b|%(name)b|E(?!MC))*+)" % SYNTAX
+)
+_STRING = regex.compile(
+    rb"(?s)(?:%(literal)b|<([\s0-9A-Fa-f]*)>)[\s\d.+\-\]]*+(T[jJ]|['\"])?|%(comment)b" % SYNTAX
 )
 
 
 def read_items(content: bytes) -> list[tuple[str, str]]:
     """One item per marked-content block: its label, and the strings it shows, joined by spaces."""
-    blocks: list[tuple[str, list[str]]] = []
-    inside = False
-    for stream in content_streams(content):
-        for operands, operator in operations(stream):
-            if operator in SHOW_TEXT and inside:
-                blocks[-1][1].append(shown_text(operands))
-            elif operator in (b"BMC", b"BDC"):
-                blocks.append((tag_label(operands), []))
-                inside = True
-            elif operator == b"EMC":
-                inside = False
-    return [(label, " ".join(strings)) for label, strings in blocks]
+    return [
+        (tag_label(tag), shown_text(instructions))
+        for stream in content_streams(content)
+        for tag, instructions, _ in _BLOCK.findall(stream)
+    ]
 
 
 def content_streams(content: bytes) -> Iterator[bytes]:
@@ -70,27 +66,24 @@ def content_streams(content: bytes) -> Iterator[bytes]:
         yield zlib.decompress(data) if b"/FlateDecode" in header else data
 
 
-def operations(stream: bytes) -> Iterator[tuple[bytes, bytes]]:
-    """The unparsed operands and the operator of each instruction; an inline image is one."""
-    return (match.group("operands", "operator") for match in _OPERATION.finditer(stream))
-
-
-def tag_label(operands: bytes) -> str:
-    """The label that the operands of a marked-content instruction stand for."""
-    tag = _TAG.search(operands)
-    return LABELS.get(tag[0] if tag else b"", "other")
-
-
-def shown_text(operands: bytes) -> str:
-    """The text in the operands of an instruction that shows text."""
-    shown = b""
-    for string in _STRING.finditer(operands):
-        if string["literal"]:
-            shown += _ESCAPE.sub(_unescape, string[0][1:-1])
-        elif string["hex"]:
-            digits = "".join(string["hex"].decode().split())
-            shown += bytes.fromhex(digits + "0" * (len(digits) % 2))
-    return codecs.charmap_decode(shown, "strict", _WINDOWS_1252)[0]
+def tag_label(tag: bytes) -> str:
+    """The label that a marked-content tag stands for."""
+    return _LABELS.get(tag, "other")
+
+
+def shown_text(instructions: bytes) -> str:
+    """What these instructions show, with a space between the text of one and that of the next."""
+    shown, pending = [], b""
+    for literal, hexadecimal, operator in _STRING.findall(instructions):
+        if hexadecimal:
+            digits = "".join(hexadecimal.decode().split())
+            pending += bytes.fromhex(digits + "0" * (len(digits) % 2))
+        else:
+            pending += _ESCAPE.sub(_unescape, literal[1:-1])
+        if operator:
+            shown.append(pending)
+            pending = b""
+    return codecs.charmap_decode(b" ".join(shown), "strict", _WINDOWS_1252)[0]
 
 
 def _unescape(escape: "regex.Match") -> bytes:

@@ -1,12 +1,20 @@
 """Where the text of a simple PDF file stands on its pages, whether or not it is tagged."""
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import regex
+
 from passagework.formats import pdf
 
-_NUMBER = re.compile(rb"(?<![^\s\]])[-+]?(?:\d+\.?\d*|\.\d+)")
+_SHOW_TEXT = (b"Tj", b"TJ", b"'", b'"')
+# An instruction's unparsed operands and its operator. An inline image is one operator.
+_INSTRUCTION = regex.compile(
+    rb"(?s)((?:[\s\d.+\-\[\]]++|%(literal)b|%(name)b|<<|>>|<[^>]*+>|%(comment)b|true|false)*+)"
+    rb"(BI\s.*?[\s>]EI\b|[A-Za-z][A-Za-z*]*+|.|\Z)" % pdf.SYNTAX
+)
+_NAME = regex.compile(pdf.SYNTAX[b"name"])
+_NUMBER = regex.compile(rb"(?<![^\s\]])[-+]?(?:\d+\.?\d*|\.\d+)")
 
 
 class Line(NamedTuple):
@@ -50,12 +58,12 @@ def _page_lines(page: int, stream: bytes) -> Iterator[Line]:
     frames, pen = [_Frame()], _Frame()
     size = leading = 0.0
     block = tag = None
-    for number, (operands, operator) in enumerate(pdf.operations(stream)):
+    for number, (operands, _, operator) in enumerate(_INSTRUCTION.findall(stream)):
         if operator in (b"T*", b"'", b'"'):
             pen = pen.then(0, -leading)
-        if operator in pdf.SHOW_TEXT:
-            at = frames[-1].then(*pen)
-            yield Line(page, at.x, at.y, abs(size * at.up), pdf.shown_text(operands), block, tag)
+        if operator in _SHOW_TEXT:
+            at, text = frames[-1].then(*pen), pdf.shown_text(operands + operator)
+            yield Line(page, at.x, at.y, abs(size * at.up), text, block, tag)
             continue
         match operator[:2], [float(value) for value in _NUMBER.findall(operands)]:
             case b"BT", _:
@@ -76,8 +84,8 @@ def _page_lines(page: int, stream: bytes) -> Iterator[Line]:
                 frames.append(frames[-1])
             case b"Q", _ if len(frames) > 1:
                 frames.pop()
-            case b"BM" | b"BD", _:
-                block, tag = number, pdf.tag_label(operands)
+            case b"BM" | b"BD", _ if name := _NAME.search(operands):
+                block, tag = number, pdf.tag_label(name[0])
             case b"EM", _:
                 block = tag = None
             case b"BI" | b"Do", _:

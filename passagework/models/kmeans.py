@@ -40,15 +40,17 @@ def fit(
     *,
     rows: int,
     blocks: int = 1,
-    even_sizes: bool = False,
+    far_share: float = 1.0,
     tolerance: float = 0.01,
     max_passes: int = 50,
 ) -> Clustering:
     """Find at most ``clusters`` clusters in each of ``blocks`` equal parts of the vectors.
 
     ``rows`` is about how many vectors there are. Passes end when moving every vector to its
-    nearest mean would lower the squared error by at most the share ``tolerance``. Centres start
-    far apart (k-means++), which gives the least error, or for ``even_sizes`` at random vectors.
+    nearest mean would lower the squared error by at most the share ``tolerance``.
+
+    The share ``far_share`` of the centres starts far from the others (k-means++), which gives the
+    least error but favours outliers. The rest start at random vectors, which gives even sizes.
     """
     if clusters * dimension > MAX_CENTRE_VALUES:
         raise ValueError(f"{clusters} centres of {dimension} values are too many to broadcast")
@@ -58,7 +60,7 @@ def fit(
         nothing = [np.zeros((1, dimension // blocks))] * blocks
         return Clustering(nothing, nothing)
 
-    anchors = _starting_centres(vectors, dimension, clusters, rows, blocks, even_sizes)
+    anchors = _starting_centres(vectors, dimension, clusters, rows, blocks, far_share)
     means, _, error_at_means = _lloyd_pass(vectors, anchors)
     for _ in range(max_passes - 1):
         next_means, error_after_moving, next_error = _lloyd_pass(vectors, means)
@@ -70,7 +72,9 @@ def fit(
 
 def centre_scores(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances from each row to each centre, less the row's own squared length."""
-    return squared_lengths(centres) - 2 * (matrix @ centres.T)
+    scores = (-2.0 * matrix.astype(np.float64, copy=False)) @ centres.T
+    scores += squared_lengths(centres)
+    return scores
 
 
 def nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -114,7 +118,7 @@ def _lloyd_pass(
 
 
 def _starting_centres(
-    vectors: DataFrame, dimension: int, clusters: int, rows: int, blocks: int, even_sizes: bool
+    vectors: DataFrame, dimension: int, clusters: int, rows: int, blocks: int, far_share: float
 ) -> list[np.ndarray]:
     size = min(_SAMPLE_PER_CLUSTER * clusters, _MAX_SAMPLE_VALUES // dimension)
     sample = vectors.select("vector").sample(min(1.0, size / rows), _SEED)
@@ -123,7 +127,7 @@ def _starting_centres(
 
     def cluster_sample(block: pa.Table) -> pa.Table:
         matrix = to_matrix(block["part"], width).astype(np.float64)
-        centres = _seeds(np.unique(matrix, axis=0), clusters, even_sizes)
+        centres = _seeds(np.unique(matrix, axis=0), clusters, far_share)
         affordable = _MAX_SAMPLE_MULTIPLICATIONS // (matrix.size * len(centres))
         for _ in range(min(_MAX_SAMPLE_STEPS, affordable)):
             centres = centres + _shifts(_cluster_totals(matrix, centres))
@@ -139,13 +143,14 @@ def _starting_centres(
     return [to_matrix(found.filter(pc.field("block") == b)["centre"]) for b in range(blocks)]
 
 
-def _seeds(distinct: np.ndarray, clusters: int, even_sizes: bool) -> np.ndarray:
+def _seeds(distinct: np.ndarray, clusters: int, far_share: float) -> np.ndarray:
+    if len(distinct) <= clusters:
+        return distinct
     random = np.random.default_rng(_SEED)
-    if even_sizes or len(distinct) <= clusters:
-        return random.permutation(distinct)[:clusters]
-    chosen = [random.integers(len(distinct))]
-    gaps = np.full(len(distinct), np.inf)
+    chosen = list(random.permutation(len(distinct))[: max(1, round(clusters * (1 - far_share)))])
+    seeds = distinct[chosen]
+    gaps = squared_lengths(distinct - seeds[nearest_centre(distinct, seeds)])
     while len(chosen) < clusters:
-        gaps = np.minimum(gaps, squared_lengths(distinct - distinct[chosen[-1]]))
         chosen.append(random.choice(len(distinct), p=gaps / gaps.sum()))
+        gaps = np.minimum(gaps, squared_lengths(distinct - distinct[chosen[-1]]))
     return distinct[chosen]

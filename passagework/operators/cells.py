@@ -4,6 +4,8 @@ Queries and entries are as in ``operators.nearest``. Distances are always the tr
 approximate is which entries are looked at.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,9 @@ from passagework.operators.skew import first_rows
 DEFAULT_RECALL = 0.97
 TUNING_QUERIES = 512
 
+# A cell is crowded if it holds this many times the mean number of entries.
+_CROWDING = 8
+
 
 def assign_cells(entries: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add ``cell``, the number of the nearest centre."""
@@ -63,9 +68,11 @@ class Cells:
         Further cells are probed where those hold fewer than ``k`` entries.
         """
         probed = queries.withColumn("cell", F.explode(self._cells_to_probe(k, F.lit(probes))))
-        # However often a vector was copied, only its k smallest ids can be hits.
-        copies = ["cell", F.xxhash64("vector")]
-        entries = first_rows(self._entries_for(probed), copies, ["id"], k).drop("rank")
+        entries = self._without_surplus_copies(k)
+        if queries.limit(len(self._numbers)).count() < len(self._numbers):
+            # So few queries may leave most cells unprobed, and those need not be read.
+            wanted = probed.select("cell").distinct().toArrow()["cell"]
+            entries = entries.where(_in_cells(wanted.to_pylist()))
         return nearest_in_tiles(probed, entries, Selection(k), scope="cell")
 
     def neighbours(self, k: int, recall: float = DEFAULT_RECALL) -> DataFrame:
@@ -79,12 +86,14 @@ class Cells:
             F.col("owner").alias("id"), "rank", F.col("id").alias("neighbor_id"), "distance"
         )
 
-    def _entries_for(self, probed: DataFrame) -> DataFrame:
-        """Leave the other cells unread if there are fewer probes in all than cells."""
-        some = probed.select("cell").limit(len(self._numbers)).toArrow()["cell"]
-        if len(some) == len(self._numbers):
+    def _without_surplus_copies(self, k: int) -> DataFrame:
+        """Copies of one vector crowd their cell, but only their ``k`` smallest ids can be hits."""
+        crowded = self._numbers[self._sizes * len(self._sizes) > _CROWDING * self._sizes.sum()]
+        if not len(crowded):
             return self._entries
-        return self._entries.where(F.col("cell").isin(some.unique().to_pylist()))
+        in_crowded = _in_cells(crowded)
+        thinned = first_rows(self._entries.where(in_crowded), [F.xxhash64("vector")], ["id"], k)
+        return self._entries.where(~in_crowded).union(thinned.drop("rank"))
 
     def _cells_to_probe(self, k: int, probes: Column) -> Column:
         shared, numbers, sizes = self._centres, self._numbers, self._sizes
@@ -106,3 +115,8 @@ class Cells:
             return pa.ListArray.from_arrays(offsets, numbers[order[taken]])
 
         return nearest_cells("vector", probes)
+
+
+def _in_cells(numbers: Iterable[int]) -> Column:
+    listed = ", ".join(map(str, numbers))
+    return F.expr(f"cell IN ({listed})") if listed else F.lit(False)

@@ -1,7 +1,7 @@
 """Reading exported JSON Lines that may be damaged.
 
-Both readers take ``(line_id, line)`` rows and add a boolean ``good`` and the line's fields. The
-fields of a line that is not good mean nothing, however much of it was readable.
+Both readers take ``(line_id, line)`` rows and add a boolean ``good`` and the line's fields. Only a
+line that is not good keeps its text, and its fields mean nothing, however much was readable.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -98,7 +98,9 @@ def _field(path: str, data_type: str) -> Column:
 
 
 def _parse(lines: DataFrame, fields: dict[str, Column], good: Column) -> DataFrame:
-    # Filters are not pushed through a generator, so a line is parsed once, not once per check.
+    # Spark copies a column's expression into every filter that uses it, but not a generator's.
+    # So generators of one row make sure that a line is parsed once, and each field converted once.
     value = F.explode(F.array(json.parse_whole("line"))).alias("value")
-    parsed = lines.select("line_id", "line", value).withColumns(fields)
-    return parsed.withColumn("good", good).drop("value")
+    converted = F.inline(F.array(F.struct(*(field.alias(name) for name, field in fields.items()))))
+    parsed = lines.select("line_id", "line", value).select("*", converted).withColumn("good", good)
+    return parsed.withColumn("line", F.when(~F.col("good"), F.col("line"))).drop("value")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from passagework.functions.times import utc_day
 from passagework.functions.vectors import is_finite, is_usable
 from passagework.operators.chunking import chunk_id
+from passagework.operators.skew import first_rows
 
 LOG_COLUMNS = ["id", "chunk", "metadata", "processed_at", "processed_dt", "embeddings"]
 INDEX_COLUMNS = ["id", "chunk", "metadata", "embeddings"]
@@ -28,11 +29,14 @@ def flatten(rows: DataFrame) -> DataFrame:
 def newest_per_id(records: DataFrame) -> DataFrame:
     """The newest record of each id, whole; null ids form one group. See ``recency`` for ties.
 
-    This is one aggregation, so each task sends on at most one row per id, and it also runs on
-    a stream.
+    Each task sends on at most one row per id. On a stream this is a running aggregation.
     """
-    newest = records.groupBy("id").agg(F.min(recency()).alias("newest"))
-    return newest.select("id", from_recency("newest").alias("record")).select("id", "record.*")
+    keyed = records.select("id", recency().alias("recency"))
+    if records.isStreaming:
+        newest = keyed.groupBy("id").agg(F.min("recency").alias("recency"))
+    else:
+        newest = first_rows(keyed, ["id"], ["recency"], 1)
+    return newest.select("id", from_recency("recency").alias("record")).select("id", "record.*")
 
 
 def recency() -> Column:
@@ -41,20 +45,24 @@ def recency() -> Column:
     Ties in time go to the smallest chunk, then day, metadata fields and vector. Null loses
     everywhere, also inside a vector. The order is total, so row order never decides.
     """
-    vector = F.col("embeddings")
-    odd_vector = F.when(~is_finite(vector), vector)
-    order = {
+    scalars = {
         "age": -F.unix_micros("processed_at"),
         "chunk": F.col("chunk"),
         "processed_dt": F.col("processed_dt"),
         **{name: F.col(f"metadata.{name}") for name in METADATA_FIELDS},
-        "vector": F.coalesce(F.transform(odd_vector, _null_last), vector),
     }
     fields = []
-    for name, value in order.items():
+    for name, value in scalars.items():
         fields += [value.isNull().alias(f"no_{name}"), value.alias(name)]
-    no_metadata = F.col("metadata").isNull().alias("no_metadata")
-    return F.struct(*fields, no_metadata, odd_vector.alias("odd_vector"))
+    vector = F.col("embeddings")
+    odd_vector = F.when(~is_finite(vector), vector)
+    return F.struct(
+        *fields,
+        vector.isNull().alias("no_vector"),
+        F.coalesce(F.transform(odd_vector, _null_last), vector).alias("vector"),
+        F.col("metadata").isNull().alias("no_metadata"),
+        odd_vector.alias("odd_vector"),
+    )
 
 
 def _null_last(value: Column) -> Column:

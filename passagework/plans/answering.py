@@ -12,6 +12,7 @@ from passagework.operators import answers, exported_lines, search
 from passagework.operators.nearest import nearest_in_tiles
 from passagework.operators.requests import by_request, request_vectors, unusable_requests
 from passagework.operators.scoring import Selection
+from passagework.plans.concurrency import together
 from passagework.sources.collection import AnswerExport
 from passagework.sources.scratch import Scratch
 from passagework.sources.stored import Batch, StoredTable
@@ -74,6 +75,10 @@ def search_named_sources(
 
 def load_answers(lines: DataFrame, results: StoredTable, quarantine: StoredTable) -> None:
     """Store a row for each result in exported ``(line_id, line)`` rows; set damaged ones aside."""
-    parsed = exported_lines.parse_answer_lines(lines)
-    quarantine.replace(exported_lines.damaged_lines(parsed))
-    results.replace(answers.one_row_per_result(exported_lines.good_lines(parsed)))
+    with Scratch(lines.sparkSession) as scratch:
+        parsed = scratch.stage(exported_lines.parse_answer_lines(lines))
+        together(
+            lines.sparkSession,
+            lambda: quarantine.replace(exported_lines.damaged_lines(parsed)),
+            lambda: results.replace(answers.one_row_per_result(exported_lines.good_lines(parsed))),
+        )

@@ -30,7 +30,7 @@ def search_centres(entries: DataFrame, dimension: int) -> np.ndarray:
     if training_rows < rows:
         entries = stage(entries.select("vector").sample(training_rows / rows, 0))
     clustering = kmeans.fit(
-        entries, dimension, cells, rows=training_rows, even_sizes=True, tolerance=0.05
+        entries, dimension, cells, rows=training_rows, far_share=0, tolerance=0.05
     )
     return clustering.means[0]
 
@@ -63,17 +63,18 @@ class CellIndex:
         """Store a new index.
 
         By default the cells are sized for fast searches. Given a number of ``cells``, they are
-        trained on all entries for the least squared error, and each centre is its cell's mean.
+        trained on all entries for a low squared error, and each centre is its cell's mean.
         """
         if self.exists():
             raise FileExistsError(f"{self.entries.location} exists; build in a new location")
         if cells is None:
             anchors = centres = search_centres(entries, self.dimension)
         else:
-            clustering = kmeans.fit(entries, self.dimension, cells, rows=entries.count())
+            rows = entries.count()
+            clustering = kmeans.fit(entries, self.dimension, cells, rows=rows, far_share=0.5)
             anchors, centres = clustering.anchors[0], clustering.means[0]
-        rows = {"cell": np.arange(len(centres), dtype=np.int32), "centre": to_vectors(centres)}
-        self.centres.replace(self.centres.spark.createDataFrame(pa.table(rows)).coalesce(1))
+        table = {"cell": np.arange(len(centres), dtype=np.int32), "centre": to_vectors(centres)}
+        self.centres.replace(self.centres.spark.createDataFrame(pa.table(table)).coalesce(1))
         self.entries.replace(self._by_cell(entries, anchors))
 
     def upsert(self, entries: DataFrame, batch: Batch | None = None) -> None:

@@ -12,8 +12,9 @@ from passagework.operators import exported_lines
 from passagework.operators.index_reports import stale_entries
 from passagework.operators.reembedding import reembedded
 from passagework.operators.search import entry_vectors
+from passagework.plans.concurrency import together
 from passagework.sources.collection import VectorIndex
-from passagework.sources.scratch import stage
+from passagework.sources.scratch import Scratch, stage
 from passagework.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -42,17 +43,24 @@ def prune(index: VectorIndex, log: DataFrame) -> Pruning:
 
 def restore(lines: DataFrame, index: VectorIndex, quarantine: StoredTable) -> None:
     """Make the index hold the entries of exported ``(line_id, line)`` snapshots."""
-    parsed = exported_lines.parse_snapshot_lines(lines, index.dimension)
-    quarantine.replace(exported_lines.damaged_lines(parsed))
-    index.replace(exported_lines.newest_snapshot_entries(parsed))
+    with Scratch(index.spark) as scratch:
+        parsed = scratch.stage(exported_lines.parse_snapshot_lines(lines, index.dimension))
+        together(
+            index.spark,
+            lambda: quarantine.replace(exported_lines.damaged_lines(parsed)),
+            lambda: index.replace(exported_lines.newest_snapshot_entries(parsed)),
+        )
 
 
 def migrate(old: DataFrame, model: Embedder, new: VectorIndex, set_aside: StoredTable) -> None:
     """Fill a new index from the texts of an old one. Entries without a text are set aside."""
     if model.dimension != new.dimension:
         raise ValueError(f"the model has the dimension {model.dimension}, not {new.dimension}")
-    set_aside.replace(old.where(F.col("chunk").isNull()))
-    new.replace(reembedded(old, model))
+    together(
+        new.spark,
+        lambda: set_aside.replace(old.where(F.col("chunk").isNull())),
+        lambda: new.replace(reembedded(old, model)),
+    )
 
 
 def store_product_codes(

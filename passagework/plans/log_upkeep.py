@@ -12,6 +12,7 @@ from passagework.functions.splitting import Splitter
 from passagework.functions.times import utc_day
 from passagework.operators.history import without_superseded
 from passagework.operators.records import broken_rules
+from passagework.plans.concurrency import together
 from passagework.sources.collection import ChunkLog
 from passagework.sources.scratch import stage
 from passagework.sources.stored import StoredTable
@@ -36,8 +37,11 @@ def validate(
     Returns one row ``(id, processed_at, rule)`` per record and broken rule.
     """
     checked = records.withColumn("rules", broken_rules(dimension, max_chunk_size))
-    quarantine.replace(checked.where(F.size("rules") > 0))
-    clean.replace(checked.where(F.size("rules") == 0).drop("rules"))
+    together(
+        records.sparkSession,
+        lambda: quarantine.replace(checked.where(F.size("rules") > 0)),
+        lambda: clean.replace(checked.where(F.size("rules") == 0).drop("rules")),
+    )
     return quarantine.read().select("id", "processed_at", F.explode("rules").alias("rule"))
 
 
@@ -45,8 +49,8 @@ def compact(log: ChunkLog, keep_from: datetime) -> Compaction:
     """Drop repeats, and superseded records from before ``keep_from``. The snapshot is unchanged."""
     before = log.read()
     log.replace(without_superseded(before, keep_from))
-    kept = log.read().count()
-    counts = Compaction(kept, before.count() - kept)
+    kept, earlier = together(log.spark, log.read().count, before.count)
+    counts = Compaction(kept, earlier - kept)
     logger.info("compacted %s: %s", log.location, counts)
     return counts
 

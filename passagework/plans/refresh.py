@@ -1,6 +1,11 @@
-"""Jobs that bring the vector index up to date from the log."""
+"""Jobs that bring the vector index up to date from the log.
+
+All take the newest record of each id. One without an id or a usable vector is quarantined, and
+no older record stands in for it.
+"""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,6 +14,7 @@ from pyspark.sql import functions as F
 
 from passagework.functions.times import as_utc
 from passagework.operators.records import INDEX_COLUMNS, newest_per_id, rejection
+from passagework.plans.concurrency import together
 from passagework.sources.collection import Collection
 from passagework.sources.scratch import Scratch
 from passagework.sources.stored import Batch
@@ -28,16 +34,16 @@ class RefreshCounts:
 def refresh(
     log: DataFrame, collection: Collection, batch: Batch | None = None, single_file: bool = False
 ) -> RefreshCounts:
-    """Export the newest record of each id as the snapshot, and upsert it into the index.
-
-    A newest record without an id or a usable vector is quarantined, and no older one stands in
-    for it. No entry is deleted.
-    """
+    """Export the newest records as the snapshot, and upsert them. No entry is deleted."""
     with Scratch(collection.spark) as scratch:
-        newest = _newest(log, collection, scratch, batch)
-        collection.snapshot.export(newest.drop("reason"), batch, single_file)
-        collection.index.merge(_entries(newest), batch)
-        return _count(newest, collection)
+        newest = scratch.stage(_newest(log, collection))
+        return _store(
+            newest,
+            collection,
+            batch,
+            lambda: collection.snapshot.export(newest.drop("reason"), batch, single_file),
+            lambda: collection.index.merge(_entries(newest), batch),
+        )
 
 
 def refresh_recent(
@@ -48,40 +54,48 @@ def refresh_recent(
     That day is taken again, because it may have grown since. Earlier partitions are not read,
     and only the upserted entries are written.
     """
-    from_day = from_day or collection.index.notes().get("newest_day", "")
-    recent = log.where(F.col("processed_dt") >= from_day)
-    newest_day = recent.agg(F.max("processed_dt")).first()[0] or from_day
+    index = collection.index
+    from_day = from_day or index.notes().get("newest_day", "")
+    day = F.col("processed_dt")
+    recent = log.where(day >= from_day)
+    # A malformed day may sort after all real ones, and must not hide them from the next refresh.
+    newest_day = recent.where(day.rlike(r"\A\d{4}-\d\d-\d\d\z")).agg(F.max(day)).first()[0]
+    notes = {"newest_day": newest_day or from_day}
     with Scratch(collection.spark) as scratch:
-        newest = _newest(recent, collection, scratch, batch)
-        collection.index.upsert(_entries(newest), batch, notes={"newest_day": newest_day})
-        return _count(newest, collection)
+        newest = scratch.stage(_newest(recent, collection))
+        entries = _entries(newest)
+        return _store(newest, collection, batch, lambda: index.upsert(entries, batch, notes))
 
 
 def rebuild(log: DataFrame, collection: Collection, before: datetime) -> RefreshCounts:
     """Make the index, which need not exist, hold just what was logged before a moment."""
+    index, notes = collection.index, {"newest_day": ""}
+    earlier = log.where(F.col("processed_at") < as_utc(before))
     with Scratch(collection.spark) as scratch:
-        earlier = log.where(F.col("processed_at") < as_utc(before))
-        newest = _newest(earlier, collection, scratch, None)
-        collection.index.replace(_entries(newest), notes={"newest_day": ""})
-        return _count(newest, collection)
+        newest = scratch.stage(_newest(earlier, collection))
+        entries = _entries(newest)
+        return _store(newest, collection, None, lambda: index.replace(entries, notes=notes))
 
 
-def _newest(
-    log: DataFrame, collection: Collection, scratch: Scratch, batch: Batch | None
-) -> DataFrame:
-    """The newest records, each with a ``reason`` if it is rejected; those are quarantined."""
-    reason = rejection(collection.index.dimension)
-    newest = scratch.stage(newest_per_id(log).withColumn("reason", reason))
-    collection.rejected_records.append(newest.where(F.col("reason").isNotNull()), batch)
-    return newest
+def _newest(log: DataFrame, collection: Collection) -> DataFrame:
+    return newest_per_id(log).withColumn("reason", rejection(collection.index.dimension))
 
 
 def _entries(newest: DataFrame) -> DataFrame:
     return newest.where(F.col("reason").isNull()).select(INDEX_COLUMNS)
 
 
-def _count(newest: DataFrame, collection: Collection) -> RefreshCounts:
-    records, rejected = newest.agg(F.count("*"), F.count("reason")).first()
+def _store(
+    newest: DataFrame, collection: Collection, batch: Batch | None, *writes: Callable[[], None]
+) -> RefreshCounts:
+    """Do the writes, quarantine the rejected records, and count."""
+    rejects = newest.where(F.col("reason").isNotNull())
+    (records, rejected), *_ = together(
+        collection.spark,
+        newest.agg(F.count("*"), F.count("reason")).first,
+        lambda: collection.rejected_records.append(rejects, batch),
+        *writes,
+    )
     counts = RefreshCounts(records - rejected, rejected, collection.index.read().count())
     logger.info("refreshed %s: %s", collection.index.location, counts)
     return counts

@@ -47,7 +47,8 @@ def run(
     spark = questions.sparkSession
     collection = Collection(spark, locations, settings.model.dimension)
     # Asking first also refuses a model of the wrong dimension before anything is logged.
-    index_is_done = collection.index.holds(batch)
+    refresh_outputs = (collection.index, collection.snapshot, collection.rejected_records)
+    is_refreshed = all(table.holds(batch) for table in refresh_outputs)
     appended = refreshed = hits = None
 
     if not collection.log.holds(batch):
@@ -56,7 +57,7 @@ def run(
     if stop_after == "log":
         return RunReport(appended)
 
-    if not index_is_done:
+    if not is_refreshed:
         refreshed = refresh(collection.log.read(), collection, batch, single_file)
     if stop_after == "index":
         return RunReport(appended, refreshed)

@@ -3,10 +3,10 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from passagework.models.embedding import TokenVectorModel
 from passagework.operators.search import question_vectors
+from passagework.plans.concurrency import together
 from passagework.plans.ingest import IngestSettings
 from passagework.sources.collection import Collection
 from passagework.sources.scratch import Scratch
@@ -60,8 +60,10 @@ def copied_collection(
 ) -> Collection:
     """A new collection that starts with a copy of chunk_log, of vector_index or of both."""
     collection = new_collection(spark)
+    copies = []
     if log:
-        collection.log.append(read_table(spark, data_dir, "chunk_log"))
+        copies.append(lambda: collection.log.append(read_table(spark, data_dir, "chunk_log")))
     if index:
-        collection.index.replace(read_table(spark, data_dir, "vector_index"))
+        copies.append(lambda: collection.index.replace(read_table(spark, data_dir, "vector_index")))
+    together(spark, *copies)
     return collection

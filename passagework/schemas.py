@@ -18,6 +18,8 @@ SNAPSHOT = (
 
 INDEX = f"id string, chunk string, metadata {METADATA}, embeddings array<float>"
 
+LINES = "line_id bigint, line string"
+
 QUESTIONS = "query_id bigint, query string"
 
 SEARCH_REQUESTS = (

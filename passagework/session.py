@@ -1,7 +1,11 @@
 """A Spark session for the command line and for local work. The library accepts any session."""
 
+import sys
+
 from pyspark.sql import SparkSession
 
+_QUICK_PROCESSES = "-Djdk.lang.Process.launchMechanism=vfork"
+
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:
     """Start a session on this machine, with shuffles and file listing sized for its cores."""
@@ -9,9 +13,12 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("passagework")
         .config("spark.driver.memory", memory)
+        # Without its native library Hadoop starts a process for every local file that it writes.
+        .config("spark.driver.extraJavaOptions", _QUICK_PROCESSES if sys.platform == "linux" else "")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .getOrCreate()

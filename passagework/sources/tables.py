@@ -2,14 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from passagework import schemas
 from passagework.sources.filesystem import Folder, literal
 
+TABLE_SCHEMAS = {
+    "source_files": schemas.FILES,
+    "ingest_requests": "run_id bigint, requested_at timestamp, input_path string",
+    "text_items": schemas.ITEMS,
+    "chunk_log": schemas.LOG,
+    "vector_index": schemas.INDEX,
+    "token_vectors": "token string, vector_v1 array<float>, vector_v2 array<float>",
+    "questions": schemas.QUESTIONS,
+    "search_requests": schemas.SEARCH_REQUESTS,
+    "hit_labels": "request_id bigint, id string, relevant boolean",
+    "snapshot_lines": schemas.LINES,
+    "answer_lines": schemas.LINES,
+    "pages": "page_id bigint, html string",
+    "documents": "doc_id bigint, text string",
+    "benchmark": "item_id bigint, text string",
+}
+
 _LEAST_BYTES_PER_TASK = 128 << 10
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table, whether it is a single file or a folder of files."""
-    return spark.read.parquet(literal(f"{folder}/{name}.parquet"))
+    """Read one table with its schema, whether it is a single file or a folder of files."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal(f"{folder}/{name}.parquet"))
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
