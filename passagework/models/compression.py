@@ -31,7 +31,8 @@ class ProductQuantizer:
     @classmethod
     def fit(cls, entries: DataFrame, dimension: int, blocks: int = 8) -> "ProductQuantizer":
         """Learn up to 256 typical blocks for each block position."""
-        return cls(kmeans.fit(entries, dimension, 256, rows=entries.count(), blocks=blocks).means)
+        clustering = kmeans.fit(entries, dimension, 256, rows=entries.count(), blocks=blocks)
+        return cls([means.astype(np.float32) for means in clustering.means])
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "ProductQuantizer":
@@ -67,7 +68,7 @@ class ProductQuantizer:
         @F.arrow_udf("array<float>")
         def named_blocks(codes: pa.Array) -> pa.Array:
             blocks = [book[column] for book, column in zip(codebooks, to_matrix(codes).T)]
-            return to_vectors(np.hstack(blocks).astype(np.float32))
+            return to_vectors(np.hstack(blocks))
 
         return encoded.withColumn("decoded", named_blocks("codes"))
 

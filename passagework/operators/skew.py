@@ -32,7 +32,7 @@ def salted_join(
     Salts depend on the data alone, so a task that runs again sends each row the same way.
     Keys are counted in ``rows``, or in ``counted`` if that has them too and is cheaper to read.
     """
-    hashed = F.xxhash64(key)
+    hashed = _key_hash(key)
     sizes = (rows if counted is None else counted).groupBy(hashed.alias("_key")).agg(
         F.ceil(F.count("*") / rows_per_salt).alias("_salts")
     )
@@ -54,7 +54,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     This only saves work for a join that follows, and may keep other rows. It counts the wanted
     keys first, and keeps all rows if there are too many to broadcast.
     """
-    hashed = F.xxhash64(*keys)
+    hashed = _key_hash(*keys)
     hashes = wanted.select(hashed.alias("_key")).distinct().limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if hashes.num_rows > MAX_BROADCAST_KEYS:
         return rows
@@ -62,6 +62,11 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(known, hashed == F.col("_key"), "left_semi")
 
 
+def _key_hash(*keys: str) -> Column:
+    """Keys are hashed as text, so that two tables agree even if their number types differ."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
 def first_rows(
     rows: DataFrame, keys: list[str | Column], order: list[str | Column], count: int
 ) -> DataFrame:

@@ -1,25 +1,36 @@
-"""A Spark session for the command line and for local work. The library accepts any session."""
+"""Spark sessions for the command line and for local work. The library accepts any session."""
 
 import sys
 
 from pyspark.sql import SparkSession
 
-_QUICK_PROCESSES = "-Djdk.lang.Process.launchMechanism=vfork"
+# None of these changes a result. A run is many short jobs, and these let them share their
+# generated code and skip the recording of Python call sites.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
-    """Start a session on this machine, with shuffles and file listing sized for its cores."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("passagework")
-        .config("spark.driver.memory", memory)
-        # Without its native library Hadoop starts a process for every local file that it writes.
-        .config("spark.driver.extraJavaOptions", _QUICK_PROCESSES if sys.platform == "linux" else "")
-        .config("spark.sql.shuffle.partitions", cores)
-        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", False)
-        .config("spark.ui.enabled", False)
-        .config("spark.ui.showConsoleProgress", False)
-        .getOrCreate()
-    )
+def submitted_session() -> SparkSession:
+    """The session of an application whose cluster was chosen with ``spark-submit``."""
+    return SparkSession.builder.appName("passagework").config(map=SETTINGS).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "8g", **overrides: str) -> SparkSession:
+    """A session on this machine, with shuffles and file listing sized for its cores."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    if sys.platform == "linux":
+        # Without its native library, Hadoop starts a process for every local file it writes.
+        local["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
+    builder = SparkSession.builder.appName("passagework")
+    return builder.config(map=SETTINGS | local | overrides).getOrCreate()

@@ -97,3 +97,6 @@ class Collection:
         self.rejected_records = StoredTable(
             spark, locations.rejected_records, schemas.REJECTED_RECORDS
         )
+
+    def tables(self) -> list[StoredTable]:
+        return [getattr(self, table.name) for table in fields(Locations)]
