@@ -2,31 +2,26 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from passagework.models.embedding import HashingModel
 from passagework.plans.ingest import IngestSettings
+from passagework.session import local_session
 from passagework.sources.collection import Collection
 from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[4]")
-        .config("spark.driver.memory", "4g")
-        # Tests are short, so compiling early matters more than compiling well.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", False)
-        .config("spark.sql.shuffle.partitions", 4)
-        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4)
+    overrides = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone that is far from UTC, and not by whole hours, shows any dependence on it.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("spark.ui.enabled", False)
-        .config("spark.ui.showConsoleProgress", False)
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # Tests are short, so compiling early matters more than compiling well.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # A failed task runs once more, as it would on a cluster.
+        "spark.master": "local[4,2]",
+    }
+    session = local_session(4, "4g", **overrides)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -5,11 +5,17 @@ import zlib
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from passagework.sources.filesystem import Folder
+from passagework.sources.stored import StoredTable
 
 NOON = datetime(2025, 3, 10, 12, tzinfo=timezone.utc)
 
@@ -58,6 +64,13 @@ def tagged(tag: str, *strings: bytes) -> bytes:
     return b"/%b BMC\nBT /F1 9 Tf 12 TL 50 700 Td\n%b\nET\nEMC\n" % (tag.encode(), shown)
 
 
+def frame(schema: str, rows: list) -> DataFrame:
+    """A DataFrame of tuples or dicts."""
+    row_type = StructType.fromDDL(schema)
+    values = pa.array(rows, pa.struct(to_arrow_schema(row_type)))
+    return SparkSession.active().createDataFrame(pa.Table.from_struct_array(values), row_type)
+
+
 def dicts(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
@@ -72,8 +85,30 @@ def table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def stored_files(stored: StoredTable) -> list[Path]:
+    folders = (Path(folder.removeprefix("file:")) for folder in stored.folders())
+    return [file for folder in folders for file in sorted(folder.rglob("part-*"))]
+
+
+def stored_lines(stored: StoredTable) -> list[str]:
+    return [line for file in stored_files(stored) for line in file.read_text().split("\n")[:-1]]
+
+
+def failing_commit(stored: StoredTable):
+    """While this is active, writes to the table die after their files are written."""
+    create_text = Folder.create_text
+
+    def create_or_fail(folder: Folder, name: str, text: str) -> None:
+        if folder.location == stored.location:
+            raise OSError("the storage went away")
+        create_text(folder, name, text)
+
+    return patch.object(Folder, "create_text", create_or_fail)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for file in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(file)).create_view(file.stem)
         return pa.table(database.sql(statement))
