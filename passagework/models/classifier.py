@@ -42,10 +42,13 @@ def train(examples: DataFrame, location: str) -> Training:
         F.col("target").cast("double").alias("label"),
     )
     if training.isEmpty():
-        raise ValueError("there are no labelled examples to learn from")
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, family="binomial").fit(training)
-    model.save(location)
-    predictions = predict(examples.where(~trains), model)
+        logger.warning("nothing to learn from: %s is not stored, and all odds are even", location)
+        predictions = examples.drop("features").withColumn("probability", F.lit(0.5))
+    else:
+        learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, family="binomial")
+        model = learner.fit(training)
+        model.save(location)
+        predictions = predict(examples.where(~trains), model)
     quality = judge(predictions.where(F.col("target").isNotNull()))
     logger.info("trained %s: %s", location, quality)
     return Training(predictions, quality)

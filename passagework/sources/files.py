@@ -53,8 +53,7 @@ def write_folder(files: DataFrame, folder: str) -> int:
     without content are skipped. A path that would lead out of the folder fails the job.
     """
     root = Folder(files.sparkSession, folder)
-    if root.exists():
-        raise FileExistsError(f"{folder} exists already")
+    root.create()
     location = root.location.removeprefix("file:").replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

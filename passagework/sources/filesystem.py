@@ -27,6 +27,12 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def create(self) -> None:
+        """Create the folder. Fails if it exists."""
+        if self.exists():
+            raise FileExistsError(f"{self.location} exists already")
+        self._files.mkdirs(self._at(""))
+
     def names(self, name: str = "") -> list[str]:
         """The names directly inside a subfolder."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
