@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.functions.text import digest
-from passagework.functions.times import iso_text, utc_day, utc_hour
+from passagework.functions.times import iso_text, utc_day
 from passagework.operators.skew import with_previous
+from passagework.sources.scratch import stage
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -50,9 +51,7 @@ def changed_answers(answers: DataFrame) -> DataFrame:
     runs = answers.groupBy("query", "processed_at").agg(
         F.min("line_id").alias("line_id"), F.min_by(passages, "line_id").alias("texts")
     )
-    paired = with_previous(
-        runs, "query", "processed_at", utc_hour("processed_at"), ["processed_at", "texts"]
-    )
+    paired = with_previous(stage(runs), "query", "processed_at", ["processed_at", "texts"])
     now, before = F.col("texts"), F.col("previous.texts")
     return paired.where(now != before).select(
         "line_id",

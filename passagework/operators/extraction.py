@@ -48,6 +48,13 @@ def page_items(pages: DataFrame) -> DataFrame:
     return _one_row_per_item(_parse(contents, F.lit("html"), {"html": web.read_items}, _ITEM))
 
 
+def page_documents(pages: DataFrame) -> DataFrame:
+    """The items of pages as those of documents, named ``page_ID.html`` since URLs may repeat."""
+    title = F.format_string("page_%d", "page_id")
+    path = F.concat(title, F.lit(".html")).alias("path")
+    return page_items(pages).select(path, title.alias("title"), "item_index", "label", "text")
+
+
 def _one_row_per_item(documents: DataFrame) -> DataFrame:
     keys = documents.drop("items").columns
     items = documents.select(*keys, F.posexplode("items").alias("item_index", "item"))

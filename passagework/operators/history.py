@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.functions.text import digest
-from passagework.functions.times import MICROSECOND, as_utc, period_start, utc_hour
+from passagework.functions.times import MICROSECOND, as_utc, period_start
 from passagework.operators.records import (
     LOG_COLUMNS,
     difference,
@@ -14,6 +14,7 @@ from passagework.operators.records import (
     newest_per_id,
     recency,
 )
+from passagework.operators.skew import with_time_ranges
 
 # Records carry no run id. Those of one document that lie this close belong to one run.
 RUN_GAP = timedelta(seconds=60)
@@ -53,53 +54,51 @@ def changes_since(log: DataFrame, moment: datetime) -> DataFrame:
 def text_versions(log: DataFrame) -> DataFrame:
     """One row per stretch of loads in which an id kept its text, with the period it was current.
 
-    No task needs an id's whole history: loads are compared within each hour, and only one
-    summary row per hour goes into the window that links the hours.
+    No task needs an id's whole history: loads are compared within ranges of time, and only one
+    summary row per range goes into the window that links the ranges.
     """
-    loads = (
-        log.where(F.col("id").isNotNull() & F.col("processed_at").isNotNull())
-        .groupBy("id", "processed_at")
-        .agg(F.min("chunk").alias("chunk"))
-        .withColumn("hour", utc_hour("processed_at"))
+    dated = log.dropna(subset=["id", "processed_at"])
+    loads = dated.groupBy("id", "processed_at").agg(F.min("chunk").alias("chunk"))
+    in_range = Window.partitionBy("id", "time_range").orderBy("processed_at")
+    differs = ~F.col("chunk").eqNullSafe(F.lag("chunk").over(in_range))
+    marked = (
+        with_time_ranges(loads, "processed_at", measured=dated)
+        .withColumn("changed", differs & (F.row_number().over(in_range) > 1))
+        .withColumn("next_at", F.lead("processed_at").over(in_range))
+        .withColumn("changes", F.count_if("changed").over(in_range))
     )
-    in_hour = Window.partitionBy("id", "hour").orderBy("processed_at")
-    differs = ~F.col("chunk").eqNullSafe(F.lag("chunk").over(in_hour))
-    marked = loads.withColumns(
-        {
-            "changed": differs & (F.row_number().over(in_hour) > 1),
-            "next_at": F.lead("processed_at").over(in_hour),
-        }
-    ).withColumn("changes", F.count_if("changed").over(in_hour))
-
-    text = F.coalesce(digest("chunk"), F.lit(b""))
-    hours = marked.groupBy("id", "hour").agg(
-        F.min("processed_at").alias("first_at"),
-        F.min_by(text, "processed_at").alias("first_text"),
-        F.max_by(text, "processed_at").alias("last_text"),
-        F.max("changes").alias("changes"),
-    )
-    by_hour = Window.partitionBy("id").orderBy("hour")
-    opens_version = ~F.col("first_text").eqNullSafe(F.lag("last_text").over(by_hour))
-    links = hours.withColumn("versions", F.col("changes") + opens_version.cast("int")).select(
-        "id",
-        "hour",
-        (F.sum("versions").over(by_hour) - F.col("changes")).alias("first_version"),
-        F.lead("first_at").over(by_hour).alias("next_hour_at"),
-    )
-
     version = (F.col("first_version") + F.col("changes")).cast("int").alias("version")
     return (
-        marked.join(links, ["id", "hour"])
+        marked.join(_link_ranges(marked), ["id", "time_range"])
         .groupBy("id", version)
         .agg(
             F.min("chunk").alias("chunk"),
             F.min("processed_at").alias("valid_from"),
-            F.max_by(F.coalesce("next_at", "next_hour_at"), "processed_at").alias("valid_to"),
+            F.max_by(F.coalesce("next_at", "next_range_at"), "processed_at").alias("valid_to"),
             F.count("*").alias("loads"),
         )
     )
 
 
+def _link_ranges(marked: DataFrame) -> DataFrame:
+    """Per id and time range: the version that it starts in, and when the next range starts."""
+    text = F.coalesce(digest("chunk"), F.lit(b""))
+    ranges = marked.groupBy("id", "time_range").agg(
+        F.min("processed_at").alias("first_at"),
+        F.min_by(text, "processed_at").alias("first_text"),
+        F.max_by(text, "processed_at").alias("last_text"),
+        F.max("changes").alias("changes"),
+    )
+    in_order = Window.partitionBy("id").orderBy("time_range")
+    opens_version = ~F.col("first_text").eqNullSafe(F.lag("last_text").over(in_order))
+    return ranges.withColumn("versions", F.col("changes") + opens_version.cast("int")).select(
+        "id",
+        "time_range",
+        (F.sum("versions").over(in_order) - F.col("changes")).alias("first_version"),
+        F.lead("first_at").over(in_order).alias("next_range_at"),
+    )
+
+
 def run_fragments(log: DataFrame, gap: timedelta = RUN_GAP) -> DataFrame:
     """Sum up each source's records per period of length ``gap``; no run ends inside one."""
     dated = log.select("metadata.source", "metadata.chunk_index", "processed_at").dropna(

@@ -1,5 +1,8 @@
 """Joins and windows that stay balanced when one key holds a large share of the rows."""
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,9 @@ MAX_BROADCAST_KEYS = 100_000
 
 ROWS_PER_SALT = 4096
 
+_RANGES_PER_PARTITION = 8
+_MAX_RANGES = 1 << 15
+
 
 def largest_groups(sizes: DataFrame, size: Column) -> DataFrame:
     """The largest of the groups in ``sizes``, one row per ``_key`` hash, marked for broadcast."""
@@ -55,11 +61,10 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     keys first, and keeps all rows if there are too many to broadcast.
     """
     hashed = _key_hash(*keys)
-    hashes = wanted.select(hashed.alias("_key")).distinct().limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if hashes.num_rows > MAX_BROADCAST_KEYS:
+    hashes = wanted.select(hashed.alias("_key")).distinct()
+    if hashes.count() > MAX_BROADCAST_KEYS:
         return rows
-    known = F.broadcast(rows.sparkSession.createDataFrame(hashes))
-    return rows.join(known, hashed == F.col("_key"), "left_semi")
+    return rows.join(F.broadcast(hashes), hashed == F.col("_key"), "left_semi")
 
 
 def _key_hash(*keys: str) -> Column:
@@ -78,20 +83,36 @@ def first_rows(
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def with_previous(
-    rows: DataFrame, key: str, order: str, segment: Column, columns: list[str]
-) -> DataFrame:
+def with_time_ranges(rows: DataFrame, time: str, measured: DataFrame | None = None) -> DataFrame:
+    """Add ``time_range``, which numbers consecutive ranges of a non-null time column.
+
+    The ranges are cut at quantiles, of ``measured`` if that is cheaper to read, so each holds a
+    small share of the rows however the times bunch up. A window by key and range is then small,
+    and a window by key over one row per range is small too.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
+    micros = F.unix_micros(time).cast("double")
+    times = (rows if measured is None else measured).select(micros.alias("micros"))
+    cuts = times.approxQuantile("micros", [step / count for step in range(1, count)], 0.5 / count)
+    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
+    ranges = Bucketizer(splits=splits, inputCol="_micros", outputCol="time_range")
+    numbered = ranges.transform(rows.withColumn("_micros", micros)).drop("_micros")
+    return numbered.withColumn("time_range", F.col("time_range").cast("int"))
+
+
+def with_previous(rows: DataFrame, key: str, time: str, columns: list[str]) -> DataFrame:
     """Add a struct ``previous`` with columns of the key's preceding row; null for its first.
 
-    ``segment`` cuts the order into ranges, such as hours. Rows find their predecessor inside
-    their segment, and only the first and last row of each segment meet in a window by key.
+    Rows find their predecessor inside their time range, and only the first and the last row of
+    each range meet in a window by key.
     """
-    inside = Window.partitionBy(key, "_segment").orderBy(order)
+    inside = Window.partitionBy(key, "time_range").orderBy(time)
     earlier = F.lag(F.struct(*columns))
-    marked = rows.withColumn("_segment", segment).withColumns(
-        {"previous": earlier.over(inside), "_last": F.lead(order).over(inside).isNull()}
+    marked = with_time_ranges(rows, time).withColumns(
+        {"previous": earlier.over(inside), "_last": F.lead(time).over(inside).isNull()}
     )
     on_edge = F.col("previous").isNull() | F.col("_last")
-    across = earlier.over(Window.partitionBy(key).orderBy(order))
+    across = earlier.over(Window.partitionBy(key).orderBy(time))
     edges = marked.where(on_edge).withColumn("previous", F.coalesce("previous", across))
-    return marked.where(~on_edge).union(edges).drop("_segment", "_last")
+    return marked.where(~on_edge).union(edges).drop("time_range", "_last")

@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passagework.models import body_text
+from passagework.operators.extraction import page_documents
 from passagework.operators.records import flatten
 from passagework.plans import ingest
 from passagework.plans.run import run
@@ -37,6 +39,22 @@ def ingest_parsed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(records)
 
 
+def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the embedded chunks of the web pages' paragraphs, and return them."""
+    scratch, settings = Scratch(spark), default_settings(spark, data_dir)
+    items = scratch.stage(page_documents(read_spread(spark, data_dir, "pages")))
+    return flatten(ingest.load_items(items, new_collection(spark), settings, scratch, RUN_TIME))
+
+
+def ingest_with_guessed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``ingest_parsed_items``, with the unlabelled items that a model takes for body text."""
+    scratch, settings = Scratch(spark), default_settings(spark, data_dir)
+    items, model = read_table(spark, data_dir, "text_items"), scratch.path("model")
+    body_text.train(items, model)
+    labelled = body_text.fill_labels(items, model) if scratch.exists("model") else items
+    return flatten(ingest.load_items(labelled, new_collection(spark), settings, scratch, RUN_TIME))
+
+
 def ingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log only the new and modified files, and report on every file."""
     return ingest.load_changed_files(

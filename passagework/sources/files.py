@@ -19,8 +19,8 @@ def read_folder(
 ) -> DataFrame:
     """One row ``(path, modified_at, content)`` per document under the folder, at any depth.
 
-    Extensions match in any case. Spark skips empty files, and files and folders whose name
-    starts with ``_`` or ``.``. ``folder`` may also name a single file.
+    Extensions match in any case. Empty files are skipped, and so are files and folders whose
+    name starts with ``_`` or ``.``. ``folder`` may also name a single file.
     """
     return _scan(spark, spark.read, folder, extensions)
 
@@ -38,12 +38,16 @@ def watch_folder(
 
 
 def _scan(spark: SparkSession, reader, folder: str, extensions: Iterable[str]) -> DataFrame:
-    if not Folder(spark, folder).exists():
+    root = Folder(spark, folder)
+    if not root.exists():
         raise FileNotFoundError(f"the document folder {folder} does not exist")
     endings = ("".join(f"[{c.lower()}{c.upper()}]" for c in extension) for extension in extensions)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(endings)}}}")
     files = reader.load(literal(folder), "binaryFile", _BINARY_FILE)
-    return files.select("path", F.col("modificationTime").alias("modified_at"), "content")
+    # Spark's own rule for hidden names lets some through, such as "_a=b.pdf".
+    hidden = F.substr("path", F.lit(len(root.location) + 1)).rlike("/[_.]")
+    visible = files.where(~hidden)
+    return visible.select("path", F.col("modificationTime").alias("modified_at"), "content")
 
 
 def write_folder(files: DataFrame, folder: str) -> int:

@@ -107,6 +107,7 @@ class _Tables(random.Random):
             "x/b_chunk_1.txt": f"bola\r\n\r\n\n{self.text(500)}".encode(),
             "_hidden/e.txt": b"gato",
             "x/.f.txt": b"hilo",
+            "x/_g=1.txt": b"hilo",
             "x/scan.pdf": pdf_file(b"q 9 0 0 9 5 7 cm BI /W 1 ID 00> EI Q"),
             "x/form.pdf": pdf_file(tagged("H1", b"casa") + tagged("P", b"\\t\\240")),
             "x/cut.pdf": pdf_file(body)[:-9],

@@ -1,7 +1,7 @@
 """The jobs on raw files, against SQL that starts from a plain reading of those files."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import partial
 
@@ -12,12 +12,13 @@ from pyspark import TaskContext
 
 from passagework import schemas
 from passagework.formats import plain
+from passagework.functions.splitting import Splitter
 from passagework.models.embedding import HashingModel
 from passagework.operators.records import METADATA_FIELDS
 from passagework.plans import ingest
 from passagework.plans.refresh import RefreshCounts
 from passagework.plans.run import RunReport, run
-from passagework.queries import embeddings_sql, index_sql, runs, search_sql, streams
+from passagework.queries import documents, embeddings_sql, index_sql, runs, search_sql, streams
 from passagework.sources.lines import list_questions
 from passagework.sources.scratch import Scratch
 from passagework.sources.stored import StoredTable
@@ -73,6 +74,23 @@ def test_ingesting_files_as_they_arrive(spark, data_dir, records):
     assert_same_rows(streams.stream_ingest_files(spark, data_dir), records)
 
 
+def test_ingesting_pages(spark, sample_dir):
+    expected = defaultdict(list)
+    for page, _, label, text in tuples(documents.extract_page_items(spark, sample_dir)):
+        expected[f"page_{page}.html"] += Splitter().split(text) * (label == "text")
+    assert tuples(runs.ingest_pages(spark, sample_dir), "source", "chunk_index", "chunk") == sorted(
+        (source, *chunk) for source, chunks in expected.items() for chunk in enumerate(chunks)
+    )
+
+
+def test_guessed_labels_add_unlabelled_text_and_lose_none(spark, sample_dir):
+    chunks = defaultdict(set)
+    for item in table(sample_dir, "text_items"):
+        chunks[item["label"]].update(Splitter().split(item["text"] or ""))
+    logged = {row["chunk"] for row in dicts(runs.ingest_with_guessed_labels(spark, sample_dir))}
+    assert chunks["text"] < logged < chunks["text"] | chunks[None]
+
+
 def test_ingesting_changed_files(spark, data_dir, records):
     loads = run_sql(data_dir, "SELECT metadata.source, max(processed_at) FROM chunk_log GROUP BY 1")
     last_loads = dict(row.values() for row in dicts(loads))

@@ -53,11 +53,15 @@ def test_a_long_document_is_numbered_by_many_tasks(shuffling):
     assert largest_share(item_chunks(items, items_per_block=64).where("chunk_index >= 0")) < 0.2
 
 
-def test_predecessors_are_found_across_segments(spark):
-    rows = half_hot(spark, 3000).withColumn("value", F.nullif(F.col("id") % 3, F.lit(0)))
-    previous = F.lag(F.struct("value")).over(Window.partitionBy("key").orderBy("id"))
-    found = skew.with_previous(rows, "key", "id", F.floor(F.sqrt("id")), ["value"])
+def test_predecessors_are_found_by_many_tasks_even_if_times_bunch_up(shuffling):
+    micros = F.when(F.col("key") == 0, F.col("id")).otherwise(F.col("id") * 10**9)
+    rows = half_hot(shuffling, 6000).withColumns(
+        {"time": F.timestamp_micros(micros), "value": F.nullif(F.col("id") % 3, F.lit(0))}
+    )
+    previous = F.lag(F.struct("value")).over(Window.partitionBy("key").orderBy("time"))
+    found = skew.with_previous(rows, "key", "time", ["value"])
     assert_same_rows(found, rows.withColumn("previous", previous))
+    assert largest_share(found) < 0.2
 
 
 def test_a_prefilter_keeps_all_rows_beyond_its_bound(spark, monkeypatch):
