@@ -14,8 +14,8 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int | None = None)
     sizes = np.asarray(pc.list_value_length(vectors))
     if dimension is None:
         dimension = int(sizes[0]) if len(sizes) else 0
-    if (sizes != dimension).any():
-        raise ValueError(f"vector dimensions differ: {dimension} and {sizes[sizes != dimension][0]}")
+    if len(others := sizes[sizes != dimension]):
+        raise ValueError(f"vector dimensions differ: {dimension} and {others[0]}")
     matrix = np.asarray(pc.list_flatten(vectors)).reshape(len(sizes), dimension)
     if not np.isfinite(matrix).all():
         raise ValueError("a vector holds a null, NaN or infinite value")

@@ -84,11 +84,10 @@ def nearest_in_tiles(
 
     def score_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for tile in sorted_groups(batches, _TILE):
-            split = pc.index(tile["_is_query"], True).as_py()
-            if split > 0:
-                yield score_block(
-                    tile[split:].select(query_columns), tile[:split].select(entry_columns), selection
-                )
+            first_query = pc.index(tile["_is_query"], True).as_py()
+            if first_query > 0:
+                entry_block = tile[:first_query].select(entry_columns)
+                yield score_block(tile[first_query:].select(query_columns), entry_block, selection)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits = score_tiles(batches)

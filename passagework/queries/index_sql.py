@@ -37,7 +37,8 @@ STALE_ENTRIES = f"""
     )
     SELECT id, source, chunk_index, last_index
     FROM {FLAT_INDEX}
-    JOIN (SELECT source, max(chunk_index) AS last_index FROM last_run GROUP BY source) USING (source)
+    JOIN (SELECT source, max(chunk_index) AS last_index FROM last_run GROUP BY source)
+        USING (source)
     WHERE chunk_index > last_index
 """
 

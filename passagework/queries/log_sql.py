@@ -17,7 +17,7 @@ BROKEN_RULES = " UNION ALL ".join(
         "no_id": "id IS NULL",
         "no_text": "chunk IS NULL OR chunk = ''",
         "too_long": "length(chunk) > 750",
-        "no_metadata": "source IS NULL OR chunk_index IS NULL OR title IS NULL OR chunk_size IS NULL",
+        "no_metadata": "(source || chunk_index || title || chunk_size) IS NULL",
         "no_time": "processed_at IS NULL OR processed_dt IS NULL",
         "bad_vector": f"NOT {usable('embeddings')}",
         "wrong_id": "id <> source || '_chunk_' || chunk_index",

@@ -24,7 +24,8 @@ def _nearest_of_each(column: str) -> str:
 
 def _request_pairs(condition: str) -> str:
     return f"""(
-        SELECT request_id, id, chunk AS text, {distance("query_embedding", "embeddings")} AS distance
+        SELECT request_id, id, chunk AS text,
+               {distance("query_embedding", "embeddings")} AS distance
         FROM (SELECT DISTINCT * FROM search_requests WHERE {usable("query_embedding")}) AS request
         JOIN {FLAT_INDEX} AS entry ON {condition}
     )"""

@@ -111,7 +111,9 @@ def _scaled(texts: str, contributions: str, dimension: int) -> str:
             SELECT text, unnest(regexp_extract_all(lower(text), '\pL+')) AS token
             FROM (SELECT DISTINCT text FROM texts)
         ),
-        sums AS (SELECT text, place, sum(value::DOUBLE) AS value FROM ({contributions}) GROUP BY ALL),
+        sums AS (
+            SELECT text, place, sum(value::DOUBLE) AS value FROM ({contributions}) GROUP BY ALL
+        ),
         vectors AS (
             SELECT text, map(list(place), list(value)) AS sums, sqrt(sum(value * value)) AS size
             FROM sums GROUP BY text

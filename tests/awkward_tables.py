@@ -21,7 +21,7 @@ LIMITS = [(2, 17, 0), (2, 17, 12), (3, 1, 0), (3, 15, 0)]
 _VECTOR = pa.list_(pa.float32())
 _TIME = pa.timestamp("us", "UTC")
 _METADATA = pa.struct(
-    {"source": pa.string(), "chunk_index": pa.int32(), "title": pa.string(), "chunk_size": pa.int32()}
+    dict(source=pa.string(), chunk_index=pa.int32(), title=pa.string(), chunk_size=pa.int32())
 )
 _TYPES = {
     **dict.fromkeys(["embeddings", "query_embedding", "vector_v1", "vector_v2"], _VECTOR),
@@ -43,6 +43,7 @@ class _Tables(random.Random):
         files, index = self.files(), self.index()
         questions = [None, "", "123", "BOLA casa", "casa, bola", *map(self.text, range(1, 9))]
         texts = [None, "", " \n ", *["bola casa"] * 4, *(self.text(400) for _ in range(6))]
+        pages = [None, "", "<p>a<li>"]
         return {
             "source_files": files,
             "ingest_requests": self.with_repeats(self.ingest_requests(files)),
@@ -67,7 +68,7 @@ class _Tables(random.Random):
             "answer_lines": self.numbered(self.answer_lines()),
             "documents": [{"doc_id": n - 1, "text": text} for n, text in enumerate(texts)],
             "benchmark": [{"item_id": n, "text": text} for n, text in enumerate(questions)],
-            "pages": [{"page_id": n, "html": html} for n, html in enumerate([None, "", "<p>a<li>"])],
+            "pages": [{"page_id": n, "html": html} for n, html in enumerate(pages)],
         }
 
     def vector(self, dimension: int = 64) -> list[float]:
@@ -85,7 +86,8 @@ class _Tables(random.Random):
 
     def time(self) -> datetime:
         seconds = self.choice([-3600, -120, -60, -1e-6, 0, 1e-6, 60, 120.000001, 7200])
-        return datetime(2025, *self.choice(LIMITS), tzinfo=timezone.utc) + timedelta(seconds=seconds)
+        limit = datetime(2025, *self.choice(LIMITS), tzinfo=timezone.utc)
+        return limit + timedelta(seconds=seconds)
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.choices(rows, k=len(rows) // 4)
@@ -146,7 +148,7 @@ class _Tables(random.Random):
             for number in self.sample([*range(12), 1023, 1024, 5000, 2**40], 12)
         ]
         for number, (label, text) in enumerate([("text", None), ("text", " "), (None, "bola")]):
-            rows.append(rows[0] | {"path": "none", "item_index": number, "label": label, "text": text})
+            rows.append(dict(path="none", title=None, item_index=number, label=label, text=text))
         return rows
 
     def index(self) -> list[dict]:

@@ -26,7 +26,8 @@ def items(data_dir: str) -> list[dict]:
 
 
 def rejects(data_dir: str) -> dict[str, str]:
-    useful = {row["path"] for row in items(data_dir) if row["label"] == "text" and row["text"].strip()}
+    body = (row for row in items(data_dir) if row["label"] == "text")
+    useful = {row["path"] for row in body if row["text"].strip()}
     return {
         path: parsed if isinstance(parsed, str) else "no_chunks"
         for path, parsed in _parsed(data_dir).items()
@@ -35,7 +36,8 @@ def rejects(data_dir: str) -> dict[str, str]:
 
 
 def _parsed(data_dir: str) -> dict[str, list | str]:
-    return {row["path"]: _parse(row["path"], row["content"]) for row in table(data_dir, "source_files")}
+    files = table(data_dir, "source_files")
+    return {file["path"]: _parse(file["path"], file["content"]) for file in files}
 
 
 def _parse(path: str, content: bytes | None) -> list | str:

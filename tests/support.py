@@ -50,9 +50,9 @@ def entry(*arguments, **changes) -> dict:
 
 def pdf_file(*pages: bytes, compress: bool = False) -> bytes:
     """As much of a PDF file as the readers look at, with one content stream per page."""
-    objects = b""
+    objects, encoding = b"", b" /Filter /FlateDecode" if compress else b""
     for number, page in enumerate(pages, start=1):
-        data, encoding = (zlib.compress(page), b" /Filter /FlateDecode") if compress else (page, b"")
+        data = zlib.compress(page) if compress else page
         objects += b"%d 0 obj\n<< /Length %d%b >>\n" % (number, len(data), encoding)
         objects += b"stream\n%b\nendstream\nendobj\n" % data
     return b"%PDF-1.4\n" + objects + b"%%EOF\n"

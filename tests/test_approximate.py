@@ -18,7 +18,8 @@ Vectors = dict[object, np.ndarray]
 
 
 def vectors_from(data_dir: str, statement: str) -> Vectors:
-    return {key: np.array(vector) for key, vector in map(dict.values, dicts(run_sql(data_dir, statement)))}
+    keys, vectors = run_sql(data_dir, statement).to_pydict().values()
+    return dict(zip(keys, map(np.array, vectors)))
 
 
 def requests_in(data_dir: str, condition: str = "true") -> Vectors:
@@ -159,12 +160,14 @@ def test_quantized_values_are_within_half_a_step(spark, data_dir, indexed):
     rows = tuples(approximate.index_quantize(spark, data_dir))
     assert [row[0] for row in rows] == list(indexed)
     for name, step, codes in rows:
-        assert step == np.abs(indexed[name]).max() / 127 and max(map(abs, codes)) == 127 * (step > 0)
+        assert step == np.abs(indexed[name]).max() / 127
+        assert max(map(abs, codes)) == 127 * (step > 0)
         assert np.abs(np.array(codes) * step - indexed[name]).max() <= 0.501 * step
 
 
 def test_product_codes_name_the_nearest_blocks(spark, data_dir, indexed):
-    _, codes, decoded = map(np.array, zip(*tuples(approximate.product_codes_train(spark, data_dir))))
+    rows = tuples(approximate.product_codes_train(spark, data_dir))
+    _, codes, decoded = map(np.array, zip(*rows))
     matrix = np.array(list(indexed.values()))
     assert ((matrix - decoded) ** 2).sum() <= 0.4 * spread(matrix)
     for column, blocks, named in zip(codes.T, np.hsplit(matrix, 8), np.hsplit(decoded, 8)):
@@ -188,5 +191,6 @@ def test_stored_models_read_back(spark):
     projection, quantizer = Projection.fit(entries, 4, 2), ProductQuantizer.fit(entries, 4, 2)
     same_projection = Projection.from_table(projection.to_table(spark))
     assert_same_rows(same_projection.project(entries), projection.project(entries))
-    decoded = ProductQuantizer.from_table(quantizer.to_table(spark)).decode(quantizer.encode(entries))
+    same_quantizer = ProductQuantizer.from_table(quantizer.to_table(spark))
+    decoded = same_quantizer.decode(quantizer.encode(entries))
     assert tuples(decoded, "id", "decoded") == tuples(entries)

@@ -25,11 +25,14 @@ def test_items_of_all_files(spark, data_dir):
 
 
 def test_rejects_of_all_files(spark, data_dir):
-    assert dict(tuples(documents.rejected_files(spark, data_dir))) == plain_reading.rejects(data_dir)
+    rejects = documents.rejected_files(spark, data_dir)
+    assert dict(tuples(rejects)) == plain_reading.rejects(data_dir)
 
 
 def test_items_of_all_pages(spark, data_dir):
-    labels = dict(title="title", h1="section_header", li="list_item", p="text", footer="page_footer")
+    labels = dict(
+        title="title", h1="section_header", li="list_item", p="text", footer="page_footer"
+    )
     tags = "|".join(labels)
     item = re.compile(rf"(?s)<({tags})>(.*?)(?=</\1>|<(?:{tags})>|</article>|</body>|\Z)")
     expected = []

@@ -80,7 +80,7 @@ def test_text_files_are_cut_at_line_feeds_only():
 @pytest.mark.parametrize(
     ("html", "items"),
     [
-        ("<TITLE>a &amp; b</Title>outside<h1>c</h1>", [("title", "a & b"), ("section_header", "c")]),
+        ("<TITLE>a &amp; b</Title>out<h1>c</h1>", [("title", "a & b"), ("section_header", "c")]),
         ("<p><b>a<br/>b<p> c </b></article>d", [("text", "a\nb"), ("text", " c ")]),
         ('<p>a<script>"</p><li>"</script><!-- <p> -->b<style>p{}</style></p>', [("text", "ab")]),
         ('<li title="a>b">c</p>d</li><footer>&#169;', [("list_item", "cd"), ("page_footer", "©")]),

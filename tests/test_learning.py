@@ -47,7 +47,9 @@ def test_every_held_out_pair_gets_a_probability(spark, data_dir, sample_dir):
     pairs = f"""
         SELECT request_id, id, bool_or(relevant) AS relevant FROM hit_labels
         WHERE relevant IS NOT NULL AND request_id % 5 = 0 AND id IN (SELECT id FROM vector_index)
-          AND request_id IN (SELECT request_id FROM search_requests WHERE {usable("query_embedding")})
+          AND request_id IN (
+              SELECT request_id FROM search_requests WHERE {usable("query_embedding")}
+          )
         GROUP BY ALL
     """
     predictions = learning.relevance_model(spark, data_dir)
@@ -82,7 +84,7 @@ def test_examples_of_one_class_give_that_class(spark, tmp_path, target):
 def test_words_that_share_contexts_get_near_vectors(spark):
     texts = ["sun heat", "star heat", "rain cloud", "snow cloud", "rain cloud", None, ""]
     weights = learn_word_vectors(frame("text string", list(zip(texts))), "text", 2, min_chunks=1)
-    vectors = {word: np.array(v) / np.linalg.norm(v) for word, v in tuples(weights, "token", "vector")}
+    vectors = {word: vector / np.linalg.norm(vector) for word, _, vector in tuples(weights)}
     assert vectors["sun"] @ vectors["star"] > 0.5 > abs(vectors["heat"] @ vectors["cloud"])
     assert learn_word_vectors(frame("text string", [("once",)]), "text").isEmpty()
 

@@ -41,7 +41,7 @@ from tests.support import (
 
 def overwrite_table(folder, name: str, rows: list[dict]) -> None:
     file = folder / f"{name}.parquet"
-    nested = [{"metadata": {field: row.get(field) for field in METADATA_FIELDS}} | row for row in rows]
+    nested = [{"metadata": {key: row.get(key) for key in METADATA_FIELDS}} | row for row in rows]
     pq.write_table(pa.Table.from_pylist(nested, pq.read_schema(file)), file)
 
 
@@ -124,7 +124,8 @@ def test_the_whole_job(spark, data_dir, after_run):
 @pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
 def test_the_whole_job_with_two_stops(spark, data_dir, after_run):
     stored = """
-        SELECT id, count(logged) AS log_rows, count(*) FILTER (processed_dt = '2025-04-01') AS run_rows,
+        SELECT id, count(logged) AS log_rows,
+               count(*) FILTER (processed_dt = '2025-04-01') AS run_rows,
                count(indexed) > 0 AS in_index, min(chunk) AS chunk
         FROM (SELECT id, processed_dt, 1 AS logged FROM chunk_log WHERE id IS NOT NULL)
         FULL JOIN (SELECT id, chunk, 1 AS indexed FROM vector_index) USING (id) GROUP BY id

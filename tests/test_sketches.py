@@ -53,7 +53,8 @@ def test_distance_quantiles(spark, data_dir):
 
 def assert_frequent(rows: list[tuple], counts: Counter) -> None:
     total = counts.total()
-    assert {text for text, count in counts.items() if count >= 0.002 * total} <= {r[0] for r in rows}
+    frequent = {text for text, count in counts.items() if count >= 0.002 * total}
+    assert frequent <= {text for text, _, _ in rows}
     for text, hits, total_hits in rows:
         assert total_hits == total and counts[text] >= 0.001 * total
         assert abs(hits - counts[text]) <= 0.001 * total

@@ -96,7 +96,8 @@ def test_a_standing_question_keeps_its_best_hits(spark, deliver, tmp_path):
 
 
 def test_a_redelivered_request_is_answered_once(spark, deliver, tmp_path):
-    index = frame(schemas.INDEX, [entry("a", chunk="east"), entry("b", chunk="north", vector=(0, 1))])
+    entries = [entry("a", chunk="east"), entry("b", chunk="north", vector=(0, 1))]
+    index = frame(schemas.INDEX, entries)
     searcher = searching.RequestSearch(index, CellIndex(spark, str(tmp_path / "cells"), 2), k=1)
     outputs = searching.RequestOutputs.under(spark, str(tmp_path / "outputs"))
     job = partial(searching.answer_arriving_requests, searcher=searcher, outputs=outputs)
@@ -104,5 +105,6 @@ def test_a_redelivered_request_is_answered_once(spark, deliver, tmp_path):
     deliver(job, schemas.SEARCH_REQUESTS, first * 2)
     deliver(job, schemas.SEARCH_REQUESTS, [*first, (3, at(days=-9), "scoped", "b", [1, 0])])
     assert tuples(outputs.hits.read(), "request_id", "text") == [(1, "east"), (3, "north")]
-    assert [json.loads(line)["query"] for line in stored_lines(outputs.answers)] == ["open", "scoped"]
+    answered = [json.loads(line)["query"] for line in stored_lines(outputs.answers)]
+    assert answered == ["open", "scoped"]
     assert tuples(outputs.quarantine.read(), "request_id") == [(2,)]

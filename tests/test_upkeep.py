@@ -20,13 +20,11 @@ def log_of(*records: dict):
 
 
 def test_ties_between_records_are_broken_field_by_field():
+    vectors = [[], [-math.inf], [1], [1, 9], [math.inf, 9], [math.nan, 5], [None, 1], None]
     best_first = [
         record(time=at(microseconds=1), chunk=None),
         record(chunk="a", processed_dt="2025-03-09"),
-        *(
-            record(chunk="a", vector=vector)
-            for vector in ([], [-math.inf], [1], [1, 9], [math.inf, 9], [math.nan, 5], [None, 1], None)
-        ),
+        *(record(chunk="a", vector=vector) for vector in vectors),
         record(chunk="a", metadata=None),
         record(chunk="\uffff"),
         record(chunk="😀"),
@@ -90,7 +88,8 @@ def test_an_index_is_restored_from_its_own_snapshot(spark, collection, tmp_path)
     log = log_of(record(chunk='ñ "\n\u2028', vector=(0.1, 1e-30)), record("b", metadata=None))
     refresh(log.union(log_of(record("c", vector=(math.nan, 0)))), collection)
     before, damaged = collection.index.read(), StoredTable(spark, str(tmp_path / "damaged"))
-    index_upkeep.restore(read_lines(spark, collection.snapshot.folders()), collection.index, damaged)
+    lines = read_lines(spark, collection.snapshot.folders())
+    index_upkeep.restore(lines, collection.index, damaged)
     assert_same_rows(collection.index.read(), before)
     assert damaged.read().count() == 1
 
