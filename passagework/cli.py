@@ -20,6 +20,7 @@ from passagework.sources.collection import Collection
 from passagework.sources.files import read_folder
 from passagework.sources.lines import read_questions
 from passagework.sources.scratch import Scratch
+from passagework.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -72,7 +73,7 @@ def _ingest(collection: Collection, options: Options) -> None:
 def _refresh(collection: Collection, options: Options) -> None:
     """Bring the index up to date from the log."""
     job = refresh.refresh_recent if options.recent else refresh.refresh
-    _print_counts(job(collection.log.read(), collection))
+    _print_counts(job(_existing(collection.log).read(), collection))
 
 
 def _answer(collection: Collection, options: Options) -> None:
@@ -81,7 +82,7 @@ def _answer(collection: Collection, options: Options) -> None:
     with Scratch(spark) as scratch:
         answering.answer(
             read_questions(spark, options.questions),
-            collection.index.read(),
+            _existing(collection.index).read(),
             _model(spark, options),
             collection.answers,
             scratch,
@@ -94,13 +95,13 @@ def _answer(collection: Collection, options: Options) -> None:
 
 def _compact(collection: Collection, options: Options) -> None:
     """Drop repeated and old superseded records from the log."""
-    kept, dropped = log_upkeep.compact(collection.log, options.keep_from)
+    kept, dropped = log_upkeep.compact(_existing(collection.log), options.keep_from)
     print(f"kept {kept} records, dropped {dropped}")
 
 
 def _prune(collection: Collection, options: Options) -> None:
     """Delete the index entries that documents left behind when they shrank."""
-    pruning = index_upkeep.prune(collection.index, collection.log.read())
+    pruning = index_upkeep.prune(collection.index, _existing(collection.log).read())
     print(f"deleted {pruning.deleted} entries, {pruning.remaining} remain")
 
 
@@ -111,6 +112,13 @@ def _unused(collection: Collection, options: Options) -> None:
             print(folder)
 
 
+def _existing(table: StoredTable) -> StoredTable:
+    """An absent table reads as empty, which would hide a mistyped location."""
+    if not table.exists():
+        raise FileNotFoundError(f"nothing is stored at {table.location}")
+    return table
+
+
 def _print_counts(counts: refresh.RefreshCounts) -> None:
     print(f"upserted {counts.upserted}, rejected {counts.rejected}, {counts.total} in the index")
 
@@ -140,12 +148,18 @@ def _location(path: str) -> str:
     return f"s3a{path[2:]}" if path.startswith("s3://") else path
 
 
+def _count(text: str) -> int:
+    if not text.isdigit() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     group = partial(argparse.ArgumentParser, add_help=False)
     shared, model, documents, questions = group(), group(), group(), group()
     shared.add_argument("collection", type=_location, help="folder of the log, index and exports")
-    shared.add_argument("--dimension", type=int, default=64, help="of the vectors (default: 64)")
-    shared.add_argument("--cores", type=int, help="run on this machine, with this many cores")
+    shared.add_argument("--dimension", type=_count, default=64, help="of the vectors (default: 64)")
+    shared.add_argument("--cores", type=_count, help="run on this machine, with this many cores")
 
     choice = model.add_mutually_exclusive_group()
     choice.add_argument("--token-vectors", type=_location, help="Parquet table of token, vector")
@@ -160,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     documents.add_argument("--name-by-path", action="store_true", help="put whole paths in ids")
 
     questions.add_argument("--questions", type=_location, required=True, help="one on each line")
-    questions.add_argument("--hits", type=int, default=DEFAULT_HITS, help="passages per question")
+    questions.add_argument("--hits", type=_count, default=DEFAULT_HITS, help="for each question")
     questions.add_argument("--single-file", action="store_true", help="one file for each export")
 
     parser = argparse.ArgumentParser(prog="passagework", description=__doc__)

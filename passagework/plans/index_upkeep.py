@@ -54,8 +54,7 @@ def restore(lines: DataFrame, index: VectorIndex, quarantine: StoredTable) -> No
 
 def migrate(old: DataFrame, model: Embedder, new: VectorIndex, set_aside: StoredTable) -> None:
     """Fill a new index from the texts of an old one. Entries without a text are set aside."""
-    if model.dimension != new.dimension:
-        raise ValueError(f"the model has the dimension {model.dimension}, not {new.dimension}")
+    new.require_dimension(model.dimension)
     together(
         new.spark,
         lambda: set_aside.replace(old.where(F.col("chunk").isNull())),

@@ -73,7 +73,7 @@ def load_files(
     one_day = not isinstance(time, Column)
     stamped = stamp(files, F.lit(as_utc(time)) if one_day else time)
     wanted = stamped.select("path", "content", "processed_at", "processed_dt")
-    outcomes = scratch.stage(_file_outcomes(wanted, settings))
+    outcomes = scratch.stage(_file_outcomes(wanted, collection, settings))
     return _store(outcomes, collection, settings, batch, one_day)
 
 
@@ -86,7 +86,7 @@ def load_items(
     batch: Batch | None = None,
 ) -> DataFrame:
     """Ingest documents that are already parsed into items. Returns the records with paths."""
-    records = _embedded(chunking.item_chunks(items, settings.splitter), settings)
+    records = _embedded(chunking.item_chunks(items, settings.splitter), collection, settings)
     empty = documents_without_body(items).select("path", F.lit("no_chunks").alias("reason"))
     outcomes = stamp(records.unionByName(empty, allowMissingColumns=True), F.lit(as_utc(time)))
     return _store(scratch.stage(outcomes), collection, settings, batch, one_day=True)
@@ -138,7 +138,7 @@ def load_requested_files(
         "path", F.nullif(storage_path("input_path"), F.lit(""))
     )
     wanted = _only(files, runs.select("path").distinct()).select("path", "content")
-    outcomes = scratch.stage(_file_outcomes(wanted, settings))
+    outcomes = scratch.stage(_file_outcomes(wanted, collection, settings))
 
     by_file = outcomes.groupBy("path").agg(
         F.coalesce(F.max("reason"), F.lit("loaded")).alias("status"), F.count("id").alias("chunks")
@@ -196,12 +196,13 @@ def _only(files: DataFrame, wanted: DataFrame) -> DataFrame:
     return prefilter(files, wanted, ["path"]).join(wanted.select("path"), "path", "left_semi")
 
 
-def _file_outcomes(files: DataFrame, settings: IngestSettings) -> DataFrame:
+def _file_outcomes(files: DataFrame, collection: Collection, settings: IngestSettings) -> DataFrame:
     bodies = chunking.read_bodies(files, settings.parsers)
-    return _embedded(chunking.document_chunks(bodies, settings.splitter), settings)
+    return _embedded(chunking.document_chunks(bodies, settings.splitter), collection, settings)
 
 
-def _embedded(chunks: DataFrame, settings: IngestSettings) -> DataFrame:
+def _embedded(chunks: DataFrame, collection: Collection, settings: IngestSettings) -> DataFrame:
+    collection.index.require_dimension(settings.model.dimension)
     return settings.model.embed(chunking.describe(chunks, settings.source()), "chunk", "embeddings")
 
 

@@ -46,9 +46,6 @@ def run(
     batch = Batch(f"run at {iso_text(time)}")
     spark = questions.sparkSession
     collection = Collection(spark, locations, settings.model.dimension)
-    # Asking first also refuses a model of the wrong dimension before anything is logged.
-    refresh_outputs = (collection.index, collection.snapshot, collection.rejected_records)
-    is_refreshed = all(table.holds(batch) for table in refresh_outputs)
     appended = refreshed = hits = None
 
     if not collection.log.holds(batch):
@@ -57,7 +54,8 @@ def run(
     if stop_after == "log":
         return RunReport(appended)
 
-    if not is_refreshed:
+    refresh_outputs = (collection.index, collection.snapshot, collection.rejected_records)
+    if not all(table.holds(batch) for table in refresh_outputs):
         refreshed = refresh(collection.log.read(), collection, batch, single_file)
     if stop_after == "index":
         return RunReport(appended, refreshed)

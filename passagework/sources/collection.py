@@ -24,6 +24,11 @@ class VectorIndex(KeyedTable):
         )
         self.dimension = dimension
 
+    def require_dimension(self, dimension: int) -> None:
+        """Fail unless vectors of this dimension fit the index."""
+        if dimension != self.dimension:
+            raise ValueError(f"{self.location} has the dimension {self.dimension}, not {dimension}")
+
 
 class SnapshotExport(StoredTable):
     """The newest record of each chunk as JSON Lines, which read back without loss."""

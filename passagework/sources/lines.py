@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework import schemas
+from passagework.sources.filesystem import Folder, literal
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -16,6 +17,9 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_questions(spark: SparkSession, path: str) -> DataFrame:
     """``(query_id, query)`` rows from a Parquet table, or from a text file with one per line."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"there are no questions at {path}")
+    path = literal(path)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.QUESTIONS).parquet(path)
     return read_lines(spark, path).where(F.col("line") != "").toDF("query_id", "query")

@@ -76,6 +76,9 @@ class StoredTable:
         self._format = file_format
         self._options = dict(options or {})
         self._properties = dict(properties or {})
+        for fact, value in self._properties.items():
+            if (stored := self.notes().get(fact, value)) != value:
+                raise ValueError(f"{self.location} has the {fact} {stored}, not {value}")
 
     def exists(self) -> bool:
         return self._head().number > 0
@@ -146,11 +149,7 @@ class StoredTable:
         name = self._root.last_match("_commits/*.json")
         if name is None:
             return _Commit()
-        head = _Commit(**json.loads(self._root.read_text(f"_commits/{name}")))
-        for fact, value in self._properties.items():
-            if head.notes.get(fact, value) != value:
-                raise ValueError(f"{self.location} has the {fact} {head.notes[fact]}, not {value}")
-        return head
+        return _Commit(**json.loads(self._root.read_text(f"_commits/{name}")))
 
     def _schema(self, head: _Commit) -> StructType | None:
         return StructType.fromJson(head.schema) if head.schema else self._declared

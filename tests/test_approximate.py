@@ -12,7 +12,7 @@ from passagework.queries import approximate, embeddings_sql, index_sql, search_s
 from passagework.queries.shared_sql import usable
 from passagework.sources.tables import read_table
 from passagework.streaming.searching import RequestSearch
-from tests.support import assert_same_rows, dicts, frame, run_sql, stored_files, table, tuples
+from tests.support import assert_same_rows, frame, run_sql, stored_files, table, tuples
 
 Vectors = dict[object, np.ndarray]
 

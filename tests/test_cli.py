@@ -45,7 +45,25 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, command):
     assert best_texts(spark, tmp_path) == ["Whales sing.", "Our star is the sun."]
 
 
-def test_a_missing_folder_is_reported_plainly(command, capsys):
-    with pytest.raises(SystemExit, match="1"):
-        command("ingest", "--documents={}/nowhere")
-    assert "nowhere does not exist" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        ("ingest --documents={}/nowhere", "nowhere does not exist"),
+        ("answer --questions={}/nowhere", "there are no questions"),
+        ("answer --questions={}/questions.txt", "nothing is stored"),
+        ("answer --questions={}/questions.txt --hits=0", "not a positive"),
+    ],
+)
+def test_mistakes_are_reported_plainly(command, capsys, tmp_path, arguments, message):
+    with pytest.raises(SystemExit):
+        command(*arguments.split())
+    assert message in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
+def test_vectors_that_do_not_fit_the_index_are_not_logged(spark, command, tmp_path):
+    collection = Collection(spark, str(tmp_path / "out"), 64)
+    collection.index.replace(collection.index.read())
+    with pytest.raises(SystemExit):
+        command("ingest", "--documents={}/in", "--dimension=32")
+    assert not collection.log.exists()
