@@ -1,31 +1,33 @@
 """Ingest documents into a collection, keep its index current, and answer questions from it."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 
+from passagework.formats.any_pdf import LayoutModelParser
 from passagework.functions.splitting import Splitter
 from passagework.functions.times import as_utc
 from passagework.models.embedding import Embedder, HashingModel, TokenVectorModel
 from passagework.models.neural import BatchedModel, onnx_encoder, server_encoder
+from passagework.operators.extraction import DEFAULT_PARSERS
 from passagework.operators.search import DEFAULT_HITS
 from passagework.plans import answering, index_upkeep, ingest, log_upkeep, refresh
 from passagework.plans.run import run
 from passagework.session import local_session, submitted_session
 from passagework.sources.collection import Collection
-from passagework.sources.files import read_folder
+from passagework.sources.files import read_folder, watch_folder
 from passagework.sources.lines import read_questions
 from passagework.sources.scratch import Scratch
 from passagework.sources.stored import StoredTable
+from passagework.streaming.batches import Progress
+from passagework.streaming.loading import ingest_arriving_files
 
 logger = logging.getLogger(__name__)
 
-Options = argparse.Namespace
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -39,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"passagework: {error}\n")
 
 
-def _run(collection: Collection, options: Options) -> None:
+def _run(collection: Collection, options: Namespace) -> None:
     """Ingest documents, refresh the index and answer questions."""
     time = as_utc(options.time)
     print(f"to resume this run, pass --time {time.isoformat()}")
@@ -59,7 +61,7 @@ def _run(collection: Collection, options: Options) -> None:
     print("answers:", *collection.answers.folders())
 
 
-def _ingest(collection: Collection, options: Options) -> None:
+def _ingest(collection: Collection, options: Namespace) -> None:
     """Append the chunks of documents to the log."""
     spark = collection.spark
     files, settings = read_folder(spark, options.documents), _settings(spark, options)
@@ -70,13 +72,21 @@ def _ingest(collection: Collection, options: Options) -> None:
     print(f"logged {records.count()} records, rejected {rejects.count()} files")
 
 
-def _refresh(collection: Collection, options: Options) -> None:
+def _watch(collection: Collection, options: Namespace) -> None:
+    """Append the chunks of documents to the log as the files arrive."""
+    spark = collection.spark
+    progress = Progress(f"{options.collection}/watch_progress", available_now=options.once)
+    files, settings = watch_folder(spark, options.documents), _settings(spark, options)
+    ingest_arriving_files(files, progress, collection, settings).awaitTermination()
+
+
+def _refresh(collection: Collection, options: Namespace) -> None:
     """Bring the index up to date from the log."""
     job = refresh.refresh_recent if options.recent else refresh.refresh
     _print_counts(job(_existing(collection.log).read(), collection))
 
 
-def _answer(collection: Collection, options: Options) -> None:
+def _answer(collection: Collection, options: Namespace) -> None:
     """Write each question's nearest passages as JSON Lines."""
     spark = collection.spark
     with Scratch(spark) as scratch:
@@ -93,19 +103,20 @@ def _answer(collection: Collection, options: Options) -> None:
     print("answers:", *collection.answers.folders())
 
 
-def _compact(collection: Collection, options: Options) -> None:
-    """Drop repeated and old superseded records from the log."""
+def _compact(collection: Collection, options: Namespace) -> None:
+    """Drop repeated and old superseded records from the log, and fold upserts into the index."""
     kept, dropped = log_upkeep.compact(_existing(collection.log), options.keep_from)
+    collection.index.fold()
     print(f"kept {kept} records, dropped {dropped}")
 
 
-def _prune(collection: Collection, options: Options) -> None:
+def _prune(collection: Collection, options: Namespace) -> None:
     """Delete the index entries that documents left behind when they shrank."""
     pruning = index_upkeep.prune(collection.index, _existing(collection.log).read())
     print(f"deleted {pruning.deleted} entries, {pruning.remaining} remain")
 
 
-def _unused(collection: Collection, options: Options) -> None:
+def _unused(collection: Collection, options: Namespace) -> None:
     """List the folders of replaced and failed writes, which may be expired."""
     for table in collection.tables():
         for folder in table.unused():
@@ -123,16 +134,18 @@ def _print_counts(counts: refresh.RefreshCounts) -> None:
     print(f"upserted {counts.upserted}, rejected {counts.rejected}, {counts.total} in the index")
 
 
-def _settings(spark: SparkSession, options: Options) -> ingest.IngestSettings:
+def _settings(spark: SparkSession, options: Namespace) -> ingest.IngestSettings:
+    other_parsers = {"pdf": LayoutModelParser()} if options.any_pdf else {}
     return ingest.IngestSettings(
         _model(spark, options),
         Splitter(options.chunk_size, options.chunk_overlap),
+        parsers={**DEFAULT_PARSERS, **other_parsers},
         strict=options.strict,
         name_by_path=options.name_by_path,
     )
 
 
-def _model(spark: SparkSession, options: Options) -> Embedder:
+def _model(spark: SparkSession, options: Namespace) -> Embedder:
     if options.token_vectors:
         return TokenVectorModel(spark.read.parquet(options.token_vectors), options.dimension)
     if options.onnx:
@@ -150,49 +163,32 @@ def _location(path: str) -> str:
 
 def _count(text: str) -> int:
     if not text.isdigit() or int(text) < 1:
-        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+        raise ArgumentTypeError(f"{text!r} is not a positive whole number")
     return int(text)
 
 
-def _parser() -> argparse.ArgumentParser:
-    group = partial(argparse.ArgumentParser, add_help=False)
-    shared, model, documents, questions = group(), group(), group(), group()
-    shared.add_argument("collection", type=_location, help="folder of the log, index and exports")
-    shared.add_argument("--dimension", type=_count, default=64, help="of the vectors (default: 64)")
-    shared.add_argument("--cores", type=_count, help="run on this machine, with this many cores")
-
-    choice = model.add_mutually_exclusive_group()
-    choice.add_argument("--token-vectors", type=_location, help="Parquet table of token, vector")
-    choice.add_argument("--onnx", metavar="FOLDER", help="holds model.onnx and tokenizer.json")
-    choice.add_argument("--server", nargs=2, metavar=("URL", "MODEL"), help="an embedding server")
-
-    documents.add_argument("--documents", type=_location, required=True, help="a folder or file")
-    documents.add_argument("--time", type=datetime.fromisoformat, help="of the run (default: now)")
-    documents.add_argument("--chunk-size", type=int, default=Splitter.size)
-    documents.add_argument("--chunk-overlap", type=int, default=Splitter.overlap)
-    documents.add_argument("--strict", action="store_true", help="fail if a file yields no chunk")
-    documents.add_argument("--name-by-path", action="store_true", help="put whole paths in ids")
-
-    questions.add_argument("--questions", type=_location, required=True, help="one on each line")
-    questions.add_argument("--hits", type=_count, default=DEFAULT_HITS, help="for each question")
-    questions.add_argument("--single-file", action="store_true", help="one file for each export")
-
-    parser = argparse.ArgumentParser(prog="passagework", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="passagework", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=command.__doc__, parents=[shared, *parents])
+    def add(name: str, command: Callable, *option_groups: Callable) -> ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
+        for add_options in (_collection_options, *option_groups):
+            add_options(added)
         return added
 
-    add("run", _run, documents, questions, model)
-    add("ingest", _ingest, documents, model).add_argument(
+    add("run", _run, _document_options, _time_option, _question_options, _model_options)
+    add("ingest", _ingest, _document_options, _time_option, _model_options).add_argument(
         "--changed-only", action="store_true", help="skip files that are logged as they are"
     )
+    add("watch", _watch, _document_options, _model_options).add_argument(
+        "--once", action="store_true", help="stop when all files that are there now are logged"
+    )
     add("refresh", _refresh).add_argument(
-        "--recent", action="store_true", help="read only the days since the last such refresh"
+        "--recent", action="store_true", help="read only the days since the last refresh"
     )
-    add("answer", _answer, questions, model).add_argument(
+    add("answer", _answer, _question_options, _model_options).add_argument(
         "--no-overwrite", action="store_true", help="fail if there are answers already"
     )
     add("compact", _compact).add_argument(
@@ -201,3 +197,35 @@ def _parser() -> argparse.ArgumentParser:
     add("prune", _prune)
     add("unused", _unused)
     return parser
+
+
+def _collection_options(parser: ArgumentParser) -> None:
+    parser.add_argument("collection", type=_location, help="folder of the log, index and exports")
+    parser.add_argument("--dimension", type=_count, default=64, help="of the vectors (default: 64)")
+    parser.add_argument("--cores", type=_count, help="run on this machine, with this many cores")
+
+
+def _model_options(parser: ArgumentParser) -> None:
+    choice = parser.add_mutually_exclusive_group()
+    choice.add_argument("--token-vectors", type=_location, help="Parquet table of token, vector")
+    choice.add_argument("--onnx", metavar="FOLDER", help="holds model.onnx and tokenizer.json")
+    choice.add_argument("--server", nargs=2, metavar=("URL", "MODEL"), help="an embedding server")
+
+
+def _document_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--documents", type=_location, required=True, help="a folder or a file")
+    parser.add_argument("--chunk-size", type=int, default=Splitter.size)
+    parser.add_argument("--chunk-overlap", type=int, default=Splitter.overlap)
+    parser.add_argument("--any-pdf", action="store_true", help="parse PDF files with docling")
+    parser.add_argument("--strict", action="store_true", help="fail if a file yields no chunk")
+    parser.add_argument("--name-by-path", action="store_true", help="put whole paths in ids")
+
+
+def _time_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--time", type=datetime.fromisoformat, help="of the run (default: now)")
+
+
+def _question_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--questions", type=_location, required=True, help="one on each line")
+    parser.add_argument("--hits", type=_count, default=DEFAULT_HITS, help="for each question")
+    parser.add_argument("--single-file", action="store_true", help="one file for each export")

@@ -131,7 +131,8 @@ class HashingModel:
 def batch_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of a batch, as ``functions.text.tokens`` defines them, and the row of each."""
     # Arrow's own lower-casing lacks the Unicode rules for final sigma and dotted I.
-    lowered = pa.array([text and text.lower() for text in texts.to_pylist()], pa.string())
+    strings = texts.to_numpy(zero_copy_only=False)
+    lowered = pa.array([text and text.lower() for text in strings], pa.string())
     lists = pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, r"[^\pL ]+", " "))
     words, owners = pc.list_flatten(lists), pc.list_parent_indices(lists)
     filled = pc.not_equal(words, "")

@@ -40,28 +40,38 @@ def item_chunks(
     No task needs a whole document. Chunks are numbered inside blocks of consecutive items, and
     a running sum over the blocks' totals gives each block its first number.
     """
-    # Gathering the bounded blocks drops repeated rows on the map side, and leaves the rows
-    # partitioned as the window and the join need them, so the text is shuffled only once.
-    block = F.floor(F.col("item_index") / items_per_block).alias("block")
-    members = F.collect_set(F.struct("item_index", "title", "text")).alias("items")
-    blocks = _body_rows(items).groupBy("path", block).agg(members)
-    chunks = blocks.select("path", "block", F.inline("items")).select(
-        "path",
-        "block",
-        "item_index",
-        "title",
-        F.posexplode(splitter.chunks(F.col("text"))).alias("position", "chunk"),
+    blocks = _chunks_by_block(items, splitter, items_per_block)
+    sizes = blocks.select("path", "block", F.size("chunks").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("path").orderBy("block")) - F.col("size")
+    offsets = sizes.select("path", "block", before.alias("offset")).where(F.col("offset") > 0)
+    chunks = blocks.join(offsets, ["path", "block"], "left").select(
+        "path", "offset", F.posexplode("chunks").alias("place", "titled")
     )
+    chunk_index = (F.coalesce("offset", F.lit(0)) + F.col("place")).cast("int")
+    return chunks.select("path", "titled.title", chunk_index.alias("chunk_index"), "titled.chunk")
 
-    so_far = F.sum("count").over(Window.partitionBy("path").orderBy("block"))
-    totals = chunks.groupBy("path", "block").count()
-    offsets = totals.select("path", "block", (so_far - F.col("count")).alias("offset"))
 
-    in_block = Window.partitionBy("path", "block").orderBy("item_index", "position")
-    numbered = chunks.withColumn("place", F.row_number().over(in_block) - 1)
-    placed = numbered.join(offsets.where(F.col("offset") > 0), ["path", "block"], "left")
-    chunk_index = (F.coalesce("offset", F.lit(0)) + F.col("place")).cast("int")
-    return placed.select("path", "title", chunk_index.alias("chunk_index"), "chunk")
+def _chunks_by_block(items: DataFrame, splitter: Splitter, items_per_block: int) -> DataFrame:
+    """One row per ``path`` and ``block`` of items, with its titled ``chunks`` in order.
+
+    A block is a set of at most ``items_per_block`` items, so repeated rows are dropped before
+    the shuffle, and the text is shuffled only once.
+    """
+
+    def titled(item: Column) -> Column:
+        title = item.title.alias("title")
+        return F.transform(item.chunks, lambda chunk: F.struct(title, chunk.alias("chunk")))
+
+    item = F.struct("item_index", "title", splitter.chunks(F.col("text")).alias("chunks"))
+    return (
+        _body_rows(items)
+        .withColumn("block", F.floor(F.col("item_index") / items_per_block))
+        # A join would add this filter to one of its sides, which could then not share the shuffle.
+        .where(F.col("path").isNotNull() & F.col("block").isNotNull())
+        .withColumn("item", item)
+        .groupBy("path", "block")
+        .agg(F.flatten(F.transform(F.sort_array(F.collect_set("item")), titled)).alias("chunks"))
+    )
 
 
 def read_bodies(files: DataFrame, parsers: Mapping[str, Parser] = DEFAULT_PARSERS) -> DataFrame:

@@ -57,7 +57,7 @@ def text_versions(log: DataFrame) -> DataFrame:
     No task needs an id's whole history: loads are compared within ranges of time, and only one
     summary row per range goes into the window that links the ranges.
     """
-    dated = log.dropna(subset=["id", "processed_at"])
+    dated = log.where(F.col("id").isNotNull() & F.col("processed_at").isNotNull())
     loads = dated.groupBy("id", "processed_at").agg(F.min("chunk").alias("chunk"))
     in_range = Window.partitionBy("id", "time_range").orderBy("processed_at")
     differs = ~F.col("chunk").eqNullSafe(F.lag("chunk").over(in_range))

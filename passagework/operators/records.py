@@ -115,7 +115,10 @@ def not_indexable(records: DataFrame, dimension: int) -> DataFrame:
 
 
 def broken_rules(dimension: int, max_chunk_size: int) -> Column:
-    """The names of the schema rules that a record breaks. A comparison with null breaks none."""
+    """The names of the schema rules that a record breaks, or null for a clean record.
+
+    A comparison with a null value breaks no rule.
+    """
     metadata, length = F.col("metadata"), F.length("chunk")
     rules = {
         "no_id": F.col("id").isNull(),
@@ -128,4 +131,5 @@ def broken_rules(dimension: int, max_chunk_size: int) -> Column:
         "wrong_size": metadata.chunk_size != length,
         "wrong_day": F.col("processed_dt") != utc_day("processed_at"),
     }
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    names = F.concat_ws(" ", *(F.when(broken, name) for name, broken in rules.items()))
+    return F.split(F.nullif(names, F.lit("")), " ")

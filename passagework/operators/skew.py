@@ -1,8 +1,5 @@
 """Joins and windows that stay balanced when one key holds a large share of the rows."""
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +27,7 @@ def salted_join(
     spread_by: list[str],
     rows_per_salt: int = ROWS_PER_SALT,
     counted: DataFrame | None = None,
+    multiplies: bool = False,
 ) -> DataFrame:
     """An inner or left equi-join in which ``rows`` may hold a key any number of times.
 
@@ -37,6 +35,9 @@ def salted_join(
     tell them apart, and its lookup rows are copied to each salt. Other keys are not copied.
     Salts depend on the data alone, so a task that runs again sends each row the same way.
     Keys are counted in ``rows``, or in ``counted`` if that has them too and is cheaper to read.
+
+    A join that ``multiplies`` rows, because the lookup has many for a key, is always shuffled.
+    If Spark broadcast the rows instead, one task would make all the output of a frequent key.
     """
     hashed = _key_hash(key)
     sizes = (rows if counted is None else counted).groupBy(hashed.alias("_key")).agg(
@@ -51,6 +52,8 @@ def salted_join(
 
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if multiplies:
+        copied = copied.hint("merge")
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
@@ -92,13 +95,22 @@ def with_time_ranges(rows: DataFrame, time: str, measured: DataFrame | None = No
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
-    micros = F.unix_micros(time).cast("double")
+    micros = F.unix_micros(time)
     times = (rows if measured is None else measured).select(micros.alias("micros"))
     cuts = times.approxQuantile("micros", [step / count for step in range(1, count)], 0.5 / count)
-    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
-    ranges = Bucketizer(splits=splits, inputCol="_micros", outputCol="time_range")
-    numbered = ranges.transform(rows.withColumn("_micros", micros)).drop("_micros")
-    return numbered.withColumn("time_range", F.col("time_range").cast("int"))
+    return rows.withColumn("time_range", _cuts_up_to(micros, sorted({0, *map(int, cuts)})))
+
+
+def _cuts_up_to(value: Column, cuts: list[int]) -> Column:
+    """How many of the sorted cuts are at most the value, by binary search."""
+    listed = F.expr(f"array({', '.join(map(str, cuts))})")
+    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    # Being never null, the result draws no filter from a join that would undo shared shuffles.
+    return F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))
 
 
 def with_previous(rows: DataFrame, key: str, time: str, columns: list[str]) -> DataFrame:

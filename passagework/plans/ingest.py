@@ -158,6 +158,7 @@ def load_requested_files(
         "path",
         spread_by=["run_id"],
         rows_per_salt=_REQUESTS_PER_SALT,
+        multiplies=True,
     )
     collection.log.append(stamp(records, F.col("requested_at")).select(LOG_COLUMNS), batch)
     day = F.when(loaded, utc_day("requested_at")).alias("processed_dt")

@@ -39,8 +39,8 @@ def validate(
     checked = records.withColumn("rules", broken_rules(dimension, max_chunk_size))
     together(
         records.sparkSession,
-        lambda: quarantine.replace(checked.where(F.size("rules") > 0)),
-        lambda: clean.replace(checked.where(F.size("rules") == 0).drop("rules")),
+        lambda: quarantine.replace(checked.where(F.col("rules").isNotNull())),
+        lambda: clean.replace(checked.where(F.col("rules").isNull()).drop("rules")),
     )
     return quarantine.read().select("id", "processed_at", F.explode("rules").alias("rule"))
 

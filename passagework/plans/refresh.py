@@ -21,6 +21,9 @@ from passagework.sources.stored import Batch
 
 logger = logging.getLogger(__name__)
 
+# The note on the index that holds the newest log day taken.
+NEWEST_DAY = "newest_day"
+
 
 @dataclass(frozen=True)
 class RefreshCounts:
@@ -42,7 +45,7 @@ def refresh(
             collection,
             batch,
             lambda: collection.snapshot.export(newest.drop("reason"), batch, single_file),
-            lambda: collection.index.merge(_entries(newest), batch),
+            lambda: collection.index.merge(_entries(newest), batch, _progress(newest)),
         )
 
 
@@ -55,12 +58,9 @@ def refresh_recent(
     and only the upserted entries are written.
     """
     index = collection.index
-    from_day = from_day or index.notes().get("newest_day", "")
-    day = F.col("processed_dt")
-    recent = log.where(day >= from_day)
-    # A malformed day may sort after all real ones, and must not hide them from the next refresh.
-    newest_day = recent.where(day.rlike(r"\A\d{4}-\d\d-\d\d\z")).agg(F.max(day)).first()[0]
-    notes = {"newest_day": newest_day or from_day}
+    from_day = from_day or index.notes().get(NEWEST_DAY, "")
+    recent = log.where(F.col("processed_dt") >= from_day)
+    notes = _progress(recent, from_day)
     with Scratch(collection.spark) as scratch:
         newest = scratch.stage(_newest(recent, collection))
         entries = _entries(newest)
@@ -69,7 +69,7 @@ def refresh_recent(
 
 def rebuild(log: DataFrame, collection: Collection, before: datetime) -> RefreshCounts:
     """Make the index, which need not exist, hold just what was logged before a moment."""
-    index, notes = collection.index, {"newest_day": ""}
+    index, notes = collection.index, {NEWEST_DAY: ""}
     earlier = log.where(F.col("processed_at") < as_utc(before))
     with Scratch(collection.spark) as scratch:
         newest = scratch.stage(_newest(earlier, collection))
@@ -81,6 +81,14 @@ def _newest(log: DataFrame, collection: Collection) -> DataFrame:
     return newest_per_id(log).withColumn("reason", rejection(collection.index.dimension))
 
 
+def _progress(taken: DataFrame, otherwise: str = "") -> dict[str, str]:
+    """The note that tells the next recent refresh where to start."""
+    day = F.col("processed_dt")
+    # A malformed day may sort after all real ones, and must not hide them.
+    newest_day = taken.where(day.rlike(r"\A\d{4}-\d\d-\d\d\z")).agg(F.max(day)).first()[0]
+    return {NEWEST_DAY: newest_day or otherwise}
+
+
 def _entries(newest: DataFrame) -> DataFrame:
     return newest.where(F.col("reason").isNull()).select(INDEX_COLUMNS)
 

@@ -16,7 +16,11 @@ class ChunkLog(StoredTable):
 
 
 class VectorIndex(KeyedTable):
-    """One searchable entry per chunk id. It cannot be used with vectors of another dimension."""
+    """One searchable entry per chunk id. It cannot be used with vectors of another dimension.
+
+    Writes take one row per id, with a usable vector. The jobs in ``plans.refresh`` make such rows
+    from any records.
+    """
 
     def __init__(self, spark: SparkSession, location: str, dimension: int):
         super().__init__(

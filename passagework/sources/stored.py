@@ -3,8 +3,8 @@
 Spark writes each change to a new folder, and a small numbered file then lists the folders that
 make up the table::
 
-    LOCATION/write=00000001-3f2a9c1e/...
-    LOCATION/write=00000002-b07d55e4/...
+    LOCATION/write=00000001-replace-3f2a9c1e/...
+    LOCATION/write=00000002-append-b07d55e4/...
     LOCATION/_commits/00000002.json
 
 So a job may read the table that it is replacing, a failed job leaves the earlier content in use,
@@ -21,7 +21,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from passagework.sources.filesystem import Folder, literal
 
@@ -106,6 +106,23 @@ class StoredTable:
         head = self._head()
         return self._load(head, head.folders)
 
+    def watch(self) -> DataFrame:
+        """A stream of all rows that were or will be appended; replacements are not in it.
+
+        Rows arrive at least once: an append that died between writing its files and listing
+        them shows up here, and again when it is repeated.
+        """
+        schema = self._required_schema(self._head())
+        if not self._root.exists():
+            self._root.create()
+        # Spark expects the columns that come from folder names last, in the folders' order.
+        in_files = [column for column in schema if column.name != self._partition_by]
+        in_names = [column for column in schema if column.name == self._partition_by]
+        layout = StructType([*in_files, StructField("write", StringType()), *in_names])
+        reader = self.spark.readStream.options(basePath=self.location, **self._options)
+        appends = f"{literal(self.location)}/write=*-append-*"
+        return reader.load(appends, self._format, layout).select(schema.names)
+
     def last_write(self) -> DataFrame:
         """The rows that the newest write stored."""
         head = self._head()
@@ -120,13 +137,14 @@ class StoredTable:
     ) -> None:
         """Add rows. Saying that they all belong to ``one_partition`` saves a shuffle."""
         head = self._head()
-        self._write(rows if one_partition else self._gather(rows), head, head.folders, batch, notes)
+        gathered = rows if one_partition else self._gather(rows)
+        self._write("append", gathered, head, head.folders, batch, notes)
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None
     ) -> None:
         """Make these rows the whole table."""
-        self._write(self._gather(rows), self._head(), [], batch, notes)
+        self._write("replace", self._gather(rows), self._head(), [], batch, notes)
 
     def replace_partitions(self, rows: DataFrame, values: Collection[str | None]) -> None:
         """Put these rows in place of some partitions. The files of the others stay as they are."""
@@ -139,7 +157,7 @@ class StoredTable:
             for name in [partition] if partition else self._root.names(write):
                 if name.startswith(prefix) and unquote(name) not in replaced:
                     kept.append(f"{write}/{name}")
-        self._write(self._gather(rows), head, kept, None, None)
+        self._write("replace", self._gather(rows), head, kept)
 
     def _gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few files, while splitting large partitions."""
@@ -154,10 +172,13 @@ class StoredTable:
     def _schema(self, head: _Commit) -> StructType | None:
         return StructType.fromJson(head.schema) if head.schema else self._declared
 
+    def _required_schema(self, head: _Commit) -> StructType:
+        if schema := self._schema(head):
+            return schema
+        raise FileNotFoundError(f"no table has been stored at {self.location}")
+
     def _load(self, head: _Commit, folders: list[str], *extra: str) -> DataFrame:
-        schema = self._schema(head)
-        if schema is None:
-            raise FileNotFoundError(f"no table has been stored at {self.location}")
+        schema = self._required_schema(head)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [literal(self._root.path(folder)) for folder in folders]
@@ -166,11 +187,12 @@ class StoredTable:
 
     def _write(
         self,
+        kind: str,
         rows: DataFrame,
         head: _Commit,
         kept: list[str],
-        batch: Batch | None,
-        notes: Mapping | None,
+        batch: Batch | None = None,
+        notes: Mapping | None = None,
     ) -> None:
         if head.holds(batch):
             return
@@ -181,7 +203,7 @@ class StoredTable:
                 f"not {rows.schema.simpleString()}"
             )
         number = head.number + 1
-        folder = f"write={number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"write={number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         writer = rows.select(schema.names).write.options(**self._options)
         writer.save(self._root.path(folder), self._format, partitionBy=self._partition_by)
         commit = _Commit(
@@ -198,7 +220,8 @@ class KeyedTable(StoredTable):
     """A stored table in which a write replaces the earlier rows of each key that it names.
 
     ``upsert`` writes only the changed rows, and ``read`` lays them over the first write with an
-    anti-join. After ``max_overlays`` upserts the table is written out in one piece again.
+    anti-join, which shuffles the table once the changed keys are too many to broadcast. ``fold``
+    ends that, and happens by itself after ``max_overlays`` upserts.
     """
 
     def __init__(
@@ -233,9 +256,14 @@ class KeyedTable(StoredTable):
         """Store a small change, at a cost that does not depend on the size of the table."""
         head = self._head()
         if len(head.folders) > self._max_overlays and not head.holds(batch):
-            self.replace(self.read())
+            self.fold()
         self.append(rows, batch, notes)
 
+    def fold(self) -> None:
+        """Write the table out in one piece, so that reading it needs no join."""
+        if len(self._head().folders) > 1:
+            self.replace(self.read())
+
     def merge(
         self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None
     ) -> None:

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,7 @@ def spark(tmp_path_factory):
         # Tests are short, so compiling early matters more than compiling well.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A failed task runs once more, as it would on a cluster.
-        "spark.master": "local[4,2]",
+        "spark.master": "local[8,2]",
     }
     session = local_session(4, "4g", **overrides)
     session.sparkContext.setLogLevel("OFF")
@@ -44,6 +45,30 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Starts the queries of a module's tests side by side, since each leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        running = {}
+        for test in request.session.items:
+            if test.module is request.module and "result" in test.fixturenames:
+                query, tables = (test.callspec.params[name] for name in ("query", "data_dir"))
+                data_dir = request.getfixturevalue(tables)
+                running[query, data_dir] = pool.submit(_checkpointed, query, spark, data_dir)
+        yield running
+        pool.shutdown(cancel_futures=True)
+
+
+def _checkpointed(query, spark, data_dir):
+    return query(spark, data_dir).checkpoint()
+
+
+@pytest.fixture
+def result(running_queries, query, data_dir):
+    """What the test's parameter ``query`` returns on each set of tables."""
+    return running_queries[query, data_dir].result()
+
+
 @pytest.fixture
 def collection(spark, tmp_path) -> Collection:
     return Collection(spark, str(tmp_path / "collection"), dimension=2)

@@ -10,6 +10,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,6 +65,11 @@ def tagged(tag: str, *strings: bytes) -> bytes:
     return b"/%b BMC\nBT /F1 9 Tf 12 TL 50 700 Td\n%b\nET\nEMC\n" % (tag.encode(), shown)
 
 
+def running(*queries):
+    """Gives a test the ``result`` of each of these queries."""
+    return pytest.mark.parametrize("query", queries)
+
+
 def frame(schema: str, rows: list) -> DataFrame:
     """A DataFrame of tuples or dicts."""
     row_type = StructType.fromDDL(schema)

@@ -12,7 +12,7 @@ from passagework.queries import approximate, embeddings_sql, index_sql, search_s
 from passagework.queries.shared_sql import usable
 from passagework.sources.tables import read_table
 from passagework.streaming.searching import RequestSearch
-from tests.support import assert_same_rows, frame, run_sql, stored_files, table, tuples
+from tests.support import assert_same_rows, frame, run_sql, running, stored_files, table, tuples
 
 Vectors = dict[object, np.ndarray]
 
@@ -55,23 +55,25 @@ def spread(matrix: np.ndarray) -> float:
     return ((matrix - matrix.mean(axis=0)) ** 2).sum()
 
 
-def test_requests_find_their_neighbours(spark, data_dir, indexed):
-    hits = tuples(approximate.knn_approx(spark, data_dir))
+@running(approximate.knn_approx)
+def test_requests_find_their_neighbours(result, data_dir, indexed):
+    hits = tuples(result)
     assert recall(hits, requests_in(data_dir), indexed) >= 0.9
 
 
-def test_requests_find_their_neighbours_after_an_upsert(spark, data_dir):
+@running(approximate.knn_approx_after_upsert)
+def test_requests_find_their_neighbours_after_an_upsert(result, data_dir):
     entries = vectors_from(data_dir, f"SELECT id, embeddings FROM ({index_sql.REFRESHED_INDEX})")
-    hits = tuples(approximate.knn_approx_after_upsert(spark, data_dir))
+    hits = tuples(result)
     assert recall(hits, requests_in(data_dir), entries) >= 0.9
 
 
-def test_streamed_requests_find_their_neighbours(spark, data_dir, indexed):
-    hits = streams.stream_answer_requests(spark, data_dir)
+@running(streams.stream_answer_requests)
+def test_streamed_requests_find_their_neighbours(result, data_dir, indexed):
     unscoped = requests_in(data_dir, "source IS NULL")
-    scoped = ~hits.request_id.isin(*unscoped)
-    assert_same_rows(hits.where(scoped), run_sql(data_dir, search_sql.SCOPED_REQUEST_HITS))
-    assert recall(tuples(hits.where(~scoped).drop("text")), unscoped, indexed) >= 0.9
+    scoped = ~result.request_id.isin(*unscoped)
+    assert_same_rows(result.where(scoped), run_sql(data_dir, search_sql.SCOPED_REQUEST_HITS))
+    assert recall(tuples(result.where(~scoped).drop("text")), unscoped, indexed) >= 0.9
 
 
 @pytest.mark.parametrize("data_dir", ["sample_dir"], indirect=True)
@@ -84,10 +86,11 @@ def test_a_large_batch_of_requests_is_searched_by_cell(spark, data_dir, indexed,
     assert recall(tuples(hits), requests_in(data_dir, "source IS NULL"), indexed) >= 0.9
 
 
-def test_recall_rises_with_effort(spark, data_dir, indexed):
+@running(approximate.knn_approx_recall)
+def test_recall_rises_with_effort(result, data_dir, indexed):
     asked = f"SELECT * FROM ({embeddings_sql.QUESTION_VECTORS}) WHERE embedding IS NOT NULL"
     questions, found = vectors_from(data_dir, asked), defaultdict(list)
-    for query, effort, ids, limit, count in tuples(approximate.knn_approx_recall(spark, data_dir)):
+    for query, effort, ids, limit, count in tuples(result):
         gaps = {name: round(((v - questions[query]) ** 2).sum(), 6) for name, v in indexed.items()}
         assert limit == sorted(gaps.values())[2] and effort == len(found[query]) + 1
         assert len(set(ids)) == 3 and ids == sorted(ids, key=lambda name: (gaps[name], name))
@@ -98,17 +101,19 @@ def test_recall_rises_with_effort(spark, data_dir, indexed):
     assert np.mean([counts[2] for counts in found.values()]) >= 0.9 * 3
 
 
-def test_chunks_are_linked_to_their_neighbours(spark, data_dir, indexed):
-    links = tuples(approximate.neighbor_graph(spark, data_dir))
+@running(approximate.neighbor_graph)
+def test_chunks_are_linked_to_their_neighbours(result, indexed):
+    links = tuples(result)
     assert recall(links, indexed, indexed, others_only=True) >= 0.9
 
 
-def test_documents_are_linked_by_their_mean_vectors(spark, data_dir):
+@running(approximate.related_documents)
+def test_documents_are_linked_by_their_mean_vectors(result, data_dir):
     chunks = defaultdict(list)
     for row in table(data_dir, "vector_index"):
         chunks[(row["metadata"] or {}).get("source")].append(row["embeddings"])
     means = {source: np.mean(rows, axis=0) for source, rows in chunks.items() if source is not None}
-    links = tuples(approximate.related_documents(spark, data_dir))
+    links = tuples(result)
     assert all(link[2] == len(chunks[link[0]]) for link in links)
     assert recall([link[:2] + link[3:] for link in links], means, means, others_only=True) >= 0.9
 
@@ -144,8 +149,9 @@ def test_few_entries_are_linked_to_all_others(spark, count):
     assert link_neighbours(as_rows(points(5, 1)).limit(count), 4).count() == count * (count - 1)
 
 
-def test_trained_cells_have_settled(spark, data_dir, indexed):
-    names, cells, distances = zip(*tuples(approximate.index_cells_train(spark, data_dir)))
+@running(approximate.index_cells_train)
+def test_trained_cells_have_settled(result, indexed):
+    names, cells, distances = zip(*tuples(result))
     matrix, cells = np.array(list(indexed.values())), np.array(cells)
     centres = {cell: matrix[cells == cell].mean(axis=0) for cell in set(cells)}
     gaps = {cell: ((matrix - centre) ** 2).sum(axis=1) for cell, centre in centres.items()}
@@ -156,8 +162,9 @@ def test_trained_cells_have_settled(spark, data_dir, indexed):
     assert len(set(zip(map(tuple, matrix), cells))) == len(set(map(tuple, matrix)))
 
 
-def test_quantized_values_are_within_half_a_step(spark, data_dir, indexed):
-    rows = tuples(approximate.index_quantize(spark, data_dir))
+@running(approximate.index_quantize)
+def test_quantized_values_are_within_half_a_step(result, indexed):
+    rows = tuples(result)
     assert [row[0] for row in rows] == list(indexed)
     for name, step, codes in rows:
         assert step == np.abs(indexed[name]).max() / 127
@@ -165,8 +172,9 @@ def test_quantized_values_are_within_half_a_step(spark, data_dir, indexed):
         assert np.abs(np.array(codes) * step - indexed[name]).max() <= 0.501 * step
 
 
-def test_product_codes_name_the_nearest_blocks(spark, data_dir, indexed):
-    rows = tuples(approximate.product_codes_train(spark, data_dir))
+@running(approximate.product_codes_train)
+def test_product_codes_name_the_nearest_blocks(result, indexed):
+    rows = tuples(result)
     _, codes, decoded = map(np.array, zip(*rows))
     matrix = np.array(list(indexed.values()))
     assert ((matrix - decoded) ** 2).sum() <= 0.4 * spread(matrix)
@@ -177,8 +185,9 @@ def test_product_codes_name_the_nearest_blocks(spark, data_dir, indexed):
         assert ((blocks - named) ** 2).sum(axis=1) == pytest.approx(gaps.min(axis=1), abs=1e-12)
 
 
-def test_the_projection_keeps_the_most_variance(spark, data_dir, indexed):
-    _, reduced, residual = map(np.array, zip(*tuples(approximate.vector_reduce(spark, data_dir))))
+@running(approximate.vector_reduce)
+def test_the_projection_keeps_the_most_variance(result, indexed):
+    _, reduced, residual = map(np.array, zip(*tuples(result)))
     matrix = np.array(list(indexed.values()))
     centred = matrix - matrix.mean(axis=0)
     assert reduced.mean(axis=0) == pytest.approx(np.zeros(16), abs=1e-9)

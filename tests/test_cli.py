@@ -45,6 +45,12 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, command):
     assert best_texts(spark, tmp_path) == ["Whales sing.", "Our star is the sun."]
 
 
+def test_a_watched_folder_is_logged_once(spark, tmp_path, command):
+    for _ in range(2):
+        command("watch", "--documents={}/in", "--once")
+    assert Collection(spark, str(tmp_path / "out"), 64).log.read().count() == 3
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

@@ -1,10 +1,13 @@
 """The readers of single documents. All documents here, damaged ones too, are made up."""
 
+import sys
 import zlib
+from unittest.mock import MagicMock
 
 import pytest
 
 from passagework.formats import pdf, pdf_lines, plain, web
+from passagework.formats.any_pdf import LayoutModelParser
 from tests.support import pdf_file, tagged
 
 
@@ -72,6 +75,20 @@ def test_pdf_lines_follow_moves_and_scales():
     ]
 
 
+def test_the_layout_library_is_loaded_once_and_missed_clearly(monkeypatch):
+    library = MagicMock()
+    item = MagicMock(text="Words", label=MagicMock(value="text"))
+    library.DocumentConverter.return_value.convert.return_value.document.texts = [item]
+    for name in ("docling.datamodel.base_models", "docling.document_converter"):
+        monkeypatch.setitem(sys.modules, name, library)
+    parser = LayoutModelParser()
+    assert parser(b"one") == parser(b"two") == [("text", "Words")]
+    assert library.DocumentConverter.call_count == 1
+    library.DocumentConverter.side_effect = OSError("no models")
+    with pytest.raises(ImportError, match="need docling"):
+        LayoutModelParser()(b"three")
+
+
 def test_text_files_are_cut_at_line_feeds_only():
     items = plain.read_items("uno\r\n\n dos\u2028tres\n".encode())
     assert items == [("text", "uno\r"), ("text", " dos\u2028tres")]

@@ -33,6 +33,14 @@ def test_items_are_filtered_in_the_scan_and_split_once(spark, sample_dir):
     assert "EqualTo(label,text)" in plan and plan.count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("query", [documents.chunk_ids, log.chunk_versions])
+def test_details_and_totals_share_one_scan(spark, sample_dir, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    plan = plan_of(query(session, sample_dir))
+    assert plan.count("FileScan") == plan.count("ReusedExchange") == 1
+
+
 def test_a_bulk_search_reads_no_text_and_joins_no_pairs(spark, sample_dir):
     plan = plan_of(search.knn_bulk_exact(spark, sample_dir))
     assert not re.search("chunk#|CartesianProduct|NestedLoop", plan)

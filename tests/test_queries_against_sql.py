@@ -1,7 +1,5 @@
 """Each query gives exactly the rows that its DuckDB statement gives."""
 
-import pytest
-
 from passagework.queries import (
     answers,
     answers_sql,
@@ -19,7 +17,7 @@ from passagework.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, running
 
 STATEMENTS = {
     runs.ingest_parsed_items: embeddings_sql.ITEM_RECORDS,
@@ -76,10 +74,9 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, query):
+@running(*STATEMENTS)
+def test_query_matches_its_statement(result, data_dir, query):
     expected = run_sql(data_dir, STATEMENTS[query])
-    result = query(spark, data_dir)
     assert expected.num_rows > 0
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)

@@ -32,6 +32,7 @@ from tests.support import (
     frame,
     record,
     run_sql,
+    running,
     stored_files,
     stored_lines,
     table,
@@ -62,16 +63,18 @@ def after_run(records, tmp_path):
     return tmp_path
 
 
-def test_ingesting_all_files(spark, data_dir, records):
-    assert_same_rows(runs.ingest_files(spark, data_dir), records)
+@running(runs.ingest_files)
+def test_ingesting_all_files(result, records):
+    assert_same_rows(result, records)
 
 
-def test_ingesting_files_as_they_arrive(spark, data_dir, records):
+@running(streams.stream_ingest_files)
+def test_ingesting_files_as_they_arrive(result, data_dir, records):
     times = {file["path"]: file["modified_at"] for file in table(data_dir, "source_files")}
     for row in records:
         time = times[row.pop("path")]
         row.update(processed_at=time, processed_dt=time.date().isoformat())
-    assert_same_rows(streams.stream_ingest_files(spark, data_dir), records)
+    assert_same_rows(result, records)
 
 
 def test_ingesting_pages(spark, sample_dir):
@@ -91,7 +94,8 @@ def test_guessed_labels_add_unlabelled_text_and_lose_none(spark, sample_dir):
     assert chunks["text"] < logged < chunks["text"] | chunks[None]
 
 
-def test_ingesting_changed_files(spark, data_dir, records):
+@running(runs.ingest_changed_files)
+def test_ingesting_changed_files(result, data_dir, records):
     loads = run_sql(data_dir, "SELECT metadata.source, max(processed_at) FROM chunk_log GROUP BY 1")
     last_loads = dict(row.values() for row in dicts(loads))
     chunks, expected = Counter(row["path"] for row in records), []
@@ -99,10 +103,11 @@ def test_ingesting_changed_files(spark, data_dir, records):
         last = last_loads.get(file["path"].split("/")[-1])
         state = "new" if not last else "modified" if file["modified_at"] > last else "unchanged"
         expected.append((file["path"], state, last, chunks[file["path"]] * (state != "unchanged")))
-    assert tuples(runs.ingest_changed_files(spark, data_dir)) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
-def test_ingesting_requested_files(spark, data_dir, records):
+@running(runs.ingest_requested_files)
+def test_ingesting_requested_files(result, data_dir, records):
     chunks, expected = Counter(row["path"] for row in records), set()
     statuses = {"": "no_path"} | plain_reading.rejects(data_dir) | dict.fromkeys(chunks, "loaded")
     for request in table(data_dir, "ingest_requests"):
@@ -110,19 +115,21 @@ def test_ingesting_requested_files(spark, data_dir, records):
         status = statuses.get(path, "not_found")
         day = request["requested_at"].date().isoformat() if status == "loaded" else None
         expected.add((request["run_id"], request["input_path"], status, chunks[path], day))
-    assert tuples(runs.ingest_requested_files(spark, data_dir)) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
-def test_the_whole_job(spark, data_dir, after_run):
+@running(runs.full_run)
+def test_the_whole_job(result, after_run):
     hits = f"""
         SELECT query_id, query, rank, id, text, distance AS similarity
         FROM ({search_sql.NEAREST_PASSAGES}) JOIN questions USING (query_id)
     """
-    assert_same_rows(runs.full_run(spark, data_dir), run_sql(after_run, hits))
+    assert_same_rows(result, run_sql(after_run, hits))
 
 
 @pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
-def test_the_whole_job_with_two_stops(spark, data_dir, after_run):
+@running(runs.full_run_restart)
+def test_the_whole_job_with_two_stops(result, after_run):
     stored = """
         SELECT id, count(logged) AS log_rows,
                count(*) FILTER (processed_dt = '2025-04-01') AS run_rows,
@@ -130,14 +137,15 @@ def test_the_whole_job_with_two_stops(spark, data_dir, after_run):
         FROM (SELECT id, processed_dt, 1 AS logged FROM chunk_log WHERE id IS NOT NULL)
         FULL JOIN (SELECT id, chunk, 1 AS indexed FROM vector_index) USING (id) GROUP BY id
     """
-    assert_same_rows(runs.full_run_restart(spark, data_dir), run_sql(after_run, stored))
+    assert_same_rows(result, run_sql(after_run, stored))
 
 
 @pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
-def test_the_whole_job_twice(spark, data_dir, records):
+@running(runs.full_run_repeated)
+def test_the_whole_job_twice(result, data_dir, records):
     new, ids = len(records), len({row["id"] for row in records})
     questions = len(table(data_dir, "questions"))
-    assert tuples(runs.full_run_repeated(spark, data_dir)) == [
+    assert tuples(result) == [
         (number, new, number * new, ids, ids, ids, ids, questions) for number in (1, 2)
     ]
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from passagework.operators import skew
 from passagework.operators.chunking import item_chunks
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, plan_of, tuples
 
 
 @pytest.fixture
@@ -37,6 +37,12 @@ def test_a_salted_join_is_a_join_that_spreads_its_hot_key(shuffling, how, hot_ke
     assert largest_share(joined) < 0.2 < 0.5 < largest_share(plain)
 
 
+def test_a_join_that_multiplies_rows_is_never_broadcast(spark):
+    rows, lookup = half_hot(spark, 100), half_hot(spark, 1000).drop("id")
+    joined = skew.salted_join(rows, lookup, "key", spread_by=["id"], multiplies=True)
+    assert "SortMergeJoin" in plan_of(joined)
+
+
 def test_a_salted_join_matches_keys_of_different_widths(shuffling):
     rows = half_hot(shuffling, 1000)
     lookup = shuffling.range(3).select(F.col("id").cast("int").alias("key"))

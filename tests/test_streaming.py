@@ -11,8 +11,18 @@ from passagework.plans.approximate import CellIndex
 from passagework.sources.files import watch_folder
 from passagework.sources.stored import KeyedTable, StoredTable
 from passagework.streaming import loading, monitoring, searching
-from passagework.streaming.batches import Progress
-from tests.support import NOON, at, entry, failing_commit, frame, record, stored_lines, tuples
+from passagework.streaming.batches import Progress, for_each_batch
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    at,
+    entry,
+    failing_commit,
+    frame,
+    record,
+    stored_lines,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -59,6 +69,20 @@ def test_a_watched_folder_is_logged_once_despite_a_failure(
     assert tuples(collection.rejected_files.read(), "reason") == [("no_chunks",)]
 
 
+def test_a_stream_follows_the_appends_to_a_stored_log(spark, collection, tmp_path):
+    log, seen = collection.log, StoredTable(spark, str(tmp_path / "seen"), schemas.LOG)
+    records = [record("a"), record("b", time=None), record("c", time=at(days=1))]
+    query = for_each_batch(log.watch(), seen.append, Progress(str(tmp_path / "progress")))
+    try:
+        for some in (records[:2], records[2:]):
+            log.append(frame(schemas.LOG, some))
+            log.replace(log.read())
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(seen.read(), records)
+
+
 def test_a_late_record_never_replaces_a_newer_one(collection, deliver):
     collection.index.replace(frame(schemas.INDEX, [entry(name, chunk="start") for name in "ab"]))
     job = partial(loading.keep_index_current, collection=collection)

@@ -129,7 +129,7 @@ def test_a_repair_leaves_the_files_of_other_days_alone(collection):
     assert stored_files(log) == repaired
 
 
-def test_a_version_may_span_hours_and_a_text_may_return():
+def test_a_version_may_span_time_ranges_and_a_text_may_return():
     loads = {0: "a", 10: "b", 70: "b", 200: "b", 201: None, 300: None, 400: "a"}
     log = log_of(*(record(chunk=text, time=at(minutes=minute)) for minute, text in loads.items()))
     assert tuples(history.text_versions(log).drop("id")) == [
