@@ -51,7 +51,8 @@ class Splitter:
         return split_texts(texts)
 
     def split(self, text: str) -> list[str]:
-        """The chunks of one text."""
+        """The chunks of one text. White space around it does not count towards any size."""
+        text = text.strip()
         spans = [text] if len(text) <= self.size else self._spans(text, self.separators)
         return [chunk for span in spans if (chunk := span.strip())]
 

@@ -16,6 +16,7 @@ from tests.support import entry, pdf_file, record, tagged
 
 WORDS = ["año", "bola", "casa", "dedo", "éter", "foca", "gato", "hilo", "山川"]
 SOURCES = ["a.pdf", "A.pdf", "a.pdf ", "b_chunk_1.txt", "ñ.pdf", "😀.pdf", "\uffff.pdf", None]
+PADDED = "\t" * 20 + "x" * 745 + "\xa0" * 20
 LIMITS = [(2, 17, 0), (2, 17, 12), (3, 1, 0), (3, 15, 0)]
 
 _VECTOR = pa.list_(pa.float32())
@@ -42,7 +43,7 @@ class _Tables(random.Random):
         self.vectors += [[0.0] * 64, [19 * value for value in self.vectors[0]]]
         files, index = self.files(), self.index()
         questions = [None, "", "123", "BOLA casa", "casa, bola", *map(self.text, range(1, 9))]
-        texts = [None, "", " \n ", *["bola casa"] * 4, *(self.text(400) for _ in range(6))]
+        texts = [None, "", " \n ", *[f"{PADDED}\nbola casa"] * 4, *map(self.text, [400] * 6)]
         pages = [None, "", "<p>a<li>"]
         return {
             "source_files": files,
@@ -106,7 +107,7 @@ class _Tables(random.Random):
             "x/a.pdf": pdf_file(tagged("Title", b"T") + body, tagged("P", b" bola ", b"casa")),
             "y/a.pdf": pdf_file(tagged("P", b"dedo") + tagged("LI", b"foca"), compress=True),
             "ñ [1]/c+d #2%20.PDF": pdf_file(body, compress=True),
-            "x/b_chunk_1.txt": f"bola\r\n\r\n\n{self.text(500)}".encode(),
+            "x/b_chunk_1.txt": f"bola\r\n\r\n\n{self.text(500)}\n{PADDED}".encode(),
             "_hidden/e.txt": b"gato",
             "x/.f.txt": b"hilo",
             "x/_g=1.txt": b"hilo",

@@ -19,6 +19,7 @@ from passagework.functions.text import WHITE_SPACE
         ("abcdefghijklmnop", 10, 3, ["abcdefghij", "hijklmnop"]),
         ("😀😀😀", 2, 0, ["😀😀", "😀"]),
         (" \n ", 10, 0, []),
+        ("\t\tabcdefghij\r", 10, 3, ["abcdefghij"]),
     ],
 )
 def test_worked_cases(text, size, overlap, chunks):
@@ -61,7 +62,7 @@ def split_piece_by_piece(text, size, overlap, marks=SEPARATORS):
 def test_chunks_follow_the_rule_and_lose_nothing(text, size, overlap):
     overlap = min(overlap, size)
     chunks = Splitter(size, overlap).split(text)
-    assert chunks == split_piece_by_piece(text, size, overlap)
+    assert chunks == split_piece_by_piece(text.strip(), size, overlap)
     assert all(0 < len(chunk) <= size and chunk in text for chunk in chunks)
     remaining = iter("".join(chunks))
     assert all(character in remaining for character in "".join(text.split()))
