@@ -32,10 +32,9 @@ def prune(index: VectorIndex, log: DataFrame) -> Pruning:
     The log still holds their records, so a refresh from the whole log brings them back: prune
     after refreshing.
     """
-    entries = index.read()
-    stale = stage(stale_entries(entries, log))
+    stale = stage(stale_entries(index.read(), log))
     if deleted := stale.count():
-        index.replace(entries.join(stale, "id", "left_anti"))
+        index.rewrite(lambda entries: entries.join(stale, "id", "left_anti"))
     remaining = index.read().count()
     logger.info("pruned %s: %d deleted, %d remaining", index.location, deleted, remaining)
     return Pruning(stale, deleted, remaining)

@@ -48,7 +48,7 @@ def validate(
 def compact(log: ChunkLog, keep_from: datetime) -> Compaction:
     """Drop repeats, and superseded records from before ``keep_from``. The snapshot is unchanged."""
     before = log.read()
-    log.replace(without_superseded(before, keep_from))
+    log.rewrite(lambda records: without_superseded(records, keep_from))
     kept, earlier = together(log.spark, log.read().count, before.count)
     counts = Compaction(kept, earlier - kept)
     logger.info("compacted %s: %s", log.location, counts)
@@ -60,16 +60,15 @@ def repair_days(log: ChunkLog) -> DataFrame:
 
     Returns ``(processed_dt, rows_before, moved_out, moved_in, rows_after)`` for every day.
     """
-    records, day = log.read(), F.col("processed_dt")
+    day = F.col("processed_dt")
     right_day = F.coalesce(utc_day("processed_at"), day)
-    filing = stage(records.groupBy(day, right_day.alias("right_day")).count())
+    filing = stage(log.read().groupBy(day, right_day.alias("right_day")).count())
     moves = filing.where(~day.eqNullSafe(F.col("right_day")))
 
     # One value per partition of the log, all of which Spark has listed here already.
     touched = moves.select(F.explode(F.array(day, "right_day"))).distinct()
     if days := [row[0] for row in touched.collect()]:
-        affected = F.coalesce(day.isin([name for name in days if name]), F.lit(None in days))
-        log.replace_partitions(records.where(affected).withColumn("processed_dt", right_day), days)
+        log.rewrite_partitions(days, lambda records: records.withColumn("processed_dt", right_day))
 
     tallies = {
         "rows_before": filing.select(day, "count"),

@@ -9,12 +9,12 @@ make up the table::
 
 So a job may read the table that it is replacing, a failed job leaves the earlier content in use,
 and a batch that is delivered again is recognised. Nothing is overwritten or deleted; ``unused``
-lists what a retention policy may expire. Each table has one writer at a time.
+lists what a retention policy may expire. Of two overlapping writes, the slower one fails.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -28,6 +28,8 @@ from passagework.sources.filesystem import Folder, literal
 # The folder name that Spark gives to a null or empty partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """Names one delivery of rows. A writer's sequence numbers rise, as micro-batch ids do."""
@@ -103,8 +105,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows, which later writes do not change. An absent table is empty."""
-        head = self._head()
-        return self._load(head, head.folders)
+        return self._rows(self._head())
 
     def watch(self) -> DataFrame:
         """A stream of all rows that were or will be appended; replacements are not in it.
@@ -146,18 +147,24 @@ class StoredTable:
         """Make these rows the whole table."""
         self._write("replace", self._gather(rows), self._head(), [], batch, notes)
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[str | None]) -> None:
-        """Put these rows in place of some partitions. The files of the others stay as they are."""
+    def rewrite(
+        self, change: Change, batch: Batch | None = None, notes: Mapping | None = None
+    ) -> None:
+        """Replace the rows by a function of them. No write in between can be lost."""
         head = self._head()
-        prefix = f"{self._partition_by}="
-        replaced = {prefix + (value or _NULL_PARTITION) for value in values}
-        kept = []
+        self._write("replace", self._gather(change(self._rows(head))), head, [], batch, notes)
+
+    def rewrite_partitions(self, values: Collection[str | None], change: Change) -> None:
+        """As ``rewrite``, for some partitions. The files of the others stay as they are."""
+        head = self._head()
+        names = {f"{self._partition_by}={value or _NULL_PARTITION}" for value in values}
+        chosen, kept = [], []
         for folder in head.folders:
             write, _, partition = folder.partition("/")
             for name in [partition] if partition else self._root.names(write):
-                if name.startswith(prefix) and unquote(name) not in replaced:
-                    kept.append(f"{write}/{name}")
-        self._write("replace", self._gather(rows), head, kept)
+                if name.startswith(f"{self._partition_by}="):
+                    (chosen if unquote(name) in names else kept).append(f"{write}/{name}")
+        self._write("replace", self._gather(change(self._load(head, chosen))), head, kept)
 
     def _gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few files, while splitting large partitions."""
@@ -177,6 +184,9 @@ class StoredTable:
             return schema
         raise FileNotFoundError(f"no table has been stored at {self.location}")
 
+    def _rows(self, head: _Commit) -> DataFrame:
+        return self._load(head, head.folders)
+
     def _load(self, head: _Commit, folders: list[str], *extra: str) -> DataFrame:
         schema = self._required_schema(head)
         if not folders:
@@ -238,18 +248,6 @@ class KeyedTable(StoredTable):
         self._key = key
         self._max_overlays = max_overlays
 
-    def read(self) -> DataFrame:
-        head = self._head()
-        base, overlays = self._load(head, head.folders[:1]), head.folders[1:]
-        if not overlays:
-            return base
-        changes = self._load(head, overlays, "write")
-        untouched = base.join(changes.select(self._key), self._key, "left_anti")
-        if len(overlays) > 1:
-            age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("write")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return untouched.select(base.columns).union(changes.select(base.columns))
-
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None
     ) -> None:
@@ -262,11 +260,24 @@ class KeyedTable(StoredTable):
     def fold(self) -> None:
         """Write the table out in one piece, so that reading it needs no join."""
         if len(self._head().folders) > 1:
-            self.replace(self.read())
+            self.rewrite(lambda stored: stored)
 
     def merge(
         self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None
     ) -> None:
         """As ``upsert``, but write the table out in one piece: better for a large change."""
-        untouched = self.read().join(rows.select(self._key), self._key, "left_anti")
-        self.replace(untouched.unionByName(rows), batch, notes)
+        self.rewrite(lambda stored: self._overlaid(stored, rows), batch, notes)
+
+    def _rows(self, head: _Commit) -> DataFrame:
+        base, overlays = self._load(head, head.folders[:1]), head.folders[1:]
+        if not overlays:
+            return base
+        changes = self._load(head, overlays, "write")
+        if len(overlays) > 1:
+            age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("write")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        return self._overlaid(base, changes.select(base.columns))
+
+    def _overlaid(self, earlier: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = earlier.join(changes.select(self._key), self._key, "left_anti")
+        return changes.unionByName(untouched)

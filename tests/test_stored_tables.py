@@ -45,6 +45,17 @@ def test_a_failed_write_changes_nothing(spark, numbers):
     assert tuples(numbers.read()) == [(0,)] and not numbers.holds(Batch("run"))
 
 
+def test_a_rewrite_cannot_lose_an_overlapping_append(spark, numbers):
+    def overtaken(rows):
+        numbers.append(spark.range(5, 6))
+        return rows
+
+    numbers.append(spark.range(1))
+    with pytest.raises(FileExistsError):
+        numbers.rewrite(overtaken)
+    assert tuples(numbers.read()) == [(0,), (5,)]
+
+
 def test_a_batch_is_stored_once(spark, numbers):
     for batch in (Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("a", 0), Batch("b", 0)):
         numbers.append(spark.range(1), batch)
