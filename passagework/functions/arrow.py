@@ -47,21 +47,21 @@ def slices(rows: int, row_cost: int, budget: int = 1 << 20) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by non-null keys into one table per key."""
-    parts: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        opens = np.zeros(batch.num_rows, dtype=bool)
-        for key in keys:
-            values = batch[key]
-            opens[0] |= bool(parts) and parts[-1][key][-1] != values[0]
-            opens[1:] |= np.asarray(pc.not_equal(values[1:], values[:-1]))
-        start = 0
-        for end in np.flatnonzero(opens):
-            yield pa.Table.from_batches([*parts, batch[start:end]])
-            parts, start = [], end
-        parts.append(batch[start:])
-    if parts:
-        yield pa.Table.from_batches(parts)
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: list[str]
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Recut batches that are sorted by non-null keys, so that no key is split between two.
+
+    Each table comes with the number of each row's key within it.
+    """
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*unfinished, batch])
+        changes = [np.asarray(pc.not_equal(rows[key][1:], rows[key][:-1]), bool) for key in keys]
+        numbers = np.append(0, np.any(changes, axis=0).cumsum())
+        last_start = np.searchsorted(numbers, numbers[-1])
+        yield rows[:last_start], numbers[:last_start]
+        unfinished = rows[last_start:].to_batches()
+    if unfinished:
+        rows = pa.Table.from_batches(unfinished)
+        yield rows, np.zeros(len(rows), np.int64)

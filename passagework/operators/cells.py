@@ -69,11 +69,11 @@ class Cells:
         """
         probed = queries.withColumn("cell", F.explode(self._cells_to_probe(k, F.lit(probes))))
         entries = self._without_surplus_copies(k)
-        if queries.limit(len(self._numbers)).count() < len(self._numbers):
-            # So few queries may leave most cells unprobed, and those need not be read.
-            wanted = probed.select("cell").distinct().toArrow()["cell"]
-            entries = entries.where(_in_cells(wanted.to_pylist()))
-        return nearest_in_tiles(probed, entries, Selection(k), scope="cell")
+        if queries.limit(len(self._numbers)).count() == len(self._numbers):
+            return nearest_in_tiles(probed, entries, Selection(k), scope="cell")
+        # Fewer queries than cells may leave most cells unprobed, and those need not be read.
+        wanted = probed.select("cell").distinct().toArrow()["cell"].to_pylist()
+        return nearest(probed, entries.where(_in_cells(wanted)), Selection(k), scope="cell")
 
     def neighbours(self, k: int, recall: float = DEFAULT_RECALL) -> DataFrame:
         """Rows ``(id, rank, neighbor_id, distance)`` that link each entry to ``k`` near others."""

@@ -4,12 +4,14 @@
 unique ``id`` and any columns to carry along. A hit has the other columns of both, a ``distance``
 and, unless a radius is asked for, a ``rank`` from 1. Vectors of different sizes fail the job.
 
+``scope`` may name a column of both sides, which the hits do not carry. A query then sees only
+the entries with the same value. If it has a row for each of several scopes, it sees all of those.
+
 Pairs exist only inside a task's matrix product: each block passes on just its own best hits,
 and a window picks the best of those.
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,41 +19,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from passagework.functions.arrow import sorted_groups
-from passagework.operators.scoring import Selection, score_block
+from passagework.functions.arrow import whole_groups
+from passagework.operators.scoring import SCOPE, Selection, score_block
 from passagework.operators.skew import first_rows, largest_groups
 
-MAX_BROADCAST_QUERIES = 8192
+MAX_BROADCAST_QUERIES = 32_768
 TILE_ROWS = 4096
 
-_TILE = ["_scope", "_query_block", "_entry_block"]
-_TILES_PER_BATCH = 64
+_TILE = [SCOPE, "_query_block", "_entry_block"]
 
 
 def nearest(
     queries: DataFrame,
     entries: DataFrame,
     selection: Selection = Selection(),
+    scope: str | None = None,
     max_broadcast: int = MAX_BROADCAST_QUERIES,
 ) -> DataFrame:
-    """The hits of every query among all entries.
+    """The hits of every query, where the queries are expected to be few.
 
     Up to ``max_broadcast`` queries are sent to the entries, which are then scanned once and
     never shuffled. More than that are joined in tiles.
     """
-    asked = queries.limit(max_broadcast + 1).toArrow()
-    if asked.num_rows > max_broadcast:
-        return nearest_in_tiles(queries, entries, selection)
-    schema = _hit_schema(queries, entries)
-    if not asked.num_rows:
-        return _merge(entries.sparkSession.createDataFrame([], schema), queries, selection)
-    shared = entries.sparkSession.sparkContext.broadcast(asked.combine_chunks())
+    asked, offered = _scoped(queries, scope), _scoped(entries, scope)
+    few = asked.limit(max_broadcast + 1).toArrow()
+    if few.num_rows > max_broadcast:
+        return nearest_in_tiles(queries, entries, selection, scope)
+    if not few.num_rows:
+        offered = offered.limit(0)
+    shared = entries.sparkSession.sparkContext.broadcast(few.combine_chunks())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield from score_block(shared.value, pa.table(batch), selection).to_batches()
+        for batch in batches:
+            yield from score_block(shared.value, pa.table(batch), selection)
 
-    return _merge(entries.mapInArrow(scan, schema), queries, selection)
+    return _merge(offered.mapInArrow(scan, _hit_schema(asked, offered)), asked, selection)
 
 
 def nearest_in_tiles(
@@ -61,47 +63,41 @@ def nearest_in_tiles(
     scope: str | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """The hits of every query among the entries of its scope, where both sides may be large.
-
-    ``scope`` names a column of both sides, which the hits do not carry; without it there is one
-    scope. A query may have a row for each of several scopes, and then gets the best hits of all.
+    """The hits of every query, where both sides may be large.
 
     Each side of a scope is cut into blocks of about ``tile_rows`` rows, and each pair of blocks
     is a tile that any task can score. So a scope of any size is spread over the cluster.
     """
-    scope_value = F.col(scope) if scope else F.lit(0)
-    dropped = [scope] if scope else []
-    asked, offered = queries.drop(*dropped), entries.drop(*dropped)
+    asked, offered = _scoped(queries, scope), _scoped(entries, scope)
+    query_columns, entry_columns = asked.columns, offered.columns
 
     def side(rows: DataFrame, is_query: bool, identity: list[str]) -> DataFrame:
-        marks = {"_scope": scope_value, "_is_query": F.lit(is_query), "_row": F.xxhash64(*identity)}
-        return rows.where(scope_value.isNotNull()).withColumns(marks).drop(*dropped)
+        return rows.withColumns({"_is_query": F.lit(is_query), "_row": F.xxhash64(*identity)})
 
-    both = side(queries, True, asked.drop("vector").columns).unionByName(
-        side(entries, False, ["id"]), allowMissingColumns=True
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, tile_numbers in whole_groups(batches, _TILE):
+            tiles = rows.drop_columns(SCOPE).append_column(SCOPE, pa.array(tile_numbers))
+            query_rows = tiles.select(query_columns).filter(tiles["_is_query"])
+            entry_rows = tiles.select(entry_columns).filter(pc.invert(tiles["_is_query"]))
+            yield from score_block(query_rows, entry_rows, selection)
+
+    both = side(asked, True, _carried(asked).names).unionByName(
+        side(offered, False, ["id"]), allowMissingColumns=True
     )
-    query_columns, entry_columns = asked.columns, offered.columns
-
-    def score_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for tile in sorted_groups(batches, _TILE):
-            first_query = pc.index(tile["_is_query"], True).as_py()
-            if first_query > 0:
-                entry_block = tile[:first_query].select(entry_columns)
-                yield score_block(tile[first_query:].select(query_columns), entry_block, selection)
+    by_tile = _deal(both, tile_rows).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    return _merge(by_tile.mapInArrow(score, _hit_schema(asked, offered)), asked, selection)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = score_tiles(batches)
-        while several := list(islice(hits, _TILES_PER_BATCH)):
-            yield from pa.concat_tables(several).combine_chunks().to_batches()
 
-    tiles = _deal(both, tile_rows).repartition(*_TILE).sortWithinPartitions(*_TILE, "_is_query")
-    return _merge(tiles.mapInArrow(score, _hit_schema(asked, offered)), asked, selection)
+def _scoped(rows: DataFrame, scope: str | None) -> DataFrame:
+    if scope is None:
+        return rows.withColumn(SCOPE, F.lit(0))
+    return rows.where(F.col(scope).isNotNull()).withColumnRenamed(scope, SCOPE)
 
 
 def _deal(both: DataFrame, tile_rows: int) -> DataFrame:
     """Put each row in one block of its own side, and copy it to each block of the other side."""
     is_query = F.col("_is_query")
-    keyed = both.withColumn("_key", F.xxhash64("_scope"))
+    keyed = both.withColumn("_key", F.xxhash64(SCOPE))
     grids = keyed.groupBy("_key").agg(
         F.ceil(F.count_if(is_query) / tile_rows).alias("_query_blocks"),
         F.ceil(F.count_if(~is_query) / tile_rows).alias("_entry_blocks"),
@@ -121,16 +117,20 @@ def _deal(both: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
+def _carried(rows: DataFrame) -> StructType:
+    return StructType([column for column in rows.schema if column.name not in ("vector", SCOPE)])
+
+
 def _hit_schema(queries: DataFrame, entries: DataFrame) -> StructType:
-    carried = [*queries.drop("vector").schema, *entries.drop("vector").schema]
-    return StructType([*carried, StructField("distance", DoubleType())]).toNullable()
+    distance = StructField("distance", DoubleType())
+    return StructType([*_carried(queries), *_carried(entries), distance]).toNullable()
 
 
 def _merge(block_hits: DataFrame, queries: DataFrame, selection: Selection) -> DataFrame:
     """Apply the selection once more, to the hits of all blocks."""
     if selection.radius is not None:
         return block_hits
-    keys, order = queries.drop("vector").columns, ["distance", "id"]
+    keys, order = _carried(queries).names, ["distance", "id"]
     if selection.one_per:
         block_hits = first_rows(block_hits, [*keys, selection.one_per], order, 1)
     if selection.k_per:

@@ -5,6 +5,7 @@ The rest are measured again in double precision, so the result is exact and does
 how Spark cuts the data into blocks.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +17,17 @@ from passagework.functions.arrow import slices, squared_lengths, to_matrix, unit
 # Distances are rounded to this many decimals before they are compared.
 DECIMALS = 6
 
+# The column in which a query and an entry must agree to be compared.
+SCOPE = "_scope"
+
+# Up to this many pairs in a scope, measuring them all is quicker than ruling some out.
+_FEW_PAIRS = 256
 # Below this many queries, looking for copies among the entries costs more than it can save.
 _QUERIES_WORTH_THINNING = 16
 
+# Portions of a block, as row numbers of its queries and row numbers of its entries.
+_Positions = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -45,78 +54,117 @@ class Selection:
             raise ValueError("radius, one_per and k_per exclude each other")
 
 
-def score_block(queries: pa.Table, entries: pa.Table, selection: Selection) -> pa.Table:
-    """The hits within two non-empty blocks: both sides' columns but ``vector``, and a distance."""
-    group = selection.one_per or selection.k_per
-    if group:
-        entries = entries.sort_by(group)
+def score_block(queries: pa.Table, entries: pa.Table, selection: Selection) -> list[pa.RecordBatch]:
+    """The hits within a block: both sides' columns but the vector and scope, and a distance."""
+    entries = entries.filter(pc.is_in(entries[SCOPE], queries[SCOPE].unique()))
+    if not entries.num_rows:
+        return []
     left = to_matrix(queries["vector"])
     right = to_matrix(entries["vector"], left.shape[1])
-    id_ranks = _ranks(entries["id"])
-    if not group and selection.radius is None and len(left) >= _QUERIES_WORTH_THINNING:
-        kept = _without_surplus_copies(right, id_ranks, selection.k)
-        entries, right, id_ranks = entries.take(kept), right[kept], id_ranks[kept]
-    groups = _ranks(entries[group]) if group else np.zeros(len(right), np.int64)
     if selection.cosine:
         # Between vectors of squared length 1/2, the squared distance is 1 minus the cosine.
         left, right = unit_rows(left) * np.sqrt(0.5), unit_rows(right) * np.sqrt(0.5)
+    group = selection.one_per or selection.k_per
+    groups = _ranks(entries[group]) if group else np.zeros(len(right), np.int64)
+    id_ranks = _ranks(entries["id"])
 
     found = []
-    for rows, columns in _shortlists(left, right, groups, selection):
-        distances = pair_distances(left, right, rows, columns)
+    scopes = _scope_members(queries[SCOPE], entries[SCOPE])
+    for rows, columns in _candidates(scopes, left, right, groups, id_ranks, selection):
+        distances = _pair_distances(left, right, rows, columns)
         best = _best(rows, groups[columns], distances, id_ranks[columns], selection)
         found.append((rows[best], columns[best], distances[best]))
     rows, columns, distances = map(np.concatenate, zip(*found))
-    asked = queries.drop_columns("vector").take(rows)
-    hit = entries.drop_columns("vector").take(columns)
+    asked = queries.drop_columns(["vector", SCOPE]).take(rows)
+    hit = entries.drop_columns(["vector", SCOPE]).take(columns)
     names = [*asked.column_names, *hit.column_names, "distance"]
-    return pa.table([*asked.columns, *hit.columns, distances], names=names)
+    return pa.table([*asked.columns, *hit.columns, distances], names=names).to_batches()
 
 
-def pair_distances(
-    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    """The rounded squared distance between ``left[rows[i]]`` and ``right[columns[i]]``."""
-    distances = np.empty(len(rows))
-    for part in slices(len(rows), left.shape[1]):
-        gaps = np.subtract(left[rows[part]], right[columns[part]], dtype=np.float64)
-        distances[part] = squared_lengths(gaps)
-    return np.floor(distances * 10**DECIMALS + 0.5) / 10**DECIMALS
+def _scope_members(query_scopes: pa.ChunkedArray, entry_scopes: pa.ChunkedArray) -> _Positions:
+    """For each scope of the entries: the positions of its queries, and those of its entries."""
+    scopes = entry_scopes.unique()
 
+    def members(values: pa.ChunkedArray) -> list[np.ndarray]:
+        numbers = np.asarray(pc.index_in(values, scopes).fill_null(-1))
+        order = np.argsort(numbers, kind="stable")
+        return np.split(order, np.searchsorted(numbers[order], np.arange(len(scopes))))[1:]
 
-def _shortlists(left: np.ndarray, right: np.ndarray, groups: np.ndarray, selection: Selection):
-    """For some queries at a time, the (query, entry) pairs that may be hits."""
+    return zip(members(query_scopes), members(entry_scopes))
+
+
+def _candidates(
+    scopes: _Positions,
+    left: np.ndarray,
+    right: np.ndarray,
+    groups: np.ndarray,
+    id_ranks: np.ndarray,
+    selection: Selection,
+) -> _Positions:
+    """The pairs that may be hits, in portions that keep each query's pairs together."""
+    top_k = selection.radius is None and not (selection.one_per or selection.k_per)
+    of_small_scopes = []
+    for asked, offered in scopes:
+        if len(asked) * len(offered) <= _FEW_PAIRS:
+            of_small_scopes.append((np.repeat(asked, len(offered)), np.tile(offered, len(asked))))
+            continue
+        if top_k and len(asked) >= _QUERIES_WORTH_THINNING:
+            offered = offered[_first_copies(right[offered], id_ranks[offered], selection.k)]
+        offered = offered[np.argsort(groups[offered], kind="stable")]
+        for rows, columns in _shortlists(left[asked], right[offered], groups[offered], selection):
+            yield asked[rows], offered[columns]
+    if of_small_scopes:
+        yield tuple(map(np.concatenate, zip(*of_small_scopes)))
+
+
+def _shortlists(
+    left: np.ndarray, right: np.ndarray, sorted_groups: np.ndarray, selection: Selection
+) -> _Positions:
+    """For some queries at a time, the pairs that their rough distances do not rule out."""
     left_lengths, right_lengths = squared_lengths(left), squared_lengths(right)
     scale = left_lengths.max() + right_lengths.max()
     precision = np.float32 if scale < 1e4 else np.float64
     # Covers the error of the product in a distance and in its limit, and the rounding to come.
     slack = 2 * (left.shape[1] + 4) * float(np.finfo(precision).eps) * scale + 2 / 10**DECIMALS
     factors, offsets = -2 * right.astype(precision).T, right_lengths.astype(precision)
-    starts = np.flatnonzero(np.diff(groups, prepend=-1))
     for part in slices(len(left), len(right)):
         # A query's own length is the same along its row, so it is left out.
         rough = left[part].astype(precision) @ factors
         rough += offsets
-        if selection.radius is not None:
-            limits = selection.radius - left_lengths[part, None]
-        elif selection.one_per:
-            limits = _kth_least(np.minimum.reduceat(rough, starts, axis=1), selection.k)
-        elif selection.k_per:
-            limits = np.minimum.reduceat(rough, starts, axis=1)[:, groups]
-            for _ in range(selection.k - 1):
-                beyond = np.where(rough > limits, rough, np.inf)
-                limits = np.minimum.reduceat(beyond, starts, axis=1)[:, groups]
+        if selection.radius is None:
+            limits = _limits(rough, sorted_groups, selection)
         else:
-            # The k-th least of the minima of some strips is a cheap bound on the k-th least.
-            strips = np.arange(0, len(right), max(1, len(right) // (8 * selection.k)))
-            limits = _kth_least(np.minimum.reduceat(rough, strips, axis=1), selection.k)
+            limits = selection.radius - left_lengths[part, None]
         close = np.flatnonzero(rough <= (limits + slack).astype(precision))
         yield close // len(right) + part.start, close % len(right)
 
 
-def _kth_least(values: np.ndarray, k: int) -> np.ndarray:
-    place = min(k, values.shape[1]) - 1
-    return np.partition(values, place, axis=1)[:, [place]]
+def _limits(rough: np.ndarray, sorted_groups: np.ndarray, selection: Selection) -> np.ndarray:
+    """For each row or each pair, a rough distance that no hit exceeds."""
+    _, starts, groups = np.unique(sorted_groups, return_index=True, return_inverse=True)
+    if selection.k_per:
+        limits = np.minimum.reduceat(rough, starts, axis=1)[:, groups]
+        for _ in range(selection.k - 1):
+            beyond = np.where(rough > limits, rough, np.inf)
+            limits = np.minimum.reduceat(beyond, starts, axis=1)[:, groups]
+        return limits
+    if not selection.one_per:
+        # Any strips will do as groups: k of their minima are k different entries.
+        starts = np.arange(0, len(groups), max(1, len(groups) // (8 * selection.k)))
+    minima = np.minimum.reduceat(rough, starts, axis=1)
+    place = min(selection.k, len(starts)) - 1
+    return np.partition(minima, place, axis=1)[:, [place]]
+
+
+def _pair_distances(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The rounded squared distance between ``left[rows[i]]`` and ``right[columns[i]]``."""
+    distances = np.empty(len(rows))
+    for part in slices(len(rows), left.shape[1]):
+        gaps = np.subtract(left[rows[part]], right[columns[part]], dtype=np.float64)
+        distances[part] = squared_lengths(gaps)
+    return np.floor(distances * 10**DECIMALS + 0.5) / 10**DECIMALS
 
 
 def _best(
@@ -136,7 +184,7 @@ def _best(
     return _first_of_each(nearest_first, row_groups, selection.k)
 
 
-def _without_surplus_copies(matrix: np.ndarray, id_ranks: np.ndarray, k: int) -> np.ndarray:
+def _first_copies(matrix: np.ndarray, id_ranks: np.ndarray, k: int) -> np.ndarray:
     """Of entries with equal vectors, only the ``k`` smallest ids can be anyone's hits."""
     as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
     return _first_of_each(np.argsort(id_ranks), np.unique(as_bytes, return_inverse=True)[1], k)

@@ -1,6 +1,7 @@
 """Streams that search: new requests in the index, and new entries for standing questions."""
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from passagework import schemas
-from passagework.functions.times import as_utc
 from passagework.operators import search
 from passagework.operators.answers import assemble
 from passagework.operators.cells import Cells
+from passagework.operators.nearest import nearest
 from passagework.operators.requests import by_request, request_vectors, unusable_requests
+from passagework.operators.scoring import Selection
 from passagework.operators.skew import first_rows
 from passagework.plans.approximate import CellIndex
+from passagework.plans.concurrency import together
 from passagework.sources.collection import AnswerExport
 from passagework.sources.scratch import Scratch
 from passagework.sources.stored import Batch, StoredTable
@@ -64,9 +67,10 @@ class RequestSearch:
         self._probes: int | None = None
 
     def hits(self, queries: DataFrame) -> DataFrame:
-        scoped = F.col("source").isNotNull()
-        in_sources = search.passages_in_source(queries.where(scoped), self._index, self._k)
-        return in_sources.union(self._in_whole_index(queries.where(~scoped).drop("source")))
+        entries = search.entry_vectors(self._index, "source", "text")
+        in_sources = nearest(queries, entries, Selection(self._k), scope="source")
+        unscoped = queries.where(F.col("source").isNull()).drop("source")
+        return self._in_whole_index(unscoped).unionByName(in_sources)
 
     def _in_whole_index(self, queries: DataFrame) -> DataFrame:
         if queries.count() <= self._max_exact:
@@ -89,11 +93,16 @@ def answer_arriving_requests(
     def store(rows: DataFrame, batch: Batch) -> None:
         with Scratch(outputs.hits.spark) as scratch:
             new = scratch.stage(rows)
-            outputs.quarantine.append(unusable_requests(new, searcher.dimension), batch)
             asked = request_vectors(new, searcher.dimension, "source", "query")
             hits = scratch.stage(searcher.hits(asked.drop("query")))
-            outputs.answers.append(assemble(asked, hits, as_utc(None)).drop("query_id"), batch)
-            outputs.hits.append(by_request(hits), batch)
+            answers = assemble(asked, hits, datetime.now(timezone.utc)).drop("query_id")
+            unusable = unusable_requests(new, searcher.dimension)
+            together(
+                new.sparkSession,
+                lambda: outputs.hits.append(by_request(hits), batch),
+                lambda: outputs.answers.append(answers, batch),
+                lambda: outputs.quarantine.append(unusable, batch),
+            )
 
     return for_each_batch(requests.dropDuplicates(["request_id"]), store, progress)
 
