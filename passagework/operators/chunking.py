@@ -26,6 +26,13 @@ def body_text(items: DataFrame) -> DataFrame:
     return _body_rows(items).distinct()
 
 
+def paths_without_body(items: DataFrame) -> DataFrame:
+    """The ``path`` of each document that yields no chunk."""
+    is_usable = F.col("label").eqNullSafe(BODY_LABEL) & (strip("text") != "")
+    documents = items.groupBy("path").agg(F.count_if(is_usable).alias("usable"))
+    return documents.where(F.col("usable") == 0).select("path")
+
+
 def split_items(items: DataFrame, splitter: Splitter = Splitter()) -> DataFrame:
     """One row ``(path, item_index, position, chunk)`` per chunk of each body item."""
     chunks = F.posexplode(splitter.chunks(F.col("text"))).alias("position", "chunk")

@@ -114,13 +114,15 @@ def not_indexable(records: DataFrame, dimension: int) -> DataFrame:
     return records.withColumn("reason", rejection(dimension)).where(F.col("reason").isNotNull())
 
 
-def broken_rules(dimension: int, max_chunk_size: int) -> Column:
-    """The names of the schema rules that a record breaks, or null for a clean record.
+def clean_and_faulty(
+    records: DataFrame, dimension: int, max_chunk_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The records that keep every rule of the schema, and the others with the ``rules`` broken.
 
     A comparison with a null value breaks no rule.
     """
     metadata, length = F.col("metadata"), F.length("chunk")
-    rules = {
+    broken = {
         "no_id": F.col("id").isNull(),
         "no_text": F.coalesce(length, F.lit(0)) == 0,
         "too_long": length > max_chunk_size,
@@ -131,5 +133,6 @@ def broken_rules(dimension: int, max_chunk_size: int) -> Column:
         "wrong_size": metadata.chunk_size != length,
         "wrong_day": F.col("processed_dt") != utc_day("processed_at"),
     }
-    names = F.concat_ws(" ", *(F.when(broken, name) for name, broken in rules.items()))
-    return F.split(F.nullif(names, F.lit("")), " ")
+    faulty = F.greatest(*broken.values())
+    names = F.array_compact(F.array(*(F.when(rule, name) for name, rule in broken.items())))
+    return records.where(~faulty), records.where(faulty).withColumn("rules", names)

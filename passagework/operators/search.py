@@ -39,16 +39,19 @@ def entry_vectors(index: DataFrame, *carried: str) -> DataFrame:
     return index.select("id", F.col("embeddings").alias("vector"), *columns)
 
 
-def passages(queries: DataFrame, index: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
+def passages(
+    queries: DataFrame, index: DataFrame, k: int = DEFAULT_HITS, with_text: bool = True
+) -> DataFrame:
     """The ``k`` nearest entries of each query: ``(query_id, rank, id, text, distance)``."""
-    return nearest(queries, entry_vectors(index, "text"), Selection(k)).select(HIT_COLUMNS)
+    carried = ["text"] if with_text else []
+    return _as_hits(nearest(queries, entry_vectors(index, *carried), Selection(k)))
 
 
 def passages_by_direction(queries: DataFrame, index: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
     """As ``passages``, by cosine distance. Zero vectors have no direction and are left out."""
     directed = has_direction("vector")
     entries = entry_vectors(index, "text").where(directed)
-    return nearest(queries.where(directed), entries, Selection(k, cosine=True)).select(HIT_COLUMNS)
+    return _as_hits(nearest(queries.where(directed), entries, Selection(k, cosine=True)))
 
 
 def passages_within(queries: DataFrame, index: DataFrame, radius: float) -> DataFrame:
@@ -56,10 +59,18 @@ def passages_within(queries: DataFrame, index: DataFrame, radius: float) -> Data
     return nearest(queries, entry_vectors(index, "source"), Selection(radius=radius))
 
 
-def passages_in_source(queries: DataFrame, index: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
+def passages_in_bulk(queries: DataFrame, index: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
+    """As ``passages`` without their texts, for queries that are known to be many."""
+    return _as_hits(nearest_in_tiles(queries, entry_vectors(index), Selection(k)))
+
+
+def passages_in_source(
+    queries: DataFrame, index: DataFrame, k: int = DEFAULT_HITS, with_text: bool = True
+) -> DataFrame:
     """As ``passages``, among the entries of the document that each query names in ``source``."""
-    entries = prefilter(entry_vectors(index, "source", "text"), queries, ["source"])
-    return nearest_in_tiles(queries, entries, Selection(k), scope="source").select(HIT_COLUMNS)
+    carried = ["text"] if with_text else []
+    entries = prefilter(entry_vectors(index, "source", *carried), queries, ["source"])
+    return _as_hits(nearest_in_tiles(queries, entries, Selection(k), scope="source"))
 
 
 def passages_per_document(queries: DataFrame, index: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
@@ -151,5 +162,8 @@ def diverse_passages(
             F.array_append("picks", pick).alias("picks"),
         )
     picks = pools.select("query_id", F.posexplode(F.array_compact("picks")).alias("place", "pick"))
-    ranked = picks.select("query_id", (F.col("place") + 1).alias("rank"), "pick.*")
-    return ranked.select(HIT_COLUMNS)
+    return _as_hits(picks.select("query_id", (F.col("place") + 1).alias("rank"), "pick.*"))
+
+
+def _as_hits(rows: DataFrame) -> DataFrame:
+    return rows.select([name for name in HIT_COLUMNS if name in rows.columns])

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bounds every broadcast in this module. Keys are broadcast as 8-byte hashes, and a key that is
-# not among this many largest holds less than a 100,000th of the rows.
+# These two bound every broadcast in this module. Frequent keys are broadcast as 8-byte hashes,
+# and a key that is not among this many largest holds less than a 100,000th of the rows.
 MAX_BROADCAST_KEYS = 100_000
+MAX_BLOOM_WORDS = 1 << 21
 
 ROWS_PER_SALT = 4096
 
@@ -40,9 +41,8 @@ def salted_join(
     If Spark broadcast the rows instead, one task would make all the output of a frequent key.
     """
     hashed = _key_hash(key)
-    sizes = (rows if counted is None else counted).groupBy(hashed.alias("_key")).agg(
-        F.ceil(F.count("*") / rows_per_salt).alias("_salts")
-    )
+    by_key = (rows if counted is None else counted).groupBy(hashed.alias("_key"))
+    sizes = by_key.agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     frequent = largest_groups(sizes.where(F.col("_salts") > 1), F.col("_salts"))
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_BROADCAST_KEYS))
 
@@ -57,17 +57,24 @@ def salted_join(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, keys: list[str], words: int = MAX_BLOOM_WORDS
+) -> DataFrame:
     """Spare a large table a shuffle by dropping rows whose keys are not in ``wanted``.
 
-    This only saves work for a join that follows, and may keep other rows. It counts the wanted
-    keys first, and keeps all rows if there are too many to broadcast.
+    This only saves work for a join that follows, and may keep other rows. The wanted keys are
+    broadcast as a blocked Bloom filter, in which each sets a few bits of one 64-bit word. It has
+    at most ``words`` rows however many keys there are, and at five keys per word lets about 1%
+    of the other rows through.
     """
-    hashed = _key_hash(*keys)
-    hashes = wanted.select(hashed.alias("_key")).distinct()
-    if hashes.count() > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(hashes), hashed == F.col("_key"), "left_semi")
+    word = F.pmod("_key", F.lit(words))
+    places = (f"int(shiftright(_key, {start}) & 63)" for start in (40, 46, 52, 58))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    hashes = wanted.select(_key_hash(*keys).alias("_key"))
+    bloom = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    keyed = rows.withColumn("_key", _key_hash(*keys))
+    return keyed.join(F.broadcast(bloom), may_be_wanted, "left_semi").drop("_key")
 
 
 def _key_hash(*keys: str) -> Column:

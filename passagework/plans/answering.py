@@ -9,9 +9,7 @@ from passagework.functions.times import as_utc
 from passagework.functions.vectors import is_usable
 from passagework.models.embedding import Embedder
 from passagework.operators import answers, exported_lines, search
-from passagework.operators.nearest import nearest_in_tiles
 from passagework.operators.requests import by_request, request_vectors, unusable_requests
-from passagework.operators.scoring import Selection
 from passagework.plans.concurrency import together
 from passagework.sources.collection import AnswerExport
 from passagework.sources.scratch import Scratch
@@ -47,9 +45,7 @@ def search_open_requests(
     """Exact hits, without their texts, for any number of requests that name no source."""
     unscoped = requests.where(F.col("source").isNull())
     quarantine.append(unusable_requests(unscoped, dimension))
-    queries = request_vectors(unscoped, dimension)
-    hits = nearest_in_tiles(queries, search.entry_vectors(index), Selection(k))
-    return by_request(hits.select("query_id", "rank", "id", "distance"))
+    return by_request(search.passages_in_bulk(request_vectors(unscoped, dimension), index, k))
 
 
 def search_named_sources(

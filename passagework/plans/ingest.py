@@ -87,7 +87,7 @@ def load_items(
 ) -> DataFrame:
     """Ingest documents that are already parsed into items. Returns the records with paths."""
     records = _embedded(chunking.item_chunks(items, settings.splitter), collection, settings)
-    empty = documents_without_body(items).select("path", F.lit("no_chunks").alias("reason"))
+    empty = chunking.paths_without_body(items).withColumn("reason", F.lit("no_chunks"))
     outcomes = stamp(records.unionByName(empty, allowMissingColumns=True), F.lit(as_utc(time)))
     return _store(scratch.stage(outcomes), collection, settings, batch, one_day=True)
 
@@ -215,7 +215,7 @@ def _store(
     one_day: bool,
 ) -> DataFrame:
     rejects = outcomes.where(F.col("reason").isNotNull()).select("path", "reason", "processed_at")
-    collection.rejected_files.append(rejects, batch)
+    collection.rejected_files.append(rejects.hint("rebalance"), batch)
     if settings.strict:
         refuse_rejects(rejects)
     records = outcomes.where(F.col("reason").isNull()).select("path", *LOG_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from passagework.functions.splitting import Splitter
 from passagework.functions.times import utc_day
 from passagework.operators.history import without_superseded
-from passagework.operators.records import broken_rules
+from passagework.operators.records import clean_and_faulty
 from passagework.plans.concurrency import together
 from passagework.sources.collection import ChunkLog
 from passagework.sources.scratch import stage
@@ -36,12 +36,8 @@ def validate(
 
     Returns one row ``(id, processed_at, rule)`` per record and broken rule.
     """
-    checked = records.withColumn("rules", broken_rules(dimension, max_chunk_size))
-    together(
-        records.sparkSession,
-        lambda: quarantine.replace(checked.where(F.col("rules").isNotNull())),
-        lambda: clean.replace(checked.where(F.col("rules").isNull()).drop("rules")),
-    )
+    good, faulty = clean_and_faulty(records, dimension, max_chunk_size)
+    together(records.sparkSession, lambda: clean.replace(good), lambda: quarantine.replace(faulty))
     return quarantine.read().select("id", "processed_at", F.explode("rules").alias("rule"))
 
 

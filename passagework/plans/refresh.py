@@ -54,8 +54,8 @@ def refresh_recent(
 ) -> RefreshCounts:
     """Upsert only from the log days since ``from_day``; by default, the newest day taken before.
 
-    That day is taken again, because it may have grown since. Earlier partitions are not read,
-    and only the upserted entries are written.
+    That day is taken again, because it may have grown since. Only the upserted entries are
+    written. Earlier partitions are not read, so records that arrive late wait for a ``refresh``.
     """
     index = collection.index
     from_day = from_day or index.notes().get(NEWEST_DAY, "")
@@ -97,7 +97,7 @@ def _store(
     newest: DataFrame, collection: Collection, batch: Batch | None, *writes: Callable[[], None]
 ) -> RefreshCounts:
     """Do the writes, quarantine the rejected records, and count."""
-    rejects = newest.where(F.col("reason").isNotNull())
+    rejects = newest.where(F.col("reason").isNotNull()).hint("rebalance")
     (records, rejected), *_ = together(
         collection.spark,
         newest.agg(F.count("*"), F.count("reason")).first,

@@ -62,8 +62,9 @@ def reembed_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_change_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each question's hits would change with the next model."""
-    index, model = read_spread(spark, data_dir, "vector_index"), next_model(spark, data_dir)
+    index, model = read_table(spark, data_dir, "vector_index"), next_model(spark, data_dir)
+    new_index = reembedded(read_spread(spark, data_dir, "vector_index"), model)
     new_queries = search.question_vectors(read_table(spark, data_dir, "questions"), model)
-    old_hits = search.passages(standing_queries(spark, data_dir), index)
-    new_hits = search.passages(new_queries, reembedded(index, model))
+    old_hits = search.passages(standing_queries(spark, data_dir), index, with_text=False)
+    new_hits = search.passages(new_queries, new_index, with_text=False)
     return hit_overlap(new_queries, old_hits, new_hits)

@@ -72,7 +72,8 @@ def search_scoped_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the hits within a document agree with what readers found relevant."""
     requests, index = _requests_and_index(spark, data_dir)
-    hits = search.passages_in_source(request_vectors(requests, DIMENSION, "source"), index)
+    queries = request_vectors(requests, DIMENSION, "source")
+    hits = search.passages_in_source(queries, index, with_text=False)
     return against_judgements(by_request(hits), read_table(spark, data_dir, "hit_labels"))
 
 

@@ -70,9 +70,14 @@ def test_predecessors_are_found_by_many_tasks_even_if_times_bunch_up(shuffling):
     assert largest_share(found) < 0.2
 
 
-def test_a_prefilter_keeps_all_rows_beyond_its_bound(spark, monkeypatch):
+def test_a_prefilter_keeps_the_wanted_rows(spark):
     rows, wanted = spark.range(100), frame("id int", [(3,), (3,), (5,), (700,)])
     assert tuples(skew.prefilter(rows, wanted, ["id"])) == [(3,), (5,)]
     assert skew.prefilter(rows, wanted.limit(0), ["id"]).isEmpty()
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 2)
-    assert skew.prefilter(rows, wanted, ["id"]).count() == 100
+
+
+@pytest.mark.parametrize(("words", "most_others"), [(1000, 1500), (1, 95_000)])
+def test_a_crowded_prefilter_loses_no_wanted_row(spark, words, most_others):
+    kept = skew.prefilter(spark.range(100_000), spark.range(5000), ["id"], words)
+    assert kept.where("id < 5000").count() == 5000
+    assert kept.where("id >= 5000").count() <= most_others
