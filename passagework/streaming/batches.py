@@ -1,26 +1,39 @@
 """Handing the micro-batches of a stream to stored tables, exactly once."""
 
 import json
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from passagework.sources.filesystem import Folder
 from passagework.sources.stored import Batch
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Progress:
-    """Where a stream keeps its offsets and state, and whether it stops once it has caught up."""
+    """How a stream keeps its place.
+
+    Attributes:
+        checkpoint: The folder of its offsets and state.
+        available_now: Stop once it has caught up.
+        state_partitions: Into how many parts its state is cut; by default, the session's shuffle
+            partitions. The first start decides this for good, and Spark never merges small parts.
+    """
 
     checkpoint: str
     available_now: bool = False
+    state_partitions: int | None = None
 
     def branch(self, name: str) -> "Progress":
         """The progress of one of several streams that make up a job."""
-        return Progress(f"{self.checkpoint}/{name}", self.available_now)
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
 def for_each_batch(
@@ -40,7 +53,20 @@ def for_each_batch(
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
     if progress.available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=progress.checkpoint)
+    with _shuffle_partitions(stream.sparkSession, progress.state_partitions):
+        return writer.start(checkpointLocation=progress.checkpoint)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so this one changes only until then."""
+    with _starting:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def skip(rows: DataFrame) -> None:

@@ -20,19 +20,29 @@ def replay(rows: DataFrame, job: Job, deliveries_per_start: Sequence[int] = (2,
     spark = rows.sparkSession
     delivery = F.pmod(F.monotonically_increasing_id(), F.lit(sum(deliveries_per_start)))
     with Scratch(spark) as scratch:
-        dealt = rows.withColumn("delivery", delivery)
-        dealt.write.parquet(scratch.path("waiting"), partitionBy="delivery")
+        outbox = scratch.path("waiting")
+        rows.withColumn("delivery", delivery).write.parquet(outbox, partitionBy="delivery")
         waiting = [name for name in scratch.names("waiting") if name.startswith("delivery=")]
+
+        # The state is no larger than the table, so a part for each task of a scan is enough.
+        scan_tasks = spark.read.schema(rows.schema).parquet(outbox).rdd.getNumPartitions()
+        state_partitions = max(scan_tasks, spark.sparkContext.defaultParallelism)
+        progress = Progress(scratch.path("progress"), state_partitions=state_partitions)
+
         stream = spark.readStream.schema(rows.schema).parquet(scratch.path("arrived/*"))
-        for deliveries in deliveries_per_start:
-            started = job(stream, Progress(scratch.path("progress")))
-            queries = started if isinstance(started, list) else [started]
-            try:
-                for name in waiting[:deliveries]:
-                    scratch.move(f"waiting/{name}", f"arrived/{name.removeprefix('delivery=')}")
-                    for query in queries:
-                        query.processAllAvailable()
-            finally:
-                for query in queries:
-                    query.stop()
-            waiting = waiting[deliveries:]
+        for count in deliveries_per_start:
+            started = job(stream, progress)
+            _deliver(waiting[:count], scratch, started if isinstance(started, list) else [started])
+            waiting = waiting[count:]
+
+
+def _deliver(names: list[str], scratch: Scratch, queries: list[StreamingQuery]) -> None:
+    """Let the queries process each delivery before the next arrives, then stop them."""
+    try:
+        for name in names:
+            scratch.move(f"waiting/{name}", f"arrived/{name.removeprefix('delivery=')}")
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()

@@ -12,6 +12,7 @@ from passagework.sources.files import watch_folder
 from passagework.sources.stored import KeyedTable, StoredTable
 from passagework.streaming import loading, monitoring, searching
 from passagework.streaming.batches import Progress, for_each_batch
+from passagework.streaming.replay import replay
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -83,6 +84,23 @@ def test_a_stream_follows_the_appends_to_a_stored_log(spark, collection, tmp_pat
     assert_same_rows(seen.read(), records)
 
 
+def test_a_replay_delivers_every_row_once_across_a_restart(spark):
+    batches, starts = {}, []
+
+    def job(stream, progress):
+        def store(rows, batch):
+            batches[batch] = tuples(rows)
+
+        starts.append(progress)
+        return for_each_batch(stream, store, progress)
+
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    replay(spark.range(20), job)
+    assert len(starts) == 2 and [batch.sequence for batch in batches] == [0, 1, 2]
+    assert sorted(sum(batches.values(), [])) == tuples(spark.range(20))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == setting
+
+
 def test_a_late_record_never_replaces_a_newer_one(collection, deliver):
     collection.index.replace(frame(schemas.INDEX, [entry(name, chunk="start") for name in "ab"]))
     job = partial(loading.keep_index_current, collection=collection)
