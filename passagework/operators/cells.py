@@ -21,7 +21,7 @@ DEFAULT_RECALL = 0.97
 TUNING_QUERIES = 512
 
 # A cell is crowded if it holds this many times the mean number of entries.
-_CROWDING = 8
+_CROWDING = 6
 
 
 def assign_cells(entries: DataFrame, centres: np.ndarray) -> DataFrame:

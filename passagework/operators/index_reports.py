@@ -63,8 +63,9 @@ def stale_entries(index: DataFrame, log: DataFrame, run_length: timedelta = RUN_
         "metadata.source", "metadata.chunk_index", F.unix_micros("processed_at").alias("time")
     ).dropna()
     ends = records.groupBy("source").agg(F.max("time").alias("end"))
+    spread_by = ["time", "chunk_index"]
     last_runs = (
-        salted_join(records.distinct(), ends, "source", spread_by=["time", "chunk_index"])
+        salted_join(records.distinct(), ends, "source", spread_by=spread_by, counted=records)
         .where(F.col("end") - F.col("time") <= run_length // MICROSECOND)
         .groupBy("source")
         .agg(F.max("chunk_index").alias("last_index"))

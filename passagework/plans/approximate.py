@@ -19,13 +19,18 @@ from passagework.operators.search import DEFAULT_HITS, entry_vectors
 from passagework.sources.scratch import stage
 from passagework.sources.stored import Batch, KeyedTable, StoredTable
 
+_LEAST_CELLS = 8
 _TRAINING_ROWS_PER_CELL = 256
 
 
 def search_centres(entries: DataFrame, dimension: int) -> np.ndarray:
-    """Centres for cells of similar size, as many as the square root of the number of entries."""
+    """Centres for cells of similar size, about a quarter of the root of the number of entries.
+
+    Sending a query to a cell costs as much as comparing it with thousands of entries there. So
+    the cells are four times as large as is usual for an index in memory, and fewer are probed.
+    """
     rows = entries.count()
-    cells = min(math.isqrt(rows) + 1, kmeans.MAX_CENTRE_VALUES // dimension)
+    cells = min(math.isqrt(rows) // 4 + _LEAST_CELLS, kmeans.MAX_CENTRE_VALUES // dimension)
     training_rows = min(rows, _TRAINING_ROWS_PER_CELL * cells)
     if training_rows < rows:
         entries = stage(entries.select("vector").sample(training_rows / rows, 0))

@@ -135,6 +135,15 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_a_local_session_gets_a_shared_folder_of_its_own():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert Path(shared_folder(session)).is_dir() and shared_folder(session) == folders[1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
