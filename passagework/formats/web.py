@@ -1,5 +1,6 @@
 """Web pages."""
 
+import re
 from html.parser import HTMLParser
 
 # The label of the item that each element opens.
@@ -22,7 +23,9 @@ def read_items(content: bytes) -> list[tuple[str, str]]:
     """
     reader = _ItemReader()
     reader.feed(content.decode("utf-8"))
-    reader.close()
+    # What is left unread may be a comment or a tag that was cut off, and that is not text.
+    if not re.match("<[!/a-zA-Z]", reader.rawdata):
+        reader.close()
     return [(_LABELS[tag], "".join(pieces)) for tag, pieces in reader.items]
 
 
@@ -48,6 +51,10 @@ class _ItemReader(HTMLParser):
         elif tag in _HIDDEN:
             self._hidden = False
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Skip ``<![...>`` as browsers do. The base class raises an error on unknown ones."""
+        return self.parse_bogus_comment(start, report)
+
     def handle_data(self, data: str) -> None:
         if self._open_tag and not self._hidden:
             self.items[-1][1].append(data)

@@ -13,6 +13,12 @@ DEFAULT_EXTENSIONS = ("pdf", "txt")
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Hadoop would look for a checksum file beside each local one, and fail on a colon in the name.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def read_folder(
     spark: SparkSession, folder: str, extensions: Iterable[str] = DEFAULT_EXTENSIONS
@@ -43,7 +49,7 @@ def _scan(spark: SparkSession, reader, folder: str, extensions: Iterable[str]) -
         raise FileNotFoundError(f"the document folder {folder} does not exist")
     endings = ("".join(f"[{c.lower()}{c.upper()}]" for c in extension) for extension in extensions)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(endings)}}}")
-    files = reader.load(literal(folder), "binaryFile", _BINARY_FILE)
+    files = reader.options(**_NO_LOCAL_CHECKSUMS).load(literal(folder), "binaryFile", _BINARY_FILE)
     # Spark's own rule for hidden names lets some through, such as "_a=b.pdf".
     hidden = F.substr("path", F.lit(len(root.location) + 1)).rlike("/[_.]")
     visible = files.where(~hidden)

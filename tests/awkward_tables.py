@@ -109,6 +109,7 @@ class _Tables(random.Random):
             "ñ [1]/c+d #2%20.PDF": pdf_file(body, compress=True),
             "x/b_chunk_1.txt": f"bola\r\n\r\n\n{self.text(500)}\n{PADDED}".encode(),
             "_hidden/e.txt": b"gato",
+            "x/at 10:30 {a*b}.txt": b"foca",
             "x/.f.txt": b"hilo",
             "x/_g=1.txt": b"hilo",
             "x/scan.pdf": pdf_file(b"q 9 0 0 9 5 7 cm BI /W 1 ID 00> EI Q"),

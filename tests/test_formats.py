@@ -101,6 +101,8 @@ def test_text_files_are_cut_at_line_feeds_only():
         ("<p><b>a<br/>b<p> c </b></article>d", [("text", "a\nb"), ("text", " c ")]),
         ('<p>a<script>"</p><li>"</script><!-- <p> -->b<style>p{}</style></p>', [("text", "ab")]),
         ('<li title="a>b">c</p>d</li><footer>&#169;', [("list_item", "cd"), ("page_footer", "©")]),
+        ("<p>a<![odd]>b <3 &c<!-- cut off <p>d", [("text", "ab <3 &c")]),
+        ("<p>a &b", [("text", "a &b")]),
         ("<pre>a</pre><link><p></p><p>b</body>c", [("text", ""), ("text", "b")]),
     ],
 )
