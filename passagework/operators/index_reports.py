@@ -1,10 +1,12 @@
 """The state of the vector index, by itself and against the log."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from passagework.functions.paths import base_name
 from passagework.functions.text import total_length
 from passagework.functions.times import MICROSECOND
 from passagework.functions.vectors import norm
@@ -76,6 +78,28 @@ def stale_entries(index: DataFrame, log: DataFrame, run_length: timedelta = RUN_
     return stale.select("id", "source", "chunk_index", "last_index")
 
 
+def coverage(documents: DataFrame, log: DataFrame, index: DataFrame) -> DataFrame:
+    """Per file name: its ``paths``, log ``records`` and index ``entries``, and how far it got.
+
+    ``state`` is "no_file" if the name is only in the log or the index. Otherwise it is
+    "searchable" with entries, "not_indexed" with only records, and "not_ingested" with neither.
+    """
+    stages = {
+        "paths": documents.select("path").distinct().select(base_name("path").alias("source")),
+        "records": log.select("metadata.source"),
+        "entries": index.select("metadata.source"),
+    }
+    named = (rows.dropna().withColumn("stage", F.lit(name)) for name, rows in stages.items())
+    counts = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
+    state = (
+        F.when(F.col("paths") == 0, "no_file")
+        .when(F.col("entries") > 0, "searchable")
+        .when(F.col("records") > 0, "not_indexed")
+        .otherwise("not_ingested")
+    )
+    return reduce(DataFrame.union, named).groupBy("source").agg(*counts).withColumn("state", state)
+
+
 def indexed_documents(index: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Per source: its size, gaps in its chunk numbers, and vectors whose length is not about 1."""
     measured = index.withColumn("length", norm("embeddings"))

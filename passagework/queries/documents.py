@@ -7,7 +7,7 @@ from passagework.functions.paths import base_name
 from passagework.functions.splitting import Splitter
 from passagework.operators import chunking, corpus_reports, extraction, layout
 from passagework.plans import ingest
-from passagework.queries.inputs import new_location, new_table
+from passagework.queries.inputs import document_paths, new_location, new_table
 from passagework.sources.files import read_folder, write_folder
 from passagework.sources.tables import read_spread, read_table
 
@@ -75,9 +75,7 @@ def empty_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw and parsed documents that share a file name, and would overwrite each other."""
-    raw = read_table(spark, data_dir, "source_files").select("path")
-    parsed = read_table(spark, data_dir, "text_items").select("path")
-    return corpus_reports.name_collisions(raw.union(parsed))
+    return corpus_reports.name_collisions(document_paths(spark, data_dir))
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from passagework.operators import index_reports
 from passagework.operators.records import flatten
 from passagework.plans import index_upkeep, refresh
-from passagework.queries.inputs import DIMENSION, copied_collection, new_collection, new_table
+from passagework.queries.inputs import (
+    DIMENSION,
+    copied_collection,
+    document_paths,
+    new_collection,
+    new_table,
+)
 from passagework.sources.tables import read_spread, read_table
 
 LAST_REFRESH_DAY = "2025-03-15"
@@ -62,6 +68,15 @@ def index_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_reports.disagreements(index, read_table(spark, data_dir, "chunk_log"), DIMENSION)
 
 
+def document_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents can be searched, where the others stopped, and which have lost their file."""
+    return index_reports.coverage(
+        document_paths(spark, data_dir),
+        read_table(spark, data_dir, "chunk_log"),
+        read_table(spark, data_dir, "vector_index"),
+    )
+
+
 def index_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed documents with their size, missing chunks and unscaled vectors."""
     return index_reports.indexed_documents(read_table(spark, data_dir, "vector_index"))

@@ -96,6 +96,24 @@ DISAGREEMENTS = f"""
     WHERE id IS NOT NULL AND state IS NOT NULL
 """
 
+DOCUMENT_COVERAGE = f"""
+    WITH files AS (
+        SELECT string_split(path, '/')[-1] AS source, count(*) AS n
+        FROM (SELECT path FROM source_files UNION SELECT path FROM text_items) GROUP BY source
+    ),
+    logged AS (SELECT source, count(*) AS n FROM {FLAT_LOG} GROUP BY source),
+    indexed AS (SELECT source, count(*) AS n FROM {FLAT_INDEX} GROUP BY source)
+    SELECT source, coalesce(files.n, 0) AS paths, coalesce(logged.n, 0) AS records,
+           coalesce(indexed.n, 0) AS entries,
+           CASE WHEN files.n IS NULL THEN 'no_file'
+                WHEN indexed.n IS NOT NULL THEN 'searchable'
+                WHEN logged.n IS NOT NULL THEN 'not_indexed'
+                ELSE 'not_ingested'
+           END AS state
+    FROM files FULL JOIN logged USING (source) FULL JOIN indexed USING (source)
+    WHERE source IS NOT NULL
+"""
+
 INDEXED_DOCUMENTS = f"""
     SELECT source, count(*) AS entries, coalesce(sum(length(chunk)), 0)::BIGINT AS characters,
            max(chunk_index) AS last_index,

@@ -42,6 +42,12 @@ def standing_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return question_vectors(questions, current_model(spark, data_dir))
 
 
+def document_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``path`` of every raw file and of every parsed item."""
+    raw = read_table(spark, data_dir, "source_files").select("path")
+    return raw.union(read_table(spark, data_dir, "text_items").select("path"))
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     return Scratch(spark).path(name)
 

@@ -51,6 +51,7 @@ STATEMENTS = {
     index.restore_index_from_snapshot: index_sql.RESTORED_INDEX,
     index.index_upsert_counts: index_sql.REFRESH_COUNTS,
     index.index_log_reconcile: index_sql.DISAGREEMENTS,
+    index.document_coverage: index_sql.DOCUMENT_COVERAGE,
     index.index_source_report: index_sql.INDEXED_DOCUMENTS,
     search.knn_exact: search_sql.NEAREST_PASSAGES,
     search.search_cosine: search_sql.NEAREST_BY_DIRECTION,
