@@ -7,18 +7,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from passagework.functions.arrow import to_matrix, to_vectors
-from passagework.functions.vectors import vector_sum
 
+Statistic = Callable[[pa.RecordBatch], np.ndarray]
 
-def total_of(
-    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
-) -> np.ndarray:
+
+def total_of(rows: DataFrame, statistic: Statistic, shape: tuple[int, int]) -> np.ndarray:
     """Sum a statistic of batches of rows, which is a matrix of this shape.
 
     Tasks add up their batches, and a shuffle by matrix row adds up the tasks. So only one
     matrix is collected, however many tasks there are.
     """
 
+    def assembled(sums: pa.RecordBatch | pa.Table) -> np.ndarray:
+        matrix = np.zeros(shape)
+        np.add.at(matrix, np.asarray(sums["row"]), to_matrix(sums["sums"], shape[1]))
+        return matrix
+
+    by_task = _task_totals(rows, statistic, shape)
+    return assembled(_task_totals(by_task.repartition("row"), assembled, shape).toArrow())
+
+
+def _task_totals(rows: DataFrame, statistic: Statistic, shape: tuple[int, int]) -> DataFrame:
+    """The matrix rows of each task's total that are not zero."""
+
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in filter(len, batches):
@@ -26,8 +37,4 @@ def total_of(
         filled = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch({"row": filled, "sums": to_vectors(total[filled])})
 
-    partial = rows.mapInArrow(add_batches, "row bigint, sums array<double>")
-    summed = partial.groupBy("row").agg(vector_sum("sums", shape[1]).alias("sums")).toArrow()
-    total = np.zeros(shape)
-    total[np.asarray(summed["row"])] = to_matrix(summed["sums"], shape[1])
-    return total
+    return rows.mapInArrow(add_batches, "row bigint, sums array<double>")
