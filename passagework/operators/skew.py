@@ -67,14 +67,33 @@ def prefilter(
     at most ``words`` rows however many keys there are, and at five keys per word lets about 1%
     of the other rows through.
     """
-    word = F.pmod("_key", F.lit(words))
-    places = (f"int(shiftright(_key, {start}) & 63)" for start in (40, 46, 52, 58))
-    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    hashes = wanted.select(_key_hash(*keys).alias("_key"))
-    bloom = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_be_wanted = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    keyed = rows.withColumn("_key", _key_hash(*keys))
-    return keyed.join(F.broadcast(bloom), may_be_wanted, "left_semi").drop("_key")
+    return split_by_keys(rows, wanted, keys, words)[0]
+
+
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: list[str], words: int = MAX_BLOOM_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``prefilter`` keeps, and the others, whose keys are surely not wanted."""
+    key, word, bits = (spare_name(rows, stem) for stem in ("_key", "_word", "_bits"))
+    own_word = F.pmod(key, F.lit(words))
+    places = (f"int(shiftright({key}, {start}) & 63)" for start in (40, 46, 52, 58))
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    hashes = wanted.select(_key_hash(*keys).alias(key))
+    bloom = F.broadcast(hashes.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits)))
+    may_be_wanted = (F.col(word) == own_word) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
+    keyed = rows.withColumn(key, _key_hash(*keys))
+    return (
+        keyed.join(bloom, may_be_wanted, "left_semi").drop(key),
+        keyed.join(bloom, may_be_wanted, "left_anti").drop(key),
+    )
+
+
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of ``rows`` has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
 
 
 def _key_hash(*keys: str) -> Column:

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from passagework.sources.filesystem import Folder, literal
 
+_workspace: ContextVar[ExitStack | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -20,16 +25,32 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def workspace() -> Iterator[None]:
+    """Free, at the end of the block, every scratch folder that was made inside it.
+
+    A long-lived application wraps each job in one, and uses up the job's DataFrames inside it.
+    """
+    with ExitStack() as owned:
+        owned.callback(_workspace.reset, _workspace.set(owned))
+        yield
+
+
 class Scratch(Folder):
     """A new, empty folder for one piece of work.
 
-    Used in a ``with`` block it is removed at the end. Otherwise it stays, as a checkpoint does,
-    because DataFrames that were handed to the caller still read from it.
+    Used in a ``with`` block it is removed at the end. Otherwise DataFrames that were handed to
+    the caller may still read from it, and it lasts until the enclosing ``workspace`` ends or,
+    without one, the application.
     """
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_folder(spark)}/passagework-{uuid.uuid4().hex}")
         self._spark = spark
+        self.create()
+        self._files.deleteOnExit(self._at(""))
+        if owner := _workspace.get():
+            owner.push(self)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as a table, with its size known to the planner."""
@@ -37,11 +58,16 @@ class Scratch(Folder):
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(literal(path))
 
+    def close(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._at(""), True)
+        self._files.cancelDeleteOnExit(self._at(""))
+
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *exception) -> None:
-        self._files.delete(self._at(""), True)
+        self.close()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -31,12 +31,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, such as documents to parse.
+    """Read a table whose rows are costly to process, such as documents to parse."""
+    return spread(read_table(spark, folder, name), folder, name)
+
+
+def spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Give every core a share of the rows that were read from a table.
 
     A table with fewer files than the cluster has cores may have too few row groups to keep them
     busy, and is dealt out evenly. Any larger table is read as it lies, without a shuffle.
     """
-    rows = read_table(spark, folder, name)
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     sizes = Folder(spark, folder).file_sizes(f"{name}.parquet", at_most=cores)
     tasks = min(cores, sum(sizes) // _LEAST_BYTES_PER_TASK)
