@@ -7,8 +7,6 @@ Inner products obey no triangle inequality, so vectors are scaled into the unit
 a sphere by one more coordinate. There a larger inner product with a query is a smaller distance.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from passagework.functions.arrow import slices, squared_lengths, unit_rows
@@ -95,41 +93,39 @@ class TreeSearch:
                 best.offer(row[part], self._ids[place[part]], scores)
             return products
 
-        home = np.full(len(queries), -1)
-        for (start, end), rows in self._home_leaves(directions):
-            home[rows] = start
-            compare(rows, start, end)
-
-        pending = [((0, len(self._ids)), np.arange(len(queries)), np.zeros(len(queries)))]
-        while pending:
-            (start, end), rows, least = pending.pop()
+        def sweep(node: Node, rows: np.ndarray, least: np.ndarray) -> None:
+            """Search a subtree for queries that lie outside it, at these ``least`` distances."""
             reach = _distances(best.scores[rows, -1] / stretch[rows])
             hopeful = (least - _DISTANCE_SLACK) * factor <= reach
             rows, least = rows[hopeful], least[hopeful]
+            if (beyond := visit(node, rows)) is not None:
+                inner, outer = _children(node)
+                sweep(inner, rows, np.maximum(least, beyond))
+                sweep(outer, rows, np.maximum(least, -beyond))
+
+        def descend(node: Node, rows: np.ndarray) -> None:
+            """Each query searches its own half first, which tightens its bound for the other."""
+            if (beyond := visit(node, rows)) is not None:
+                (inner, outer), inside = _children(node), beyond < 0
+                descend(inner, rows[inside])
+                descend(outer, rows[~inside])
+                sweep(outer, rows[inside], -beyond[inside])
+                sweep(inner, rows[~inside], beyond[~inside])
+
+        def visit(node: Node, rows: np.ndarray) -> np.ndarray | None:
+            """Scan a leaf, or tell how far beyond a vantage point's radius the queries lie."""
+            start, end = node
+            if not len(rows):
+                return None
             if end - start <= self._leaf_size:
-                compare(rows[home[rows] != start], start, end)
-            elif len(rows):
-                beyond = _distances(compare(rows, start, start + 1)[:, 0]) - self._radii[start]
-                inner, outer = _children((start, end))
-                pending.append((inner, rows, np.maximum(least, beyond)))
-                pending.append((outer, rows, np.maximum(least, -beyond)))
+                compare(rows, start, end)
+                return None
+            return _distances(compare(rows, start, start + 1)[:, 0]) - self._radii[start]
 
+        descend((0, len(self._ids)), np.arange(len(queries)))
         found = np.isfinite(best.scores)
         return query_ids[np.nonzero(found)[0]], best.ids[found], best.scores[found]
 
-    def _home_leaves(self, directions: np.ndarray) -> Iterator[tuple[Node, np.ndarray]]:
-        """The leaf into which each query falls. Searching it first tightens the bounds early."""
-        pending = [((0, len(self._ids)), np.arange(len(directions)))]
-        while pending:
-            (start, end), rows = pending.pop()
-            if start == end or not len(rows):
-                continue
-            if end - start <= self._leaf_size:
-                yield (start, end), rows
-            else:
-                inside = _distances(directions[rows] @ self._points[start]) < self._radii[start]
-                pending += zip(_children((start, end)), (rows[inside], rows[~inside]))
-
 
 class _Best:
     """For each query, the best hits so far: the largest scores first, then the smallest ids."""
