@@ -24,6 +24,8 @@ _PROSE_TAGS = frozenset(
 _TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 
 _PAGES_TO_PROVE_FIXED = 3
+# Shares of the surrounding text that make an element the holder of the article.
+_SHARE_WITH_HEADLINE, _MOST, _NEARLY_ALL = 0.125, 0.6, 0.98
 
 
 @dataclass
@@ -83,7 +85,7 @@ def _is_furniture(region: _Region, page_mass: float) -> bool:
     if region.tag != "form" and _FURNITURE_NAMES.isdisjoint(region.names):
         return False
     # Some sites wrap everything in a form, or in an element with a name like "has-sidebar".
-    needed = page_mass * (0.5 if "h1" in region.tags else 0.98)
+    needed = page_mass * (_SHARE_WITH_HEADLINE if "h1" in region.tags else _NEARLY_ALL)
     holds_the_text = "p" in region.tags and len(region.slots) > 1 and region.mass > needed
     return not ("main" in region.tags or {"article", "h1"} <= region.tags or holds_the_text)
 
@@ -94,16 +96,17 @@ def _container(region: _Region) -> _Region:
         return region
     for marks in ({"main"}, {"article", "h1"}, {"article"}, {"h1", "p"}):
         marked = [box for box in boxes if marks <= box.tags]
-        if len(marked) == 1 and ("p" not in marks or marked[0].mass > region.mass / 8):
+        needed = region.mass * _SHARE_WITH_HEADLINE if "p" in marks else 0
+        if len(marked) == 1 and marked[0].mass >= needed:
             return _container(marked[0])
     heaviest = max(boxes, key=lambda box: box.mass)
     beside = [child for child in region.children if child.tag in _PROSE_TAGS - {TEXT}]
     own_prose = any(seen.varies or seen.pages == 1 for one in beside for _, seen in one.slots)
     shapes = [(box.tag, box.names, box.tags) for box in boxes]
     one_of_a_series = shapes.count((heaviest.tag, heaviest.names, heaviest.tags)) > 1
-    if own_prose or (one_of_a_series and "p" in heaviest.tags) or heaviest.mass < 0.6 * region.mass:
+    if own_prose or (one_of_a_series and "p" in heaviest.tags):
         return region
-    return _container(heaviest)
+    return _container(heaviest) if heaviest.mass >= region.mass * _MOST else region
 
 
 def _is_insert(region: _Region, article_pages: int) -> bool:
