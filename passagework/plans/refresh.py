@@ -17,13 +17,10 @@ from passagework.operators.records import INDEX_COLUMNS, newest_per_id, rejectio
 from passagework.plans.concurrency import together
 from passagework.sources.collection import Collection
 from passagework.sources.scratch import Scratch
-from passagework.sources.stored import Batch
+from passagework.sources.stored import Batch, StoredTable
 
 logger = logging.getLogger(__name__)
 
-# The note on the index that holds the newest log day taken.
-NEWEST_DAY = "newest_day"
-
 
 @dataclass(frozen=True)
 class RefreshCounts:
@@ -35,75 +32,103 @@ class RefreshCounts:
 
 
 def refresh(
-    log: DataFrame, collection: Collection, batch: Batch | None = None, single_file: bool = False
+    log: DataFrame,
+    collection: Collection,
+    batch: Batch | None = None,
+    single_file: bool = False,
+    time: datetime | None = None,
 ) -> RefreshCounts:
-    """Export the newest records as the snapshot, and upsert them. No entry is deleted."""
+    """Replace snapshot and quarantine from the newest records, and upsert those that are usable.
+
+    No entry is deleted. ``time`` is that of the run, by default now.
+    """
     with Scratch(collection.spark) as scratch:
         newest = scratch.stage(_newest(log, collection))
-        return _store(
+        counts, newest_day = _store(
             newest,
             collection,
-            batch,
+            lambda: _newest_day(newest, time),
+            lambda: collection.index.upsert(_entries(newest), batch),
             lambda: collection.snapshot.export(newest.drop("reason"), batch, single_file),
-            lambda: collection.index.merge(_entries(newest), batch, _progress(newest)),
+            lambda: collection.rejected_records.replace(_rejects(newest), batch),
         )
+    collection.index.note(newest_day=newest_day)
+    return counts
 
 
 def refresh_recent(
-    log: DataFrame, collection: Collection, from_day: str | None = None, batch: Batch | None = None
+    log: DataFrame,
+    collection: Collection,
+    from_day: str | None = None,
+    batch: Batch | None = None,
+    time: datetime | None = None,
+    written_ids: StoredTable | None = None,
 ) -> RefreshCounts:
     """Upsert only from the log days since ``from_day``; by default, the newest day taken before.
 
-    That day is taken again, because it may have grown since. Only the upserted entries are
-    written. Earlier partitions are not read, so records that arrive late wait for a ``refresh``.
+    That day is taken again, because it may have grown since. Earlier partitions are not read, so
+    records that arrive late wait for a ``refresh``. ``written_ids`` gets the upserted ids.
     """
-    index = collection.index
-    from_day = from_day or index.notes().get(NEWEST_DAY, "")
+    index, quarantine = collection.index, collection.rejected_records
+    from_day = from_day or index.notes().get("newest_day", "")
     recent = log.where(F.col("processed_dt") >= from_day)
-    notes = _progress(recent, from_day)
     with Scratch(collection.spark) as scratch:
         newest = scratch.stage(_newest(recent, collection))
-        entries = _entries(newest)
-        return _store(newest, collection, batch, lambda: index.upsert(entries, batch, notes))
+        known = quarantine.read().select(newest.columns)
+        counts, newest_day = _store(
+            newest,
+            collection,
+            lambda: _newest_day(recent, time),
+            lambda: index.upsert(_entries(newest), batch),
+            lambda: quarantine.append(_rejects(newest).subtract(known), batch),
+        )
+        if written_ids:
+            written_ids.replace(_entries(newest).select("id"))
+    index.note(newest_day=newest_day or from_day)
+    return counts
 
 
 def rebuild(log: DataFrame, collection: Collection, before: datetime) -> RefreshCounts:
     """Make the index, which need not exist, hold just what was logged before a moment."""
-    index, notes = collection.index, {NEWEST_DAY: ""}
     earlier = log.where(F.col("processed_at") < as_utc(before))
+    collection.index.note(newest_day="")
     with Scratch(collection.spark) as scratch:
         newest = scratch.stage(_newest(earlier, collection))
-        entries = _entries(newest)
-        return _store(newest, collection, None, lambda: index.replace(entries, notes=notes))
+        counts, _ = _store(
+            newest,
+            collection,
+            lambda: collection.index.replace(_entries(newest)),
+            lambda: collection.rejected_records.replace(_rejects(newest)),
+        )
+    return counts
 
 
 def _newest(log: DataFrame, collection: Collection) -> DataFrame:
     return newest_per_id(log).withColumn("reason", rejection(collection.index.dimension))
 
 
-def _progress(taken: DataFrame, otherwise: str = "") -> dict[str, str]:
-    """The note that tells the next recent refresh where to start."""
+def _newest_day(taken: DataFrame, time: datetime | None) -> str:
+    """Where the next recent refresh starts. A malformed or future day would hide the real ones."""
     day = F.col("processed_dt")
-    # A malformed day may sort after all real ones, and must not hide them.
-    newest_day = taken.where(day.rlike(r"\A\d{4}-\d\d-\d\d\z")).agg(F.max(day)).first()[0]
-    return {NEWEST_DAY: newest_day or otherwise}
+    is_date = day.rlike(r"\A\d{4}-\d\d-\d\d\z") & day.try_cast("date").isNotNull()
+    possible = taken.where(is_date & (day <= as_utc(time).date().isoformat()))
+    return possible.agg(F.max(day)).first()[0] or ""
 
 
 def _entries(newest: DataFrame) -> DataFrame:
     return newest.where(F.col("reason").isNull()).select(INDEX_COLUMNS)
 
 
+def _rejects(newest: DataFrame) -> DataFrame:
+    return newest.where(F.col("reason").isNotNull()).hint("rebalance")
+
+
 def _store(
-    newest: DataFrame, collection: Collection, batch: Batch | None, *writes: Callable[[], None]
-) -> RefreshCounts:
-    """Do the writes, quarantine the rejected records, and count."""
-    rejects = newest.where(F.col("reason").isNotNull()).hint("rebalance")
-    (records, rejected), *_ = together(
-        collection.spark,
-        newest.agg(F.count("*"), F.count("reason")).first,
-        lambda: collection.rejected_records.append(rejects, batch),
-        *writes,
-    )
+    newest: DataFrame, collection: Collection, *actions: Callable[[], object]
+) -> tuple[RefreshCounts, object]:
+    """Run the actions side by side. Returns the counts, and the first action's result."""
+    tally = newest.agg(F.count("*"), F.count("reason")).first
+    (records, rejected), result, *_ = together(collection.spark, tally, *actions)
     counts = RefreshCounts(records - rejected, rejected, collection.index.read().count())
     logger.info("refreshed %s: %s", collection.index.location, counts)
-    return counts
+    return counts, result

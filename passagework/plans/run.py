@@ -38,9 +38,9 @@ def run(
 ) -> RunReport:
     """Run the whole job on a folder of documents, or a table of ``(path, content)`` rows.
 
-    A run is known by its ``time``, and every table records the runs that it holds together with
-    their rows. So starting again with the same time resumes: finished steps are skipped, and no
-    record is lost or logged twice, wherever the run had stopped.
+    A run is known by its ``time``, and every table keeps a marker of the runs that it holds.
+    So starting again with the same time resumes: finished steps are skipped, and no record is lost
+    or logged twice. The report's hits last as long as the enclosing ``workspace``.
     """
     time = as_utc(time)
     batch = Batch(f"run at {iso_text(time)}")
@@ -56,7 +56,7 @@ def run(
 
     refresh_outputs = (collection.index, collection.snapshot, collection.rejected_records)
     if not all(table.holds(batch) for table in refresh_outputs):
-        refreshed = refresh(collection.log.read(), collection, batch, single_file)
+        refreshed = refresh(collection.log.read(), collection, batch, single_file, time)
     if stop_after == "index":
         return RunReport(appended, refreshed)
 

@@ -3,28 +3,48 @@
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passagework import schemas
+from passagework.sources.scratch import Scratch
 from passagework.sources.stored import Batch, KeyedTable, StoredTable
 
+# Spark's default format for JSON would cut times to milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 class ChunkLog(StoredTable):
-    """Every chunk record of every run, partitioned by ``processed_dt``."""
+    """Every chunk record of every run, in a ``processed_dt=DAY`` folder for each day."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, schemas.LOG, partition_by="processed_dt")
+    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
+        super().__init__(
+            spark,
+            location,
+            schemas.LOG,
+            partition_by="processed_dt",
+            file_format=file_format,
+            options=_EXACT_TIMES,
+        )
 
 
 class VectorIndex(KeyedTable):
     """One searchable entry per chunk id. It cannot be used with vectors of another dimension.
 
     Writes take one row per id, with a usable vector. The jobs in ``plans.refresh`` make such rows
-    from any records.
+    from any records. The chunks of a document share a bucket, so loading it rewrites just that one.
     """
 
-    def __init__(self, spark: SparkSession, location: str, dimension: int):
+    def __init__(
+        self, spark: SparkSession, location: str, dimension: int, buckets: int | None = None
+    ):
         super().__init__(
-            spark, location, schemas.INDEX, key="id", properties={"dimension": dimension}
+            spark,
+            location,
+            schemas.INDEX,
+            key="id",
+            locality=F.substring_index("id", "_chunk_", 1),
+            buckets=buckets,
+            properties={"dimension": dimension},
         )
         self.dimension = dimension
 
@@ -34,23 +54,33 @@ class VectorIndex(KeyedTable):
             raise ValueError(f"{self.location} has the dimension {self.dimension}, not {dimension}")
 
 
-class SnapshotExport(StoredTable):
-    """The newest record of each chunk as JSON Lines, which read back without loss."""
+class _JsonLines(StoredTable):
+    """A folder of JSON Lines in UTF-8 that each export replaces."""
+
+    def _export(self, rows: DataFrame, batch: Batch | None, file_name: str = "") -> None:
+        if not self.holds(batch):
+            self._publish(self._prepared(rows), self._root.contents(), batch, file_name)
+
+
+class SnapshotExport(_JsonLines):
+    """The newest record of each chunk, in a form that reads back without loss."""
 
     def __init__(self, spark: SparkSession, location: str):
-        # Spark's default format would cut times to milliseconds.
-        options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-        super().__init__(spark, location, schemas.SNAPSHOT, file_format="json", options=options)
+        schema = schemas.SNAPSHOT
+        super().__init__(spark, location, schema, file_format="json", options=_EXACT_TIMES)
 
     def export(
         self, records: DataFrame, batch: Batch | None = None, single_file: bool = False
     ) -> None:
-        """Replace the snapshot. A ``single_file`` is written by one task, so must be small."""
-        self.replace(records.repartition(1) if single_file else records, batch)
+        """Replace the snapshot. A ``single_file``, ``snapshot.jsonl``, is written by one task."""
+        if single_file:
+            self._export(records.repartition(1), batch, "snapshot.jsonl")
+        else:
+            self._export(records, batch)
 
 
-class AnswerExport(StoredTable):
-    """Answers as JSON Lines in UTF-8, with nulls written out."""
+class AnswerExport(_JsonLines):
+    """Answers, with nulls written out."""
 
     def __init__(self, spark: SparkSession, location: str):
         options = {"ignoreNullFields": "false"}
@@ -63,14 +93,28 @@ class AnswerExport(StoredTable):
         single_file: bool = False,
         overwrite: bool = True,
     ) -> None:
-        """Replace the answers. Taken by name, the files list them in ``query_id`` order."""
+        """Replace the answers. Taken by name, the files list them in ``query_id`` order.
+
+        A ``single_file`` is named ``answers.jsonl``. Without ``overwrite``, any file in the folder
+        fails the export, whoever wrote it.
+        """
         if not overwrite and self.exists() and not self.holds(batch):
             raise FileExistsError(f"{self.location} holds answers, and overwriting is off")
         if single_file:
-            ordered = answers.repartition(1).sortWithinPartitions("query_id")
+            self._export(_in_one_task(answers), batch, "answers.jsonl")
         else:
-            ordered = answers.orderBy("query_id")
-        self.replace(ordered.drop("query_id"), batch)
+            self._export(answers.orderBy("query_id").drop("query_id"), batch)
+
+    def export_file(self, answers: DataFrame, name: str) -> None:
+        """Replace one named file of the folder, and leave any others alone."""
+        with Scratch(self.spark, self.location) as draft:
+            self._save(self._prepared(_in_one_task(answers)), draft.path("rows"), "append")
+            (part,) = draft.contents("rows")
+            self._root.move_over(f"{draft.name}/rows/{part}", name)
+
+
+def _in_one_task(answers: DataFrame) -> DataFrame:
+    return answers.repartition(1).sortWithinPartitions("query_id").drop("query_id")
 
 
 @dataclass(frozen=True)
@@ -83,11 +127,15 @@ class Locations:
     answers: str
     rejected_files: str
     rejected_records: str
+    log_format: str = "parquet"
 
     @classmethod
-    def under(cls, folder: str) -> "Locations":
+    def under(cls, folder: str, log_format: str = "parquet") -> "Locations":
         """Each table in a subfolder of its own name."""
-        return cls(**{table.name: f"{folder}/{table.name}" for table in fields(cls)})
+        return cls(*(f"{folder}/{table}" for table in _TABLES), log_format)
+
+
+_TABLES = [field.name for field in fields(Locations) if field.name != "log_format"]
 
 
 class Collection:
@@ -98,7 +146,7 @@ class Collection:
             locations = Locations.under(locations)
         self.spark = spark
         self.locations = locations
-        self.log = ChunkLog(spark, locations.log)
+        self.log = ChunkLog(spark, locations.log, locations.log_format)
         self.index = VectorIndex(spark, locations.index, dimension)
         self.snapshot = SnapshotExport(spark, locations.snapshot)
         self.answers = AnswerExport(spark, locations.answers)
@@ -108,4 +156,4 @@ class Collection:
         )
 
     def tables(self) -> list[StoredTable]:
-        return [getattr(self, table.name) for table in fields(Locations)]
+        return [getattr(self, table) for table in _TABLES]

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +16,22 @@ class Folder:
     """A folder, reached with the session's Hadoop settings. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._jvm = spark.sparkContext._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(location)
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._files.makeQualified(root).toString()
 
+    @property
+    def name(self) -> str:
+        return self.location.rpartition("/")[2]
+
+    def parent(self) -> "Folder":
+        parent = copy(self)
+        parent.location = self.location.rpartition("/")[0]
+        return parent
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
@@ -37,10 +48,10 @@ class Folder:
         """The names directly inside a subfolder."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest file name that matches a glob pattern."""
-        matches = self._files.globStatus(self._hadoop_path(f"{literal(self.location)}/{pattern}"))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def contents(self, name: str = "") -> list[str]:
+        """The names in a subfolder that Spark's readers see; none if it is absent."""
+        names = self.names(name) if self.exists(name) else []
+        return [one for one in names if not one.startswith(("_", "."))]
 
     def file_sizes(self, name: str, at_most: int) -> list[int]:
         """The sizes of the first ``at_most`` data files at or under a name."""
@@ -59,22 +70,58 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. Fails if it exists."""
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file, which has all of its old or all of its new text at any time."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+        self.move_over(draft, name)
+
+    def move_over(self, name: str, new_name: str) -> None:
+        """Make a file the new content of another, in one step where the file system can."""
+        target = self._at(new_name)
+        if not self._files.exists(target):
+            return self.move(name, new_name)
+        option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._at(name), target, options)
+
+    def move_contents(self, name: str, target: str) -> None:
+        """Move the visible files under one subfolder to the same places under another."""
+        for one in self.contents(name):
+            source, place = f"{name}/{one}", f"{target}/{one}"
+            if self.exists(place) and self._files.getFileStatus(self._at(source)).isDirectory():
+                self.move_contents(source, place)
+            else:
+                self.move(source, place)
+
+    def swap(self, name: str, other: str) -> None:
+        """Let two subfolders trade names. The other need not exist."""
+        if not self.exists(other):
+            return self.move(name, other)
+        self.move(other, f"{name}.swapping")
+        self.finish_swap(name, other)
+
+    def finish_swap(self, name: str, other: str) -> None:
+        """Do the remaining renames of a swap that has begun, if one has."""
+        if self.exists(f"{name}.swapping"):
+            if self.exists(name):
+                self.move(name, other)
+            self.move(f"{name}.swapping", name)
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or subfolder, never over an existing one."""
         target = self._at(new_name)
         if self._files.exists(target):
             raise FileExistsError(self.path(new_name))
-        self._files.mkdirs(target.getParent())
+        if not self._files.exists(target.getParent()):
+            self._files.mkdirs(target.getParent())
         if not self._files.rename(self._at(name), target):
             raise OSError(f"could not create {self.path(new_name)}")
 

@@ -37,16 +37,16 @@ def workspace() -> Iterator[None]:
 
 
 class Scratch(Folder):
-    """A new, empty folder for one piece of work.
+    """A new, empty folder for one piece of work: in the shared folder, or ``hidden_in`` a table.
 
     Used in a ``with`` block it is removed at the end. Otherwise DataFrames that were handed to
     the caller may still read from it, and it lasts until the enclosing ``workspace`` ends or,
     without one, the application.
     """
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_folder(spark)}/passagework-{uuid.uuid4().hex}")
-        self._spark = spark
+    def __init__(self, spark: SparkSession, hidden_in: str | None = None):
+        stem = f"{hidden_in}/_draft" if hidden_in else f"{shared_folder(spark)}/passagework"
+        super().__init__(spark, f"{stem}-{uuid.uuid4().hex}")
         self.create()
         self._files.deleteOnExit(self._at(""))
         if owner := _workspace.get():

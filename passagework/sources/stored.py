@@ -1,62 +1,48 @@
-"""Output tables that change whole or not at all.
+"""Output tables: plain folders of files, which any Spark job reads knowing format and schema.
 
-Spark writes each change to a new folder, and a small numbered file then lists the folders that
-make up the table::
+Readers skip what this module keeps beside the rows, since its names start with an underscore: a
+marker in ``_batches/`` for each delivery that must be stored only once, and a few ``_notes.json``.
 
-    LOCATION/write=00000001-replace-3f2a9c1e/...
-    LOCATION/write=00000002-append-b07d55e4/...
-    LOCATION/_commits/00000002.json
-
-So a job may read the table that it is replacing, a failed job leaves the earlier content in use,
-and a batch that is delivered again is recognised. Nothing is overwritten or deleted; ``unused``
-lists what a retention policy may expire. Of two overlapping writes, the slower one fails.
+A write that fails leaves the earlier rows in place. As with any plain table, there must be one
+writer at a time, and what was read before rows were replaced has to be read again.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from passagework.sources.filesystem import Folder, literal
+from passagework.sources.scratch import Scratch
 
 # The folder name that Spark gives to a null or empty partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NOTES = "_notes.json"
 
 Change = Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
-    """Names one delivery of rows. A writer's sequence numbers rise, as micro-batch ids do."""
+    """Names one delivery of rows, such as a run or a micro-batch."""
 
     writer: str
     sequence: int = 0
 
-
-@dataclass(frozen=True)
-class _Commit:
-    number: int = 0
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.sequence
+    @property
+    def marker(self) -> str:
+        return f"_batches/{quote(self.writer, safe='')}-{self.sequence}"
 
 
 class StoredTable:
-    """A table at a location, created by its first write.
+    """A table at a location, created by its first write, or by any other job.
 
-    Without a ``schema`` the first write decides it. ``properties`` are facts that hold for all
-    rows, such as their vectors' dimension; a table stored with others is refused. Every write
-    takes an optional ``batch``, and does nothing if that batch is stored already, and optional
-    ``notes`` to keep with the rows.
+    Without a ``schema`` the stored files decide it. ``properties`` are facts that hold for all
+    rows, such as their vectors' dimension; a table stored with others is refused. A write that is
+    given a ``batch`` does nothing if that batch is stored already.
     """
 
     def __init__(
@@ -73,7 +59,8 @@ class StoredTable:
         self.spark = spark
         self._root = Folder(spark, location)
         self.location = self._root.location
-        self._declared = StructType.fromDDL(schema) if schema else None
+        self._spare = f"_{self._root.name}.previous"
+        self._schema = StructType.fromDDL(schema) if schema else None
         self._partition_by = partition_by
         self._format = file_format
         self._options = dict(options or {})
@@ -83,201 +70,206 @@ class StoredTable:
                 raise ValueError(f"{self.location} has the {fact} {stored}, not {value}")
 
     def exists(self) -> bool:
-        return self._head().number > 0
+        return any(map(self._root.exists, ("_SUCCESS", "_batches"))) or bool(self._root.contents())
 
     def holds(self, batch: Batch | None) -> bool:
-        """Whether this batch has been stored."""
-        return self._head().holds(batch)
+        """Whether this batch is stored. This first completes the moves of a writer that died."""
+        self._root.parent().finish_swap(self._spare, self._root.name)
+        if batch is None or not self._root.exists(batch.marker):
+            return False
+        self._root.move_contents(batch.marker, "")
+        return True
 
     def notes(self) -> dict[str, Any]:
-        """The newest value of every note."""
-        return self._head().notes
+        return json.loads(self._root.read_text(_NOTES)) if self._root.exists(_NOTES) else {}
 
-    def folders(self) -> list[str]:
-        """Where the current files lie, for readers outside this library."""
-        return [self._root.path(folder) for folder in self._head().folders]
-
-    def unused(self) -> list[str]:
-        """The folders of replaced and failed writes. Ask only while no write is under way."""
-        in_use = {folder.split("/")[0] for folder in self._head().folders}
-        names = self._root.names() if self._root.exists() else []
-        return [self._root.path(n) for n in names if n.startswith("write=") and n not in in_use]
+    def note(self, **facts: Any) -> None:
+        """Keep some small facts with the table."""
+        if facts and (notes := self.notes()) != notes | facts:
+            self._root.write_text(_NOTES, json.dumps(notes | facts))
 
     def read(self) -> DataFrame:
-        """The current rows, which later writes do not change. An absent table is empty."""
-        return self._rows(self._head())
-
-    def watch(self) -> DataFrame:
-        """A stream of all rows that were or will be appended; replacements are not in it.
-
-        Rows arrive at least once: an append that died between writing its files and listing
-        them shows up here, and again when it is repeated.
-        """
-        schema = self._required_schema(self._head())
-        if not self._root.exists():
-            self._root.create()
-        # Spark expects the columns that come from folder names last, in the folders' order.
-        in_files = [column for column in schema if column.name != self._partition_by]
-        in_names = [column for column in schema if column.name == self._partition_by]
-        layout = StructType([*in_files, StructField("write", StringType()), *in_names])
-        reader = self.spark.readStream.options(basePath=self.location, **self._options)
-        appends = f"{literal(self.location)}/write=*-append-*"
-        return reader.load(appends, self._format, layout).select(schema.names)
-
-    def last_write(self) -> DataFrame:
-        """The rows that the newest write stored."""
-        head = self._head()
-        return self._load(head, head.folders[-1:])
+        """The current rows. An absent table with a schema is empty."""
+        return self._scan().select(self._schema.names)
 
     def append(
-        self,
-        rows: DataFrame,
-        batch: Batch | None = None,
-        notes: Mapping | None = None,
-        one_partition: bool = False,
+        self, rows: DataFrame, batch: Batch | None = None, one_partition: bool = False
     ) -> None:
         """Add rows. Saying that they all belong to ``one_partition`` saves a shuffle."""
-        head = self._head()
-        gathered = rows if one_partition else self._gather(rows)
-        self._write("append", gathered, head, head.folders, batch, notes)
-
-    def replace(
-        self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None
-    ) -> None:
-        """Make these rows the whole table."""
-        self._write("replace", self._gather(rows), self._head(), [], batch, notes)
-
-    def rewrite(
-        self, change: Change, batch: Batch | None = None, notes: Mapping | None = None
-    ) -> None:
-        """Replace the rows by a function of them. No write in between can be lost."""
-        head = self._head()
-        self._write("replace", self._gather(change(self._rows(head))), head, [], batch, notes)
-
-    def rewrite_partitions(self, values: Collection[str | None], change: Change) -> None:
-        """As ``rewrite``, for some partitions. The files of the others stay as they are."""
-        head = self._head()
-        names = {f"{self._partition_by}={value or _NULL_PARTITION}" for value in values}
-        chosen, kept = [], []
-        for folder in head.folders:
-            write, _, partition = folder.partition("/")
-            for name in [partition] if partition else self._root.names(write):
-                if name.startswith(f"{self._partition_by}="):
-                    (chosen if unquote(name) in names else kept).append(f"{write}/{name}")
-        self._write("replace", self._gather(change(self._load(head, chosen))), head, kept)
-
-    def _gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for few files, while splitting large partitions."""
-        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
-
-    def _head(self) -> _Commit:
-        name = self._root.last_match("_commits/*.json")
-        if name is None:
-            return _Commit()
-        return _Commit(**json.loads(self._root.read_text(f"_commits/{name}")))
-
-    def _schema(self, head: _Commit) -> StructType | None:
-        return StructType.fromJson(head.schema) if head.schema else self._declared
-
-    def _required_schema(self, head: _Commit) -> StructType:
-        if schema := self._schema(head):
-            return schema
-        raise FileNotFoundError(f"no table has been stored at {self.location}")
-
-    def _rows(self, head: _Commit) -> DataFrame:
-        return self._load(head, head.folders)
-
-    def _load(self, head: _Commit, folders: list[str], *extra: str) -> DataFrame:
-        schema = self._required_schema(head)
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        paths = [literal(self._root.path(folder)) for folder in folders]
-        reader = self.spark.read.options(basePath=self.location, **self._options)
-        return reader.load(paths, self._format, schema).select(*schema.names, *extra)
-
-    def _write(
-        self,
-        kind: str,
-        rows: DataFrame,
-        head: _Commit,
-        kept: list[str],
-        batch: Batch | None = None,
-        notes: Mapping | None = None,
+        rows = self._prepared(rows, gather=not one_partition)
+        if batch is None:
+            self._save(rows, self.location, "append")
+        elif not self.holds(batch):
+            with Scratch(self.spark, self.location) as draft:
+                self._save(rows, draft.path("rows"), "append")
+                # The finished folder becomes the marker, so rows and marker exist or fail together.
+                self._root.move(f"{draft.name}/rows", batch.marker)
+            self._root.move_contents(batch.marker, "")
+
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Make these rows the whole table. They may have been read from it."""
+        self._schema = self._schema or rows.schema
+        self.rewrite(lambda _: rows, batch)
+
+    def rewrite(self, change: Change, batch: Batch | None = None) -> None:
+        """Replace the rows by a function of them."""
+        if self.holds(batch):
+            return
+        contents = self._root.contents()
+        rows = self._prepared(change(self.read()))
+        if self._is_partitioned():
+            self._overwrite_partitions(rows, contents, batch)
+        else:
+            self._publish(rows, contents, batch)
+
+    def read_partitions(self, values: Collection[str | int | None]) -> DataFrame:
+        """The rows of some partitions. The files of the others are not opened."""
+        column = F.col(self._partition_by)
+        named = column.isin([value for value in values if value is not None])
+        chosen = named | column.isNull() if None in values else named
+        return self._scan().where(chosen).select(self._schema.names)
+
+    def rewrite_partitions(
+        self, values: Collection[str | int | None], change: Change, batch: Batch | None = None
     ) -> None:
-        if head.holds(batch):
+        """As ``rewrite``, within some partitions. The files of the others stay as they are."""
+        if self.holds(batch):
             return
-        schema = self._schema(head) or rows.schema
-        if sorted(rows.dtypes) != sorted((f.name, f.dataType.simpleString()) for f in schema):
+        names = {_NULL_PARTITION if value is None else str(value) for value in values}
+        folders = [one for one in self._root.contents() if unquote(one.partition("=")[2]) in names]
+        rows = self._prepared(change(self.read_partitions(values)))
+        self._overwrite_partitions(rows, folders, batch)
+
+    def _is_partitioned(self) -> bool:
+        prefix = f"{self._partition_by}="
+        return bool(self._partition_by) and all(n.startswith(prefix) for n in self._root.contents())
+
+    def _scan(self) -> DataFrame:
+        if self._root.contents():
+            reader = self.spark.read.options(**self._options)
+            rows = reader.load(literal(self.location), self._format, self._schema)
+            self._schema = self._schema or rows.schema
+            return rows
+        if self._schema is None:
+            raise FileNotFoundError(f"no table has been stored at {self.location}")
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+        return self._placed(self.spark.range(0).select(*nulls).limit(0))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition column."""
+        return rows
+
+    def _prepared(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+        if self._schema is None:
+            self._schema = (self._scan() if self._root.contents() else rows).schema
+        if sorted(rows.dtypes) != sorted((f.name, f.dataType.simpleString()) for f in self._schema):
             raise ValueError(
-                f"{self.location} has the schema {schema.simpleString()}, "
+                f"{self.location} has the schema {self._schema.simpleString()}, "
                 f"not {rows.schema.simpleString()}"
             )
-        number = head.number + 1
-        folder = f"write={number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = rows.select(schema.names).write.options(**self._options)
-        writer.save(self._root.path(folder), self._format, partitionBy=self._partition_by)
-        commit = _Commit(
-            number=number,
-            schema=schema.jsonValue(),
-            folders=[*kept, folder],
-            batches=head.batches | dict([batch] if batch else []),
-            notes=head.notes | dict(notes or {}) | self._properties,
-        )
-        self._root.create_text(f"_commits/{number:08d}.json", json.dumps(asdict(commit)))
+        self.note(**self._properties)
+        rows = self._placed(rows.select(self._schema.names))
+        # This brings a partition's rows together for few files, but splits a large partition.
+        return rows.hint("rebalance", self._partition_by) if self._partition_by and gather else rows
+
+    def _save(self, rows: DataFrame, location: str, mode: str, **options: str) -> None:
+        partition_by = self._partition_by if self._partition_by in rows.columns else None
+        writer = rows.write.options(**self._options, **options)
+        writer.save(location, self._format, mode, partition_by)
+
+    def _overwrite_partitions(
+        self, rows: DataFrame, folders: list[str], batch: Batch | None
+    ) -> None:
+        """Spark swaps in each partition that has rows, once all are written. The rest get none."""
+        if not self._is_partitioned():
+            raise ValueError(f"{self.location} is not partitioned by {self._partition_by}")
+        witnesses = {name: files[0] for name in folders if (files := self._root.contents(name))}
+        self._save(rows, self.location, "overwrite", partitionOverwriteMode="dynamic")
+        for name, file in witnesses.items():
+            if self._root.exists(f"{name}/{file}"):
+                nothing = rows.drop(self._partition_by).limit(0)
+                self._save(nothing, self._root.path(name), "overwrite")
+        self._root.write_text(f"{batch.marker}/_SUCCESS" if batch else "_SUCCESS", "")
+
+    def _publish(
+        self, rows: DataFrame, contents: list[str], batch: Batch | None, file_name: str = ""
+    ) -> None:
+        """Write to a spare folder beside the table, then let the two trade names.
+
+        The spare folder thus holds the previous version, until the next one overwrites it.
+        """
+        if strays := [name for name in contents if f".{self._format}" not in name]:
+            raise FileExistsError(f"{self.location} holds more than a table, such as {strays[0]}")
+        parent = self._root.parent()
+        spare = Folder(self.spark, parent.path(self._spare))
+        self._save(rows, spare.location, "overwrite", partitionOverwriteMode="static")
+        if file_name:
+            spare.move(*spare.contents(), file_name)
+        if notes := self.notes():
+            spare.write_text(_NOTES, json.dumps(notes))
+        if batch:
+            spare.write_text(f"{batch.marker}/_SUCCESS", "")
+        if self._root.contents() != contents:
+            raise FileExistsError(f"another job has written to {self.location} meanwhile")
+        parent.swap(self._spare, self._root.name)
 
 
 class KeyedTable(StoredTable):
-    """A stored table in which a write replaces the earlier rows of each key that it names.
+    """A table in which an upsert replaces the earlier rows of each key that it names.
 
-    ``upsert`` writes only the changed rows, and ``read`` lays them over the first write with an
-    anti-join, which shuffles the table once the changed keys are too many to broadcast. ``fold``
-    ends that, and happens by itself after ``max_overlays`` upserts.
+    Rows lie in ``bucket=N`` folders by a hash of ``locality``, a function of the key that should
+    agree for keys that change together. An upsert rewrites only the buckets that it touches. The
+    first write fixes the number of ``buckets``; by default, the session's shuffle partitions.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        schema: str | None = None,
+        schema: str,
         *,
         key: str,
-        max_overlays: int = 32,
-        **settings,
+        locality: Column | None = None,
+        buckets: int | None = None,
+        properties: Mapping[str, Any] | None = None,
     ):
-        super().__init__(spark, location, schema, **settings)
+        super().__init__(spark, location, schema, partition_by="bucket", properties=properties)
         self._key = key
-        self._max_overlays = max_overlays
+        self.locality = F.col(key) if locality is None else locality
+        self._new_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def upsert(
-        self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None
-    ) -> None:
-        """Store a small change, at a cost that does not depend on the size of the table."""
-        head = self._head()
-        if len(head.folders) > self._max_overlays and not head.holds(batch):
-            self.fold()
-        self.append(rows, batch, notes)
-
-    def fold(self) -> None:
-        """Write the table out in one piece, so that reading it needs no join."""
-        if len(self._head().folders) > 1:
-            self.rewrite(lambda stored: stored)
-
-    def merge(
-        self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None
-    ) -> None:
-        """As ``upsert``, but write the table out in one piece: better for a large change."""
-        self.rewrite(lambda stored: self._overlaid(stored, rows), batch, notes)
-
-    def _rows(self, head: _Commit) -> DataFrame:
-        base, overlays = self._load(head, head.folders[:1]), head.folders[1:]
-        if not overlays:
-            return base
-        changes = self._load(head, overlays, "write")
-        if len(overlays) > 1:
-            age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("write")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return self._overlaid(base, changes.select(base.columns))
-
-    def _overlaid(self, earlier: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = earlier.join(changes.select(self._key), self._key, "left_anti")
-        return changes.unionByName(untouched)
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that have one of these keys."""
+        has_buckets = self._is_partitioned()
+        stored = self.read_partitions(self._touched(keys)) if has_buckets else self.read()
+        return stored.join(keys.select(self._key), self._key, "left_semi")
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Insert or replace by key. The rows are read several times, so should be staged."""
+        self._change(rows, lambda others: others.unionByName(rows), batch)
+
+    def delete(self, keys: DataFrame) -> None:
+        self._change(keys, lambda others: others)
+
+    def _change(self, keys: DataFrame, complete: Change, batch: Batch | None = None) -> None:
+        def change(stored: DataFrame) -> DataFrame:
+            return complete(stored.join(keys.select(self._key), self._key, "left_anti"))
+
+        if self._is_partitioned():
+            self.rewrite_partitions(self._touched(keys), change, batch)
+        else:
+            # Another job wrote this table without buckets. It has them from now on.
+            self.rewrite(change, batch)
+
+    def _touched(self, keys: DataFrame) -> list[int]:
+        return [row.bucket for row in self._placed(keys).select("bucket").distinct().collect()]
+
+    def _prepared(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+        self.note(buckets=self._buckets())
+        return super()._prepared(rows, gather)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(self.locality), self._buckets()))
+
+    def _buckets(self) -> int:
+        return self.notes().get("buckets", self._new_buckets)

@@ -12,10 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from passagework.sources.filesystem import Folder
 from passagework.sources.stored import StoredTable
 
 NOON = datetime(2025, 3, 10, 12, tzinfo=timezone.utc)
@@ -92,24 +92,29 @@ def table(data_dir: str, name: str) -> list[dict]:
 
 
 def stored_files(stored: StoredTable) -> list[Path]:
-    folders = (Path(folder.removeprefix("file:")) for folder in stored.folders())
-    return [file for folder in folders for file in sorted(folder.rglob("part-*"))]
+    """The files that any reader of the table's folder sees."""
+    folder = Path(stored.location.removeprefix("file:"))
+    found = [*folder.glob("[!._]*"), *folder.glob("[!._]*/[!._]*")]
+    return sorted(file for file in found if file.is_file())
 
 
 def stored_lines(stored: StoredTable) -> list[str]:
     return [line for file in stored_files(stored) for line in file.read_text().split("\n")[:-1]]
 
 
-def failing_commit(stored: StoredTable):
-    """While this is active, writes to the table die after their files are written."""
-    create_text = Folder.create_text
+def failing_writes(stored: StoredTable):
+    """While this is active, the tasks that write rows to the table fail."""
+    save = StoredTable._save
 
-    def create_or_fail(folder: Folder, name: str, text: str) -> None:
-        if folder.location == stored.location:
-            raise OSError("the storage went away")
-        create_text(folder, name, text)
+    def save_or_fail(target: StoredTable, rows: DataFrame, *arguments, **options) -> None:
+        if target.location != stored.location:
+            return save(target, rows, *arguments, **options)
+        doomed = rows.where(F.when(F.rand() < 2, F.raise_error("doomed")).isNull())
+        with pytest.raises(Exception, match="doomed"):
+            save(target, doomed, *arguments, **options)
+        raise OSError("the storage went away")
 
-    return patch.object(Folder, "create_text", create_or_fail)
+    return patch.object(StoredTable, "_save", save_or_fail)
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

@@ -1,6 +1,7 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from passagework import schemas
 from passagework.operators.answers import assemble
 from passagework.operators.records import newest_per_id
 from passagework.sources.collection import VectorIndex
-from passagework.sources.scratch import Scratch, shared_folder
+from passagework.sources.filesystem import Folder
+from passagework.sources.scratch import Scratch, shared_folder, stage, workspace
 from passagework.sources.stored import Batch, KeyedTable, StoredTable
 from tests.support import NOON, entry, frame, record, stored_files, stored_lines, tuples
 
@@ -20,21 +22,40 @@ def numbers(spark, tmp_path) -> StoredTable:
 
 
 def test_an_absent_table_is_empty_and_a_write_creates_it(spark, numbers):
-    assert not numbers.exists() and numbers.unused() == []
+    assert not numbers.exists()
     assert numbers.read().dtypes == [("id", "bigint")] and numbers.read().isEmpty()
     numbers.append(spark.range(1))
     numbers.append(spark.range(2))
     assert numbers.exists() and tuples(numbers.read()) == [(0,), (0,), (1,)]
 
 
-def test_a_table_can_be_replaced_from_itself(spark, numbers):
-    numbers.append(spark.range(2), notes={"kept": 1, "changed": 1})
-    before, first_folders = numbers.read(), numbers.folders()
-    numbers.replace(before.withColumn("id", F.col("id") + 5), notes={"changed": 2})
-    assert tuples(numbers.read()) == [(5,), (6,)]
-    assert tuples(before) == [(0,), (1,)]
-    assert numbers.unused() == first_folders
+def test_a_table_is_replaced_from_itself_and_keeps_one_old_version(spark, numbers, tmp_path):
+    numbers.append(spark.range(2))
+    numbers.note(kept=1, changed=1)
+    for _ in range(3):
+        numbers.replace(numbers.read().withColumn("id", F.col("id") + 5))
+    numbers.note(changed=2)
+    assert tuples(numbers.read()) == [(15,), (16,)]
     assert numbers.notes() == {"kept": 1, "changed": 2}
+    assert {path.name for path in tmp_path.iterdir()} == {"a table [1]", "_a table [1].previous"}
+
+
+def test_a_replacement_that_died_between_its_renames_is_completed(spark, numbers):
+    def die_once_begun(folder, name, other):
+        if not folder.exists(other):
+            raise OSError("the job was killed")
+
+    numbers.append(spark.range(1))
+    with patch.object(Folder, "finish_swap", die_once_begun), pytest.raises(OSError):
+        numbers.replace(spark.range(5, 6), Batch("run"))
+    assert numbers.holds(Batch("run")) and tuples(numbers.read()) == [(5,)]
+
+
+def test_a_folder_of_other_things_is_never_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("Years of work.")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        StoredTable(spark, str(tmp_path)).replace(spark.range(1))
+    assert (tmp_path / "thesis.txt").exists()
 
 
 def test_a_failed_write_changes_nothing(spark, numbers):
@@ -62,21 +83,39 @@ def test_a_batch_is_stored_once(spark, numbers):
     assert numbers.read().count() == 3
 
 
+def test_a_batch_whose_writer_died_while_moving_it_in_is_completed(spark, numbers):
+    with patch.object(Folder, "move_contents", side_effect=OSError), pytest.raises(OSError):
+        numbers.append(spark.range(9), Batch("run"))
+    numbers.append(spark.range(9), Batch("run"))
+    assert tuples(numbers.read()) == tuples(spark.range(9))
+
+
 @pytest.mark.parametrize("schema", ["id int", "other bigint", "id bigint, extra int"])
 def test_another_schema_is_refused(numbers, schema):
     with pytest.raises(ValueError, match="has the schema"):
         numbers.append(frame(schema, []))
 
 
-def test_upserts_replace_by_key_and_are_folded_in(spark, tmp_path):
+def test_upserts_replace_by_key_and_rewrite_only_their_buckets(spark, tmp_path):
     schema = "value int, key string"
-    table = KeyedTable(spark, str(tmp_path), schema, key="key", max_overlays=2)
+    table = KeyedTable(spark, str(tmp_path), schema, key="key", buckets=64)
     expected = {}
     for step, keys in enumerate(["aabc", "bdd", "bd", "ce", "a"]):
+        before = set(stored_files(table))
         table.upsert(frame(schema, [(step, key) for key in keys]))
         expected |= {key: [(step, key)] * keys.count(key) for key in keys}
         assert tuples(table.read()) == sorted(sum(expected.values(), []))
-        assert table.last_write().count() == len(keys) and len(table.folders()) <= 3
+        assert len({file.parent for file in before ^ set(stored_files(table))}) == len(set(keys))
+    KeyedTable(spark, str(tmp_path), schema, key="key").delete(frame("key string", [("d",)]))
+    assert tuples(spark.read.parquet(str(tmp_path)), "key") == [*zip("abce")]
+
+
+def test_a_plain_table_of_another_job_opens_as_an_index(collection):
+    frame(schemas.INDEX, [entry("a"), entry("b")]).write.parquet(collection.locations.index)
+    assert collection.index.exists() and collection.index.read().count() == 2
+    for name in "bc":
+        collection.index.upsert(frame(schemas.INDEX, [entry(name, chunk="new")]))
+    assert tuples(collection.index.read(), "chunk") == [("new",), ("new",), ("text",)]
 
 
 def test_an_index_refuses_another_dimension(spark, collection):
@@ -101,7 +140,7 @@ def test_a_snapshot_has_its_keys_in_order_and_replaces_the_last(collection):
     for source in ("old.pdf", "ñ.pdf"):
         log = frame(schemas.LOG, [record(source, 0), record(source, 1)])
         collection.snapshot.export(newest_per_id(log), single_file=True)
-    assert len(stored_files(collection.snapshot)) == 1
+    assert [file.name for file in stored_files(collection.snapshot)] == ["snapshot.jsonl"]
     first, _ = sorted(stored_lines(collection.snapshot))
     assert first.startswith('{"id":"ñ.pdf_chunk_0","processed_at":"2025-03-10T12:00:00.000000Z"')
     assert list(json.loads(first))[2:] == ["processed_dt", "chunk", "metadata", "embeddings"]
@@ -126,6 +165,28 @@ def test_answers_are_written_in_question_order(collection, single_file):
     assert stored_lines(collection.answers) == lines
 
 
+def test_the_answers_of_another_job_are_guarded_and_replaced(spark, collection):
+    folder = Path(collection.locations.answers)
+    folder.mkdir(parents=True)
+    (folder / "answers.jsonl").write_text('{"query": "theirs"}\n')
+    answers = assemble(frame(schemas.QUESTIONS, [(0, "ours")]), frame(schemas.HITS, []), NOON)
+    with pytest.raises(FileExistsError):
+        collection.answers.export(answers, overwrite=False)
+    for _ in range(2):
+        collection.answers.export(answers)
+    found = spark.read.json(str(folder))
+    assert found.columns == ["processed_at", "query", "results"]
+    assert tuples(found, "query") == [("ours",)]
+
+
+def test_a_workspace_frees_what_was_staged_inside_it(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    outside, before = stage(spark.range(2)), set(shared.iterdir())
+    with workspace():
+        assert stage(outside).count() == 2 and set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before and outside.count() == 2
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

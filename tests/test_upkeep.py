@@ -1,5 +1,7 @@
 import math
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from passagework import schemas
@@ -10,7 +12,17 @@ from passagework.plans import index_upkeep, log_upkeep
 from passagework.plans.refresh import RefreshCounts, rebuild, refresh, refresh_recent
 from passagework.sources.lines import read_lines
 from passagework.sources.stored import StoredTable
-from tests.support import NOON, assert_same_rows, at, entry, frame, record, stored_files, tuples
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    at,
+    dicts,
+    entry,
+    frame,
+    record,
+    stored_files,
+    tuples,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -50,7 +62,7 @@ def test_a_refresh_inserts_replaces_keeps_and_can_be_repeated(collection):
         chunks = tuples(collection.index.read(), "metadata.source", "chunk")
         assert chunks == [("a", "old"), ("b", None), ("c", "new"), ("d", "old")]
         assert collection.snapshot.read().count() == 4
-    rejects = tuples(collection.rejected_records.last_write(), "id", "reason")
+    rejects = tuples(collection.rejected_records.read(), "id", "reason")
     assert rejects == [(None, "no_id"), ("d_chunk_0", "bad_vector")]
     remaining = disagreements(collection.index.read(), log, dimension=2)
     assert tuples(remaining, "state") == [("blocked",), ("unlogged",)]
@@ -69,6 +81,14 @@ def test_a_recent_refresh_goes_on_from_its_last_day_and_reads_no_earlier_one(col
     assert collection.index.notes()["newest_day"] == "2025-03-12"
 
 
+def test_an_impossible_day_does_not_hide_later_records(collection):
+    odd = [record(day, processed_dt=day) for day in ("2025-31-03", "2025-03-32", "2999-01-01")]
+    records = [record("a"), record("flawed", vector=[]), *odd]
+    assert refresh_recent(log_of(*records), collection).total == 4
+    assert refresh_recent(log_of(*records, record("b", time=at(days=1))), collection).total == 5
+    assert collection.rejected_records.read().count() == 1
+
+
 def test_a_rebuild_undoes_later_loads(collection):
     log = log_of(record(chunk="good", time=at(microseconds=-1)), record(chunk="bad"), record("b"))
     refresh(log, collection)
@@ -87,8 +107,9 @@ def test_a_shrunken_document_keeps_its_tail_until_it_is_pruned(collection):
 def test_an_index_is_restored_from_its_own_snapshot(spark, collection, tmp_path):
     log = log_of(record(chunk='ñ "\n\u2028', vector=(0.1, 1e-30)), record("b", metadata=None))
     refresh(log.union(log_of(record("c", vector=(math.nan, 0)))), collection)
-    before, damaged = collection.index.read(), StoredTable(spark, str(tmp_path / "damaged"))
-    lines = read_lines(spark, collection.snapshot.folders())
+    before = dicts(collection.index.read())
+    damaged = StoredTable(spark, str(tmp_path / "damaged"))
+    lines = read_lines(spark, collection.snapshot.location)
     index_upkeep.restore(lines, collection.index, damaged)
     assert_same_rows(collection.index.read(), before)
     assert damaged.read().count() == 1
@@ -106,10 +127,12 @@ def test_compaction_keeps_the_snapshot_and_can_be_repeated(collection):
     log = collection.log
     old = [record(name, time=at(days=days)) for name in "ab" for days in (-2, -1)]
     log.append(log_of(*old, record("a"), record("a"), record("a", time=at(days=1))))
-    snapshot = newest_per_id(log.read())
+    snapshot = dicts(newest_per_id(log.read()))
     assert log_upkeep.compact(log, keep_from=NOON) == (3, 4)
     assert log_upkeep.compact(log, keep_from=NOON) == (3, 0)
     assert_same_rows(newest_per_id(log.read()), snapshot)
+    files = Path(collection.locations.log).parent.rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 3
 
 
 def test_a_repair_leaves_the_files_of_other_days_alone(collection):
