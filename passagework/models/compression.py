@@ -1,6 +1,7 @@
 """Smaller forms of the vectors in ``(id, vector)`` entries."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from passagework.functions.arrow import squared_lengths, to_matrix, to_vectors
 from passagework.models import kmeans
 from passagework.models.moments import total_of
+from passagework.plans.concurrency import together
 
 
 def quantize(entries: DataFrame) -> DataFrame:
@@ -31,8 +33,16 @@ class ProductQuantizer:
     @classmethod
     def fit(cls, entries: DataFrame, dimension: int, blocks: int = 8) -> "ProductQuantizer":
         """Learn up to 256 typical blocks for each block position."""
-        clustering = kmeans.fit(entries, dimension, 256, rows=entries.count(), blocks=blocks)
-        return cls([means.astype(np.float32) for means in clustering.means])
+        if dimension % blocks:
+            raise ValueError(f"{dimension} values cannot be cut into {blocks} equal blocks")
+        width = dimension // blocks
+
+        def codebook(block: int) -> np.ndarray:
+            parts = entries.select(F.slice("vector", block * width + 1, width).alias("vector"))
+            centres = kmeans.train_centres(parts, width, 256, far_apart=True, iterations=8)
+            return centres.astype(np.float32)
+
+        return cls(together(entries.sparkSession, *(partial(codebook, b) for b in range(blocks))))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "ProductQuantizer":

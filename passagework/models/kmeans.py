@@ -1,72 +1,69 @@
-"""k-means over a vector column, for whole vectors or for several blocks of them in one pass.
-
-A bounded sample gives the starting centres. Lloyd's passes over all vectors then move them until
-they have settled.
-"""
+"""k-means over all rows of a ``vector`` column, by MLlib, and the use of its centres in tasks."""
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from passagework.functions.arrow import slices, squared_lengths, to_matrix, to_vectors
+from passagework.functions.arrow import slices, squared_lengths, to_matrix
 from passagework.models.moments import total_of
 
-# Centres are broadcast, so their values are bounded: 32 MB, or 65,536 centres of 64 values.
-MAX_CENTRE_VALUES = 1 << 22
+# Centres are broadcast, so their values are bounded: 256 MB, or 43,690 centres of 768 values.
+MAX_CENTRE_VALUES = 1 << 25
+
 
-_SEED = 0
-_SAMPLE_PER_CLUSTER = 32
-_MAX_SAMPLE_VALUES = 1 << 24
-_MAX_SAMPLE_STEPS = 12
-_MAX_SAMPLE_MULTIPLICATIONS = 10**11
+class UnsettledClusters(UserWarning):
+    """The passes ran out while moving vectors still lowered the error by much."""
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """For each block: a vector belongs to its nearest anchor, and the clusters have these means."""
-
-    anchors: list[np.ndarray]
-    means: list[np.ndarray]
-
-
-def fit(
-    vectors: DataFrame,
-    dimension: int,
-    clusters: int,
-    *,
-    rows: int,
-    blocks: int = 1,
-    far_share: float = 1.0,
-    tolerance: float = 0.01,
-    max_passes: int = 50,
-) -> Clustering:
-    """Find at most ``clusters`` clusters in each of ``blocks`` equal parts of the vectors.
+    """A vector belongs to its nearest anchor, and the clusters have these means."""
+
+    anchors: np.ndarray
+    means: np.ndarray
 
-    ``rows`` is about how many vectors there are. Passes end when moving every vector to its
-    nearest mean would lower the squared error by at most the share ``tolerance``.
 
-    The share ``far_share`` of the centres starts far from the others (k-means++), which gives the
-    least error but favours outliers. The rest start at random vectors, which gives even sizes.
+def train_centres(
+    vectors: DataFrame, dimension: int, clusters: int, *, far_apart: bool, iterations: int
+) -> np.ndarray:
+    """At most ``clusters`` centres; a single one at the origin if there are no vectors.
+
+    Centres that start ``far_apart`` (k-means||) give the least error but favour outliers. Those
+    that start at random vectors give clusters of even size.
     """
     if clusters * dimension > MAX_CENTRE_VALUES:
         raise ValueError(f"{clusters} centres of {dimension} values are too many to broadcast")
-    if dimension % blocks:
-        raise ValueError(f"{dimension} values cannot be cut into {blocks} equal blocks")
-    if not rows:
-        nothing = [np.zeros((1, dimension // blocks))] * blocks
-        return Clustering(nothing, nothing)
+    if clusters < 2 or vectors.isEmpty():
+        return np.zeros((1, dimension))
+    start = "k-means||" if far_apart else "random"
+    # The block solver fails when copies among the vectors leave fewer than k distinct centres.
+    trainer = KMeans(k=clusters, initMode=start, maxIter=iterations, seed=0, solver="row")
+    model = trainer.fit(vectors.select(array_to_vector("vector").alias("features")))
+    return np.array(model.clusterCenters())
+
 
-    anchors = _starting_centres(vectors, dimension, clusters, rows, blocks, far_share)
+def settle(
+    vectors: DataFrame, centres: np.ndarray, tolerance: float = 0.01, max_passes: int = 50
+) -> Clustering:
+    """Move centres to their clusters' means until that has settled, or warn that it has not.
+
+    Clusters have settled when moving every vector to its nearest mean would lower the squared
+    error by at most the share ``tolerance``, which MLlib's stopping rule cannot promise.
+    """
+    anchors = centres
     means, _, error_at_means = _lloyd_pass(vectors, anchors)
-    for _ in range(max_passes - 1):
+    for _ in range(max_passes):
         next_means, error_after_moving, next_error = _lloyd_pass(vectors, means)
         if error_after_moving >= (1 - tolerance) * error_at_means:
             break
         anchors, means, error_at_means = means, next_means, next_error
+    else:
+        warnings.warn(f"clusters still move after {max_passes} passes", UnsettledClusters, 2)
     return Clustering(anchors, means)
 
 
@@ -85,72 +82,20 @@ def nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return nearest
 
 
-def _cluster_totals(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre: the count, squared error and summed offsets of the rows nearest to it."""
-    owners = nearest_centre(matrix, centres)
-    offsets = matrix - centres[owners]
-    columns = [np.ones(len(matrix)), squared_lengths(offsets), *offsets.T]
-    return np.column_stack([np.bincount(owners, column, len(centres)) for column in columns])
-
-
-def _shifts(totals: np.ndarray) -> np.ndarray:
-    """From each centre to the mean of its cluster. The centre of an empty cluster stays."""
-    return totals[:, 2:] / np.maximum(totals[:, :1], 1)
-
-
-def _lloyd_pass(
-    vectors: DataFrame, centres: list[np.ndarray]
-) -> tuple[list[np.ndarray], float, float]:
+def _lloyd_pass(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float, float]:
     """The means of the centres' clusters, and the squared error around centres and means."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
-    def totals_of_blocks(batch: pa.RecordBatch) -> np.ndarray:
-        parts = np.hsplit(to_matrix(batch["vector"]), len(shared.value))
-        return np.vstack(list(map(_cluster_totals, parts, shared.value)))
+    def cluster_totals(batch: pa.RecordBatch) -> np.ndarray:
+        """Per centre: the count, squared error and summed offsets of the rows nearest to it."""
+        matrix = to_matrix(batch["vector"])
+        owners = nearest_centre(matrix, shared.value)
+        offsets = matrix - shared.value[owners]
+        columns = [np.ones(len(matrix)), squared_lengths(offsets), *offsets.T]
+        return np.column_stack([np.bincount(owners, one, len(shared.value)) for one in columns])
 
-    stacked = np.vstack(centres)
-    shape = (len(stacked), stacked.shape[1] + 2)
-    totals = total_of(vectors.select("vector"), totals_of_blocks, shape)
+    shape = (len(centres), centres.shape[1] + 2)
+    totals = total_of(vectors.select("vector"), cluster_totals, shape)
     shared.unpersist()
-    shifts, error = _shifts(totals), totals[:, 1].sum()
-    means = np.split(stacked + shifts, np.cumsum([len(block) for block in centres])[:-1])
-    return means, error, error - totals[:, 0] @ squared_lengths(shifts)
-
-
-def _starting_centres(
-    vectors: DataFrame, dimension: int, clusters: int, rows: int, blocks: int, far_share: float
-) -> list[np.ndarray]:
-    size = min(_SAMPLE_PER_CLUSTER * clusters, _MAX_SAMPLE_VALUES // dimension)
-    sample = vectors.select("vector").sample(min(1.0, size / rows), _SEED)
-    width = dimension // blocks
-    parts = F.array(*(F.slice("vector", block * width + 1, width) for block in range(blocks)))
-
-    def cluster_sample(block: pa.Table) -> pa.Table:
-        matrix = to_matrix(block["part"], width).astype(np.float64)
-        centres = _seeds(np.unique(matrix, axis=0), clusters, far_share)
-        affordable = _MAX_SAMPLE_MULTIPLICATIONS // (matrix.size * len(centres))
-        for _ in range(min(_MAX_SAMPLE_STEPS, affordable)):
-            centres = centres + _shifts(_cluster_totals(matrix, centres))
-        return pa.table({"block": block["block"][: len(centres)], "centre": to_vectors(centres)})
-
-    found = (
-        sample.select(F.posexplode(parts).alias("block", "part"))
-        .repartitionById(blocks, "block")
-        .groupBy("block")
-        .applyInArrow(cluster_sample, "block int, centre array<double>")
-        .toArrow()
-    )
-    return [to_matrix(found.filter(pc.field("block") == b)["centre"]) for b in range(blocks)]
-
-
-def _seeds(distinct: np.ndarray, clusters: int, far_share: float) -> np.ndarray:
-    if len(distinct) <= clusters:
-        return distinct
-    random = np.random.default_rng(_SEED)
-    chosen = list(random.permutation(len(distinct))[: max(1, round(clusters * (1 - far_share)))])
-    seeds = distinct[chosen]
-    gaps = squared_lengths(distinct - seeds[nearest_centre(distinct, seeds)])
-    while len(chosen) < clusters:
-        chosen.append(random.choice(len(distinct), p=gaps / gaps.sum()))
-        gaps = np.minimum(gaps, squared_lengths(distinct - distinct[chosen[-1]]))
-    return distinct[chosen]
+    shifts, error = totals[:, 2:] / np.maximum(totals[:, :1], 1), totals[:, 1].sum()
+    return centres + shifts, error, error - totals[:, 0] @ squared_lengths(shifts)

@@ -1,78 +1,87 @@
 """Word vectors from the corpus itself, by latent semantic analysis (Deerwester et al., 1990).
 
 Words that occur in the same chunks get near vectors. The leading singular vectors of the TF-IDF
-matrix are found by subspace iteration (Halko et al., 2011): each pass multiplies a small basis
-by the whole matrix and its transpose on the executors, so no pairs of words are ever formed.
+matrix are found by subspace iteration (Halko et al., 2011): each pass sums the words' vectors into
+their chunks and those back into the words, so no pairs of words are ever formed. The basis is a
+table with a row per word, and only its small Gram matrix is collected.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagework.functions.arrow import to_vectors
+from passagework.functions.arrow import to_matrix, to_vectors
 from passagework.functions.text import tokens
+from passagework.functions.vectors import vector_sum
 from passagework.models.moments import total_of
-from passagework.sources.scratch import Scratch
+from passagework.sources.scratch import Scratch, stage
 
-_WEIGHTS = "token string, chunks bigint, vector array<float>"
+MAX_BROADCAST_VALUES = 1 << 22
 
 
 def learn_word_vectors(
     texts: DataFrame,
     text: str,
     dimension: int = 64,
-    vocabulary_size: int = 1 << 17,
-    min_chunks: int = 2,
     passes: int = 4,
+    max_broadcast: int = MAX_BROADCAST_VALUES,
 ) -> DataFrame:
-    """Rows ``(token, chunks, vector)``, which ``TokenVectorModel`` takes as its weights.
+    """A row ``(token, chunks, vector)`` for every word, as ``TokenVectorModel`` takes its weights.
 
-    The model holds the ``vocabulary_size`` words that occur in the most ``chunks``, which bounds
-    what is collected and broadcast. Copies of a text count once, so boilerplate has no pull.
+    Copies of a text count once, so boilerplate has no pull. The vectors of the most frequent words,
+    ``max_broadcast`` values at most, are broadcast and the others joined, to the same result.
     """
-    spark = texts.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(texts.sparkSession) as scratch:
         distinct = texts.select(text).dropna().distinct()
-        bags = scratch.stage(distinct.select(F.array_distinct(tokens(text)).alias("tokens")))
-        counts = bags.select(F.explode("tokens").alias("token")).groupBy("token").count()
-        frequent = counts.where(F.col("count") >= min_chunks).orderBy(F.desc("count"), "token")
-        vocabulary = frequent.limit(vocabulary_size).toArrow()
-        if not vocabulary.num_rows:
-            return spark.createDataFrame([], _WEIGHTS)
-
-        words = vocabulary["token"].combine_chunks()
-        rarity = np.log((bags.count() + 1) / np.asarray(vocabulary["count"]))
-        basis = np.random.default_rng(0).normal(size=(len(words), min(dimension, len(words))))
+        bag = F.array_distinct(tokens(text)).alias("tokens")
+        bags = scratch.stage(distinct.select(F.monotonically_increasing_id().alias("bag"), bag))
+        uses = bags.select("bag", F.explode("tokens").alias("token"))
+        counted = uses.groupBy("token").agg(F.count("*").alias("chunks"))
+        words = scratch.stage(counted)
+        # So few words can be this frequent that their vectors are within the bound.
+        all_uses = words.agg(F.sum("chunks")).first()[0] or 0
+        is_frequent = F.col("chunks") > all_uses * dimension / max_broadcast
+        rarity = F.log((bags.count() + 1) / F.col("chunks"))
+
+        places = F.sequence(F.lit(1), F.lit(dimension))
+        noise = F.transform(places, lambda place: F.xxhash64("token", place) / 2.0**63)
+        basis = words.withColumn("vector", noise)
         for _ in range(passes):
-            basis, _ = np.linalg.qr(_times_gram_matrix(bags, words, rarity, basis))
-
-    vectors = np.zeros((len(words), dimension), np.float32)
-    vectors[:, : basis.shape[1]] = basis * rarity[:, None]
-    weights = {"token": words, "chunks": vocabulary["count"], "vector": to_vectors(vectors)}
-    return spark.createDataFrame(pa.table(weights), _WEIGHTS)
-
-
-def _times_gram_matrix(
-    bags: DataFrame, words: pa.Array, rarity: np.ndarray, basis: np.ndarray
-) -> np.ndarray:
-    """``A.T @ A @ basis``, where each row of ``A`` is a chunk's word weights at length 1."""
-    shared = bags.sparkSession.sparkContext.broadcast((words, rarity, basis.T.copy()))
-
-    def product(batch: pa.RecordBatch) -> np.ndarray:
-        vocabulary, word_weights, directions = shared.value
-        places = pc.index_in(pc.list_flatten(batch["tokens"]), value_set=vocabulary)
-        rows = np.asarray(pc.list_parent_indices(batch["tokens"]).filter(places.is_valid()))
-        columns = np.asarray(places.drop_null()).astype(np.intp)
-        values = word_weights[columns]
-        values = values / np.sqrt(np.bincount(rows, values**2))[rows]
-        result = np.empty(directions.shape)
-        for direction, out in zip(directions, result):
-            along = np.bincount(rows, values * direction[columns])
-            out[:] = np.bincount(columns, values * along[rows], len(vocabulary))
-        return result.T
-
-    total = total_of(bags, product, basis.shape)
-    shared.unpersist()
-    return total
+            weighted = basis.withColumns({"vector": _scaled(rarity), "square": rarity**2})
+            frequent = F.broadcast(weighted.where(is_frequent))
+            rare_uses = uses.join(F.broadcast(words.where(is_frequent)), "token", "left_anti")
+            terms = uses.join(frequent, "token").union(rare_uses.join(weighted, "token"))
+            by_bag = terms.groupBy("bag").agg(
+                vector_sum("vector", dimension).alias("vector"), F.sum("square").alias("square")
+            )
+            shares = by_bag.select("bag", _scaled(1 / F.col("square")).alias("vector"))
+            returned = bags.join(shares, "bag").select(F.explode("tokens").alias("token"), "vector")
+            by_word = returned.groupBy("token").agg(
+                F.count("*").alias("chunks"), vector_sum("vector", dimension).alias("vector")
+            )
+            product = scratch.stage(by_word.withColumn("vector", _scaled(rarity)))
+            basis = _orthonormal(product, dimension)
+        return stage(basis.withColumn("vector", _scaled(rarity).cast("array<float>")))
+
+
+def _scaled(factor: Column) -> Column:
+    return F.transform("vector", lambda value: value * factor)
+
+
+def _orthonormal(basis: DataFrame, dimension: int) -> DataFrame:
+    """The same span with orthonormal columns. Directions that the corpus lacks become zero."""
+
+    def gram_matrix(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = to_matrix(batch["vector"], dimension)
+        return matrix.T @ matrix
+
+    gram = total_of(basis.select("vector"), gram_matrix, (dimension, dimension))
+    directions, squares, _ = np.linalg.svd(gram, hermitian=True)
+    whitening = directions / np.sqrt(np.where(squares > 1e-12 * squares[0], squares, np.inf))
+
+    @F.arrow_udf("array<double>")
+    def whiten(vectors: pa.Array) -> pa.Array:
+        return to_vectors(to_matrix(vectors, dimension) @ whitening)
+
+    return basis.withColumn("vector", whiten("vector"))

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from passagework.functions.arrow import slices, to_matrix
 from passagework.models.kmeans import centre_scores, nearest_centre
-from passagework.operators.nearest import nearest, nearest_in_tiles
+from passagework.operators.nearest import nearest_in_tiles
 from passagework.operators.scoring import Selection
 from passagework.operators.skew import first_rows
-
-DEFAULT_RECALL = 0.97
-TUNING_QUERIES = 512
+from passagework.sources.scratch import stage
 
 # A cell is crowded if it holds this many times the mean number of entries.
 _CROWDING = 6
@@ -35,65 +33,65 @@ def assign_cells(entries: DataFrame, centres: np.ndarray) -> DataFrame:
     return entries.withColumn("cell", nearest_cell("vector"))
 
 
+def cell_sizes(entries: DataFrame, cells: int) -> np.ndarray:
+    """How many entries each cell has."""
+    counted, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(cells, np.int64)
+    sizes[np.asarray(counted["cell"])] = np.asarray(counted["count"])
+    return sizes
+
+
 class Cells:
-    """Entries that have a ``cell``, and the centres of the cells."""
+    """Entries that have a ``cell``, with the centres and sizes of the cells."""
 
-    def __init__(self, entries: DataFrame, centres: np.ndarray):
+    def __init__(self, entries: DataFrame, centres: np.ndarray, sizes: np.ndarray):
         self._entries = entries
-        filled = entries.groupBy("cell").count().toArrow().sort_by("cell")
-        self._numbers, self._sizes = np.asarray(filled["cell"]), np.asarray(filled["count"])
+        self._numbers = np.flatnonzero(sizes).astype(np.int32)
+        self._sizes = sizes[self._numbers]
         self._centres = entries.sparkSession.sparkContext.broadcast(centres[self._numbers])
 
-    def probes_for(self, queries: DataFrame, k: int, recall: float = DEFAULT_RECALL) -> int:
+    def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
         """The fewest cells to probe so that the share ``recall`` of the true hits is found.
 
-        This is measured by one exact search for a sample of the queries.
+        This is measured by an exact search for all of these queries.
         """
         identity = queries.drop("vector").columns
-        sample = queries.orderBy(F.xxhash64(*identity)).limit(TUNING_QUERIES)
-        vectors = sample.select("vector").toArrow()["vector"]
-        if not len(vectors) or not len(self._numbers):
-            return 1
-        numbered = pa.table({"query": np.arange(len(vectors)), "vector": vectors})
-        entries = self._entries.select("id", "vector", "cell")
-        hits = nearest(queries.sparkSession.createDataFrame(numbered), entries, Selection(k))
-        truth = hits.select("query", "cell").toArrow()
-        places = centre_scores(to_matrix(vectors), self._centres.value).argsort().argsort()
-        needed = places[np.asarray(truth["query"]), np.searchsorted(self._numbers, truth["cell"])]
-        return int(np.quantile(needed, recall, method="inverted_cdf")) + 1
+        hits = nearest_in_tiles(queries, self._entries.select("id", "vector", "cell"), Selection(k))
+        in_order = self._cells_to_probe(k, F.lit(len(self._numbers)))
+        needed = hits.join(queries, identity).select(F.array_position(in_order, F.col("cell")))
+        counts = np.array(sorted(needed.groupBy(needed.columns).count().collect()) or [(1, 1)])
+        found = counts[:, 1].cumsum()
+        return int(counts[found.searchsorted(recall * found[-1]), 0])
 
     def search(self, queries: DataFrame, k: int, probes: int | Column) -> DataFrame:
         """The ``k`` nearest entries in each query's ``probes`` nearest cells.
 
-        Further cells are probed where those hold fewer than ``k`` entries.
+        Further cells are probed where those hold fewer than ``k`` entries. Cells that no query
+        probes are not read, and a query's hits do not depend on the other queries.
         """
-        probed = queries.withColumn("cell", F.explode(self._cells_to_probe(k, F.lit(probes))))
-        entries = self._without_surplus_copies(k)
-        if queries.limit(len(self._numbers)).count() == len(self._numbers):
-            return nearest_in_tiles(probed, entries, Selection(k), scope="cell")
-        # Fewer queries than cells may leave most cells unprobed, and those need not be read.
+        routed = stage(queries.withColumn("cell", self._cells_to_probe(k, F.lit(probes))))
+        probed = routed.withColumn("cell", F.explode("cell"))
         wanted = probed.select("cell").distinct().toArrow()["cell"].to_pylist()
-        return nearest(probed, entries.where(_in_cells(wanted)), Selection(k), scope="cell")
+        entries = self._without_surplus_copies(self._entries.where(_in_cells(wanted)), k)
+        return nearest_in_tiles(probed, entries, Selection(k), scope="cell")
 
-    def neighbours(self, k: int, recall: float = DEFAULT_RECALL) -> DataFrame:
+    def neighbours(self, k: int, probes: int) -> DataFrame:
         """Rows ``(id, rank, neighbor_id, distance)`` that link each entry to ``k`` near others."""
         queries = self._entries.select(F.col("id").alias("owner"), "vector")
-        # Each entry finds itself, which takes one more hit and must not count as a success.
-        probes = self.probes_for(queries, k + 1, (k * recall + 1) / (k + 1))
+        # Each entry finds itself, which takes one more hit.
         others = self.search(queries, k + 1, probes).where(F.col("id") != F.col("owner"))
         links = first_rows(others, ["owner"], ["distance", "id"], k)
         return links.select(
             F.col("owner").alias("id"), "rank", F.col("id").alias("neighbor_id"), "distance"
         )
 
-    def _without_surplus_copies(self, k: int) -> DataFrame:
+    def _without_surplus_copies(self, entries: DataFrame, k: int) -> DataFrame:
         """Copies of one vector crowd their cell, but only their ``k`` smallest ids can be hits."""
         crowded = self._numbers[self._sizes * len(self._sizes) > _CROWDING * self._sizes.sum()]
         if not len(crowded):
-            return self._entries
+            return entries
         in_crowded = _in_cells(crowded)
-        thinned = first_rows(self._entries.where(in_crowded), [F.xxhash64("vector")], ["id"], k)
-        return self._entries.where(~in_crowded).union(thinned.drop("rank"))
+        thinned = first_rows(entries.where(in_crowded), ["vector"], ["id"], k)
+        return entries.where(~in_crowded).union(thinned.drop("rank"))
 
     def _cells_to_probe(self, k: int, probes: Column) -> Column:
         shared, numbers, sizes = self._centres, self._numbers, self._sizes

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -24,7 +24,11 @@ from passagework.operators.scoring import SCOPE, Selection, score_block
 from passagework.operators.skew import first_rows, largest_groups
 
 MAX_BROADCAST_QUERIES = 32_768
-TILE_ROWS = 4096
+# The most vector values in a broadcast of queries, or on one side of a tile: 32 MB as floats.
+MAX_BLOCK_VALUES = 1 << 23
+LEAST_TILE_ROWS = 4096
+_TILES_PER_PARTITION = 2
+_FIRST_LOOK = 1024
 
 _TILE = [SCOPE, "_query_block", "_entry_block"]
 
@@ -39,11 +43,11 @@ def nearest(
     """The hits of every query, where the queries are expected to be few.
 
     Up to ``max_broadcast`` queries are sent to the entries, which are then scanned once and
-    never shuffled. More than that are joined in tiles.
+    never shuffled. More than that, or too many values, are joined in tiles, to the same result.
     """
     asked, offered = _scoped(queries, scope), _scoped(entries, scope)
-    few = asked.limit(max_broadcast + 1).toArrow()
-    if few.num_rows > max_broadcast:
+    few = _collect_if_few(asked, max_broadcast)
+    if few is None:
         return nearest_in_tiles(queries, entries, selection, scope)
     if not few.num_rows:
         offered = offered.limit(0)
@@ -61,12 +65,13 @@ def nearest_in_tiles(
     entries: DataFrame,
     selection: Selection = Selection(),
     scope: str | None = None,
-    tile_rows: int = TILE_ROWS,
+    tile_rows: int = LEAST_TILE_ROWS,
 ) -> DataFrame:
     """The hits of every query, where both sides may be large.
 
-    Each side of a scope is cut into blocks of about ``tile_rows`` rows, and each pair of blocks
-    is a tile that any task can score. So a scope of any size is spread over the cluster.
+    Each side of a scope is cut into blocks, and each pair of blocks is a tile that any task can
+    score. A row is shuffled once for each block of the other side. So blocks grow from
+    ``tile_rows`` rows as far as still keeps the cluster busy and a tile within memory.
     """
     asked, offered = _scoped(queries, scope), _scoped(entries, scope)
     query_columns, entry_columns = asked.columns, offered.columns
@@ -88,6 +93,16 @@ def nearest_in_tiles(
     return _merge(by_tile.mapInArrow(score, _hit_schema(asked, offered)), asked, selection)
 
 
+def _collect_if_few(queries: DataFrame, max_rows: int) -> pa.Table | None:
+    """The queries, unless they exceed a bound. A first look tells how long their vectors are."""
+    rows = queries.limit(min(max_rows, _FIRST_LOOK) + 1).toArrow()
+    longest = pc.max(pc.list_value_length(rows["vector"])).as_py() or 1
+    max_rows = min(max_rows, MAX_BLOCK_VALUES // longest)
+    if _FIRST_LOOK < len(rows) <= max_rows:
+        rows = queries.limit(max_rows + 1).toArrow()
+    return rows if len(rows) <= max_rows else None
+
+
 def _scoped(rows: DataFrame, scope: str | None) -> DataFrame:
     if scope is None:
         return rows.withColumn(SCOPE, F.lit(0))
@@ -98,9 +113,16 @@ def _deal(both: DataFrame, tile_rows: int) -> DataFrame:
     """Put each row in one block of its own side, and copy it to each block of the other side."""
     is_query = F.col("_is_query")
     keyed = both.withColumn("_key", F.xxhash64(SCOPE))
+    tiles = _TILES_PER_PARTITION * int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_side = F.sqrt(F.count_if(is_query) / tiles * F.count_if(~is_query))
+
+    def blocks(side: Column) -> Column:
+        by_rows = F.count_if(side) / F.greatest(even_side, F.lit(tile_rows))
+        by_values = F.sum(F.when(side, F.size("vector"))) / MAX_BLOCK_VALUES
+        return F.ceil(F.greatest(by_rows, by_values))
+
     grids = keyed.groupBy("_key").agg(
-        F.ceil(F.count_if(is_query) / tile_rows).alias("_query_blocks"),
-        F.ceil(F.count_if(~is_query) / tile_rows).alias("_entry_blocks"),
+        blocks(is_query).alias("_query_blocks"), blocks(~is_query).alias("_entry_blocks")
     )
     longer_side = F.greatest("_query_blocks", "_entry_blocks")
     large = largest_groups(grids.where(longer_side > 1), longer_side)

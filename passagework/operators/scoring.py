@@ -24,6 +24,8 @@ SCOPE = "_scope"
 _FEW_PAIRS = 256
 # Below this many queries, looking for copies among the entries costs more than it can save.
 _QUERIES_WORTH_THINNING = 16
+# Against more entries than this, a product takes no fewer queries: thinner ones waste the cache.
+_WIDEST_COST = 1 << 14
 
 # Portions of a block, as row numbers of its queries and row numbers of its entries.
 _Positions = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -127,7 +129,7 @@ def _shortlists(
     # Covers the error of the product in a distance and in its limit, and the rounding to come.
     slack = 2 * (left.shape[1] + 4) * float(np.finfo(precision).eps) * scale + 2 / 10**DECIMALS
     factors, offsets = -2 * right.astype(precision).T, right_lengths.astype(precision)
-    for part in slices(len(left), len(right)):
+    for part in slices(len(left), min(len(right), _WIDEST_COST)):
         # A query's own length is the same along its row, so it is left out.
         rough = left[part].astype(precision) @ factors
         rough += offsets

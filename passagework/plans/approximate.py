@@ -11,91 +11,117 @@ from pyspark.sql import functions as F
 from passagework.functions.arrow import to_matrix, to_vectors
 from passagework.functions.vectors import squared_distance, vector_sum
 from passagework.models import kmeans
-from passagework.operators.cells import DEFAULT_RECALL, Cells, assign_cells
+from passagework.operators.cells import Cells, assign_cells, cell_sizes
 from passagework.operators.evaluation import against_exact
 from passagework.operators.nearest import nearest
 from passagework.operators.scoring import Selection
 from passagework.operators.search import DEFAULT_HITS, entry_vectors
-from passagework.sources.scratch import stage
-from passagework.sources.stored import Batch, KeyedTable, StoredTable
+from passagework.sources.scratch import Scratch, stage
+from passagework.sources.stored import Batch, StoredTable
 
 _LEAST_CELLS = 8
-_TRAINING_ROWS_PER_CELL = 256
+_LEAST_PROBES = 6
+_ITERATIONS = 5
 
 
-def search_centres(entries: DataFrame, dimension: int) -> np.ndarray:
-    """Centres for cells of similar size, about a quarter of the root of the number of entries.
+def default_cells(entries: int) -> int:
+    """About a quarter of the root of the number of entries.
 
     Sending a query to a cell costs as much as comparing it with thousands of entries there. So
     the cells are four times as large as is usual for an index in memory, and fewer are probed.
     """
-    rows = entries.count()
-    cells = min(math.isqrt(rows) // 4 + _LEAST_CELLS, kmeans.MAX_CENTRE_VALUES // dimension)
-    training_rows = min(rows, _TRAINING_ROWS_PER_CELL * cells)
-    if training_rows < rows:
-        entries = stage(entries.select("vector").sample(training_rows / rows, 0))
-    clustering = kmeans.fit(
-        entries, dimension, cells, rows=training_rows, far_share=0, tolerance=0.05
-    )
-    return clustering.means[0]
+    return math.isqrt(entries) // 4 + _LEAST_CELLS
+
+
+def default_probes(cells: int) -> int:
+    """A number that grows slowly, so that an ever smaller share of the index is searched."""
+    return min(cells, math.isqrt(cells) // 2 + _LEAST_PROBES)
+
+
+def search_centres(entries: DataFrame, dimension: int, cells: int | None = None) -> np.ndarray:
+    """Centres for cells of similar size, trained on all entries."""
+    cells = cells or default_cells(entries.count())
+    return kmeans.train_centres(entries, dimension, cells, far_apart=False, iterations=_ITERATIONS)
 
 
 class CellIndex:
-    """``(id, vector)`` entries, with any other columns, stored by cell beside the cells' centres.
+    """``(id, vector)`` entries, with any other columns, in a folder for each cell.
 
-    Entries are sorted by cell, so that a search for few queries skips most row groups. With
-    ``folder_per_cell`` each cell also gets a folder, which suits a small number of cells.
+    Beside them lie the cells' centres and sizes, and the default number of cells to probe.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, dimension: int, folder_per_cell: bool = False
-    ):
+    def __init__(self, spark: SparkSession, location: str, dimension: int):
         self.dimension = dimension
         self.centres = StoredTable(
             spark,
             f"{location}/centres",
-            "cell int, centre array<double>",
+            "cell int, centre array<double>, size bigint",
             properties={"dimension": dimension},
         )
-        self.entries = KeyedTable(
-            spark, f"{location}/entries", key="id", partition_by="cell" if folder_per_cell else None
-        )
+        self.entries = StoredTable(spark, f"{location}/entries", partition_by="cell")
 
     def exists(self) -> bool:
-        return self.entries.exists()
-
-    def build(self, entries: DataFrame, cells: int | None = None) -> None:
-        """Store a new index.
-
-        By default the cells are sized for fast searches. Given a number of ``cells``, they are
-        trained on all entries for a low squared error, and each centre is its cell's mean.
+        return self.centres.exists()
+
+    @property
+    def probes(self) -> int:
+        return self.centres.notes()["probes"]
+
+    def build(
+        self,
+        entries: DataFrame,
+        cells: int | None = None,
+        probes: int | None = None,
+        least_error: bool = False,
+    ) -> None:
+        """Store a new index, whose cells are trained on all entries.
+
+        With ``least_error`` half the cells go to outlying entries, and all are trained until they
+        have settled, with each centre at its cell's mean.
         """
         if self.exists():
             raise FileExistsError(f"{self.entries.location} exists; build in a new location")
-        if cells is None:
-            anchors = centres = search_centres(entries, self.dimension)
-        else:
-            rows = entries.count()
-            clustering = kmeans.fit(entries, self.dimension, cells, rows=rows, far_share=0.5)
-            anchors, centres = clustering.anchors[0], clustering.means[0]
-        table = {"cell": np.arange(len(centres), dtype=np.int32), "centre": to_vectors(centres)}
-        self.centres.replace(self.centres.spark.createDataFrame(pa.table(table)).coalesce(1))
-        self.entries.replace(self._by_cell(entries, anchors))
+        cells = cells or default_cells(entries.count())
+        far = cells // 2 if least_error else 0
+        anchors = centres = search_centres(entries, self.dimension, cells - far)
+        if least_error:
+            outlying = kmeans.train_centres(
+                entries, self.dimension, far, far_apart=True, iterations=_ITERATIONS
+            )
+            clustering = kmeans.settle(entries, np.vstack([centres, outlying[:far]]))
+            anchors, centres = clustering.anchors, clustering.means
+        self.entries.replace(assign_cells(entries, anchors))
+        self.centres.note(probes=probes or default_probes(len(centres)))
+        self._store_centres(centres)
 
     def upsert(self, entries: DataFrame, batch: Batch | None = None) -> None:
-        """Add or replace entries by id. The centres stay, and only these entries are written."""
-        self.entries.upsert(self._by_cell(entries, self._centre_matrix()), batch)
+        """Add or replace entries by id. Only the cells that gain or lose one are rewritten."""
+        centres, _ = self._centres_and_sizes()
+        with Scratch(self.entries.spark) as scratch:
+            new = scratch.stage(assign_cells(entries, centres))
+            replaced = self.entries.read().join(new, "id", "left_semi")
+            touched = new.select("cell").union(replaced.select("cell")).distinct()
+            self.entries.rewrite_partitions(
+                [row.cell for row in touched.collect()],
+                lambda stored: stored.join(new, "id", "left_anti").unionByName(new),
+                batch,
+            )
+        self._store_centres(centres)
+
+    def calibrate(self, queries: DataFrame, recall: float, k: int = DEFAULT_HITS) -> int:
+        """Make the default the fewest probes with which these typical queries reach ``recall``."""
+        self.centres.note(probes=self.open().probes_for(queries, k, recall))
+        return self.probes
 
     def open(self) -> Cells:
-        """The stored index as it is now, ready to be searched."""
-        return Cells(self.entries.read(), self._centre_matrix())
+        """The stored index as it is now, ready to be searched. No entry is read for this."""
+        return Cells(self.entries.read(), *self._centres_and_sizes())
 
     def search(
-        self, queries: DataFrame, k: int = DEFAULT_HITS, recall: float = DEFAULT_RECALL
+        self, queries: DataFrame, k: int = DEFAULT_HITS, probes: int | None = None
     ) -> DataFrame:
-        """Search with as many probes as a sample of these queries needs to reach ``recall``."""
-        cells = self.open()
-        return cells.search(queries, k, cells.probes_for(queries, k, recall))
+        """Search each query's ``probes`` nearest cells; by default, the stored number."""
+        return self.open().search(queries, k, probes or self.probes)
 
     def centre_distances(self) -> DataFrame:
         """Each entry's ``cell`` and squared ``distance`` to that cell's centre."""
@@ -103,12 +129,17 @@ class CellIndex:
         placed = self.entries.read().join(F.broadcast(self.centres.read()), "cell")
         return placed.select("id", "cell", squared_distance("vector", "centre").alias("distance"))
 
-    def _centre_matrix(self) -> np.ndarray:
-        return to_matrix(self.centres.read().toArrow().sort_by("cell")["centre"], self.dimension)
+    def _centres_and_sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        table = self.centres.read().toArrow().sort_by("cell")
+        return to_matrix(table["centre"], self.dimension), np.asarray(table["size"])
 
-    @staticmethod
-    def _by_cell(entries: DataFrame, centres: np.ndarray) -> DataFrame:
-        return assign_cells(entries, centres).hint("rebalance", "cell").sortWithinPartitions("cell")
+    def _store_centres(self, centres: np.ndarray) -> None:
+        table = {
+            "cell": np.arange(len(centres), dtype=np.int32),
+            "centre": to_vectors(centres),
+            "size": cell_sizes(self.entries.read(), len(centres)),
+        }
+        self.centres.replace(self.centres.spark.createDataFrame(pa.table(table)).coalesce(1))
 
 
 def recall_by_effort(
@@ -119,11 +150,10 @@ def recall_by_effort(
 ) -> DataFrame:
     """Compare approximate with exact hits for each query and level of ``effort``, from 1.
 
-    The levels probe these ``shares`` of the cells that a search with the default recall would.
+    The levels probe these ``shares`` of the index's default, whatever the queries are.
     """
     queries, cells = stage(queries), index.open()
-    default_probes = cells.probes_for(queries, k)
-    probes = F.lit([math.ceil(share * default_probes) for share in shares])
+    probes = F.lit([math.ceil(share * index.probes) for share in shares])
     levels = queries.withColumn("effort", F.explode(F.sequence(F.lit(1), F.lit(len(shares)))))
     approximate = cells.search(levels, k, F.element_at(probes, F.col("effort")))
     exact = nearest(queries, index.entries.read().select("id", "vector"), Selection(k))
@@ -131,15 +161,17 @@ def recall_by_effort(
 
 
 def link_neighbours(
-    entries: DataFrame, dimension: int, k: int = DEFAULT_HITS, recall: float = DEFAULT_RECALL
+    entries: DataFrame, dimension: int, k: int = DEFAULT_HITS, probes: int | None = None
 ) -> DataFrame:
     """Link each ``(id, vector)`` entry to ``k`` near others, without a stored index."""
     centres = search_centres(entries, dimension)
-    return Cells(stage(assign_cells(entries, centres)), centres).neighbours(k, recall)
+    placed = stage(assign_cells(entries, centres))
+    cells = Cells(placed, centres, cell_sizes(placed, len(centres)))
+    return cells.neighbours(k, probes or default_probes(len(centres)))
 
 
 def link_documents(
-    index: DataFrame, dimension: int, k: int = DEFAULT_HITS, recall: float = DEFAULT_RECALL
+    index: DataFrame, dimension: int, k: int = DEFAULT_HITS, probes: int | None = None
 ) -> DataFrame:
     """Link each document to ``k`` others whose chunks have a near mean vector."""
     totals = (
@@ -150,7 +182,7 @@ def link_documents(
     )
     mean = F.transform("total", lambda value: value / F.col("chunks")).alias("vector")
     documents = stage(totals.select(F.col("source").alias("id"), "chunks", mean))
-    links = link_neighbours(documents.drop("chunks"), dimension, k, recall)
+    links = link_neighbours(documents.drop("chunks"), dimension, k, probes)
     return links.join(documents.select("id", "chunks"), "id").select(
         F.col("id").alias("source"),
         "rank",

@@ -43,8 +43,8 @@ def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_cells_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the index in 64 cells of near vectors; return each entry's cell and distance."""
-    cells = CellIndex(spark, new_location(spark, "cells"), DIMENSION, folder_per_cell=True)
-    cells.build(_entries(spark, data_dir), cells=64)
+    cells = CellIndex(spark, new_location(spark, "cells"), DIMENSION)
+    cells.build(_entries(spark, data_dir), cells=64, least_error=True)
     return cells.centre_distances()
 
 

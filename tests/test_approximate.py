@@ -5,14 +5,26 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from passagework import schemas
+from passagework.models import kmeans
 from passagework.models.compression import ProductQuantizer, Projection
 from passagework.operators.requests import by_request, request_vectors
 from passagework.plans.approximate import CellIndex, link_neighbours
 from passagework.queries import approximate, embeddings_sql, index_sql, search_sql, streams
 from passagework.queries.shared_sql import usable
 from passagework.sources.tables import read_table
-from passagework.streaming.searching import RequestSearch
-from tests.support import assert_same_rows, frame, run_sql, running, stored_files, table, tuples
+from passagework.streaming.replay import replay
+from passagework.streaming.searching import RequestOutputs, RequestSearch, answer_arriving_requests
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    frame,
+    run_sql,
+    running,
+    stored_files,
+    table,
+    tuples,
+)
 
 Vectors = dict[object, np.ndarray]
 
@@ -76,14 +88,19 @@ def test_streamed_requests_find_their_neighbours(result, data_dir, indexed):
     assert recall(tuples(result.where(~scoped).drop("text")), unscoped, indexed) >= 0.9
 
 
-@pytest.mark.parametrize("data_dir", ["sample_dir"], indirect=True)
-def test_a_large_batch_of_requests_is_searched_by_cell(spark, data_dir, indexed, tmp_path):
-    cells = CellIndex(spark, str(tmp_path), 64)
-    searcher = RequestSearch(read_table(spark, data_dir, "vector_index"), cells, max_exact=10)
-    requests = read_table(spark, data_dir, "search_requests").where("source IS NULL")
-    hits = by_request(searcher.hits(request_vectors(requests, 64, "source"))).drop("text")
-    assert cells.exists()
-    assert recall(tuples(hits), requests_in(data_dir, "source IS NULL"), indexed) >= 0.9
+def test_a_request_gets_the_same_hits_in_any_batch_and_after_a_restart(spark, sample_dir, tmp_path):
+    vectors = np.random.default_rng(0).normal(0, 1 / 8, (2000, 64)).tolist()
+    rows = [(number, NOON, None, None, vector) for number, vector in enumerate(vectors)]
+    requests = frame(schemas.SEARCH_REQUESTS, rows)
+
+    def searcher() -> RequestSearch:
+        cells = CellIndex(spark, str(tmp_path / "cells"), 64)
+        return RequestSearch(read_table(spark, sample_dir, "vector_index"), cells)
+
+    outputs = RequestOutputs.under(spark, str(tmp_path))
+    replay(requests, lambda *stream: answer_arriving_requests(*stream, searcher(), outputs))
+    at_once = searcher().hits(request_vectors(requests, 64, "source"))
+    assert_same_rows(outputs.hits.read(), by_request(at_once))
 
 
 @running(approximate.knn_approx_recall)
@@ -129,19 +146,40 @@ def as_rows(vectors: Vectors, key: str = "id"):
     return frame(f"{key} string, vector array<float>", [(n, list(v)) for n, v in vectors.items()])
 
 
-def test_probing_every_cell_is_exact_and_an_upsert_rewrites_nothing(spark, tmp_path):
+def test_probing_every_cell_is_exact_and_an_upsert_keeps_the_centres(spark, tmp_path):
     entries, changes, queries = points(900, 1), points(30, 2), points(50, 1) | points(40, 3)
     index = CellIndex(spark, str(tmp_path), 4)
     index.build(as_rows(entries))
-    built = stored_files(index.centres) + stored_files(index.entries)
+    centres = tuples(index.centres.read(), "cell", "centre")
     index.upsert(as_rows(changes))
-    assert set(built) < set(stored_files(index.centres) + stored_files(index.entries))
+    assert tuples(index.centres.read(), "cell", "centre") == centres
     cells, asked = index.open(), as_rows(queries, "query")
     scores = [
         recall(tuples(hits, "query", "rank", "id", "distance"), queries, entries | changes)
         for hits in (cells.search(asked, 3, probes) for probes in (1, 1000))
     ]
     assert scores[0] < scores[1] == 1
+    assert 1 < index.calibrate(asked, recall=1) == CellIndex(spark, str(tmp_path), 4).probes
+    assert_same_rows(index.search(asked), cells.search(asked, 3, 1000))
+
+
+def test_a_search_and_an_upsert_touch_only_their_cells(spark, tmp_path):
+    entries, index = points(900, 1), CellIndex(spark, str(tmp_path), 4)
+    index.build(as_rows(entries), cells=12, probes=1)
+    before = set(stored_files(index.entries))
+    index.upsert(as_rows({"new": entries["p1"]}))
+    untouched = before & set(stored_files(index.entries))
+    assert len(untouched) == len(before) - 1 > 3
+    # The other cells' files are corrupted on purpose: reading one would fail the search.
+    for file in untouched:
+        file.write_bytes(b"corrupt")
+    hits = index.search(as_rows({"asked": entries["p1"]}, "query"), k=2)
+    assert tuples(hits, "id", "distance") == [("new", 0), ("p1", 0)]
+
+
+def test_clusters_that_have_not_settled_are_reported(spark):
+    with pytest.warns(kmeans.UnsettledClusters):
+        kmeans.settle(as_rows(points(300, 1)), 9 + np.eye(4), tolerance=0, max_passes=1)
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])

@@ -83,10 +83,17 @@ def test_examples_of_one_class_give_that_class(spark, tmp_path, target):
 
 def test_words_that_share_contexts_get_near_vectors(spark):
     texts = ["sun heat", "star heat", "rain cloud", "snow cloud", "rain cloud", None, ""]
-    weights = learn_word_vectors(frame("text string", list(zip(texts))), "text", 2, min_chunks=1)
+    weights = learn_word_vectors(frame("text string", list(zip(texts))), "text", 2)
     vectors = {word: vector / np.linalg.norm(vector) for word, _, vector in tuples(weights)}
     assert vectors["sun"] @ vectors["star"] > 0.5 > abs(vectors["heat"] @ vectors["cloud"])
-    assert learn_word_vectors(frame("text string", [("once",)]), "text").isEmpty()
+    assert learn_word_vectors(frame("text string", [("123",)]), "text", passes=1).isEmpty()
+
+
+def test_every_word_of_a_large_vocabulary_gets_a_vector(spark):
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    texts = spark.range(140_000).select(F.concat(F.lit("word "), word).alias("text"))
+    weights = learn_word_vectors(texts, "text", 2, passes=1, max_broadcast=8)
+    assert weights.where(F.exists("vector", lambda value: value != 0)).count() == 140_001
 
 
 def test_learned_word_vectors_rank_passages_as_readers_do(spark, sample_dir):
