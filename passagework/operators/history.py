@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.functions.text import digest
-from passagework.functions.times import MICROSECOND, as_utc, period_start
+from passagework.functions.times import MICROSECOND, as_utc, period_start, utc_day
 from passagework.operators.records import (
     LOG_COLUMNS,
     difference,
@@ -114,19 +114,28 @@ def run_fragments(log: DataFrame, gap: timedelta = RUN_GAP) -> DataFrame:
 
 
 def join_runs(fragments: DataFrame, gap: timedelta = RUN_GAP) -> DataFrame:
-    """Join the fragments, or earlier runs, of a source that overlap or lie within ``gap``."""
-    in_order = Window.partitionBy("source").orderBy("started_at")
-    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_run = F.unix_micros("started_at") - F.unix_micros(reach) > gap // MICROSECOND
-    runs = (
-        fragments.withColumn("opens_run", opens_run)
-        .withColumn("run", F.count_if("opens_run").over(in_order))
-        .groupBy("source", "run")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("records").alias("records"),
-            F.max("last_index").alias("last_index"),
-        )
+    """Join the fragments, or earlier runs, of a source that overlap or lie within ``gap``.
+
+    They are sorted by source and day, and days are linked through one row each.
+    """
+    dated = fragments.withColumn("day", utc_day("started_at"))
+    reached = _with_earlier_maximum(dated, "ended_at", "reach")
+    continues = F.unix_micros("started_at") - F.unix_micros("reach") <= gap // MICROSECOND
+    opening = F.when(continues, None).otherwise(F.col("started_at"))
+    opened = _with_earlier_maximum(reached.withColumn("opening", opening), "opening", "opened_at")
+    return opened.groupBy("source", F.coalesce("opening", "opened_at").alias("started_at")).agg(
+        F.max("ended_at").alias("ended_at"),
+        F.sum("records").alias("records"),
+        F.max("last_index").alias("last_index"),
     )
-    return runs.drop("run")
+
+
+def _with_earlier_maximum(fragments: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the greatest value among the fragments of the source that start earlier."""
+    earlier = Window.unboundedPreceding, -1
+    days = fragments.groupBy("source", "day").agg(F.max(value).alias(name))
+    earlier_days = Window.partitionBy("source").orderBy("day").rowsBetween(*earlier)
+    carried = days.withColumn(name, F.max(name).over(earlier_days))
+    in_day = Window.partitionBy("source", "day").orderBy(F.unix_micros("started_at"))
+    greatest = F.greatest(name, F.max(value).over(in_day.rangeBetween(*earlier)))
+    return fragments.join(carried, ["source", "day"]).withColumn(name, greatest)

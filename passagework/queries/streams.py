@@ -16,7 +16,6 @@ from passagework.queries.inputs import (
     new_table,
     standing_queries,
 )
-from passagework.sources.stored import KeyedTable
 from passagework.sources.tables import read_spread, read_table
 from passagework.streaming import loading, monitoring, searching
 from passagework.streaming.replay import replay
@@ -66,6 +65,6 @@ def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ingest runs after all log records have arrived."""
-    runs = KeyedTable(spark, new_location(spark, "runs"), schemas.RUNS, key="source")
+    runs = monitoring.RunTable(spark, new_location(spark, "runs"))
     replay(read_table(spark, data_dir, "chunk_log"), partial(monitoring.track_runs, runs=runs))
-    return runs.read()
+    return runs.read().drop("day")

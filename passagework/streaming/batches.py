@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from passagework.sources.filesystem import Folder
-from passagework.sources.stored import Batch
+from passagework.sources.scratch import workspace
+from passagework.sources.stored import Batch, StoredTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = Lock()
@@ -48,7 +49,8 @@ def for_each_batch(
     def handle(rows: DataFrame, number: int) -> None:
         # Batches are numbered from 0 for each new checkpoint, which also has a new id.
         stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
-        store(rows, Batch(f"stream {stream_id}", number))
+        with workspace():
+            store(rows, Batch(f"stream {stream_id}", number))
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
     if progress.available_now:
@@ -72,3 +74,17 @@ def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None
 def skip(rows: DataFrame) -> None:
     """Pass over a batch that is stored already. Spark saves its state only if it is computed."""
     rows.write.save(format="noop", mode="append")
+
+
+def decide_once(
+    spark: SparkSession, progress: Progress, batch: Batch, decide: Callable[[], DataFrame]
+) -> DataFrame:
+    """Work out a batch's changes from the tables that it will change, and keep them.
+
+    A batch that fails half-way then applies the same changes again, instead of deriving new ones
+    from tables that hold some of them already.
+    """
+    changes = StoredTable(spark, f"{progress.checkpoint}/changes")
+    if not changes.holds(batch):
+        changes.replace(decide(), batch)
+    return changes.read()

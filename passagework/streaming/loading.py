@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from passagework.operators.records import INDEX_COLUMNS, indexable, newest_per_id, not_indexable
+from passagework.plans.concurrency import together
 from passagework.plans.ingest import IngestSettings, load_files
 from passagework.sources.collection import Collection
-from passagework.sources.scratch import Scratch
-from passagework.sources.stored import Batch
-from passagework.streaming.batches import Progress, for_each_batch, skip
+from passagework.sources.scratch import Scratch, stage
+from passagework.sources.stored import Batch, KeyedTable
+from passagework.streaming.batches import Progress, decide_once, for_each_batch
+
+_VERSIONS = "id string, processed_at timestamp, processed_dt string"
 
 
 def ingest_arriving_files(
@@ -27,23 +30,31 @@ def ingest_arriving_files(
 
 def keep_index_current(
     records: DataFrame, progress: Progress, collection: Collection
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Upsert the newest usable record of each id, and quarantine the unusable ones.
 
-    The stream's state holds each id's newest record so far, so a late, older one never replaces
-    it. A batch writes only the ids that it touched. Returns one query for each of the two tables.
+    The stream has no state. A table beside its checkpoint holds the time of each entry that it
+    wrote, so a late, older record never replaces a newer one. A batch reads and rewrites only the
+    buckets of its documents.
     """
-    index = collection.index
-
-    def upsert(newest: DataFrame, batch: Batch) -> None:
-        if index.holds(batch):
-            skip(newest)
-        else:
-            index.upsert(newest, batch)
-
-    entries = newest_per_id(indexable(records, index.dimension)).select(INDEX_COLUMNS)
-    rejects = not_indexable(records, index.dimension)
-    return [
-        for_each_batch(entries, upsert, progress.branch("index"), "update"),
-        for_each_batch(rejects, collection.rejected_records.append, progress.branch("rejects")),
-    ]
+    index, spark = collection.index, collection.spark
+    versions = KeyedTable(
+        spark, f"{progress.checkpoint}/versions", _VERSIONS, key="id", locality=index.locality
+    )
+
+    def winners(rows: DataFrame) -> DataFrame:
+        new = stage(newest_per_id(indexable(rows, index.dimension)))
+        standing = versions.lookup(new).join(index.lookup(new), "id")
+        return newest_per_id(new.unionByName(standing))
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        newest = decide_once(spark, progress, batch, lambda: winners(rows))
+        rejects = not_indexable(rows, index.dimension)
+        together(
+            spark,
+            lambda: index.upsert(newest.select(INDEX_COLUMNS), batch),
+            lambda: versions.upsert(newest.select("id", "processed_at", "processed_dt"), batch),
+            lambda: collection.rejected_records.append(rejects, batch),
+        )
+
+    return for_each_batch(records, store, progress)

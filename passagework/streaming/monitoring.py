@@ -1,12 +1,23 @@
 """Streams that watch the log. They set no watermark, because no record may be too late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from passagework.operators.history import join_runs, run_fragments
+from passagework import schemas
+from passagework.functions.times import utc_day
+from passagework.operators.history import RUN_GAP, join_runs, run_fragments
 from passagework.operators.load_reports import hourly_loads
-from passagework.sources.stored import Batch, KeyedTable, StoredTable
-from passagework.streaming.batches import Progress, for_each_batch, skip
+from passagework.sources.scratch import stage
+from passagework.sources.stored import Batch, StoredTable
+from passagework.streaming.batches import Progress, decide_once, for_each_batch, skip
+
+
+class RunTable(StoredTable):
+    """Ingest runs, in a folder for the UTC day on which they ended."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location, f"{schemas.RUNS}, day string", partition_by="day")
 
 
 def count_hourly_loads(
@@ -23,16 +34,33 @@ def count_hourly_loads(
     return for_each_batch(hourly_loads(records, dimension), store, progress, "complete")
 
 
-def track_runs(records: DataFrame, progress: Progress, runs: KeyedTable) -> StreamingQuery:
-    """Keep each document's ingest runs in a table that is keyed by ``source``.
+def track_runs(records: DataFrame, progress: Progress, runs: RunTable) -> StreamingQuery:
+    """Keep each document's ingest runs stored.
 
-    A batch is first summed up per source and minute, so a busy source stays small. Only the
-    runs of the sources that it names are joined with it and written again.
+    A batch is first summed up per source and minute, so a busy source stays small. It is joined
+    only with the runs of its sources that touch its days, and only their days are written again.
     """
 
+    def changes(rows: DataFrame) -> DataFrame:
+        fragments = stage(run_fragments(rows))
+        active = fragments.select("source", utc_day("started_at").alias("day")).distinct()
+        earliest = fragments.agg(utc_day(F.min("started_at") - RUN_GAP)).first()[0]
+        ends = F.col("started_at") - RUN_GAP, F.col("ended_at") + RUN_GAP
+        days = F.sequence(*(utc_day(end).cast("date") for end in ends)).cast("array<string>")
+        reaching = runs.read().where(F.col("day") >= earliest).withColumn("day", F.explode(days))
+        near = stage(reaching.join(active, ["source", "day"], "left_semi").drop("day").distinct())
+        joined = join_runs(near.unionByName(fragments)).withColumn("stays", F.lit(True))
+        both = joined.unionByName(near.withColumn("stays", F.lit(False)))
+        return both.withColumn("day", utc_day("ended_at"))
+
     def store(rows: DataFrame, batch: Batch) -> None:
-        fragments = run_fragments(rows)
-        known = runs.read().join(fragments.select("source").distinct(), "source", "left_semi")
-        runs.upsert(join_runs(known.unionByName(fragments)), batch)
+        changed = decide_once(runs.spark, progress, batch, lambda: changes(rows))
+
+        def apply(stored: DataFrame) -> DataFrame:
+            others = stored.join(changed, ["source", "started_at"], "left_anti")
+            return others.unionByName(changed.where("stays").drop("stays"))
+
+        days = [row.day for row in changed.select("day").distinct().collect()]
+        runs.rewrite_partitions(days, apply, batch)
 
     return for_each_batch(records.select("metadata", "processed_at"), store, progress)

@@ -12,9 +12,7 @@ from passagework import schemas
 from passagework.operators import search
 from passagework.operators.answers import assemble
 from passagework.operators.cells import Cells
-from passagework.operators.nearest import nearest
 from passagework.operators.requests import by_request, request_vectors, unusable_requests
-from passagework.operators.scoring import Selection
 from passagework.operators.skew import first_rows
 from passagework.plans.approximate import CellIndex
 from passagework.plans.concurrency import together
@@ -23,9 +21,6 @@ from passagework.sources.scratch import Scratch
 from passagework.sources.stored import Batch, StoredTable
 from passagework.streaming.batches import Progress, for_each_batch
 
-# For up to this many queries, an exact search costs little more than reading the index.
-MAX_EXACT_QUERIES = 1024
-
 
 @dataclass(frozen=True)
 class RequestOutputs:
@@ -47,36 +42,23 @@ class RequestOutputs:
 class RequestSearch:
     """Searches an index that stands still for batches of ``(query_id, vector, source)`` queries.
 
-    A query with a source is answered exactly from that document. The others are answered
-    exactly too, unless a batch has more than ``max_exact`` of them. The first such batch builds
-    the ``approximate`` index if it is absent, and decides how many cells are probed.
+    A query with a source is answered exactly from that document. The others are answered from
+    the ``approximate`` index, which is built if it is absent. A query's hits are the same whatever
+    batch it comes in, and only the documents and cells that a batch asks for are scored.
     """
 
-    def __init__(
-        self,
-        index: DataFrame,
-        approximate: CellIndex,
-        k: int = search.DEFAULT_HITS,
-        max_exact: int = MAX_EXACT_QUERIES,
-    ):
+    def __init__(self, index: DataFrame, approximate: CellIndex, k: int = search.DEFAULT_HITS):
         self.dimension = approximate.dimension
         self._index = index
         self._approximate = approximate
         self._k = k
-        self._max_exact = max_exact
-        self._probes: int | None = None
 
     def hits(self, queries: DataFrame) -> DataFrame:
-        entries = search.entry_vectors(self._index, "source", "text")
-        in_sources = nearest(queries, entries, Selection(self._k), scope="source")
-        unscoped = queries.where(F.col("source").isNull()).drop("source")
-        return self._in_whole_index(unscoped).unionByName(in_sources)
-
-    def _in_whole_index(self, queries: DataFrame) -> DataFrame:
-        if queries.count() <= self._max_exact:
-            return search.passages(queries, self._index, self._k)
-        self._probes = self._probes or self._cells.probes_for(queries, self._k)
-        return self._cells.search(queries, self._k, self._probes).select(search.HIT_COLUMNS)
+        is_open = F.col("source").isNull()
+        unscoped = queries.where(is_open).drop("source")
+        anywhere = self._cells.search(unscoped, self._k, self._approximate.probes)
+        in_sources = search.passages_in_source(queries.where(~is_open), self._index, self._k)
+        return anywhere.select(search.HIT_COLUMNS).unionByName(in_sources)
 
     @cached_property
     def _cells(self) -> Cells:
@@ -117,7 +99,10 @@ def follow_questions(
     """Keep each query's ``k`` nearest entries so far stored, while entries with new ids arrive."""
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        contenders = best.read().unionByName(search.passages(queries, rows, k))
-        best.replace(first_rows(contenders, ["query_id"], ["distance", "id"], k), batch)
+        def with_new_hits(stored: DataFrame) -> DataFrame:
+            contenders = stored.unionByName(search.passages(queries, rows, k))
+            return first_rows(contenders, ["query_id"], ["distance", "id"], k)
+
+        best.rewrite(with_new_hits, batch)
 
     return for_each_batch(entries, store, progress)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from passagework.models.embedding import HashingModel
-from passagework.operators import chunking
+from passagework.operators import chunking, history
 from passagework.queries import answers, documents, log, search
 from passagework.sources.tables import read_table
 from tests.support import plan_of
@@ -48,3 +48,10 @@ def test_a_bulk_search_reads_no_text_and_joins_no_pairs(spark, sample_dir):
 
 def test_answer_lines_are_parsed_once(spark, sample_dir):
     assert plan_of(answers.hit_distance_quantiles(spark, sample_dir)).count("parseJson") == 1
+
+
+def test_only_one_row_per_day_meets_in_a_window_by_source(spark, sample_dir):
+    fragments = history.run_fragments(read_table(spark, sample_dir, "chunk_log"))
+    plan = plan_of(history.join_runs(fragments))
+    windows = re.findall(r"windowspecdefinition\(source#\d+, (\w+)", plan)
+    assert set(windows) == {"day"}

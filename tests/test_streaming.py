@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from passagework import schemas
 from passagework.plans.approximate import CellIndex
 from passagework.sources.files import watch_folder
-from passagework.sources.stored import KeyedTable, StoredTable
+from passagework.sources.filesystem import Folder
+from passagework.sources.stored import Batch, StoredTable
 from passagework.streaming import loading, monitoring, searching
 from passagework.streaming.batches import Progress, for_each_batch
 from passagework.streaming.replay import replay
@@ -18,9 +20,10 @@ from tests.support import (
     assert_same_rows,
     at,
     entry,
-    failing_commit,
+    failing_writes,
     frame,
     record,
+    stored_files,
     stored_lines,
     tuples,
 )
@@ -62,7 +65,7 @@ def test_a_watched_folder_is_logged_once_despite_a_failure(
 
     (folder / "a.txt").write_text("sun")
     (folder / "blank.txt").write_text(" ")
-    with failing_commit(collection.log), pytest.raises(StreamingQueryException):
+    with failing_writes(collection.log), pytest.raises(StreamingQueryException):
         catch_up()
     (folder / "b #1 [ñ]%20.txt").write_text("moon")
     catch_up()
@@ -70,15 +73,19 @@ def test_a_watched_folder_is_logged_once_despite_a_failure(
     assert tuples(collection.rejected_files.read(), "reason") == [("no_chunks",)]
 
 
-def test_a_stream_follows_the_appends_to_a_stored_log(spark, collection, tmp_path):
+def test_a_plain_stream_sees_only_the_finished_appends_to_a_log(spark, collection, tmp_path):
     log, seen = collection.log, StoredTable(spark, str(tmp_path / "seen"), schemas.LOG)
     records = [record("a"), record("b", time=None), record("c", time=at(days=1))]
-    query = for_each_batch(log.watch(), seen.append, Progress(str(tmp_path / "progress")))
+    log.append(frame(schemas.LOG, records[:2]))
+    stream = spark.readStream.schema(schemas.LOG).parquet(log.location)
+    query = for_each_batch(stream, seen.append, Progress(str(tmp_path / "progress")))
     try:
-        for some in (records[:2], records[2:]):
-            log.append(frame(schemas.LOG, some))
-            log.replace(log.read())
-            query.processAllAvailable()
+        query.processAllAvailable()
+        with patch.object(Folder, "move", side_effect=OSError), pytest.raises(OSError):
+            log.append(frame(schemas.LOG, records[2:]), Batch("run"))
+        query.processAllAvailable()
+        log.append(frame(schemas.LOG, records[2:]), Batch("run"))
+        query.processAllAvailable()
     finally:
         query.stop()
     assert_same_rows(seen.read(), records)
@@ -101,7 +108,7 @@ def test_a_replay_delivers_every_row_once_across_a_restart(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == setting
 
 
-def test_a_late_record_never_replaces_a_newer_one(collection, deliver):
+def test_a_late_record_never_replaces_a_newer_one(collection, deliver, tmp_path):
     collection.index.replace(frame(schemas.INDEX, [entry(name, chunk="start") for name in "ab"]))
     job = partial(loading.keep_index_current, collection=collection)
     deliver(job, schemas.LOG, [record("a", chunk="new"), record("b", vector=None)])
@@ -109,6 +116,7 @@ def test_a_late_record_never_replaces_a_newer_one(collection, deliver):
     chunks = tuples(collection.index.read(), "metadata.source", "chunk")
     assert chunks == [("a", "new"), ("b", "start"), ("c", "text")]
     assert tuples(collection.rejected_records.read(), "reason") == [("bad_vector",)]
+    assert not (tmp_path / "progress" / "state").exists()
 
 
 def test_a_late_record_counts_in_its_own_hour(spark, deliver, tmp_path):
@@ -120,12 +128,26 @@ def test_a_late_record_counts_in_its_own_hour(spark, deliver, tmp_path):
 
 
 def test_a_late_record_joins_two_runs(spark, deliver, tmp_path):
-    runs = KeyedTable(spark, str(tmp_path / "runs"), schemas.RUNS, key="source")
+    runs = monitoring.RunTable(spark, str(tmp_path / "runs"))
     job = partial(monitoring.track_runs, runs=runs)
     deliver(job, schemas.LOG, [record("a"), record("a", 2, time=at(seconds=120)), record("b")])
     assert runs.read().count() == 3
     deliver(job, schemas.LOG, [record("a", 1, time=at(seconds=60))])
-    assert tuples(runs.read()) == [("a", NOON, at(seconds=120), 3, 2), ("b", NOON, NOON, 1, 0)]
+    expected = [("a", NOON, at(seconds=120), 3, 2), ("b", NOON, NOON, 1, 0)]
+    assert tuples(runs.read().drop("day")) == expected
+
+
+def test_a_run_spans_days_and_other_days_are_not_written_again(spark, deliver, tmp_path):
+    runs = monitoring.RunTable(spark, str(tmp_path / "runs"))
+    job = partial(monitoring.track_runs, runs=runs)
+    minutes = [-9000, *range(719), *range(720, 3000)]
+    deliver(job, schemas.LOG, [record(time=at(minutes=minute)) for minute in minutes])
+    earliest = stored_files(runs)[0]
+    deliver(job, schemas.LOG, [record(time=at(minutes=minute)) for minute in (719, 1440)])
+    assert tuples(runs.read(), "started_at", "ended_at", "records")[1:] == [
+        (NOON, at(minutes=2999), 3001)
+    ]
+    assert stored_files(runs)[0] == earliest
 
 
 def test_a_standing_question_keeps_its_best_hits(spark, deliver, tmp_path):
