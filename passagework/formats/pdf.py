@@ -1,7 +1,7 @@
 """Simple PDF files: plain or Flate content streams in page order, with Windows-1252 text.
 
-For files with embedded font encodings, object streams or encryption, pass a parser that wraps
-a full PDF library to the extraction operators instead.
+Files whose text is written in glyph numbers are refused. For those, and for object streams or
+encryption, pass a parser that wraps a full PDF library to the extraction operators instead.
 """
 
 import codecs
@@ -33,6 +33,9 @@ SYNTAX = {
 }
 _STREAM = regex.compile(rb">>\s*stream\r?\n")
 _LENGTH = regex.compile(rb"/Length\s+(\d+)(\s+\d+\s+R)?")
+# Keys that only metadata, images, fonts, colour profiles and the like have, and no page's content.
+_NOT_A_PAGE = regex.compile(rb"/(?:Type|Subtype|Length1|N|FunctionType)\b")
+_COMPOSITE_FONT = regex.compile(rb"/Subtype\s*/Type0\b|/Identity-[HV]\b")
 _ESCAPE = regex.compile(rb"(?s)\\(?:([0-7]{1,3})|\r\n?|\n|(.))")
 _BLOCK = regex.compile(
     rb"(?s)(%(name)b)\s*(?:BMC|(?:<<[^>]*>>|%(name)b)\s*BDC)"
@@ -53,17 +56,25 @@ def read_items(content: bytes) -> list[tuple[str, str]]:
 
 
 def content_streams(content: bytes) -> Iterator[bytes]:
-    """The decompressed streams of a file. A cut-off or corrupt file raises an error."""
+    """The decompressed pages of a file. A cut-off, corrupt or glyph-coded file raises an error."""
     if not (content.startswith(b"%PDF-") and content.rstrip().endswith(b"%%EOF")):
         raise ValueError("not a complete PDF file")
     end = 0
     while opening := _STREAM.search(content, end):
+        _refuse_composite_fonts(content[end : opening.start()])
         header = content[end : opening.start()].rpartition(b" obj")[2]
         length, start = _LENGTH.search(header), opening.end()
         direct = length and not length[2]
         end = start + int(length[1]) if direct else content.index(b"endstream", start)
-        data = content[start:end]
-        yield zlib.decompress(data) if b"/FlateDecode" in header else data
+        if not _NOT_A_PAGE.search(header):
+            data = content[start:end]
+            yield zlib.decompress(data) if b"/FlateDecode" in header else data
+    _refuse_composite_fonts(content[end:])
+
+
+def _refuse_composite_fonts(objects: bytes) -> None:
+    if _COMPOSITE_FONT.search(objects):
+        raise ValueError("the text is written in a font's glyph numbers")
 
 
 def tag_label(tag: bytes) -> str:
@@ -77,7 +88,10 @@ def shown_text(instructions: bytes) -> str:
     for literal, hexadecimal, operator in _STRING.findall(instructions):
         if hexadecimal:
             digits = "".join(hexadecimal.decode().split())
-            pending += bytes.fromhex(digits + "0" * (len(digits) % 2))
+            codes = bytes.fromhex(digits + "0" * (len(digits) % 2))
+            if len(codes) % 2 == 0 and 0 in codes[::2]:
+                raise ValueError("the text is written in two-byte glyph numbers")
+            pending += codes
         else:
             pending += _ESCAPE.sub(_unescape, literal[1:-1])
         if operator:

@@ -3,9 +3,11 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import regex
 
 from passagework.formats import pdf
+from passagework.formats.scans import Typeface
 
 _SHOW_TEXT = (b"Tj", b"TJ", b"'", b'"')
 # An instruction's unparsed operands and its operator. An inline image is one operator.
@@ -15,6 +17,12 @@ _INSTRUCTION = regex.compile(
 )
 _NAME = regex.compile(pdf.SYNTAX[b"name"])
 _NUMBER = regex.compile(rb"(?<![^\s\]])[-+]?(?:\d+\.?\d*|\.\d+)")
+_PAGE_SIZE = regex.compile(rb"/MediaBox\s*\[\s*0\s+0\s+(\d+\.?\d*)\s+(\d+\.?\d*)")
+# An inline image of one bit per pixel, in hexadecimal: its width, height and data.
+_BITMAP = regex.compile(
+    rb"BI(?=[^>]*?/W (\d+))(?=[^>]*?/H (\d+))(?=[^>]*?/BPC 1\s)(?=[^>]*?/F /AHx)"
+    rb"[^>]*?\sID\s([^>]*)>"
+)
 
 
 class Line(NamedTuple):
@@ -30,9 +38,15 @@ class Line(NamedTuple):
     text: str | None
     block: int | None = None
     tag: str | None = None
+    scanned: bool = False
+    page_width: float = 595.0
+    page_height: float = 842.0
 
 
-LINE_SCHEMA = "page int, x double, y double, size double, text string, block int, tag string"
+LINE_SCHEMA = (
+    "page int, x double, y double, size double, text string, block int, tag string, "
+    "scanned boolean, page_width double, page_height double"
+)
 
 
 class _Frame(NamedTuple):
@@ -48,13 +62,31 @@ class _Frame(NamedTuple):
         return _Frame(*origin, self.across * across, self.up * up)
 
 
-def read_lines(content: bytes) -> Iterator[Line]:
-    """The lines and pictures of all pages, in the order in which they are drawn."""
+def read_lines(content: bytes, typeface: Typeface | None = None) -> Iterator[Line]:
+    """The lines and pictures of all pages, in the order in which they are drawn.
+
+    With a ``typeface``, a black-and-white picture that holds text gives its lines instead.
+    """
+    box = _PAGE_SIZE.search(content)
+    size = {"page_width": float(box[1]), "page_height": float(box[2])} if box else {}
     for page, stream in enumerate(pdf.content_streams(content)):
-        yield from _page_lines(page, stream)
+        for line in _page_lines(page, stream, typeface):
+            yield line._replace(**size)
+
+
+def _scanned_lines(page: int, image: bytes, frame: _Frame, typeface: Typeface | None) -> list[Line]:
+    if not typeface or not (bitmap := _BITMAP.match(image)):
+        return []
+    width, height, cell = int(bitmap[1]), int(bitmap[2]), typeface.pixels.shape[1]
+    packed = np.frombuffer(bytes.fromhex(bitmap[3].decode()), np.uint8).reshape(height, -1)
+    lines = []
+    for column, row, text in typeface.read(np.unpackbits(~packed, axis=1, count=width)):
+        at = frame.then(column / width, 1 - (row + cell) / height)
+        lines.append(Line(page, at.x, at.y, abs(frame.up) * cell / height, text, scanned=True))
+    return lines
 
 
-def _page_lines(page: int, stream: bytes) -> Iterator[Line]:
+def _page_lines(page: int, stream: bytes, typeface: Typeface | None) -> Iterator[Line]:
     frames, pen = [_Frame()], _Frame()
     size = leading = 0.0
     block = tag = None
@@ -90,4 +122,5 @@ def _page_lines(page: int, stream: bytes) -> Iterator[Line]:
                 block = tag = None
             case b"BI" | b"Do", _:
                 top_left = frames[-1].then(0, 1)
-                yield Line(page, top_left.x, top_left.y, 0.0, None)
+                picture = Line(page, top_left.x, top_left.y, 0.0, None)
+                yield from _scanned_lines(page, operator, frames[-1], typeface) or [picture]

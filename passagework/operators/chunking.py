@@ -87,11 +87,15 @@ def read_bodies(files: DataFrame, parsers: Mapping[str, Parser] = DEFAULT_PARSER
     ``reason`` says why the file yields no chunk: "unsupported", "unreadable" or "no_chunks". It
     is null for all other files.
     """
+    return bodies_of(parse_files(files, parsers))
+
+
+def bodies_of(parsed: DataFrame) -> DataFrame:
+    """As ``read_bodies``, for files that have their ``items`` and ``failure`` already."""
     body = F.filter("items", lambda item: item.label == BODY_LABEL)["text"]
     has_text = F.exists("body", lambda text: strip(text) != "")
     return (
-        parse_files(files, parsers)
-        .withColumns({"title": stem("path"), "body": F.array_compact(body)})
+        parsed.withColumns({"title": stem("path"), "body": F.array_compact(body)})
         .withColumn("reason", F.coalesce("failure", F.when(~has_text, "no_chunks")))
         .drop("items", "failure")
     )

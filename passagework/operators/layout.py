@@ -2,32 +2,43 @@
 
 A reader only says where each line stands. Windows over the lines of a page find its columns,
 reading order and paragraphs, and windows over a document's paragraphs label them. A scanned page
-gives a "picture" item, unless the caller's reader runs OCR and reports the lines that it finds.
+gives a "picture" item, unless the reader recognises its text and reports the lines that it finds.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from passagework.formats.pdf_lines import LINE_SCHEMA, read_lines
+from passagework.formats.pdf_lines import LINE_SCHEMA, Line, read_lines
+from passagework.formats.scans import Typeface
 from passagework.functions.paths import stem
 from passagework.operators.extraction import Parser, parse_files
+from passagework.sources.scratch import Scratch
 
 # For each file extension, a function from a document's bytes to its lines.
 DEFAULT_READERS: Mapping[str, Parser] = {"pdf": read_lines}
 
-# A page has a second column if this many lines start together, this far from the left margin.
+# A typeface travels with every task.
+MAX_GLYPHS = 4096
+
+# Running headers and footers stand within these distances of the page's edges.
+_HEADER_POINTS, _FOOTER_POINTS = 48, 60
+# The parts of a page, in reading order.
+_HEADER, _FIRST_COLUMN, _SECOND_COLUMN, _FOOTER = range(4)
+# A second column starts right of the middle, or with this many lines this far from the margin.
 _COLUMN_LINES = 3
 _COLUMN_POINTS = 150
 # A new paragraph starts after a gap of this many font sizes.
 _PARAGRAPH_GAP = 1.7
 # Type that is larger or smaller than the body's by this factor is a heading or a footnote.
-_SIZE_CONTRAST = 1.15
+_SIZE_CONTRAST = 1.08
 
 # How the text of some kinds of item starts, or what it holds.
 _PATTERNS = {
-    "list_item": r"^\s*([-•*·▪]|\(?\w{1,2}\))\s",
+    "list_item": r"^\s*([-•*·▪]|(\d{1,3}|[a-z])\))\s",
     "caption": r"(?i)^\s*(fig(\.|ure|ura)|tab(\.|le|la))\s*\d",
     "footnote": r"^\s*\[\d+\]\s",
     "formula": r"^\s*\S{1,12} = .{1,80}\z",
@@ -35,40 +46,98 @@ _PATTERNS = {
 _PAGE_NUMBER = r"(?i)^[\s\p{P}]*(page|página)?\s*\d+(\s*(/|of|de)\s*\d+)?[\s\p{P}]*\z"
 
 
+def scan_readers(glyphs: DataFrame, cell_width: int = 6) -> Mapping[str, Parser]:
+    """Readers that also recognise scans in a typeface of ``(glyph, pixels)`` rows."""
+    rows = sorted(glyphs.select("glyph", "pixels").take(MAX_GLYPHS + 1))
+    if len(rows) > MAX_GLYPHS:
+        raise ValueError(f"a typeface may have at most {MAX_GLYPHS} glyphs")
+    if not rows:
+        return DEFAULT_READERS
+    characters, pixels = zip(*rows)
+    typeface = Typeface(characters, np.array(pixels, np.uint8).reshape(len(rows), -1, cell_width))
+    return {"pdf": partial(read_lines, typeface=typeface)}
+
+
 def layout_items(
     files: DataFrame, readers: Mapping[str, Parser] = DEFAULT_READERS, use_tags: bool = True
 ) -> DataFrame:
-    """One row ``(path, title, item_index, label, text, page)`` per paragraph or picture.
+    """One row ``(path, title, item_index, label, text, page, reason)`` per paragraph or picture.
 
     Where a file has tags, they decide the paragraphs and their labels, unless ``use_tags`` is
-    off. Files that no reader takes, or that cannot be read, give no row.
+    off. ``reason`` tells what could not be read: a picture has "no_text", and a file without any
+    item has one row with "unsupported", "unreadable" or "no_text".
     """
     parsed = parse_files(files.select("path", "content"), readers, LINE_SCHEMA)
+    return _items(parsed, use_tags)
+
+
+def parse_or_lay_out(
+    files: DataFrame, parsers: Mapping[str, Parser], readers: Mapping[str, Parser], scratch: Scratch
+) -> DataFrame:
+    """As ``parse_files``, but a file in which its parser finds no item is read by its layout.
+
+    The bytes are read once and never shuffled, and neither are the files that need no layout.
+    """
+
+    def items_or_lines(ending: str, content: bytes) -> list[Line]:
+        items = [Line(None, 0, 0, 0, text, tag=label) for label, text in parsers[ending](content)]
+        return list(readers[ending](content)) if ending in readers and not items else items
+
+    def item(label: Column, text: Column) -> Column:
+        return F.struct(label.alias("label"), text.alias("text"))
+
+    either = {ending: partial(items_or_lines, ending) for ending in parsers}
+    parsed = scratch.stage(parse_files(files, either, LINE_SCHEMA))
+    has_lines = F.get("items", 0)["page"].isNotNull()
+    tagged = F.transform("items", lambda line: item(line["tag"], line["text"]))
+    numbered = F.struct("item_index", item(F.col("label"), F.col("text")).alias("item"))
+    by_file = _items(parsed.where(has_lines), use_tags=True).groupBy("path")
+    laid_out = by_file.agg(F.sort_array(F.collect_list(numbered))["item"].alias("items"))
+    untagged = parsed.where(has_lines).drop("items").join(laid_out, "path")
+    return parsed.where(~has_lines).withColumn("items", tagged).unionByName(untagged)
+
+
+def _items(parsed: DataFrame, use_tags: bool) -> DataFrame:
+    lines = parsed.select("path", "failure", F.posexplode_outer("items").alias("drawn", "line"))
     # Each document was one row, so it fits a task; one shuffle serves every window below.
-    lines = parsed.select("path", F.posexplode("items").alias("drawn", "line")).repartition("path")
-    lines = lines.select("path", "drawn", "line.*")
+    lines = lines.repartition("path").select("path", "failure", "drawn", "line.*")
     if not use_tags:
         lines = lines.withColumns({"block": F.lit(None), "tag": F.lit(None).cast("string")})
 
     paragraphs = _paragraphs(_with_columns(lines))
-    in_document = Window.partitionBy("path").orderBy("page", "paragraph")
+    number = F.row_number().over(Window.partitionBy("path").orderBy("page", "paragraph")) - 1
+    is_item = F.col("page").isNotNull()
     return _with_context(paragraphs).select(
         "path",
         stem("path").alias("title"),
-        (F.row_number().over(in_document) - 1).cast("bigint").alias("item_index"),
-        _label().alias("label"),
-        "text",
+        F.when(is_item, number).cast("bigint").alias("item_index"),
+        F.when(is_item, _label()).alias("label"),
+        F.when(is_item, F.col("text")).alias("text"),
         "page",
+        F.coalesce("failure", F.when(F.col("lines") == 0, "no_text")).alias("reason"),
     )
 
 
 def _with_columns(lines: DataFrame) -> DataFrame:
-    page = Window.partitionBy("path", "page")
+    """Add ``column``, the part of the page in which a line stands."""
+    x, y, page = F.col("x"), F.col("y"), Window.partitionBy("path", "page")
+    loose = F.col("text").isNotNull() & F.col("block").isNull()
+    middle = y + F.col("size") / 2
+    at_top = F.when(loose & (middle >= F.col("page_height") - _HEADER_POINTS), _HEADER)
+    margin = at_top.when(loose & (middle <= _FOOTER_POINTS), _FOOTER)
+    # Where the body itself runs into a margin without a gap, the margin holds no running text.
+    inner = F.when(margin.isNull() & loose, y)
+    gap = F.greatest(y - F.max(inner).over(page), F.min(inner).over(page) - y)
+    measured = lines.withColumns({"margin": margin, "apart": gap > _PARAGRAPH_GAP * F.col("size")})
+    all_apart = F.min("apart").over(Window.partitionBy("path", "page", "margin"))
+    apart = F.coalesce(all_apart, F.lit(True))
+
     aligned = F.count("text").over(Window.partitionBy("path", "page", F.round("x")))
-    far_right = F.col("x") - F.min("x").over(page) >= _COLUMN_POINTS
-    edges = lines.withColumn("edge", F.when(far_right & (aligned >= _COLUMN_LINES), F.floor("x")))
-    in_second = F.col("x") >= F.min("edge").over(page)
-    return edges.withColumn("column", F.when(in_second, 1).otherwise(0))
+    far_right = (x - F.min("x").over(page) >= _COLUMN_POINTS) & (aligned >= _COLUMN_LINES)
+    starts_second = F.col("margin").isNull() & (far_right | (x > F.col("page_width") / 2))
+    edges = measured.withColumn("edge", F.when(starts_second, F.floor("x")))
+    column = F.when(x >= F.min("edge").over(page), _SECOND_COLUMN).otherwise(_FIRST_COLUMN)
+    return edges.withColumn("column", F.coalesce(F.when(apart, F.col("margin")), column))
 
 
 def _paragraphs(lines: DataFrame) -> DataFrame:
@@ -89,42 +158,58 @@ def _paragraphs(lines: DataFrame) -> DataFrame:
             F.array_join(in_order, " ").alias("text"),
             F.count("text").alias("lines"),
             F.round(F.max("size"), 1).alias("size"),
-            F.max("tag").alias("tag"),
+            *(F.max(name).alias(name) for name in ("tag", "column", "scanned", "failure")),
         )
     )
 
 
 def _with_context(paragraphs: DataFrame) -> DataFrame:
-    """Add the document's usual type size, and whether a text recurs at the same edge of pages."""
+    """Add what a paragraph's place and wording say of it, and the type sizes of its document."""
+    text, size, document = F.col("text"), F.col("size"), Window.partitionBy("path")
     last = F.max("paragraph").over(Window.partitionBy("path", "page"))
-    edge = F.when(F.col("paragraph") == 1, "top").when(F.col("paragraph") == last, "bottom")
-    in_size = F.sum(F.length("text")).over(Window.partitionBy("path", "size"))
-    measured = paragraphs.withColumns({"edge": edge, "in_size": in_size})
+    edge = F.when(F.col("paragraph") == 1, _HEADER).when(F.col("paragraph") == last, _FOOTER)
     alike = Window.partitionBy("path", "edge", F.regexp_replace("text", r"\d+", ""))
-    commonest = F.max(F.struct("in_size", "size")).over(Window.partitionBy("path"))
+    recurs = (F.col("lines") == 1) & (F.count("*").over(alike) > 1)
+    place = F.coalesce(F.when(recurs, F.col("edge")), "column")
+    is_page_number = F.col("edge").isNotNull() & text.rlike(_PAGE_NUMBER)
+    by_place = (
+        F.when(F.col("lines") == 0, "picture")
+        .when((place == _FOOTER) | (is_page_number & (F.col("column") != _HEADER)), "page_footer")
+        .when(place == _HEADER, "page_header")
+    )
+    by_wording = F.coalesce(*(F.when(text.rlike(start), name) for name, start in _PATTERNS.items()))
+    judged = paragraphs.withColumn("edge", edge).withColumns(
+        {"by_place": by_place, "by_wording": by_wording}
+    )
+
+    in_flow = F.col("by_place").isNull()
+    is_first = in_flow & (F.count_if(in_flow).over(document.orderBy("page", "paragraph")) == 1)
+    small_print = F.col("by_wording").isin("caption", "footnote").eqNullSafe(True)
+    plain = in_flow & ~F.col("is_first") & ~small_print
+    in_size = F.sum(F.when(plain, F.length("text"))).over(Window.partitionBy("path", "size"))
+    measured = judged.withColumn("is_first", is_first).withColumn("in_size", in_size)
     return measured.withColumns(
-        {"body_size": commonest["size"], "recurs": F.count("*").over(alike) > 1}
+        {
+            "body_size": F.max(F.struct("in_size", "size")).over(document)["size"],
+            "largest_size": F.max(size).over(document),
+        }
     )
 
 
 def _label() -> Column:
     text, size, body_size, tag = F.col("text"), F.col("size"), F.col("body_size"), F.col("tag")
-    one_line = F.col("lines") == 1
-    running = one_line & F.col("recurs")
-    label = (
-        F.when(F.col("lines") == 0, "picture")
-        .when(tag != "other", tag)
-        .when(text.rlike(_PAGE_NUMBER) | (running & (F.col("edge") == "bottom")), "page_footer")
-        .when(running & (F.col("edge") == "top"), "page_header")
-        .when(tag.isNotNull(), tag)
+    # Without larger type, headings are in capitals or, if typeset, are lines without a stop.
+    heading = (
+        F.when(F.col("scanned"), text.rlike(r"\p{Lu}") & ~text.rlike(r"\p{Ll}"))
+        .when(F.col("largest_size") > body_size * _SIZE_CONTRAST, size > body_size * _SIZE_CONTRAST)
+        .otherwise((F.col("lines") == 1) & text.rlike(r"[\p{L}\d]\z"))
     )
-    for name, pattern in _PATTERNS.items():
-        label = label.when(text.rlike(pattern), name)
-    heading = (size > body_size * _SIZE_CONTRAST) | (one_line & text.rlike(r"[\p{L}\d]\z"))
-    opens_document = (F.col("page") == 0) & (F.col("paragraph") == 1)
-    return (
-        label.when(size * _SIZE_CONTRAST < body_size, "footnote")
-        .when(heading & opens_document, "title")
-        .when(heading, "section_header")
-        .otherwise("text")
+    return F.coalesce(
+        F.when((F.col("lines") > 0) & (tag != "other"), tag),
+        "by_place",
+        tag,
+        F.when(F.col("is_first") & (heading | F.col("scanned")), "title"),
+        "by_wording",
+        F.when(size * _SIZE_CONTRAST < body_size, "footnote"),
+        F.when(heading, "section_header").otherwise("text"),
     )

@@ -16,7 +16,7 @@ from passagework.functions.paths import base_name, storage_path
 from passagework.functions.splitting import Splitter
 from passagework.functions.times import as_utc, utc_day
 from passagework.models.embedding import Embedder
-from passagework.operators import chunking
+from passagework.operators import chunking, layout
 from passagework.operators.corpus_reports import documents_without_body
 from passagework.operators.extraction import DEFAULT_PARSERS, Parser
 from passagework.operators.records import INDEX_COLUMNS, LOG_COLUMNS, stamp
@@ -44,6 +44,8 @@ class IngestSettings:
         parsers: The parser for each file extension.
         strict: Fail before logging anything if a document yields no chunk.
         name_by_path: Build ids from whole paths, so that equal file names do not collide.
+        line_readers: For the extensions named here, a file in which its parser finds no item,
+            such as an untagged or scanned PDF, is read by its layout. See ``operators.layout``.
     """
 
     model: Embedder
@@ -51,6 +53,7 @@ class IngestSettings:
     parsers: Mapping[str, Parser] = field(default_factory=lambda: DEFAULT_PARSERS)
     strict: bool = False
     name_by_path: bool = False
+    line_readers: Mapping[str, Parser] = field(default_factory=dict)
 
     def source(self) -> Column:
         return F.col("path") if self.name_by_path else base_name("path")
@@ -63,17 +66,25 @@ def load_files(
     scratch: Scratch,
     time: datetime | Column | None = None,
     batch: Batch | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest a folder, or a table of ``(path, content)`` rows. Returns the records with paths.
 
-    Records are stamped with one ``time``, by default now, or with a column of the files.
+    Records are stamped with one ``time``, by default now, or with a column of the files. ``only``
+    may list the ``path`` of the files to take.
     """
     if isinstance(files, str):
         files = read_folder(collection.spark, files, settings.parsers)
     one_day = not isinstance(time, Column)
     stamped = stamp(files, F.lit(as_utc(time)) if one_day else time)
     wanted = stamped.select("path", "content", "processed_at", "processed_dt")
-    outcomes = scratch.stage(_file_outcomes(wanted, collection, settings))
+    if only is None:
+        bodies = _bodies(wanted, settings, scratch)
+    else:
+        # The filter lets a few others through. They go after parsing, so no bytes are shuffled.
+        candidates = _bodies(prefilter(wanted, only, ["path"]), settings, scratch)
+        bodies = candidates.join(only.select("path"), "path", "left_semi")
+    outcomes = scratch.stage(_file_outcomes(bodies, collection, settings))
     return _store(outcomes, collection, settings, batch, one_day)
 
 
@@ -102,8 +113,8 @@ def load_changed_files(
 ) -> DataFrame:
     """Ingest the files whose name the log lacks, or whose ``modified_at`` is after its last load.
 
-    The others are not parsed. Returns ``(path, state, last_processed_at, chunks)`` for every
-    file, where ``state`` is "new", "modified" or "unchanged".
+    A filter keeps the others from being parsed. Returns ``(path, state, last_processed_at,
+    chunks)`` for every file, where ``state`` is "new", "modified" or "unchanged".
     """
     last = F.col("last_processed_at")
     loads = collection.log.read().groupBy("metadata.source")
@@ -113,8 +124,8 @@ def load_changed_files(
     judged = salted_join(names, last_loads, "source", "left", spread_by=["path"])
     states = scratch.stage(judged.select("path", state.otherwise("unchanged").alias("state"), last))
 
-    changed = _only(files, states.where(F.col("state") != "unchanged"))
-    records = load_files(changed, collection, settings, scratch, time, batch)
+    changed = states.where(F.col("state") != "unchanged")
+    records = load_files(files, collection, settings, scratch, time, batch, only=changed)
     counts = records.groupBy("path").agg(F.count("*").alias("chunks"))
     return states.join(counts, "path", "left").fillna(0, ["chunks"])
 
@@ -137,8 +148,8 @@ def load_requested_files(
     runs = requests.dropDuplicates(["run_id"]).withColumn(
         "path", F.nullif(storage_path("input_path"), F.lit(""))
     )
-    wanted = _only(files, runs.select("path").distinct()).select("path", "content")
-    outcomes = scratch.stage(_file_outcomes(wanted, collection, settings))
+    bodies = _bodies(prefilter(files.select("path", "content"), runs, ["path"]), settings, scratch)
+    outcomes = scratch.stage(_file_outcomes(bodies, collection, settings))
 
     by_file = outcomes.groupBy("path").agg(
         F.coalesce(F.max("reason"), F.lit("loaded")).alias("status"), F.count("id").alias("chunks")
@@ -193,12 +204,16 @@ def refuse_rejects(rejects: DataFrame) -> None:
         raise RejectedDocuments(f"some documents yield no chunk, such as {examples}")
 
 
-def _only(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    return prefilter(files, wanted, ["path"]).join(wanted.select("path"), "path", "left_semi")
+def _bodies(files: DataFrame, settings: IngestSettings, scratch: Scratch) -> DataFrame:
+    if not settings.line_readers:
+        return chunking.read_bodies(files, settings.parsers)
+    parsed = layout.parse_or_lay_out(files, settings.parsers, settings.line_readers, scratch)
+    return chunking.bodies_of(parsed)
 
 
-def _file_outcomes(files: DataFrame, collection: Collection, settings: IngestSettings) -> DataFrame:
-    bodies = chunking.read_bodies(files, settings.parsers)
+def _file_outcomes(
+    bodies: DataFrame, collection: Collection, settings: IngestSettings
+) -> DataFrame:
     return _embedded(chunking.document_chunks(bodies, settings.splitter), collection, settings)
 
 

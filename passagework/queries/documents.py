@@ -7,7 +7,7 @@ from passagework.functions.paths import base_name
 from passagework.functions.splitting import Splitter
 from passagework.operators import chunking, corpus_reports, extraction, layout
 from passagework.plans import ingest
-from passagework.queries.inputs import document_paths, new_location, new_table
+from passagework.queries.inputs import all_files, document_paths, new_location, new_table
 from passagework.sources.files import read_folder, write_folder
 from passagework.sources.tables import read_spread, read_table
 
@@ -37,8 +37,10 @@ def extract_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_layout_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paragraphs and pictures of the PDF files, tagged or not, in reading order."""
-    return layout.layout_items(read_spread(spark, data_dir, "source_files"))
+    """The items of all PDF files, tagged, untagged or scanned, and what could not be read."""
+    files = all_files(spark, data_dir).where(F.lower("path").endswith(".pdf"))
+    readers = layout.scan_readers(read_table(spark, data_dir, "scan_glyphs"))
+    return layout.layout_items(files, readers)
 
 
 def extract_page_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from passagework.plans.ingest import IngestSettings
 from passagework.sources.collection import Collection
 from passagework.sources.scratch import Scratch
 from passagework.sources.stored import StoredTable
-from passagework.sources.tables import read_table
+from passagework.sources.tables import read_spread, read_table
 
 RUN_TIME = datetime(2025, 4, 1, 6, 0, 0, 123456, tzinfo=timezone.utc)
 
@@ -48,6 +48,12 @@ def document_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.union(read_table(spark, data_dir, "text_items").select("path"))
 
 
+def all_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw files of the input buckets, and the untagged and scanned ones of the archive."""
+    archive = read_spread(spark, data_dir, "layout_files")
+    return read_spread(spark, data_dir, "source_files").union(archive)
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     return Scratch(spark).path(name)
 

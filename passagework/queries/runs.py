@@ -1,5 +1,6 @@
 """Ingest runs, and the whole job."""
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -8,18 +9,20 @@ from pyspark.sql import functions as F
 
 from passagework.models import body_text
 from passagework.operators.extraction import page_documents
+from passagework.operators.layout import scan_readers
 from passagework.operators.records import flatten
 from passagework.plans import ingest
 from passagework.plans.run import run
 from passagework.queries.inputs import (
     RUN_TIME,
+    all_files,
     copied_collection,
     default_settings,
     new_collection,
     new_table,
 )
 from passagework.sources.collection import Collection
-from passagework.sources.scratch import Scratch
+from passagework.sources.scratch import Scratch, stage
 from passagework.sources.tables import read_spread, read_table
 
 
@@ -31,6 +34,15 @@ def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(records)
 
 
+def ingest_untagged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``ingest_files``, with the archive's untagged and scanned PDF files in the same run."""
+    readers = scan_readers(read_table(spark, data_dir, "scan_glyphs"))
+    settings = replace(default_settings(spark, data_dir), line_readers=readers)
+    files = all_files(spark, data_dir)
+    records = ingest.load_files(files, new_collection(spark), settings, Scratch(spark), RUN_TIME)
+    return flatten(records)
+
+
 def ingest_parsed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the embedded chunks of the parsed documents, and return them."""
     items = read_table(spark, data_dir, "text_items")
@@ -117,7 +129,6 @@ def full_run_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
     def run_and_count(number: int) -> DataFrame:
         time = RUN_TIME + timedelta(days=number - 1)
         report = start(time)
-        # What was read from a stored table stays as it was, so the next run does not affect this.
         snapshot = collection.snapshot.read().agg(
             F.count("*").alias("snapshot_rows"),
             F.count_if(F.col("processed_at") == time).alias("fresh_rows"),
@@ -133,7 +144,7 @@ def full_run_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
             collection.answers.read().agg(F.count("*")).scalar().alias("answers"),
         )
 
-    return run_and_count(1).union(run_and_count(2))
+    return stage(run_and_count(1)).union(run_and_count(2))
 
 
 def _whole_job(data_dir: str, collection: Collection) -> partial:

@@ -17,6 +17,10 @@ TABLE_SCHEMAS = {
     "hit_labels": "request_id bigint, id string, relevant boolean",
     "snapshot_lines": schemas.LINES,
     "answer_lines": schemas.LINES,
+    "withdrawals": "withdrawal_id bigint, withdrawn_at timestamp, path string",
+    "layout_files": schemas.FILES,
+    "scan_glyphs": "glyph string, pixels array<int>",
+    "encoder_files": "name string, content binary",
     "pages": "page_id bigint, html string",
     "documents": "doc_id bigint, text string",
     "benchmark": "item_id bigint, text string",

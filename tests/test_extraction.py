@@ -136,9 +136,9 @@ def test_layout_agrees_with_the_tags_that_it_is_not_shown(spark, sample_dir):
     files = read_table(spark, sample_dir, "source_files").where(F.col("path").rlike("(?i)pdf$"))
     columns = "path", "item_index", "text", "label"
     truth = tuples(file_items(files), *columns)
-    with_tags = documents.extract_layout_items(spark, sample_dir)
+    with_tags = documents.extract_layout_items(spark, sample_dir).join(files, "path", "left_semi")
     for items, share in ((with_tags, 1), (layout_items(files, use_tags=False), 0.9)):
-        found = [row for row in tuples(items, *columns) if row[3] != "picture"]
+        found = tuples(items.where("reason IS NULL"), *columns)
         assert [row[:3] for row in found] == [row[:3] for row in truth]
         agreeing = sum((a[3] == "text") == (b[3] == "text") for a, b in zip(found, truth))
         assert agreeing >= share * len(truth)

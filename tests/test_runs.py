@@ -28,7 +28,7 @@ from tests.support import (
     assert_same_rows,
     at,
     dicts,
-    failing_commit,
+    failing_writes,
     frame,
     record,
     run_sql,
@@ -86,12 +86,21 @@ def test_ingesting_pages(spark, sample_dir):
     )
 
 
-def test_guessed_labels_add_unlabelled_text_and_lose_none(spark, sample_dir):
-    chunks = defaultdict(set)
-    for item in table(sample_dir, "text_items"):
-        chunks[item["label"]].update(Splitter().split(item["text"] or ""))
-    logged = {row["chunk"] for row in dicts(runs.ingest_with_guessed_labels(spark, sample_dir))}
-    assert chunks["text"] < logged < chunks["text"] | chunks[None]
+def test_guessed_labels_add_whole_unlabelled_items_in_their_place(spark, sample_dir):
+    logged, guessed = defaultdict(list), Counter()
+    records = runs.ingest_with_guessed_labels(spark, sample_dir)
+    for path, number, chunk in tuples(records, "path", "chunk_index", "chunk"):
+        assert number == len(logged[path])
+        logged[path].append(chunk)
+    items = {(row["path"], row["item_index"]): row for row in table(sample_dir, "text_items")}
+    for (path, _), item in sorted(items.items()):
+        chunks = Splitter().split((item["text"] or "").strip())
+        if item["label"] in ("text", None) and chunks:
+            is_next = logged[path][: len(chunks)] == chunks
+            guessed[item["label"], is_next] += 1
+            del logged[path][: len(chunks) * is_next]
+    assert not any(logged.values())
+    assert set(guessed) == {("text", True), (None, True), (None, False)}
 
 
 @running(runs.ingest_changed_files)
@@ -163,7 +172,7 @@ def start(spark, files, collection):
 
 @pytest.mark.parametrize("step", ["log", "snapshot", "index", "answers"])
 def test_a_run_that_died_while_writing_resumes(collection, settings, start, step):
-    with failing_commit(getattr(collection, step)), pytest.raises(OSError):
+    with failing_writes(getattr(collection, step)), pytest.raises(OSError):
         start(settings, NOON)
     assert not getattr(collection, step).exists()
     start(settings, NOON)
@@ -229,3 +238,20 @@ def test_parsed_documents_without_chunks_are_stored_as_rejects(spark, collection
     ingest.load_items(items, collection, settings, Scratch(spark), NOON)
     assert tuples(collection.log.read(), "id") == [("a_chunk_0",)]
     assert tuples(collection.rejected_files.read()) == [("b", "no_chunks", NOON)]
+
+
+def test_the_bytes_of_chosen_files_are_never_shuffled(spark, files, collection, settings, tmp_path):
+    plans = []
+
+    class Watched(Scratch):
+        def stage(self, rows):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return super().stage(rows)
+
+    requests = frame("run_id bigint, requested_at timestamp, input_path string", [(1, NOON, "a")])
+    failed = StoredTable(spark, str(tmp_path / "failed"))
+    ingest.load_requested_files(requests, files, collection, failed, settings, Watched(spark))
+    ingest.load_changed_files(files, collection, settings, Watched(spark))
+    before_parsing = [plan.partition("MapInArrow")[2] for plan in plans if "MapInArrow" in plan]
+    joins = [line for plan in before_parsing for line in plan.splitlines() if " Join " in line]
+    assert len(joins) == 2 and all("strategy=broadcast" in join for join in joins)
