@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from passagework.functions.arrow import to_matrix, to_vectors, unit_rows
 from passagework.functions.text import digest, tokens
 from passagework.functions.vectors import norm, vector_sum
-from passagework.models.neural import BatchedModel
 from passagework.operators.skew import salted_join
 from passagework.sources.scratch import stage
 
@@ -61,17 +60,6 @@ class TokenVectorModel:
 
         return rows.withColumn(vector, sum_token_vectors(text))
 
-    def as_batched(self) -> BatchedModel:
-        """The same model behind the calls that a neural one gets, to stand in for one."""
-        shared = self._shared
-        if shared is None:
-            raise ValueError("the weights are too large to be loaded into a task")
-
-        def encode(texts: list[str]) -> np.ndarray:
-            return unit_rows(_token_sums(pa.array(texts), *shared.value))
-
-        return BatchedModel(lambda: encode, self.dimension)
-
     def _embed_by_join(self, rows: DataFrame, text: str, vector: str) -> DataFrame:
         keyed = stage(
             rows.withColumns({"_text": digest(text), "_row": F.monotonically_increasing_id()})

@@ -6,6 +6,8 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import batched
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,9 @@ from passagework.functions.arrow import to_vectors, unit_rows
 # Turns a list of texts into one vector for each.
 Encoder = Callable[[list[str]], ArrayLike]
 
+MAX_BROADCAST_MODEL_BYTES = 1 << 30
+_MODEL_FILES = ("model.onnx", "tokenizer.json")
+
 
 @dataclass(frozen=True)
 class BatchedModel:
@@ -90,38 +95,77 @@ def server_encoder(url: str, model: str, timeout: float = 120) -> Encoder:
     return encode
 
 
+def onnx_model(files: DataFrame, dimension: int, **settings) -> BatchedModel:
+    """The network of ``onnx_encoder``, from a table with its two files as ``(name, content)``.
+
+    They are broadcast, so the executors need no copy. ``settings`` go to ``BatchedModel``.
+    """
+    wanted = files.where(F.col("name").isin(*_MODEL_FILES))
+    sizes = dict(wanted.groupBy("name").agg(F.sum(F.length("content"))).collect())
+    if missing := [name for name in _MODEL_FILES if not sizes.get(name)]:
+        raise FileNotFoundError(f"the model's table lacks {missing[0]}")
+    if sum(sizes.values()) > MAX_BROADCAST_MODEL_BYTES:
+        raise ValueError("the model is too large to broadcast; install it on the executors")
+    contents = {row["name"]: bytes(row["content"]) for row in wanted.collect()}
+    shared = files.sparkSession.sparkContext.broadcast([contents[name] for name in _MODEL_FILES])
+    return BatchedModel(lambda: _network_encoder(*shared.value), dimension, **settings)
+
+
 def onnx_encoder(folder: str, window: int = 512, windows_per_run: int = 32) -> Encoder:
     """A sentence encoder from ``model.onnx`` and ``tokenizer.json`` in a folder on the executors.
 
-    The vector is the mean of the model's first output over all tokens, scaled to length 1. A text
-    of more than ``window`` tokens is run in several windows, so none of it is cut off.
+    A network that gives one vector per text gets all of the text's tokens, and its output is kept
+    as it is. One that gives a vector per token is run on ``window`` tokens at a time, and their
+    mean over the whole text is scaled to length 1. No text is cut off either way.
     """
+    files = (Path(folder, name).read_bytes() for name in _MODEL_FILES)
+    return _network_encoder(*files, window, windows_per_run)
+
+
+def _network_encoder(
+    network: bytes, vocabulary: bytes, window: int = 512, windows_per_run: int = 32
+) -> Encoder:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+    tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_padding()
-    tokenizer.enable_truncation(window)
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
+    session = onnxruntime.InferenceSession(network, options)
 
-    def token_sums(windows: list[list[int]]) -> np.ndarray:
-        lengths = np.array([len(ids) for ids in windows])
+    def run(sequences: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.array([len(ids) for ids in sequences])
         mask = np.arange(max(1, lengths.max())) < lengths[:, None]
         ids = np.zeros(mask.shape, np.int64)
-        ids[mask] = [token for tokens in windows for token in tokens]
+        ids[mask] = [token for tokens in sequences for token in tokens]
         inputs = {"input_ids": ids, "attention_mask": mask * 1, "token_type_ids": ids * 0}
-        states = session.run(None, {port.name: inputs[port.name] for port in session.get_inputs()})
-        return (states[0] * mask[:, :, None]).sum(axis=1)
+        outputs = session.run(None, {port.name: inputs[port.name] for port in session.get_inputs()})
+        return outputs[0], mask
 
-    def encode(texts: list[str]) -> np.ndarray:
+    def token_sums(windows: list[list[int]]) -> np.ndarray:
+        states, mask = run(windows)
+        return (states * mask[:, :, None]).sum(axis=1)
+
+    def encode_pooled(texts: list[str]) -> np.ndarray:
+        # Only texts of one length run together: without padding, no text can affect another.
+        sequences = [tokenizer.encode(text).ids for text in texts]
+        lengths, vectors = np.array([len(ids) for ids in sequences]), {}
+        for length in np.unique(lengths):
+            for rows in batched(np.flatnonzero(lengths == length), windows_per_run):
+                vectors.update(zip(rows, run([sequences[row] for row in rows])[0]))
+        return np.array([vectors[row] for row in range(len(texts))])
+
+    def encode_by_window(texts: list[str]) -> np.ndarray:
         windows, starts = [], []
         for encoding in map(tokenizer.encode, texts):
             starts.append(len(windows))
             windows += [part.ids for part in (encoding, *encoding.overflowing)]
-        runs = range(0, len(windows), windows_per_run)
-        sums = np.vstack([token_sums(windows[run : run + windows_per_run]) for run in runs])
+        sums = np.vstack([token_sums(some) for some in batched(windows, windows_per_run)])
         return unit_rows(np.add.reduceat(sums, starts))
 
-    return encode
+    if len(session.get_outputs()[0].shape) == 2:
+        tokenizer.no_truncation()
+        return encode_pooled
+    tokenizer.enable_truncation(window)
+    return encode_by_window

@@ -4,13 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passagework.models.neural import BatchedModel, onnx_encoder
+from passagework.models.neural import BatchedModel, onnx_encoder, onnx_model
 from passagework.operators import chunking, search
 from passagework.operators.evaluation import hit_overlap
 from passagework.operators.records import flatten
 from passagework.operators.reembedding import embed_or_reuse, reembedded
 from passagework.plans.index_upkeep import migrate
 from passagework.queries.inputs import (
+    DIMENSION,
     current_model,
     new_location,
     new_table,
@@ -29,16 +30,16 @@ def embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_with_neural_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Embed the parsed documents' chunks by bounded, retried calls to an encoder.
+    """Embed the parsed documents' chunks by bounded, retried calls to a neural encoder.
 
-    The settings ``spark.passagework.onnx.folder`` and ``spark.passagework.onnx.dimension`` name a
-    pretrained network. Without them the token vectors stand in for one.
+    The settings ``spark.passagework.onnx.folder`` and ``spark.passagework.onnx.dimension`` may name
+    another network than that of the table encoder_files.
     """
     if folder := spark.conf.get("spark.passagework.onnx.folder", None):
         dimension = int(spark.conf.get("spark.passagework.onnx.dimension"))
         model = BatchedModel(partial(onnx_encoder, folder), dimension)
     else:
-        model = current_model(spark, data_dir).as_batched()
+        model = onnx_model(read_table(spark, data_dir, "encoder_files"), DIMENSION)
     chunks = chunking.describe(chunking.item_chunks(read_table(spark, data_dir, "text_items")))
     embedded = model.embed(chunks, "chunk", "embeddings")
     return embedded.select("path", "metadata.chunk_index", "id", "embeddings")

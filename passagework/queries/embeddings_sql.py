@@ -11,8 +11,6 @@ QUESTION_VECTORS = f"""
     FROM {embedded("(SELECT query_id, query AS text FROM questions)")}
 """
 
-CHUNK_VECTORS = f"SELECT path, chunk_index, id, vector AS embeddings FROM {_CHUNKS}"
-
 ITEM_RECORDS = f"""
     SELECT path, id, chunk, source, chunk_index, title, chunk_size,
            TIMESTAMPTZ '2025-04-01 06:00:00.123456+00' AS processed_at,

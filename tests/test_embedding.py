@@ -11,7 +11,8 @@ from passagework.functions.text import tokens
 from passagework.models.embedding import HashingModel, TokenVectorModel, batch_tokens
 from passagework.models.neural import BatchedModel, onnx_encoder, server_encoder
 from passagework.operators.reembedding import embed_or_reuse
-from tests.support import entry, frame, tuples
+from passagework.queries import documents, embeddings
+from tests.support import dicts, entry, frame, table, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -36,9 +37,8 @@ def test_token_vectors_are_summed_and_scaled(max_broadcast):
 @pytest.mark.parametrize("texts", [[None], [""], ["7"]])
 def test_batches_without_any_token(texts):
     weights = frame("token string, vector array<float>", WEIGHTS)
-    for model in (TokenVectorModel(weights, 2), TokenVectorModel(weights, 2).as_batched()):
+    for model in (TokenVectorModel(weights, 2), HashingModel(2)):
         assert vectors_of(model, texts) == [None if texts[0] is None else [0, 0]]
-    assert vectors_of(HashingModel(2), texts) == [None if texts[0] is None else [0, 0]]
 
 
 def test_both_tokenisers_agree():
@@ -137,3 +137,21 @@ def test_a_network_sees_every_window_of_a_long_text(tmp_path):
     (tmp_path / "model.onnx").write_bytes(lookup_network(np.float32([[9, 9], [1, 0], [0, 1]])))
     model = BatchedModel(partial(onnx_encoder, str(tmp_path), window=3, windows_per_run=2), 2)
     assert vectors_of(model, ["a a a b b b b", "b", ""]) == [[0.6, 0.8], [0, 1], [0, 0]]
+
+
+@pytest.mark.parametrize("from_folder", [False, True])
+def test_chunks_get_what_the_network_gives_each_alone(spark, sample_dir, tmp_path, from_folder):
+    files = {row["name"]: row["content"] for row in table(sample_dir, "encoder_files")}
+    network = pytest.importorskip("onnxruntime").InferenceSession(files["model.onnx"])
+    tokenizer = pytest.importorskip("tokenizers").Tokenizer.from_buffer(files["tokenizer.json"])
+    session, expected = spark.newSession(), []
+    if from_folder:
+        for name, content in files.items():
+            (tmp_path / name).write_bytes(content)
+        session.conf.set("spark.passagework.onnx.folder", str(tmp_path))
+        session.conf.set("spark.passagework.onnx.dimension", 64)
+    for row in dicts(documents.chunk_ids(spark, sample_dir)):
+        ids = np.array([tokenizer.encode(row["chunk"]).ids])
+        ((vector,),) = network.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})
+        expected.append((row["path"], row["chunk_index"], row["id"], vector.tolist()))
+    assert tuples(embeddings.embed_with_neural_model(session, sample_dir)) == sorted(expected)
