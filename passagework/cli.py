@@ -13,15 +13,16 @@ from passagework.functions.splitting import Splitter
 from passagework.functions.times import as_utc
 from passagework.models.embedding import Embedder, HashingModel, TokenVectorModel
 from passagework.models.neural import BatchedModel, onnx_encoder, server_encoder
+from passagework.operators import layout
 from passagework.operators.extraction import DEFAULT_PARSERS
 from passagework.operators.search import DEFAULT_HITS
 from passagework.plans import answering, index_upkeep, ingest, log_upkeep, refresh
 from passagework.plans.run import run
 from passagework.session import local_session, submitted_session
-from passagework.sources.collection import Collection
+from passagework.sources.collection import Collection, Locations
 from passagework.sources.files import read_folder, watch_folder
 from passagework.sources.lines import read_questions
-from passagework.sources.scratch import Scratch
+from passagework.sources.scratch import Scratch, workspace
 from passagework.sources.stored import StoredTable
 from passagework.streaming.batches import Progress
 from passagework.streaming.loading import ingest_arriving_files
@@ -36,7 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         local_session(options.cores) if options.cores else submitted_session()
     )
     try:
-        options.command(Collection(spark, options.collection, options.dimension), options)
+        locations = Locations.under(options.collection, options.log_format)
+        with workspace():
+            options.command(Collection(spark, locations, options.dimension), options)
     except (ValueError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"passagework: {error}\n")
 
@@ -58,18 +61,23 @@ def _run(collection: Collection, options: Namespace) -> None:
         print(f"logged {report.appended} records")
     if report.refreshed:
         _print_counts(report.refreshed)
-    print("answers:", *collection.answers.folders())
+    print("answers:", collection.answers.location)
 
 
 def _ingest(collection: Collection, options: Namespace) -> None:
     """Append the chunks of documents to the log."""
     spark = collection.spark
     files, settings = read_folder(spark, options.documents), _settings(spark, options)
-    load = ingest.load_changed_files if options.changed_only else ingest.load_files
+    time = as_utc(options.time)
     with Scratch(spark) as scratch:
-        load(files, collection, settings, scratch, options.time)
-    records, rejects = collection.log.last_write(), collection.rejected_files.last_write()
-    print(f"logged {records.count()} records, rejected {rejects.count()} files")
+        if options.changed_only:
+            report = ingest.load_changed_files(files, collection, settings, scratch, time)
+            logged = report.groupBy().sum("chunks").first()[0] or 0
+        else:
+            logged = ingest.load_files(files, collection, settings, scratch, time).count()
+    rejects = collection.rejected_files.read()
+    rejected = rejects.where(rejects.processed_at == time).count()
+    print(f"logged {logged} records, rejected {rejected} files")
 
 
 def _watch(collection: Collection, options: Namespace) -> None:
@@ -100,13 +108,12 @@ def _answer(collection: Collection, options: Namespace) -> None:
             single_file=options.single_file,
             overwrite=not options.no_overwrite,
         )
-    print("answers:", *collection.answers.folders())
+    print("answers:", collection.answers.location)
 
 
 def _compact(collection: Collection, options: Namespace) -> None:
-    """Drop repeated and old superseded records from the log, and fold upserts into the index."""
+    """Drop repeated and old superseded records from the log."""
     kept, dropped = log_upkeep.compact(_existing(collection.log), options.keep_from)
-    collection.index.fold()
     print(f"kept {kept} records, dropped {dropped}")
 
 
@@ -116,11 +123,13 @@ def _prune(collection: Collection, options: Namespace) -> None:
     print(f"deleted {pruning.deleted} entries, {pruning.remaining} remain")
 
 
-def _unused(collection: Collection, options: Namespace) -> None:
-    """List the folders of replaced and failed writes, which may be expired."""
-    for table in collection.tables():
-        for folder in table.unused():
-            print(folder)
+def _withdraw(collection: Collection, options: Namespace) -> None:
+    """Take withdrawn documents out of the log, the snapshot and the index."""
+    log, notices = _existing(collection.log), collection.spark.read.parquet(options.notices)
+    report = log_upkeep.erase_documents(log, collection.snapshot, notices)
+    erased = report.groupBy().sum("erased_rows").first()[0] or 0
+    removal = index_upkeep.remove_documents(collection.index, log.read(), notices)
+    print(f"erased {erased} records, deleted {removal.deleted} entries, {removal.remaining} remain")
 
 
 def _existing(table: StoredTable) -> StoredTable:
@@ -136,12 +145,16 @@ def _print_counts(counts: refresh.RefreshCounts) -> None:
 
 def _settings(spark: SparkSession, options: Namespace) -> ingest.IngestSettings:
     other_parsers = {"pdf": LayoutModelParser()} if options.any_pdf else {}
+    line_readers = {} if options.tagged_only else layout.DEFAULT_READERS
+    if options.glyphs:
+        line_readers = layout.scan_readers(spark.read.parquet(options.glyphs))
     return ingest.IngestSettings(
         _model(spark, options),
         Splitter(options.chunk_size, options.chunk_overlap),
         parsers={**DEFAULT_PARSERS, **other_parsers},
         strict=options.strict,
         name_by_path=options.name_by_path,
+        line_readers=line_readers,
     )
 
 
@@ -195,13 +208,16 @@ def _parser() -> ArgumentParser:
         "--keep-from", type=datetime.fromisoformat, required=True, help="keep history from then on"
     )
     add("prune", _prune)
-    add("unused", _unused)
+    add("withdraw", _withdraw).add_argument(
+        "--notices", type=_location, required=True, help="Parquet table of path, withdrawn_at"
+    )
     return parser
 
 
 def _collection_options(parser: ArgumentParser) -> None:
     parser.add_argument("collection", type=_location, help="folder of the log, index and exports")
     parser.add_argument("--dimension", type=_count, default=64, help="of the vectors (default: 64)")
+    parser.add_argument("--log-format", default="parquet", help="parquet (default), orc or json")
     parser.add_argument("--cores", type=_count, help="run on this machine, with this many cores")
 
 
@@ -216,7 +232,10 @@ def _document_options(parser: ArgumentParser) -> None:
     parser.add_argument("--documents", type=_location, required=True, help="a folder or a file")
     parser.add_argument("--chunk-size", type=int, default=Splitter.size)
     parser.add_argument("--chunk-overlap", type=int, default=Splitter.overlap)
-    parser.add_argument("--any-pdf", action="store_true", help="parse PDF files with docling")
+    pdf = parser.add_mutually_exclusive_group()
+    pdf.add_argument("--tagged-only", action="store_true", help="reject PDF files without tags")
+    pdf.add_argument("--glyphs", type=_location, help="Parquet table of the scans' glyph, pixels")
+    pdf.add_argument("--any-pdf", action="store_true", help="parse PDF files with docling")
     parser.add_argument("--strict", action="store_true", help="fail if a file yields no chunk")
     parser.add_argument("--name-by-path", action="store_true", help="put whole paths in ids")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from passagework.models.compression import ProductQuantizer, Projection
 from passagework.models.embedding import Embedder
-from passagework.operators import exported_lines
+from passagework.operators import exported_lines, withdrawals
 from passagework.operators.index_reports import stale_entries
 from passagework.operators.reembedding import reembedded
 from passagework.operators.search import entry_vectors
@@ -32,12 +32,26 @@ def prune(index: VectorIndex, log: DataFrame) -> Pruning:
     The log still holds their records, so a refresh from the whole log brings them back: prune
     after refreshing.
     """
-    stale = stage(stale_entries(index.read(), log))
-    if deleted := stale.count():
-        index.rewrite(lambda entries: entries.join(stale, "id", "left_anti"))
+    return _delete(index, stale_entries(index.read(), log))
+
+
+def remove_documents(index: VectorIndex, log: DataFrame, notices: DataFrame) -> Pruning:
+    """Delete the entries of withdrawn documents, and report their ``(id, source, withdrawn_at)``.
+
+    ``notices`` has a ``path`` and ``withdrawn_at``. A document that the log shows to have been
+    loaded again after its last notice stays.
+    """
+    gone = stage(withdrawals.not_loaded_again(withdrawals.withdrawn_documents(notices), log))
+    return _delete(index, withdrawals.of_withdrawn(index.read(), gone, "id"))
+
+
+def _delete(index: VectorIndex, entries: DataFrame) -> Pruning:
+    entries = stage(entries)
+    if deleted := entries.count():
+        index.delete(entries)
     remaining = index.read().count()
     logger.info("pruned %s: %d deleted, %d remaining", index.location, deleted, remaining)
-    return Pruning(stale, deleted, remaining)
+    return Pruning(entries, deleted, remaining)
 
 
 def restore(lines: DataFrame, index: VectorIndex, quarantine: StoredTable) -> None:

@@ -1,4 +1,4 @@
-"""Jobs that check, shrink and repair the log."""
+"""Jobs that check, shrink, repair and erase from the log."""
 
 import logging
 from datetime import datetime
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from passagework.functions.splitting import Splitter
 from passagework.functions.times import utc_day
+from passagework.operators import withdrawals
 from passagework.operators.history import without_superseded
-from passagework.operators.records import clean_and_faulty
+from passagework.operators.records import clean_and_faulty, newest_per_id
 from passagework.plans.concurrency import together
-from passagework.sources.collection import ChunkLog
+from passagework.sources.collection import ChunkLog, SnapshotExport
 from passagework.sources.scratch import stage
 from passagework.sources.stored import StoredTable
 
@@ -43,9 +44,9 @@ def validate(
 
 def compact(log: ChunkLog, keep_from: datetime) -> Compaction:
     """Drop repeats, and superseded records from before ``keep_from``. The snapshot is unchanged."""
-    before = log.read()
+    earlier = log.read().count()
     log.rewrite(lambda records: without_superseded(records, keep_from))
-    kept, earlier = together(log.spark, log.read().count, before.count)
+    kept = log.read().count()
     counts = Compaction(kept, earlier - kept)
     logger.info("compacted %s: %s", log.location, counts)
     return counts
@@ -75,3 +76,27 @@ def repair_days(log: ChunkLog) -> DataFrame:
     named = (rows.withColumn("tally", F.lit(name)) for name, rows in tallies.items())
     by_day = reduce(DataFrame.union, named).groupBy(day)
     return by_day.pivot("tally", list(tallies)).sum("count").fillna(0)
+
+
+def erase_documents(log: ChunkLog, snapshot: SnapshotExport, notices: DataFrame) -> DataFrame:
+    """Erase withdrawn documents from log and snapshot, so that no refresh brings them back.
+
+    ``notices`` has a ``path`` and ``withdrawn_at``. What was loaded after a document's last notice
+    stays, and only the days that lose a record are rewritten. Returns one row per document:
+    ``(source, withdrawn_at, erased_rows, kept_rows, kept_ids)``.
+    """
+    withdrawn = stage(withdrawals.withdrawn_documents(notices))
+    logged = withdrawals.of_withdrawn(log.read(), withdrawn, "id", "processed_at", "processed_dt")
+    losses = stage(logged.where(withdrawals.is_erased()).groupBy("source", "processed_dt").count())
+    if days := [row[0] for row in losses.select("processed_dt").distinct().collect()]:
+        log.rewrite_partitions(days, lambda records: withdrawals.without_erased(records, withdrawn))
+    snapshot.export(newest_per_id(log.read()))
+    # An export keeps the previous one beside it, and that must not hold the documents either.
+    snapshot.export(snapshot.read())
+
+    erased = losses.groupBy("source").agg(F.sum("count").alias("erased_rows"))
+    remaining = withdrawals.of_withdrawn(log.read(), withdrawn, "id", "processed_at")
+    kept = remaining.groupBy("source").agg(
+        F.count("*").alias("kept_rows"), F.count_distinct("id").alias("kept_ids")
+    )
+    return stage(withdrawn.join(erased, "source", "left").join(kept, "source", "left").fillna(0))

@@ -10,6 +10,7 @@ from passagework.operators.records import flatten
 from passagework.plans import index_upkeep, refresh
 from passagework.queries.inputs import (
     DIMENSION,
+    RUN_TIME,
     copied_collection,
     document_paths,
     new_collection,
@@ -31,8 +32,9 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_index_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after a refresh from only the recent days, with the written entries marked."""
     collection = copied_collection(spark, data_dir, index=True)
-    refresh.refresh_recent(read_table(spark, data_dir, "chunk_log"), collection, LAST_REFRESH_DAY)
-    written = collection.index.last_write().select("id", F.lit(True).alias("upserted"))
+    log, ids = read_table(spark, data_dir, "chunk_log"), new_table(spark, "written_ids")
+    refresh.refresh_recent(log, collection, LAST_REFRESH_DAY, time=RUN_TIME, written_ids=ids)
+    written = ids.read().withColumn("upserted", F.lit(True))
     return flatten(collection.index.read()).join(written, "id", "left").fillna({"upserted": False})
 
 
@@ -49,6 +51,13 @@ def index_prune_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_upkeep.prune(index, read_table(spark, data_dir, "chunk_log")).entries
 
 
+def index_remove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the entries of the documents that were withdrawn for good, and list them."""
+    index = copied_collection(spark, data_dir, index=True).index
+    log, notices = (read_table(spark, data_dir, name) for name in ("chunk_log", "withdrawals"))
+    return index_upkeep.remove_documents(index, log, notices).entries
+
+
 def restore_index_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new index from the undamaged lines of exported snapshots."""
     index, lines = new_collection(spark).index, read_spread(spark, data_dir, "snapshot_lines")

@@ -1,6 +1,14 @@
 """DuckDB SQL for the results of ``queries.index``."""
 
-from passagework.queries.shared_sql import ENTRY_COLUMNS, FLAT_INDEX, FLAT_LOG, newest, usable
+from passagework.queries.shared_sql import (
+    ENTRY_COLUMNS,
+    FLAT_INDEX,
+    FLAT_LOG,
+    WITHDRAWN,
+    newest,
+    usable,
+    with_document,
+)
 
 INDEXABLE = f"id IS NOT NULL AND {usable('embeddings')}"
 
@@ -125,3 +133,12 @@ INDEXED_DOCUMENTS = f"""
            ) AS odd_vectors
     FROM {FLAT_INDEX} GROUP BY source
 """
+
+WITHDRAWN_ENTRIES = f"""
+    SELECT id, document AS source, withdrawn_at
+    FROM {with_document(FLAT_INDEX)} JOIN {WITHDRAWN} w USING (document)
+    WHERE NOT EXISTS (
+        FROM {with_document(FLAT_LOG)} l
+        WHERE l.document = w.document AND l.processed_at > w.withdrawn_at
+    )
+"""

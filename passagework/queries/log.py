@@ -1,14 +1,22 @@
 """Storing, maintaining and reporting on the chunk log."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passagework import schemas
 from passagework.operators import history, load_reports
 from passagework.operators.records import flatten, newest_per_id
-from passagework.plans import log_upkeep
-from passagework.queries.inputs import DIMENSION, copied_collection, new_location, new_table
+from passagework.plans import log_upkeep, publishing
+from passagework.queries.inputs import (
+    DIMENSION,
+    RUN_TIME,
+    copied_collection,
+    current_model,
+    new_location,
+    new_table,
+)
 from passagework.sources.collection import ChunkLog, SnapshotExport
 from passagework.sources.tables import read_table
 
@@ -59,6 +67,40 @@ def log_repair_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_upkeep.repair_days(copied_collection(spark, data_dir, log=True).log)
 
 
+def log_erase_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the withdrawn documents from log and snapshot; count what goes and stays of each."""
+    collection = copied_collection(spark, data_dir, log=True)
+    notices = read_table(spark, data_dir, "withdrawals")
+    return log_upkeep.erase_documents(collection.log, collection.snapshot, notices)
+
+
+def publish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish twice, then count by day what a plain reader finds at the three addresses."""
+    root, model = new_location(spark, "published"), current_model(spark, data_dir)
+    tables = ("chunk_log", "questions", "vector_index")
+    records, questions, index = (read_table(spark, data_dir, name) for name in tables)
+    early = F.coalesce(F.col("processed_at") < START_OF_MARCH, F.lit(False))
+    publication = publishing.Publication(spark, root)
+    for chosen, time in ((early, RUN_TIME - timedelta(days=1)), (~early, RUN_TIME)):
+        publication.publish_records(records.where(chosen))
+        publication.publish_answers(questions, index, model, time)
+
+    def found(output: str, rows: DataFrame, day: Column, text: str) -> DataFrame:
+        return rows.groupBy(F.lit(output).alias("output"), day.alias("processed_dt")).agg(
+            F.count("*").alias("records"),
+            F.sum(F.coalesce(F.length(text), F.lit(0))).alias("characters"),
+        )
+
+    log = spark.read.schema(schemas.LOG).parquet(f"{root}/{publishing.LOG_FOLDER}")
+    snapshot = spark.read.json(f"{root}/{publishing.SNAPSHOT_FOLDER}", schemas.SNAPSHOT)
+    answers = spark.read.json(f"{root}/{publishing.ANSWERS_FILE}", schemas.ANSWERS)
+    return (
+        found("log", log, F.col("processed_dt"), "chunk")
+        .union(found("snapshot", snapshot, F.col("processed_dt"), "chunk"))
+        .union(found("answers", answers, F.substring_index("processed_at", "T", 1), "query"))
+    )
+
+
 def chunk_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that each chunk id has had, and when."""
     return history.text_versions(read_table(spark, data_dir, "chunk_log"))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``queries.log``."""
 
-from passagework.queries.shared_sql import FLAT_LOG, newest, usable, utc
+from passagework.queries.shared_sql import FLAT_LOG, WITHDRAWN, newest, usable, utc, with_document
 
 _MARCH = "TIMESTAMPTZ '2025-03-01 00:00:00+00'"
 
@@ -94,3 +94,23 @@ DAILY_LOADS = f"""
         WHERE processed_dt IS NOT NULL GROUP BY processed_dt
     )
 """
+
+ERASED_DOCUMENTS = f"""
+    SELECT w.document AS source, withdrawn_at,
+           count(l.document) - count(*) FILTER (processed_at > withdrawn_at) AS erased_rows,
+           count(*) FILTER (processed_at > withdrawn_at) AS kept_rows,
+           count(DISTINCT id) FILTER (processed_at > withdrawn_at) AS kept_ids
+    FROM {WITHDRAWN} w LEFT JOIN {with_document(FLAT_LOG)} l ON w.document = l.document
+    GROUP BY ALL
+"""
+
+PUBLISHED_BY_DAY = f"""
+    SELECT output, processed_dt, count(*) AS records,
+           sum(coalesce(length(chunk), 0))::BIGINT AS characters
+    FROM (
+        SELECT 'log' AS output, processed_dt, chunk FROM ({STORED_LOG})
+        UNION ALL SELECT 'snapshot', processed_dt, chunk FROM {newest(log=f"({STORED_LOG})")}
+        UNION ALL SELECT 'answers', '2025-04-01', query FROM questions
+    )
+    GROUP BY ALL
+"""

@@ -12,6 +12,17 @@ FLAT_LOG = """(
 
 FLAT_INDEX = "(SELECT id, chunk, unnest(metadata), embeddings FROM vector_index)"
 
+WITHDRAWN = """(
+    SELECT string_split(path, '/')[-1] AS document, max(withdrawn_at) AS withdrawn_at
+    FROM withdrawals WHERE document <> '' GROUP BY ALL
+)"""
+
+
+def with_document(rows: str) -> str:
+    parts = "string_split(reverse(id), reverse('_chunk_'))"
+    in_id = f"left(id, -length({parts}[1]) - length('_chunk_'))"
+    return f"(SELECT *, coalesce(source, {in_id}) AS document FROM {rows})"
+
 
 def stripped(text: str) -> str:
     return f"trim({text}, {_WHITE_SPACE})"

@@ -27,6 +27,7 @@ _METADATA = pa.struct(
 _TYPES = {
     **dict.fromkeys(["embeddings", "query_embedding", "vector_v1", "vector_v2"], _VECTOR),
     **dict.fromkeys(["processed_at", "modified_at", "requested_at", "asked_at"], _TIME),
+    "withdrawn_at": _TIME,
     "metadata": _METADATA,
 }
 
@@ -70,8 +71,16 @@ class _Tables(random.Random):
             "documents": [{"doc_id": n - 1, "text": text} for n, text in enumerate(texts)],
             "benchmark": [{"item_id": n, "text": text} for n, text in enumerate(questions)],
             "pages": [{"page_id": n, "html": html} for n, html in enumerate(pages)],
+            "withdrawals": self.with_repeats(self.withdrawals()),
         }
 
+    def withdrawals(self) -> list[dict]:
+        paths = [*(f"s3://b/{name}" for name in SOURCES), SOURCES[0], "s3://b/", "", None]
+        return [
+            {"withdrawal_id": n, "withdrawn_at": self.time() + timedelta(n % 2 * 60), "path": path}
+            for n, path in enumerate(paths)
+        ]
+
     def vector(self, dimension: int = 64) -> list[float]:
         values = [self.gauss(0, 1) for _ in range(dimension)]
         return [round(value / math.hypot(*values), 4) for value in values]

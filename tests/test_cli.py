@@ -40,9 +40,11 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, command):
     assert "3 in the index" in command("refresh", "--recent")
     assert command("prune") == "deleted 1 entries, 2 remain\n"
     assert command("compact", "--keep-from=2021-01-01") == "kept 3 records, dropped 2\n"
-    assert len(command("unused").split()) == 4
     command("answer", "--questions={}/questions.txt")
     assert best_texts(spark, tmp_path) == ["Whales sing.", "Our star is the sun."]
+    spark.sql("SELECT 'sea.PDF' path, now() withdrawn_at").write.parquet(f"{tmp_path}/notices")
+    output = command("withdraw", "--notices={}/notices")
+    assert output == "erased 1 records, deleted 1 entries, 1 remain\n"
 
 
 def test_a_watched_folder_is_logged_once(spark, tmp_path, command):

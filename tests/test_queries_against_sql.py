@@ -31,7 +31,6 @@ STATEMENTS = {
     documents.label_coverage: documents_sql.TEXT_BY_LABEL,
     documents.chunk_size_sweep: documents_sql.CHUNKS_BY_SETTING,
     embeddings.embed_questions: embeddings_sql.QUESTION_VECTORS,
-    embeddings.embed_with_neural_model: embeddings_sql.CHUNK_VECTORS,
     embeddings.embed_changed_chunks: embeddings_sql.NEW_OR_REUSED_VECTORS,
     embeddings.reembed_index: embeddings_sql.REEMBEDDED_INDEX,
     embeddings.model_change_overlap: embeddings_sql.HIT_OVERLAP,
@@ -41,6 +40,8 @@ STATEMENTS = {
     log.log_validate: log_sql.BROKEN_RULES,
     log.log_compact: log_sql.COMPACTED_LOG,
     log.log_repair_days: log_sql.MOVES_BY_DAY,
+    log.log_erase_documents: log_sql.ERASED_DOCUMENTS,
+    log.publish_outputs: log_sql.PUBLISHED_BY_DAY,
     log.chunk_versions: log_sql.TEXT_VERSIONS,
     log.snapshot_diff: log_sql.CHANGES_SINCE_MARCH,
     log.daily_load_report: log_sql.DAILY_LOADS,
@@ -48,6 +49,7 @@ STATEMENTS = {
     index.refresh_index_incremental: index_sql.RECENTLY_REFRESHED_INDEX,
     index.index_rebuild_as_of: index_sql.INDEX_BEFORE_BACKFILL,
     index.index_prune_stale: index_sql.STALE_ENTRIES,
+    index.index_remove_documents: index_sql.WITHDRAWN_ENTRIES,
     index.restore_index_from_snapshot: index_sql.RESTORED_INDEX,
     index.index_upsert_counts: index_sql.REFRESH_COUNTS,
     index.index_log_reconcile: index_sql.DISAGREEMENTS,
