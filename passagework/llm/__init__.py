@@ -2,5 +2,6 @@
 
 They take DataFrames with an integer ``doc_id`` and a ``text``, unless they say otherwise. Other
 columns are passed through or ignored, and one that has the name of a result column is replaced by
-it. An empty table gives an empty result with the usual columns.
+it. An empty table gives an empty result with the usual columns. Texts of any length are read whole,
+and bytes in them that are not UTF-8 are read as U+FFFD.
 """

@@ -57,9 +57,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def text_column() -> Column:
-    """The column ``text`` as a string, even in a table where it is all null and has no type."""
-    return F.col("text").cast("string")
+def text_column(name: str = "text") -> Column:
+    """A column as valid UTF-8, even if it has stray bytes, or is all null and has no type."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
 
 
 def document_key() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.llm.article_slots import article_slots
-from passagework.llm.frames import sliced_udf
+from passagework.llm.frames import sliced_udf, text_column
 from passagework.llm.page_streams import Page, Shape, read_page
 from passagework.llm.wrappers import Evidence, Node
 from passagework.operators.skew import spare_name
@@ -38,7 +38,7 @@ def infer_wrappers(pages: DataFrame, shapes_per_wrapper: int = 256) -> DataFrame
     ``wrapper`` shows the inferred expression, on the first of the shapes that it covers. A host
     with more than ``shapes_per_wrapper`` shapes has them dealt to several wrappers by a hash.
     """
-    measured = sliced_udf(_measure, _MEASURES).asNondeterministic()(F.col("html").cast("string"))
+    measured = sliced_udf(_measure, _MEASURES).asNondeterministic()(text_column("html"))
     by_page = pages.select(host_of(F.col("url")).alias("host"), measured.alias("page"))
     slots = by_page.select("host", "page", F.posexplode("page.slots").alias("number", "slot"))
     by_slot = slots.groupBy("host", "page.shape_key", "number").agg(
@@ -73,7 +73,7 @@ def extract_main_text(pages: DataFrame, shapes_per_wrapper: int = 256) -> DataFr
     rules = infer_wrappers(pages, shapes_per_wrapper).select(
         F.struct("host", "shape_key").alias(key), F.col("in_article").alias(rule)
     )
-    content = sliced_udf(_content, _CONTENT).asNondeterministic()(F.col("html").cast("string"))
+    content = sliced_udf(_content, _CONTENT).asNondeterministic()(text_column("html"))
     template = F.struct(host_of(F.col("url")).alias("host"), F.col(f"{page}.shape_key"))
     matched = pages.withColumn(page, content).withColumn(key, template).join(rules, key, "left")
     article = F.filter(f"{page}.blocks", lambda block: F.get(rule, block["slot"]))
