@@ -85,7 +85,8 @@ def _is_furniture(region: _Region, page_mass: float) -> bool:
     if region.tag != "form" and _FURNITURE_NAMES.isdisjoint(region.names):
         return False
     # Some sites wrap everything in a form, or in an element with a name like "has-sidebar".
-    needed = page_mass * (_SHARE_WITH_HEADLINE if "h1" in region.tags else _NEARLY_ALL)
+    without_headline = _MOST if "article" in region.tags else _NEARLY_ALL
+    needed = page_mass * (_SHARE_WITH_HEADLINE if "h1" in region.tags else without_headline)
     holds_the_text = "p" in region.tags and len(region.slots) > 1 and region.mass > needed
     return not ("main" in region.tags or {"article", "h1"} <= region.tags or holds_the_text)
 
@@ -110,6 +111,8 @@ def _container(region: _Region) -> _Region:
 
 
 def _is_insert(region: _Region, article_pages: int) -> bool:
+    if "h1" in region.tags:
+        return False
     seen = [evidence for _, evidence in region.slots]
     if region.tag in _PROSE_TAGS | _TABLE_TAGS and not region.names:
         only_links = all(one.characters == one.link_characters for one in seen)
