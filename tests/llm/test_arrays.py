@@ -10,7 +10,8 @@ from passagework.llm.statistics import line_counts, repeated_words, word_chars
 from tests.llm.corpora import shingles, windows, words
 
 PIECES = ["a", "A", "b", "É", "é", "😀", "\0", "longerthaneight", " ", " ", "\n", "\t", "\xa0"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), max_size=8)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
+TEXTS = st.lists(st.none() | TEXT, max_size=8)
 
 
 def in_the_middle(texts: list) -> pa.Array:
@@ -47,7 +48,8 @@ def test_counts_within_texts(texts):
     for text, counts in zip(texts, found, strict=True):
         lines = [line for line in (text or "").split("\n") if words(line)]
         pairs = windows(words(text), 2)
-        covered = {n + step for n, one in enumerate(pairs) for step in (0, 1) if Counter(pairs)[one] > 1}
+        starts = [start for start, pair in enumerate(pairs) if Counter(pairs)[pair] > 1]
+        covered = {start + step for start in starts for step in (0, 1)}
         repeats = len(lines) - len(set(lines))
         assert counts == (len("".join(words(text))), len(lines), repeats, len(covered))
 

@@ -98,7 +98,8 @@ def test_pairs_of_features_explain_what_single_ones_cannot():
     def accuracy(model) -> float:
         return np.mean((model.probabilities(values[4000:]) > 0.5) == labels[4000:])
 
-    alone, paired = (fit_additive_model(values[:4000], labels[:4000], Boosting(pairs=n)) for n in (0, 1))
+    seen = values[:4000], labels[:4000]
+    alone, paired = (fit_additive_model(*seen, Boosting(pairs=count)) for count in (0, 1))
     assert paired.terms[-1].features == (1, 3)
     assert accuracy(alone) < 0.6 and accuracy(paired) > 0.95
 

@@ -48,7 +48,8 @@ def test_the_sample_documents_are_judged_as_by_brute_force(spark, sample_dir):
 
 
 def test_lines_are_frequent_by_host_and_by_distinct_documents():
-    pages = [(n, f"Page {n * 7}\n{prose(n, 30)}\n\n{'HOME  ' if n % 2 else 'home'}") for n in range(4)]
+    menus = ["home", "HOME  "] * 2
+    pages = [(n, f"Page {n * 7}\n{prose(n, 30)}\n\n{menu}") for n, menu in enumerate(menus)]
     rows = [(*page, None, None) for page in pages] + [(*pages[0], None, "elsewhere")]
     rows += [(None, "home\nHome\nlittle else"), (7, None), (8, ""), (9, "home\n" + "long " * 10**5)]
     rows += [(6, prose("copied", 30))] * 9
@@ -66,7 +67,8 @@ def test_lines_are_frequent_by_host_and_by_distinct_documents():
 
 
 def test_a_line_must_exceed_the_share_too():
-    given = numbered([f"{prose(n, 5)}\n{'half' if n % 2 else prose(-n, 1)}\nall" for n in range(10)])
+    texts = [f"{prose(n, 5)}\n{'half' if n % 2 else prose(-n, 1)}\nall" for n in range(10)]
+    given = numbered(texts)
     found = remove_frequent_lines(given, LineLimits(max_share=0.5))
     assert tuples(found, "removed_lines") == [(1,)] * 10
 

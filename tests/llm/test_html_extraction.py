@@ -18,7 +18,8 @@ PAGES = "page_id bigint, url string, html string"
 TEMPLATES = {
     "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article>{article}
         <div class="share-bar">Share</div><section id="comments">{comments}</section></article>
-        <aside><p>{aside}</p></aside></main><form><label>Mail</label></form><footer>{ad}</footer>""",
+        <aside><p>{aside}</p></aside></main><form><label>Mail</label></form>
+        <footer>{ad}</footer>""",
     "named": """<div class="cookieNotice">{fixed}</div><div class="page has-sidebar">{menu}
         <div class="story">{article}<div class="ad-slot">{ad}</div></div>
         <div class="sidebar"><p>{aside}</p></div></div><div class="comments">{comments}</div>""",
@@ -60,7 +61,7 @@ def test_each_host_gets_a_wrapper_for_its_template(spark, shapes_per_wrapper):
     pages = [(name, *made_up_page(name, number)) for name in TEMPLATES for number in range(32)]
     rows = [(n, f"https://{name}.example/{n}", page) for n, (name, page, _) in enumerate(pages)]
     found = tuples(extract_main_text(frame(PAGES, rows), shapes_per_wrapper), "page_id", "text")
-    assert {name for (name, _, text), row in zip(pages, found, strict=True) if row[1] != text} == set()
+    assert found == [(number, text) for number, (_, _, text) in enumerate(pages)]
 
 
 def test_mismatches_become_slots_options_and_repeats(spark):
@@ -69,7 +70,8 @@ def test_mismatches_become_slots_options_and_repeats(spark):
         "<h1>Books</h1><aside>New</aside><h2>B</h2><address>y</address><h2>C</h2>"
         "<address>z</address><footer>2</footer>",
     ]
-    pages = frame(PAGES, [(0, "HTTP://Shop.example:80/a", bodies[0]), (1, "shop.example", bodies[1])])
+    urls = "HTTP://Shop.example:80/a", "shop.example"
+    pages = frame(PAGES, list(zip((0, 1), urls, bodies)))
     assert tuples(infer_wrappers(pages).dropna(), "host", "wrapper") == [
         (
             "shop.example",

@@ -16,7 +16,7 @@ def targets_by_resharing(sizes: dict, total: float) -> dict:
     weights, targets = dict(zip(sources, cycle([5, 2, 1]))), {}
     while True:
         left = total * sum(sizes.values()) - sum(targets.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {source: left * own / sum(weights.values()) for source, own in weights.items()}
         full = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not full:
             return targets | shares
@@ -30,7 +30,8 @@ def test_the_excess_of_full_sources_is_shared_again(total):
     sizes = {None: 70, "": 10, "B": 1000, "a": 300, "b": 0, "￿": 300, "😀": 300, "z": 45}
     given = frame("source string, source_size bigint", list(sizes.items()))
     found = source_targets(given, cyclic_weights(5, 2, 1), total, max_rate=2)
-    assert dict(tuples(found, "source", "target")) == pytest.approx(targets_by_resharing(sizes, total))
+    expected = targets_by_resharing(sizes, total)
+    assert dict(tuples(found, "source", "target")) == pytest.approx(expected)
 
 
 def test_the_sample_documents_come_near_their_targets(spark, sample_dir):

@@ -75,7 +75,8 @@ def test_the_union_sketch_estimates_the_similarity():
 
 def test_components_of_chains_hubs_and_loops(spark):
     order = random.Random(1).sample(range(100), 100)
-    links = [*zip(order, order[1:]), *((500, spoke) for spoke in range(200, 300)), (7, 7), (900, 900)]
+    hub = [(500, spoke) for spoke in range(200, 300)]
+    links = [*zip(order, order[1:]), *hub, (7, 7), (900, 900)]
     roots = smallest_reachable({node for link in links for node in link}, links)
     with Scratch(spark) as scratch:
         found = tuples(connected_components(frame("one bigint, other bigint", links * 2), scratch))

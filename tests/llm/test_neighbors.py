@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from passagework.llm import queries
 from passagework.llm.neighbors import TreeIndex, TreeLayout

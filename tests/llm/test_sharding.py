@@ -30,7 +30,8 @@ def assert_gapless(rows: list[dict]) -> None:
 def test_a_new_shard_takes_its_share_and_nothing_else_moves(shards):
     keys = np.random.default_rng(0).integers(-(2**63), 2**63, 50_000)
     before, after = jump_hash(keys, shards), jump_hash(keys, shards + 1)
-    assert list(before[:300]) == [published_jump_hash(int(key) % 2**64, shards) for key in keys[:300]]
+    expected = [published_jump_hash(int(key) % 2**64, shards) for key in keys[:300]]
+    assert list(before[:300]) == expected
     assert set(after[before != after]) <= {shards}
     assert np.mean(before != after) == pytest.approx(1 / (shards + 1), abs=0.01)
 

@@ -65,7 +65,8 @@ def test_edited_paragraphs_and_pasted_passages_are_cut():
         for n, (start, end) in enumerate([(10, 40), (0, 60), (0, 49), (0, 50), (5, 70), (0, 70)])
     ]
     texts += ["\n".join(passage).upper(), "same " * 300, "same " * 49, "same " * 51, None, "", " "]
-    texts += [prose("long", 40_000), f"Again: {prose('long', 40_000)[9000:]}", f"{prose(0, 60)}\n" * 2]
+    long = prose("long", 40_000)
+    texts += [long, f"Again: {long[9000:]}", f"{prose(0, 60)}\n" * 2]
     found = remove_repeats(numbered(texts), Banding(tile_size=6))
     assert_cut_as_by_brute_force(dicts(found), dict(enumerate(texts)))
 

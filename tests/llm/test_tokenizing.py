@@ -28,7 +28,9 @@ def vocabulary() -> Vocabulary:
 def library_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_text().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -50,13 +52,14 @@ def test_the_sample_documents_have_the_right_digests(spark, sample_dir, library_
     expected = []
     for row in table(sample_dir, "documents"):
         ids = library_ids(row["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row["text"]))
+        written = " ".join(map(str, ids)), row["text"]
+        digests = (sha256(text.encode()).hexdigest() for text in written)
         expected.append((row["doc_id"], len(ids), *digests))
     assert tuples(queries.token_digests(spark, sample_dir)) == sorted(expected)
 
 
 @pytest.mark.parametrize("chunking", [Chunking(5, 5), Chunking(17, 14), Chunking(40, 30)])
-def test_chunks_are_stitched_exactly_wherever_they_are_cut(spark, vocabulary, library_ids, chunking):
+def test_chunks_are_stitched_exactly_wherever_cut(spark, vocabulary, library_ids, chunking):
     chance = random.Random(0)
     texts = ["".join(chance.choices(PIECES, k=chance.randrange(90))) for _ in range(1500)]
     texts += [f"{prose(0, 30)} {run * 200} {prose(1, 30)}" for run in ("a", " ", "'", "1", "'s")]
