@@ -20,7 +20,7 @@ from passagework.plans import answering, index_upkeep, ingest, log_upkeep, refre
 from passagework.plans.run import run
 from passagework.session import local_session, submitted_session
 from passagework.sources.collection import Collection, Locations
-from passagework.sources.files import read_folder, watch_folder
+from passagework.sources.files import watch_folder
 from passagework.sources.lines import read_questions
 from passagework.sources.scratch import Scratch, workspace
 from passagework.sources.stored import StoredTable
@@ -67,8 +67,7 @@ def _run(collection: Collection, options: Namespace) -> None:
 def _ingest(collection: Collection, options: Namespace) -> None:
     """Append the chunks of documents to the log."""
     spark = collection.spark
-    files, settings = read_folder(spark, options.documents), _settings(spark, options)
-    time = as_utc(options.time)
+    files, settings, time = options.documents, _settings(spark, options), as_utc(options.time)
     with Scratch(spark) as scratch:
         if options.changed_only:
             report = ingest.load_changed_files(files, collection, settings, scratch, time)

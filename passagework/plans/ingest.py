@@ -1,8 +1,8 @@
 """Jobs that turn documents into embedded chunk records and append them to the log.
 
-Each job parses and embeds once, into a table of *outcomes* in the caller's scratch folder: a row
-for each chunk, and a row with a ``reason`` for each document that yields none. What a job returns
-reads from there, and so lasts as long as that folder does.
+Each job parses and embeds once. Its *outcomes* are a row for each chunk, and a row with a
+``reason`` for each document that yields none. What a job returns reads from the caller's scratch
+folder, and so lasts as long as that folder does.
 """
 
 from collections.abc import Mapping
@@ -22,7 +22,7 @@ from passagework.operators.extraction import DEFAULT_PARSERS, Parser
 from passagework.operators.records import INDEX_COLUMNS, LOG_COLUMNS, stamp
 from passagework.operators.skew import prefilter, salted_join
 from passagework.sources.collection import Collection
-from passagework.sources.files import read_folder
+from passagework.sources.files import read_folder, read_listed
 from passagework.sources.scratch import Scratch
 from passagework.sources.stored import Batch, StoredTable
 
@@ -66,26 +66,22 @@ def load_files(
     scratch: Scratch,
     time: datetime | Column | None = None,
     batch: Batch | None = None,
-    only: DataFrame | None = None,
+    with_vectors: bool = False,
 ) -> DataFrame:
     """Ingest a folder, or a table of ``(path, content)`` rows. Returns the records with paths.
 
-    Records are stamped with one ``time``, by default now, or with a column of the files. ``only``
-    may list the ``path`` of the files to take.
+    Records are stamped with one ``time``, by default now, or with a column of the files. Their
+    vectors go straight to the log; returning them too, ``with_vectors``, costs a second copy.
     """
     if isinstance(files, str):
         files = read_folder(collection.spark, files, settings.parsers)
     one_day = not isinstance(time, Column)
-    stamped = stamp(files, F.lit(as_utc(time)) if one_day else time)
-    wanted = stamped.select("path", "content", "processed_at", "processed_dt")
-    if only is None:
-        bodies = _bodies(wanted, settings, scratch)
-    else:
-        # The filter lets a few others through. They go after parsing, so no bytes are shuffled.
-        candidates = _bodies(prefilter(wanted, only, ["path"]), settings, scratch)
-        bodies = candidates.join(only.select("path"), "path", "left_semi")
-    outcomes = scratch.stage(_file_outcomes(bodies, collection, settings))
-    return _store(outcomes, collection, settings, batch, one_day)
+    bodies = _bodies(_stamped(files, time), settings, scratch)
+    if with_vectors:
+        outcomes = scratch.stage(_file_outcomes(bodies, collection, settings))
+        return _store(outcomes, collection, settings, batch, one_day)
+    outcomes = _file_outcomes(scratch.stage(bodies), collection, settings)
+    return _store(outcomes, collection, settings, batch, one_day).drop("embeddings")
 
 
 def load_items(
@@ -104,7 +100,7 @@ def load_items(
 
 
 def load_changed_files(
-    files: DataFrame,
+    files: DataFrame | str,
     collection: Collection,
     settings: IngestSettings,
     scratch: Scratch,
@@ -113,9 +109,12 @@ def load_changed_files(
 ) -> DataFrame:
     """Ingest the files whose name the log lacks, or whose ``modified_at`` is after its last load.
 
-    A filter keeps the others from being parsed. Returns ``(path, state, last_processed_at,
-    chunks)`` for every file, where ``state`` is "new", "modified" or "unchanged".
+    The others are not parsed or, in a folder, even opened. Returns ``(path, state,
+    last_processed_at, chunks)`` for every file; ``state`` is "new", "modified" or "unchanged".
     """
+    folder = files if isinstance(files, str) else None
+    if folder:
+        files = read_folder(collection.spark, folder, settings.parsers)
     last = F.col("last_processed_at")
     loads = collection.log.read().groupBy("metadata.source")
     last_loads = loads.agg(F.max("processed_at").alias("last_processed_at"))
@@ -124,8 +123,14 @@ def load_changed_files(
     judged = salted_join(names, last_loads, "source", "left", spread_by=["path"])
     states = scratch.stage(judged.select("path", state.otherwise("unchanged").alias("state"), last))
 
-    changed = states.where(F.col("state") != "unchanged")
-    records = load_files(files, collection, settings, scratch, time, batch, only=changed)
+    changed = states.where(F.col("state") != "unchanged").select("path")
+    chosen = read_listed(changed, folder) if folder else prefilter(files, changed, ["path"])
+    bodies = _bodies(_stamped(chosen, time), settings, scratch)
+    if not folder:
+        # The filter lets a few others through. They go after parsing, so no bytes are shuffled.
+        bodies = bodies.join(changed, "path", "left_semi")
+    outcomes = _file_outcomes(scratch.stage(bodies), collection, settings)
+    records = _store(outcomes, collection, settings, batch, one_day=True)
     counts = records.groupBy("path").agg(F.count("*").alias("chunks"))
     return states.join(counts, "path", "left").fillna(0, ["chunks"])
 
@@ -204,6 +209,11 @@ def refuse_rejects(rejects: DataFrame) -> None:
         raise RejectedDocuments(f"some documents yield no chunk, such as {examples}")
 
 
+def _stamped(files: DataFrame, time: datetime | Column | None) -> DataFrame:
+    stamped = stamp(files, time if isinstance(time, Column) else F.lit(as_utc(time)))
+    return stamped.select("path", "content", "processed_at", "processed_dt")
+
+
 def _bodies(files: DataFrame, settings: IngestSettings, scratch: Scratch) -> DataFrame:
     if not settings.line_readers:
         return chunking.read_bodies(files, settings.parsers)

@@ -29,18 +29,14 @@ from passagework.sources.tables import read_spread, read_table
 def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the embedded chunks of the raw files, and return them."""
     files = read_spread(spark, data_dir, "source_files")
-    settings = default_settings(spark, data_dir)
-    records = ingest.load_files(files, new_collection(spark), settings, Scratch(spark), RUN_TIME)
-    return flatten(records)
+    return _ingested(files, default_settings(spark, data_dir))
 
 
 def ingest_untagged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``ingest_files``, with the archive's untagged and scanned PDF files in the same run."""
     readers = scan_readers(read_table(spark, data_dir, "scan_glyphs"))
     settings = replace(default_settings(spark, data_dir), line_readers=readers)
-    files = all_files(spark, data_dir)
-    records = ingest.load_files(files, new_collection(spark), settings, Scratch(spark), RUN_TIME)
-    return flatten(records)
+    return _ingested(all_files(spark, data_dir), settings)
 
 
 def ingest_parsed_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +143,12 @@ def full_run_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(run_and_count(1)).union(run_and_count(2))
 
 
+def _ingested(files: DataFrame, settings: ingest.IngestSettings) -> DataFrame:
+    collection, scratch = new_collection(files.sparkSession), Scratch(files.sparkSession)
+    records = ingest.load_files(files, collection, settings, scratch, RUN_TIME, with_vectors=True)
+    return flatten(records)
+
+
 def _whole_job(data_dir: str, collection: Collection) -> partial:
     """The whole job on the raw files and the standing questions, waiting for its run time."""
     spark = collection.spark

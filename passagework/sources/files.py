@@ -56,6 +56,34 @@ def _scan(spark: SparkSession, reader, folder: str, extensions: Iterable[str]) -
     return visible.select("path", F.col("modificationTime").alias("modified_at"), "content")
 
 
+def read_listed(listing: DataFrame, folder: str) -> DataFrame:
+    """Add ``content`` to rows whose ``path`` came from ``read_folder``; null if the file has gone.
+
+    Spark's reader opens every file before a join can drop it. Here the executors open only these.
+    """
+    root = Folder(listing.sparkSession, folder).location
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = pyarrow.fs.FileSystem.from_uri(_for_arrow(root))
+        for batch in batches:
+            for row, path in enumerate(batch["path"].to_pylist()):
+                try:
+                    with system.open_input_file(base + path.removeprefix(root)) as file:
+                        content = file.read()
+                except FileNotFoundError:
+                    content = None
+                yield batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
+
+    # A listing is small for the work that it stands for, so is dealt out to all tasks.
+    tasks = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = f"{listing.schema.toNullable().toDDL()}, content binary"
+    return listing.repartition(tasks, "path").mapInArrow(read, schema)
+
+
+def _for_arrow(location: str) -> str:
+    return location.removeprefix("file:").replace("s3a://", "s3://", 1)
+
+
 def write_folder(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its relative ``path`` in a new folder; return how many.
 
@@ -64,7 +92,7 @@ def write_folder(files: DataFrame, folder: str) -> int:
     """
     root = Folder(files.sparkSession, folder)
     root.create()
-    location = root.location.removeprefix("file:").replace("s3a://", "s3://", 1)
+    location = _for_arrow(root.location)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = pyarrow.fs.FileSystem.from_uri(location)

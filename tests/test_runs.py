@@ -19,6 +19,7 @@ from passagework.plans import ingest
 from passagework.plans.refresh import RefreshCounts
 from passagework.plans.run import RunReport, run
 from passagework.queries import documents, embeddings_sql, index_sql, runs, search_sql, streams
+from passagework.sources.collection import Collection
 from passagework.sources.lines import list_questions
 from passagework.sources.scratch import Scratch
 from passagework.sources.stored import StoredTable
@@ -255,3 +256,18 @@ def test_the_bytes_of_chosen_files_are_never_shuffled(spark, files, collection,
     before_parsing = [plan.partition("MapInArrow")[2] for plan in plans if "MapInArrow" in plan]
     joins = [line for plan in before_parsing for line in plan.splitlines() if " Join " in line]
     assert len(joins) == 2 and all("strategy=broadcast" in join for join in joins)
+
+
+def test_the_unchanged_files_of_a_folder_are_not_opened(spark, collection, settings, tmp_path):
+    folder, changed = tmp_path / "in [1]", "b #1 ñ%20.txt"
+    folder.mkdir()
+    (folder / "a.txt").write_text("far too long")
+    (folder / changed).write_text("rain")
+    collection.log.append(frame(schemas.LOG, [record("a.txt", time=at(days=99_999))]))
+    session = spark.newSession()
+    # With this setting, Spark's reader fails on opening the unchanged file.
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 5)
+    reopened = Collection(session, collection.locations, 2)
+    report = ingest.load_changed_files(str(folder), reopened, settings, Scratch(session))
+    assert tuples(report, "state", "chunks") == [("new", 1), ("unchanged", 0)]
+    assert (f"{changed}_chunk_0", "rain") in tuples(collection.log.read(), "id", "chunk")
