@@ -29,11 +29,12 @@ PRUNING_FACTOR = 5.0
 
 
 def jump_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among 24 shards, and its shard once a 25th is appended."""
+    """Each document's place among 24 shards, and its shard among 25. A null text has no bytes."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
     measured = _table(spark, data_dir, "documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.length(content).cast("long") + 8).alias("size"),
+        F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
     sharded = assign_shards(stage(measured), SHARDS, tie_breakers=["text_crc32"])
