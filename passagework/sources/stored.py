@@ -23,6 +23,9 @@ from passagework.sources.scratch import Scratch
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTES = "_notes.json"
 
+# Formats in which a table is nothing but its files, so that they can be moved into place.
+FILE_FORMATS = ("parquet", "orc", "json", "avro")
+
 Change = Callable[[DataFrame], DataFrame]
 
 
@@ -56,6 +59,8 @@ class StoredTable:
         options: Mapping[str, str] | None = None,
         properties: Mapping[str, Any] | None = None,
     ):
+        if file_format not in FILE_FORMATS:
+            raise ValueError(f"the format must be one of {FILE_FORMATS}, not {file_format!r}")
         self.spark = spark
         self._root = Folder(spark, location)
         self.location = self._root.location
