@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of the input tables. All but the last return the columns of ``docs``, extra
-ones included, with their values intact. An empty table passes through every stage as empty.
+ones included, with their values intact. An empty table passes through every stage as empty. Texts
+of any length are read whole, and a null id counts as the largest. Repeated rows are treated alike,
+except that the second stage keeps just one of them.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
