@@ -27,6 +27,10 @@ SET = "struct<fingerprint: binary, shingles: array<bigint>>"
 # A set counts as one member of a tile for every so many shingles, which bounds a tile's bytes.
 _SHINGLES_PER_MEMBER = 8192
 
+# A crowd is first tried in parts of so many blocks of outsiders, then in ever larger parts, for as
+# long as there are enough parts to make that much cheaper than the whole.
+_FIRST_PART_BLOCKS, _PART_GROWTH, _LEAST_PARTS = 4, 8, 5
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -167,8 +171,7 @@ def _links(
         return _verify(tiles, sets, similarity)
     crowd = sets.join(groups.join(crowded, "leader", "left_semi"), "node", "left_semi")
     members = _around_leaders(scratch.stage(crowd), similarity, scratch)
-    tiles = tiles.unionByName(_outsider_tiles(members, similarity.tile_size, scratch))
-    return _verify(tiles, sets, similarity).union(members.where("joined").select("node", "leader"))
+    return _verify(tiles, sets, similarity).union(_crowd_links(members, sets, similarity, scratch))
 
 
 def _around_leaders(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -189,24 +192,64 @@ def _around_leaders(sets: DataFrame, similarity: Similarity, scratch: Scratch) -
     return scratch.stage(compared.select("leader", "node", "size", joined.alias("joined")))
 
 
-def _outsider_tiles(members: DataFrame, tile_size: int, scratch: Scratch) -> DataFrame:
-    """Cut each group into blocks of half a tile, and pair each block of outsiders with the rest."""
+def _crowd_links(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Let each outsider meet all members of its group, unless it joins the others before that.
+
+    Many outsiders are first tried within random parts of the group. A crowd that hangs together by
+    chains of links is thereby joined at a linear cost, and only what is left meets the whole group.
+    """
+    links, part_blocks = members.where("joined").select("node", "leader"), _FIRST_PART_BLOCKS
+    while True:
+        grids = scratch.stage(_grids(members, similarity.tile_size, part_blocks))
+        links = links.union(_verify(_outsider_tiles(members, grids), sets, similarity))
+        unfinished = grids.where(F.col("parts") > 1)
+        if unfinished.isEmpty():
+            return links
+        links = connected_components(links, scratch)
+        members = members.join(unfinished, "leader", "left_semi")
+        members = _join_largest_component(members, links, scratch)
+        part_blocks *= _PART_GROWTH
+
+
+def _grids(members: DataFrame, tile_size: int, part_blocks: int) -> DataFrame:
+    """For each group with outsiders: its ``parts``, and their blocks of half a tile each."""
 
     def blocks_of(chosen: Column) -> Column:
-        return F.ceil(2 * F.sum(F.when(chosen, _weight()).otherwise(0)) / tile_size)
+        return 2 * F.sum(F.when(chosen, _weight()).otherwise(0)) / tile_size
+
+    outer, inner = blocks_of(~F.col("joined")), blocks_of(F.col("joined"))
+    parts = F.when(outer >= _LEAST_PARTS * part_blocks, F.ceil(outer / part_blocks)).otherwise(1)
+    grids = members.groupBy("leader").agg(
+        parts.alias("parts"),
+        F.ceil(outer / parts).alias("outer"),
+        F.greatest(F.ceil(inner / parts), F.lit(1)).alias("inner"),
+    )
+    return grids.where(F.col("outer") > 0)
+
 
+def _outsider_tiles(members: DataFrame, grids: DataFrame) -> DataFrame:
+    """Pair each block of outsiders with every other block of its part."""
     joined, outer, inner = F.col("joined"), F.col("outer"), F.col("inner")
-    counts = members.groupBy("leader").agg(
-        blocks_of(~joined).alias("outer"), F.greatest(blocks_of(joined), F.lit(1)).alias("inner")
-    )
-    dealt = F.xxhash64("node")
+    dealt, blocks = F.xxhash64("node"), outer + inner
     block = F.when(joined, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer))
-    partners = F.sequence(F.lit(0), F.when(joined, outer).otherwise(outer + inner) - 1)
-    counted = members.join(scratch.stage(counts.where(outer > 0)), "leader")
-    paired = counted.select("*", block.alias("block"), F.explode(partners).alias("partner"))
-    tile = F.least("block", "partner") * (outer + inner) + F.greatest("block", "partner")
-    different = paired.where(F.col("block") != F.col("partner"))
-    return different.select("leader", tile.alias("tile"), "node", "joined")
+    partner = F.explode(F.sequence(F.lit(0), F.when(joined, outer).otherwise(blocks) - 1))
+    placed = members.join(grids, "leader").withColumn("block", block)
+    paired = placed.withColumn("partner", partner).where(F.col("block") != F.col("partner"))
+    part = F.pmod(F.xxhash64("node", "parts"), "parts")
+    tile = (part * blocks + F.least("block", "partner")) * blocks + F.greatest("block", "partner")
+    return paired.select("leader", tile.alias("tile"), "node", "joined")
+
+
+def _join_largest_component(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
+    """Mark as ``joined`` the members of each group's largest component."""
+    root = F.coalesce("root", "node").alias("root")
+    rooted = members.join(roots, "node", "left").select("leader", "node", "size", root)
+    by_group = rooted.groupBy("leader", "root").count().groupBy("leader")
+    largest = scratch.stage(by_group.agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
+    joined = (F.col("root") == F.col("largest")).alias("joined")
+    return scratch.stage(rooted.join(largest, "leader").select("leader", "node", "size", joined))
 
 
 def _verify(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

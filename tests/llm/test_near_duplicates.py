@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from passagework.llm import queries
+from passagework.llm import linking, queries
 from passagework.llm.components import connected_components
 from passagework.llm.near_duplicates import BottomK, drop_near_duplicates, near_duplicate_groups
 from passagework.sources.scratch import Scratch
@@ -50,6 +50,27 @@ def test_crowds_chains_and_borderline_pairs_lose_no_link():
     assert tuples(found) == expected_groups(dict(enumerate(texts)), "0.85")
 
 
+def test_a_crowd_without_a_centre_is_joined_without_meeting_all_pairs(monkeypatch):
+    compared, verify = [], linking._verify
+
+    def counting(tiles, *arguments):
+        compared.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    page, chance = prose("page", 200).split(), random.Random(0)
+
+    def with_two_edits(copy: int) -> str:
+        places = chance.sample(range(5, 195, 10), 2)
+        return " ".join(f"edit{copy}" if n in places else word for n, word in enumerate(page))
+
+    # Two copies are similar just if they are edited in a common place.
+    monkeypatch.setattr(linking, "_verify", counting)
+    texts = [*map(with_two_edits, range(3000)), edited(" ".join(page), 9, 0)]
+    found = near_duplicate_groups(numbered(texts), BottomK(threshold=0.85, tile_size=32))
+    assert tuples(found.groupBy("component_id").count()) == [(0, 3000), (3000, 1)]
+    assert sum(compared) < 3000 * 3000 / 16 / 8
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids():
     first, second, third = (prose(seed, 100) for seed in range(3))
     rows = [(4, first), (4, first), (4, first + " more"), (9, first), (None, first), (9, second)]
