@@ -1,11 +1,11 @@
 """Decide which slots of a wrapper hold the article, from what the host's pages had in them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 from passagework.llm.page_streams import TEXT, Shape
-from passagework.llm.wrappers import Evidence
+from passagework.llm.wrappers import Evidence, Node, tag_of
 
 # Elements that are never part of an article, and words in class names, ids and roles that mark one.
 _FURNITURE_TAGS = frozenset(
@@ -21,6 +21,7 @@ _FURNITURE_NAMES = frozenset(
 _PROSE_TAGS = frozenset(
     [TEXT, *"blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()]
 )
+_HEADLINE_TAGS = frozenset("h1 h2 h3".split())
 _TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 
 _PAGES_TO_PROVE_FIXED = 3
@@ -41,6 +42,8 @@ class _Region:
     def of(cls, shape: Shape, slots: Iterator[tuple[int, Evidence]]) -> "_Region":
         tag, *names = shape[0].split(".")
         inner = [cls.of(child, slots) for child in shape[1]]
+        if tag == "article":
+            inner = [part for child in inner for part in child.headline_if_header()]
         return cls(tag, names, inner, next(slots) if tag == TEXT else None)
 
     @cached_property
@@ -59,24 +62,55 @@ class _Region:
             for _, seen in self.slots
         )
 
-    def without(self, unwanted) -> "_Region":
+    def headline_if_header(self) -> list["_Region"]:
+        """An article's own header is furniture, but the headline in it is not."""
+        if self.tag != "header":
+            return [self]
+        return [child for child in self.children if child.tag == "h1"]
+
+    def without(self, unwanted: Callable[["_Region"], bool]) -> "_Region":
         inner = (child.without(unwanted) for child in self.children)
         kept = [child for child in inner if child.slots and not unwanted(child)]
         return _Region(self.tag, self.names, kept, self.slot)
 
 
-def article_slots(shape: Shape, evidence: list[Evidence]) -> list[bool]:
-    """For each slot of a shape, whether it belongs to the article.
+def listed_texts(wrapper: Node) -> set[Node]:
+    """The slots in repeated boxes without a headline, such as readers' comments.
 
-    What the markup declares to be furniture goes first. The article is the smallest remaining
-    element that has most of the text that varies from page to page. Inside it, only boxes of links
-    and boxes with the same text on every page are left out.
+    There are none if such boxes hold most of the host's text, as they then make up the article.
+    """
+    volumes = {True: {}, False: {}}
+
+    def visit(node: Node, listed: bool) -> None:
+        if seen := node.evidence:
+            volumes[listed][node] = (seen.characters - seen.link_characters) * seen.varies
+        for part in node.parts:
+            tags = set(map(tag_of, part.members))
+            inner = {tag_of(label) for member in part.members.values() for label in member.outline}
+            boxes = tags.isdisjoint(_PROSE_TAGS | _TABLE_TAGS) and inner.isdisjoint(_HEADLINE_TAGS)
+            for member in part.members.values():
+                tag, *names = member.label.split(".")
+                if tag not in _FURNITURE_TAGS and _FURNITURE_NAMES.isdisjoint(names):
+                    visit(member, listed or (part.repeated and boxes))
+
+    visit(wrapper, False)
+    listed, others = (sum(volumes[kind].values()) for kind in (True, False))
+    return set(volumes[True]) if listed < _MOST * (listed + others) else set()
+
+
+def article_slots(shape: Shape, texts: list[Node], listed: set[Node]) -> list[bool]:
+    """For each slot of a shape, given as its node in the wrapper, whether it is in the article.
+
+    The ``listed`` ones go first, and what the markup declares to be furniture. The article is the
+    smallest remaining element that has most of the text that varies from page to page. Inside it,
+    only boxes of links and boxes with the same text on every page are left out.
     """
-    page = _Region.of(shape, enumerate(evidence))
+    page = _Region.of(shape, enumerate(text.evidence for text in texts))
+    page = page.without(lambda region: bool(region.slot) and texts[region.slot[0]] in listed)
     article = _container(page.without(lambda region: _is_furniture(region, page.mass)))
     pages = max((seen.pages for _, seen in article.slots if seen.varies), default=0)
     chosen = dict(article.without(lambda region: _is_insert(region, pages)).slots)
-    return [slot in chosen for slot in range(len(evidence))]
+    return [slot in chosen for slot in range(len(texts))]
 
 
 def _is_furniture(region: _Region, page_mass: float) -> bool:
@@ -117,5 +151,6 @@ def _is_insert(region: _Region, article_pages: int) -> bool:
     if region.tag in _PROSE_TAGS | _TABLE_TAGS and not region.names:
         only_links = all(one.characters == one.link_characters for one in seen)
         return region.tag in ("ul", "ol") and only_links
-    fixed = all(not one.varies and one.pages >= _PAGES_TO_PROVE_FIXED for one in seen)
+    proof = min(_PAGES_TO_PROVE_FIXED, article_pages)
+    fixed = all(not one.varies and one.pages >= proof for one in seen)
     return all(one.mostly_links for one in seen) or (fixed and article_pages > 0)

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagework.llm.article_slots import article_slots
+from passagework.llm.article_slots import article_slots, listed_texts
 from passagework.llm.frames import sliced_udf, text_column
-from passagework.llm.page_streams import Page, Shape, read_page
+from passagework.llm.page_streams import Page, read_page
 from passagework.llm.wrappers import Evidence, Node
 from passagework.operators.skew import spare_name
 from passagework.sources.scratch import Scratch, stage
@@ -109,7 +109,7 @@ def _content(htmls: pa.Array) -> pa.StructArray:
 def _infer(shapes: pa.Table) -> pa.Table:
     """Align one wrapper's shapes, the most common first, and give each its article's slots."""
     rows = sorted(shapes.to_pylist(), key=lambda row: (-row["slots"][0]["pages"], row["shape"]))
-    wrapper, samples = None, list[tuple[Shape, list[Node]]]()
+    wrapper, samples = None, []
     for row in rows:
         shape, texts = json.loads(row["shape"]), []
         sample = Node.of(shape, (Evidence(**slot) for slot in row["slots"]), texts)
@@ -118,8 +118,9 @@ def _infer(shapes: pa.Table) -> pa.Table:
             wrapper.absorb(sample)
         else:
             wrapper = sample
+    listed = listed_texts(wrapper)
     chosen = [
-        article_slots(shape, [text.in_wrapper().evidence for text in texts])
+        article_slots(shape, [text.in_wrapper() for text in texts], listed)
         for shape, texts in samples
     ]
     return pa.table(

@@ -41,6 +41,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAMING = re.compile(r"class|id|role|hidden|style", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A character reference far beyond Unicode, which Python would refuse to convert.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Deeper elements still separate blocks, but their text counts as that of the element at this depth.
@@ -88,7 +90,7 @@ class _Reader:
         self.parts, self.linked, self.in_link = [], 0, False
 
     def text(self, text: str) -> None:
-        self.parts.append(unescape(text))
+        self.parts.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text)
         if self.in_link:
             self.linked += len(self.parts[-1].strip())
 

@@ -27,6 +27,8 @@ TEMPLATES = {
         <div><p>{fixed}</p><p>{fixed} {fixed}</p></div><div>© {ad}</div>""",
     "cryptic": """<div class="x1">{menu}</div><div class="qa">{article}</div>
         <div class="zz"><h3>Readers</h3>{comments}</div><div class="k">{fixed}</div>""",
+    "threaded": """{menu}<div class="m">{article}<div class="r"><h4>Talk</h4>{comments}</div>""",
+    "boxed": """<div>{menu}</div><div class="m">{boxes}</div><div class="k">{ad}</div>""",
     "tabular": """<form><table><tr><td>{menu}<td>{article}<td>{ad}<tr><td>{fixed}</table></form>""",
 }
 
@@ -38,6 +40,7 @@ def made_up_page(template: str, number: int) -> tuple[str, str]:
     comments = (f"<div><b>Ann</b><p>{prose((number, -n), 25)}</p></div>" for n in range(number % 4))
     page = TEMPLATES[template].format(
         article="".join(f"<{tag}>{block}</{tag}>\n" for tag, block in zip(tags, blocks)),
+        boxes="".join(f"<div>{block}</div>" for block in blocks),
         menu="<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a>' for n in range(5)) + "</ul>",
         comments="".join(comments),
         aside=prose((number, "aside"), 30),
@@ -90,6 +93,8 @@ def test_odd_pages_are_read_as_far_as_they_go(spark):
         ("just  text, 1 < 2", "just text, 1 < 2"),
         ("<p>a<b>b</b> &amp;lt; &#233;<br>c<script>'</p>'</script><!-- <p>no -->", "ab &lt; é c"),
         ("<P title='>'>shown<span hidden>no<span>ne</span>!</span><p>cut <a href=", "shown cut"),
+        ("<article><header><h1>Title</h1>By Ann</header><p>Body</article>", "Title Body"),
+        (f"<p>&#{'9' * 5000};&#xD800;", "\ufffd\ufffd"),
         ("<div>" * 5000 + "deep</p>er", "deep er"),
         (f"<article>{'<h2>x</h2><p>y</p>' * 3000}</article>", " ".join("xy" * 3000)),
         *[(f"<div class=ad>Buy</div><article><p>{long}</article>", long)] * 4,
