@@ -3,8 +3,8 @@
 Pairs are never written out. Equal sets become one node. Lists that have the same leading node are
 united into a group, each group is verified inside a task, and only links that join two components
 leave it. A crowded group, such as countless edits of one page, loses no link either: its members
-are listed again under their rarest shingles, those similar to a central leader are linked to it,
-and just the remaining outsiders meet the other members, in tiles of a bounded size.
+are listed again under the rarest of their edits, those similar to a central leader are linked to
+it, and just the remaining outsiders meet the other members, in tiles of a bounded size.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -125,25 +125,27 @@ def shared_values(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return narrowed(entries, shared, "value").join(shared, "value")
 
 
-def rarest_values(nodes: DataFrame, least_overlap: Column, scratch: Scratch) -> DataFrame:
+def rarest_values(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """List each node under so few of its rarest ``values`` that it just misses no partner.
 
-    Two nodes with ``least_overlap`` values in common both have the rarest of those among their
+    Two nodes that have their ``needed`` values in common both have the rarest of those among their
     entries (prefix filtering; Chaudhuri et al., 2006). Boilerplate therefore makes no long lists,
     and a node with too many values of its own is not listed at all. ``remaining`` counts the
-    node's values from the listed one on, and ``centrality`` is how widely they are held.
+    node's values from the listed one on; ``all_holders`` and ``most_holders`` sum up their lists.
     """
-    shared = shared_values(nodes.withColumn("needed", least_overlap), scratch)
-    by_node = shared.groupBy("node", "size", "needed").agg(
+    carried = nodes.drop("values").columns
+    by_node = shared_values(nodes, scratch).groupBy(carried)
+    ordered = by_node.agg(
         F.sort_array(F.collect_list(F.struct("holders", "value")))["value"].alias("values"),
-        (F.sum("holders") / F.col("size")).alias("centrality"),
         F.count("*").alias("shared"),
+        F.sum("holders").alias("all_holders"),
+        F.max("holders").alias("most_holders"),
     )
     listed = (F.col("shared") - F.col("needed") + 1).cast("int")
     prefix = F.posexplode(F.slice("values", 1, listed)).alias("place", "value")
-    entries = by_node.where(listed > 0).select("node", "size", "centrality", "shared", prefix)
+    entries = ordered.where(listed > 0).select("*", prefix)
     remaining = (F.col("shared") - F.col("place")).alias("remaining")
-    return entries.select("value", "node", "size", "centrality", remaining)
+    return entries.select(*carried, "value", remaining, "all_holders", "most_holders")
 
 
 def _with_leaders(entries: DataFrame, leader: Column, scratch: Scratch) -> DataFrame:
@@ -169,24 +171,51 @@ def _links(
     )
     if crowded.isEmpty():
         return _verify(tiles, sets, similarity)
-    crowd = sets.join(groups.join(crowded, "leader", "left_semi"), "node", "left_semi")
-    members = _around_leaders(scratch.stage(crowd), similarity, scratch)
+    crowds = groups.join(crowded, "leader", "left_semi")
+    members = _around_leaders(crowds, sets, similarity, scratch)
     return _verify(tiles, sets, similarity).union(_crowd_links(members, sets, similarity, scratch))
 
 
-def _around_leaders(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Group sets so that every similar pair shares a group; ``joined`` ones are like its leader."""
-    size = F.size("shingles").cast("long").alias("size")
-    nodes = sets.select("node", size, F.col("shingles").alias("values"))
-    entries = rarest_values(nodes, similarity.least_overlap(F.col("size")), scratch)
+def _with_both_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    return members.join(sets, "node").join(sets.toDF("leader", "leader_shingles"), "leader")
+
+
+def _rarest_edits(
+    crowds: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """``rarest_values`` of the full sets within each crowd.
+
+    All shingles that a member shares with the crowd's leader travel as one value, the commonest of
+    the crowd. So a crowd of near copies costs as much as their edits, not as much as their text.
+    """
+    edits = F.array_except("shingles", "leader_shingles").alias("edits")
+    edited = scratch.stage(_with_both_sets(crowds, sets).select("leader", "node", "size", edits))
+    in_crowd = F.transform("edits", lambda shingle: F.xxhash64("leader", shingle))
+    unlisted = F.col("size") - F.size("edits") - 1
+    nodes = edited.select(
+        *("leader", "node", "size"),
+        unlisted.alias("unlisted"),
+        (similarity.least_overlap(F.col("size")) - unlisted).alias("needed"),
+        F.array_append(in_crowd, F.xxhash64("leader")).alias("values"),
+    )
+    held = F.col("all_holders") + F.col("unlisted") * F.col("most_holders")
+    return rarest_values(nodes, scratch).select(
+        *("value", "node", "size"),
+        (F.col("remaining") + F.col("unlisted")).alias("remaining"),
+        (held / F.col("size")).alias("centrality"),
+    )
+
+
+def _around_leaders(
+    crowds: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Regroup crowds so that each similar pair shares a group; ``joined`` are like its leader."""
+    entries = _rarest_edits(crowds, sets, similarity, scratch)
     entries = _with_leaders(entries, F.max(F.struct("centrality", "node"))["node"], scratch)
     # A pair is sought under its rarest common shingle, where it can share only the remaining ones.
     least_union = F.col("size") + F.col("least_size") - F.col("remaining")
     possible = entries.where(similarity.reached(F.col("remaining"), least_union))
-    members = possible.select("leader", "node", "size").distinct()
-
-    leaders = sets.toDF("leader", "leader_shingles")
-    compared = members.join(sets, "node").join(leaders, "leader")
+    compared = _with_both_sets(possible.select("leader", "node", "size").distinct(), sets)
     common = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
     joined = similarity.reached(common, F.col("size") + F.size("leader_shingles") - common)
     return scratch.stage(compared.select("leader", "node", "size", joined.alias("joined")))

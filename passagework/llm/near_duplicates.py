@@ -116,7 +116,8 @@ def _classify(documents: DataFrame, settings: BottomK, scratch: Scratch) -> Data
 
     def list_entries(nodes: DataFrame) -> DataFrame:
         overlap = F.least(similarity.least_overlap(F.col("size")), F.lit(settings.least_matches))
-        return rarest_values(nodes, overlap, scratch).select("value", "node", "size")
+        sketches = nodes.select("node", "size", "values", overlap.alias("needed"))
+        return rarest_values(sketches, scratch).select("value", "node", "size")
 
     def full_sets(wanted: DataFrame) -> DataFrame:
         sets = sliced_udf(settings.full_sets, SET).asNondeterministic()("text")
