@@ -37,7 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         local_session(options.cores) if options.cores else submitted_session()
     )
     try:
-        locations = Locations.under(options.collection, options.log_format)
+        locations = Locations.under(
+            options.collection, log_format=options.log_format, index_buckets=options.buckets
+        )
         with workspace():
             options.command(Collection(spark, locations, options.dimension), options)
     except (ValueError, FileNotFoundError, FileExistsError) as error:
@@ -217,6 +219,7 @@ def _collection_options(parser: ArgumentParser) -> None:
     parser.add_argument("collection", type=_location, help="folder of the log, index and exports")
     parser.add_argument("--dimension", type=_count, default=64, help="of the vectors (default: 64)")
     parser.add_argument("--log-format", default="parquet", help="parquet (default), orc or json")
+    parser.add_argument("--buckets", type=_count, help="of a new index; allow about 1 GB for each")
     parser.add_argument("--cores", type=_count, help="run on this machine, with this many cores")
 
 

@@ -1,6 +1,6 @@
 """The stored tables of one document collection."""
 
-from dataclasses import dataclass, fields
+from dataclasses import MISSING, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,7 +119,10 @@ def _in_one_task(answers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Locations:
-    """Where the tables of a collection lie. They need not share a folder or a file system."""
+    """Where the tables of a collection lie. They need not share a folder or a file system.
+
+    ``index_buckets`` counts only when the index is created; allow about a gigabyte for each.
+    """
 
     log: str
     index: str
@@ -128,14 +131,15 @@ class Locations:
     rejected_files: str
     rejected_records: str
     log_format: str = "parquet"
+    index_buckets: int | None = None
 
     @classmethod
-    def under(cls, folder: str, log_format: str = "parquet") -> "Locations":
+    def under(cls, folder: str, **layout) -> "Locations":
         """Each table in a subfolder of its own name."""
-        return cls(*(f"{folder}/{table}" for table in _TABLES), log_format)
+        return cls(*(f"{folder}/{table}" for table in _TABLES), **layout)
 
 
-_TABLES = [field.name for field in fields(Locations) if field.name != "log_format"]
+_TABLES = [field.name for field in fields(Locations) if field.default is MISSING]
 
 
 class Collection:
@@ -147,7 +151,7 @@ class Collection:
         self.spark = spark
         self.locations = locations
         self.log = ChunkLog(spark, locations.log, locations.log_format)
-        self.index = VectorIndex(spark, locations.index, dimension)
+        self.index = VectorIndex(spark, locations.index, dimension, locations.index_buckets)
         self.snapshot = SnapshotExport(spark, locations.snapshot)
         self.answers = AnswerExport(spark, locations.answers)
         self.rejected_files = StoredTable(spark, locations.rejected_files, schemas.REJECTED_FILES)
