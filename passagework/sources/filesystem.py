@@ -92,14 +92,13 @@ class Folder:
         context = contexts.getFileContext(self._files.getUri(), self._files.getConf())
         context.rename(self._at(name), target, options)
 
-    def move_contents(self, name: str, target: str) -> None:
-        """Move the visible files under one subfolder to the same places under another."""
+    def move_contents(self, name: str, target: str, prefix: str) -> None:
+        """Move the visible files under one subfolder to those places under another, prefixed."""
         for one in self.contents(name):
-            source, place = f"{name}/{one}", f"{target}/{one}"
-            if self.exists(place) and self._files.getFileStatus(self._at(source)).isDirectory():
-                self.move_contents(source, place)
+            if self._files.getFileStatus(self._at(f"{name}/{one}")).isDirectory():
+                self.move_contents(f"{name}/{one}", f"{target}/{one}", prefix)
             else:
-                self.move(source, place)
+                self.move(f"{name}/{one}", f"{target}/{prefix}{one}")
 
     def swap(self, name: str, other: str) -> None:
         """Let two subfolders trade names. The other need not exist."""

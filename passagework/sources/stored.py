@@ -82,7 +82,7 @@ class StoredTable:
         self._root.parent().finish_swap(self._spare, self._root.name)
         if batch is None or not self._root.exists(batch.marker):
             return False
-        self._root.move_contents(batch.marker, "")
+        self._move_in(batch)
         return True
 
     def notes(self) -> dict[str, Any]:
@@ -109,7 +109,7 @@ class StoredTable:
                 self._save(rows, draft.path("rows"), "append")
                 # The finished folder becomes the marker, so rows and marker exist or fail together.
                 self._root.move(f"{draft.name}/rows", batch.marker)
-            self._root.move_contents(batch.marker, "")
+            self._move_in(batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make these rows the whole table. They may have been read from it."""
@@ -145,6 +145,10 @@ class StoredTable:
         rows = self._prepared(change(self.read_partitions(values)))
         self._overwrite_partitions(rows, folders, batch)
 
+    def _move_in(self, batch: Batch) -> None:
+        """Move a batch's files out of its marker, under names that sort in the order of batches."""
+        self._root.move_contents(batch.marker, "", f"{batch.sequence:08d}-")
+
     def _is_partitioned(self) -> bool:
         prefix = f"{self._partition_by}="
         return bool(self._partition_by) and all(n.startswith(prefix) for n in self._root.contents())
