@@ -169,11 +169,13 @@ def _links(
     tiles = groups.join(crowded, "leader", "left_anti").select(
         "leader", F.lit(0).cast("long").alias("tile"), "node", F.lit(False).alias("joined")
     )
+    links = _verify(tiles, sets, similarity)
     if crowded.isEmpty():
-        return _verify(tiles, sets, similarity)
+        return links
     crowds = groups.join(crowded, "leader", "left_semi")
-    members = _around_leaders(crowds, sets, similarity, scratch)
-    return _verify(tiles, sets, similarity).union(_crowd_links(members, sets, similarity, scratch))
+    in_crowds = scratch.stage(narrowed(sets, crowds, "node").join(crowds, "node", "left_semi"))
+    members = _around_leaders(crowds, in_crowds, similarity, scratch)
+    return links.union(_crowd_links(members, in_crowds, similarity, scratch))
 
 
 def _with_both_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
