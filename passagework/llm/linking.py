@@ -1,8 +1,8 @@
 """From sets that collide in inverted lists to classes of sets with a verified Jaccard similarity.
 
 Pairs are never written out. Equal sets become one node. Lists that have the same leading node are
-united into a group, each group is verified inside a task, and only links that join two components
-leave it. A crowded group, such as countless edits of one page, loses no link either: its members
+united into a group, each group is verified inside a task, and only one link for each member
+leaves it. A crowded group, such as countless edits of one page, loses no link either: its members
 are listed again under the rarest of their edits, those similar to a central leader are linked to
 it, and just the remaining outsiders meet the other members, in tiles of a bounded size.
 """
@@ -10,6 +10,7 @@ it, and just the remaining outsiders meet the other members, in tiles of a bound
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +62,10 @@ class Similarity:
     def _ratio(self) -> tuple[int, int]:
         return Fraction(round(self.threshold * 10**6), 10**6).as_integer_ratio()
 
-    def spanning_links(self, sets: list[np.ndarray], joined: np.ndarray) -> Iterator[tuple]:
-        """Enough similar pairs to connect all that are; ``joined`` sets are connected already."""
+    def components(self, sets: list[np.ndarray], joined: np.ndarray) -> np.ndarray:
+        """For each set, the place of one set of its component. ``joined`` ones are connected."""
         sizes = np.array([len(one) for one in sets])
-        component = np.where(joined, -1, np.arange(len(sets)))
+        component = np.where(joined, joined.argmax(), np.arange(len(sets)))
         for own in range(1, len(sets)):
             others = np.flatnonzero(component[:own] != component[own])
             if self.screen and len(others):
@@ -74,10 +75,10 @@ class Similarity:
             theirs = np.concatenate([sets[other] for other in others])
             found = sets[own].take(sets[own].searchsorted(theirs), mode="clip") == theirs
             common = list_sums(found, offsets_of(sizes[others]))
-            for other in others[self.reached(common, sizes[own] + sizes[others] - common)]:
-                if component[other] != component[own]:
-                    component[component == component[other]] = component[own]
-                    yield own, other
+            similar = others[self.reached(common, sizes[own] + sizes[others] - common)]
+            for number in set(component[similar].tolist()):
+                component[component == number] = component[own]
+        return component
 
 
 def similarity_classes(
@@ -291,14 +292,13 @@ def _verify(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
             lists = rows["shingles"].combine_chunks()
             shingles = np.split(np.asarray(lists.flatten()), list_offsets(lists)[1:-1])
             nodes, joined = np.asarray(rows["node"]), np.asarray(rows["joined"])
-            bounds = offsets_of(np.bincount(numbers))
-            links = [
-                (nodes[start + one], nodes[start + other])
-                for start, end in zip(bounds, bounds[1:])
-                for one, other in similarity.spanning_links(shingles[start:end], joined[start:end])
-            ]
-            if links:
-                yield pa.record_batch(list(np.array(links).T.copy()), ["one", "other"])
+            components, least = np.empty(len(nodes), np.intp), nodes.copy()
+            for start, end in pairwise(offsets_of(np.bincount(numbers))):
+                tile = slice(start, end)
+                components[tile] = start + similarity.components(shingles[tile], joined[tile])
+            np.minimum.at(least, components, nodes)
+            roots = least[components]
+            yield pa.record_batch({"one": nodes, "other": roots}).filter(nodes != roots)
 
     filled = tiles.join(sets, "node").repartition(*keys).sortWithinPartitions(*keys)
     return filled.mapInArrow(link, "one bigint, other bigint")

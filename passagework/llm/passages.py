@@ -79,7 +79,7 @@ def repeated_passages(texts: DataFrame, width: int, scratch: Scratch) -> DataFra
     shared = scratch.stage(shared.drop("anchor", "content"))
 
     mixed = anchors.where(~F.col("uniform"))
-    holders = scratch.stage(shared.where(~F.col("uniform")).select("key.doc_id").distinct())
+    holders = shared.where(~F.col("uniform")).select("key.doc_id")
     detailed = _Runs(width, with_windows=True).of(narrowed(texts, holders, "doc_id"))
     detailed = narrowed(detailed, mixed, "anchor").join(mixed, "anchor", "left_semi")
     windows = scratch.stage(detailed.select("key", "start", "windows")).select(
