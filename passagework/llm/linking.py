@@ -83,7 +83,7 @@ class Similarity:
 
 def similarity_classes(
     signed: DataFrame,
-    list_entries: Callable[[DataFrame], DataFrame],
+    least_matches: Column,
     full_sets: Callable[[DataFrame], DataFrame],
     similarity: Similarity,
     scratch: Scratch,
@@ -91,14 +91,15 @@ def similarity_classes(
     """Give each distinct set its class: ``(fingerprint, class_id, first_id)``.
 
     ``signed`` has ``doc_id``, ``fingerprint``, ``size`` and the signature ``values`` of non-empty
-    sets. ``list_entries`` turns the distinct ones, numbered by ``node``, into entries of inverted
-    lists: ``(value, node, size)``. ``full_sets`` gets a table with a ``doc_id`` and returns
-    ``(fingerprint, shingles)`` for at least those documents. ``first_id`` is the smallest
-    ``doc_id`` of the class; ``class_id`` only tells classes apart.
+    sets, and similar sets share ``least_matches`` of those values. ``full_sets`` gets a table with
+    a ``doc_id`` and returns ``(fingerprint, shingles)`` for at least those documents. ``first_id``
+    is the smallest ``doc_id`` of the class; ``class_id`` only tells classes apart.
     """
     by_set = signed.groupBy("fingerprint", "size", "values").agg(F.min("doc_id").alias("doc_id"))
     nodes = scratch.stage(by_set.withColumn("node", F.monotonically_increasing_id()))
-    entries = _with_leaders(list_entries(nodes), F.min("node"), scratch)
+    signatures = nodes.select("node", "size", "values", least_matches.alias("needed"))
+    listed = _rarest_values(signatures, scratch).withColumnRenamed("all_holders", "centrality")
+    entries = _with_leaders(listed.select("value", "node", "size", "centrality"), scratch)
     groups = scratch.stage(entries.select("leader", "node", "size").distinct())
 
     grouped = nodes.join(groups, "node", "left_semi")
@@ -118,7 +119,7 @@ def similarity_classes(
     )
 
 
-def shared_values(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+def _shared_values(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """A row for each of a node's ``values`` that other nodes have too, with its ``holders``."""
     entries = nodes.withColumn("value", F.explode("values")).drop("values")
     counted = entries.groupBy("value").agg(F.count("*").alias("holders"))
@@ -126,7 +127,7 @@ def shared_values(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return narrowed(entries, shared, "value").join(shared, "value")
 
 
-def rarest_values(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+def _rarest_values(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """List each node under so few of its rarest ``values`` that it just misses no partner.
 
     Two nodes that have their ``needed`` values in common both have the rarest of those among their
@@ -135,7 +136,7 @@ def rarest_values(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     node's values from the listed one on; ``all_holders`` and ``most_holders`` sum up their lists.
     """
     carried = nodes.drop("values").columns
-    by_node = shared_values(nodes, scratch).groupBy(carried)
+    by_node = _shared_values(nodes, scratch).groupBy(carried)
     ordered = by_node.agg(
         F.sort_array(F.collect_list(F.struct("holders", "value")))["value"].alias("values"),
         F.count("*").alias("shared"),
@@ -149,9 +150,12 @@ def rarest_values(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return entries.select(*carried, "value", remaining, "all_holders", "most_holders")
 
 
-def _with_leaders(entries: DataFrame, leader: Column, scratch: Scratch) -> DataFrame:
-    """The entries of lists with several nodes, with each list's ``leader`` and ``least_size``."""
-    entries = scratch.stage(entries)
+def _with_leaders(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The entries of lists with several nodes, with each list's ``leader`` and ``least_size``.
+
+    The most central node leads, so the lists of one family mostly unite around its original.
+    """
+    entries, leader = scratch.stage(entries), F.max(F.struct("centrality", "node"))["node"]
     lists = entries.groupBy("value").agg(
         leader.alias("leader"), F.min("size").alias("least_size"), F.count("*").alias("length")
     )
@@ -186,7 +190,7 @@ def _with_both_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
 def _rarest_edits(
     crowds: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """``rarest_values`` of the full sets within each crowd.
+    """``_rarest_values`` of the full sets within each crowd.
 
     All shingles that a member shares with the crowd's leader travel as one value, the commonest of
     the crowd. So a crowd of near copies costs as much as their edits, not as much as their text.
@@ -202,7 +206,7 @@ def _rarest_edits(
         F.array_append(in_crowd, F.xxhash64("leader")).alias("values"),
     )
     held = F.col("all_holders") + F.col("unlisted") * F.col("most_holders")
-    return rarest_values(nodes, scratch).select(
+    return _rarest_values(nodes, scratch).select(
         *("value", "node", "size"),
         (F.col("remaining") + F.col("unlisted")).alias("remaining"),
         (held / F.col("size")).alias("centrality"),
@@ -213,8 +217,7 @@ def _around_leaders(
     crowds: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """Regroup crowds so that each similar pair shares a group; ``joined`` are like its leader."""
-    entries = _rarest_edits(crowds, sets, similarity, scratch)
-    entries = _with_leaders(entries, F.max(F.struct("centrality", "node"))["node"], scratch)
+    entries = _with_leaders(_rarest_edits(crowds, sets, similarity, scratch), scratch)
     # A pair is sought under its rarest common shingle, where it can share only the remaining ones.
     least_union = F.col("size") + F.col("least_size") - F.col("remaining")
     possible = entries.where(similarity.reached(F.col("remaining"), least_union))

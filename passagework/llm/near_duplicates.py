@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from passagework.llm.arrays import ShingleSets, as_lists, as_structs, offsets_of, ranges
 from passagework.llm.frames import document_key, narrowed, sliced_udf, text_column, with_findings
-from passagework.llm.linking import SET, Similarity, rarest_values, similarity_classes
+from passagework.llm.linking import SET, Similarity, similarity_classes
 from passagework.operators.skew import first_rows, spare_name
 from passagework.sources.scratch import Scratch, stage
 
@@ -114,17 +114,13 @@ def _classify(documents: DataFrame, settings: BottomK, scratch: Scratch) -> Data
     keyed = texts.select("doc_id", document_key().alias("key"), sketch)
     sketched = scratch.stage(keyed.select("doc_id", "key", "sketch.*"))
 
-    def list_entries(nodes: DataFrame) -> DataFrame:
-        overlap = F.least(similarity.least_overlap(F.col("size")), F.lit(settings.least_matches))
-        sketches = nodes.select("node", "size", "values", overlap.alias("needed"))
-        return rarest_values(sketches, scratch).select("value", "node", "size")
-
     def full_sets(wanted: DataFrame) -> DataFrame:
         sets = sliced_udf(settings.full_sets, SET).asNondeterministic()("text")
         return narrowed(texts, wanted, "doc_id").select(sets.alias("set")).select("set.*")
 
     signed = sketched.where(F.col("size") > 0)
-    classes = similarity_classes(signed, list_entries, full_sets, similarity, scratch)
+    matches = F.least(similarity.least_overlap(F.col("size")), F.lit(settings.least_matches))
+    classes = similarity_classes(signed, matches, full_sets, similarity, scratch)
     component = F.coalesce("first_id", "doc_id")
     return sketched.join(classes, "fingerprint", "left").select(
         "doc_id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from passagework.llm.arrays import ShingleSets, Words, as_lists, as_structs, list_offsets, scramble
 from passagework.llm.frames import document_key, narrowed, sliced_udf
-from passagework.llm.linking import SET, Similarity, shared_values, similarity_classes
+from passagework.llm.linking import SET, Similarity, similarity_classes
 from passagework.sources.scratch import Scratch
 
 _SIGNATURES = (
@@ -99,14 +99,11 @@ def repeated_paragraphs(texts: DataFrame, banding: Banding, scratch: Scratch) ->
     keyed = texts.select("doc_id", document_key().alias("key"), "text")
     signed = scratch.stage(keyed.select("doc_id", "key", signatures))
 
-    def list_entries(nodes: DataFrame) -> DataFrame:
-        return shared_values(nodes, scratch).select("value", "node", "size")
-
     def full_sets(wanted: DataFrame) -> DataFrame:
         sets = sliced_udf(banding.full_sets, f"array<{SET}>")("text")
         return narrowed(texts, wanted, "doc_id").select(F.inline(sets))
 
     similarity = Similarity(banding.threshold, banding.tile_size)
-    classes = similarity_classes(signed, list_entries, full_sets, similarity, scratch)
+    classes = similarity_classes(signed, F.lit(1), full_sets, similarity, scratch)
     later = ~F.col("doc_id").eqNullSafe(F.col("first_id"))
     return signed.join(classes, "fingerprint").where(later).select("key", "start", "end")
