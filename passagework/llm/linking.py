@@ -177,12 +177,20 @@ def _links(
     links = _verify(tiles, sets, similarity)
     if crowded.isEmpty():
         return links
-    crowds = groups.join(crowded, "leader", "left_semi")
+    crowds = groups.join(crowded, "leader")
     in_crowds = scratch.stage(narrowed(sets, crowds, "node").join(crowds, "node", "left_semi"))
-    members = _around_leaders(crowds, in_crowds, similarity, scratch)
+    members = _around_leaders(_united(crowds, crowded, scratch), in_crowds, similarity, scratch)
     return links.union(_crowd_links(members, in_crowds, similarity, scratch))
 
 
+def _united(crowds: DataFrame, crowded: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each crowd to the largest one that has its leader, as they are mostly the same nodes."""
+    leaders = crowds.join(crowded.select(F.col("leader").alias("node")), "node", "left_semi")
+    largest = leaders.groupBy("node").agg(F.max(F.struct("weight", "leader"))["leader"])
+    moved = crowds.join(scratch.stage(largest.toDF("leader", "new_leader")), "leader")
+    return moved.select(F.col("new_leader").alias("leader"), "node", "size").distinct()
+
+
 def _with_both_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
     return members.join(sets, "node").join(sets.toDF("leader", "leader_shingles"), "leader")
 
