@@ -18,6 +18,17 @@ from passagework.llm.arrays import bounded_slices
 from passagework.operators.skew import MAX_BLOOM_WORDS, spare_name, split_by_keys
 
 _KEYS_PER_BLOOM_WORD = 4
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send 4 MB to Python at a time, unless the session says otherwise. No result depends on it.
+
+    Spark's 64 MB of text become several times that in token ids and in the buffers that the JVM
+    and each Python worker keep, which is too much for small executors.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 class Shared:

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.llm.frames import sliced_udf
+from passagework.llm.frames import sliced_udf, use_small_batches
 from passagework.llm.frequent_lines import remove_frequent_lines
 from passagework.llm.html_extraction import extract_main_text
 from passagework.llm.language import identify_language, train_language_model
@@ -126,6 +126,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _costly(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    use_small_batches(spark)
     return spread(_table(spark, data_dir, name).select(*columns), data_dir, name)
 
 
