@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passagework.llm.frames import use_small_batches
 from passagework.llm.language import identify_language, train_language_model
 from passagework.llm.mixing import cyclic_weights, mix_sources
 from passagework.llm.near_duplicates import BottomK, drop_near_duplicates
@@ -32,12 +33,14 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Null texts and texts without a letter go. A null ``lang`` is no reason to.
     """
+    use_small_batches(spark)
     identified = identify_language(_packed(docs, "text"), train_language_model(docs))
     return identified.where(~F.col("rejected")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group that is 0.8 similar. Wordless rows stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, BottomK(threshold=0.8))
 
 
@@ -46,6 +49,7 @@ def cut_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     ``n_chars`` follows the cut. Documents without a repeat, and null texts, stay as they are.
     """
+    use_small_batches(spark)
     cut = remove_repeats(_packed(docs, "doc_id", "text"), Banding(min_words=50, threshold=0.8))
     changed = F.col("removed_words") > 0
     row = F.col("row").withField("text", F.col("text"))
@@ -69,6 +73,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no tokens.
     """
+    use_small_batches(spark)
     tokenizer = Tokenizer(spark, Vocabulary.read())
     original = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     counted = tokenizer.encode(docs).withColumn("n_tokens", F.size("token_ids").cast("long"))
