@@ -104,8 +104,8 @@ def similarity_classes(
 
     grouped = nodes.join(groups, "node", "left_semi")
     wanted = scratch.stage(grouped.select("node", "fingerprint", "doc_id"))
-    fetched = narrowed(full_sets(wanted), wanted, "fingerprint").join(wanted, "fingerprint")
-    sets = scratch.stage(fetched.select("node", "shingles").dropDuplicates(["node"]))
+    fetched = narrowed(full_sets(wanted), wanted, "fingerprint").dropDuplicates(["fingerprint"])
+    sets = scratch.stage(fetched.join(wanted, "fingerprint").select("node", "shingles"))
 
     roots = connected_components(_links(groups, sets, similarity, scratch), scratch)
     class_id = F.coalesce("root", "node").alias("class_id")
