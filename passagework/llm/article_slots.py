@@ -4,25 +4,17 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+from passagework.llm.furniture import FURNITURE_TAGS, named_as_furniture
 from passagework.llm.page_streams import TEXT, Shape
 from passagework.llm.wrappers import Evidence, Node, tag_of
 
-# Elements that are never part of an article, and words in class names, ids and roles that mark one.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer header iframe label menu nav noscript object select "
-    "svg template video".split()
-)
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
 _PROSE_TAGS = frozenset(
     [TEXT, *"blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()]
 )
 _HEADLINE_TAGS = frozenset("h1 h2 h3".split())
 _TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
+# Tags and names of elements within which a header is the article's own, not the site's.
+_ARTICLE_TAGS, _ARTICLE_NAMES = {"article", "main"}, {"article", "entry", "post", "story"}
 
 _PAGES_TO_PROVE_FIXED = 3
 # Shares of the surrounding text that make an element the holder of the article.
@@ -39,12 +31,15 @@ class _Region:
     slot: tuple[int, Evidence] | None = None
 
     @classmethod
-    def of(cls, shape: Shape, slots: Iterator[tuple[int, Evidence]]) -> "_Region":
+    def of(
+        cls, shape: Shape, slots: Iterator[tuple[int, Evidence]], in_article: bool = False
+    ) -> "_Region":
         tag, *names = shape[0].split(".")
-        inner = [cls.of(child, slots) for child in shape[1]]
-        if tag == "article":
-            inner = [part for child in inner for part in child.headline_if_header()]
-        return cls(tag, names, inner, next(slots) if tag == TEXT else None)
+        in_article = in_article or tag in _ARTICLE_TAGS or not _ARTICLE_NAMES.isdisjoint(names)
+        inner = [cls.of(child, slots, in_article) for child in shape[1]]
+        region = cls(tag, names, inner, next(slots) if tag == TEXT else None)
+        # An article's own header is furniture, but the headline in it is not.
+        return next(region.headlines(), region) if in_article and region.is_header() else region
 
     @cached_property
     def slots(self) -> list[tuple[int, Evidence]]:
@@ -62,11 +57,25 @@ class _Region:
             for _, seen in self.slots
         )
 
-    def headline_if_header(self) -> list["_Region"]:
-        """An article's own header is furniture, but the headline in it is not."""
-        if self.tag != "header":
-            return [self]
-        return [child for child in self.children if child.tag == "h1"]
+    @cached_property
+    def has_own_text(self) -> bool:
+        """Whether some text here is not known to be the same on other pages."""
+        return any(seen.varies or seen.pages == 1 for _, seen in self.slots)
+
+    def is_header(self) -> bool:
+        marked = self.tag == "header" or ("header" in self.names and "p" not in self.tags)
+        return marked and not named_as_furniture(set(self.names) - {"header"})
+
+    def headlines(self) -> Iterator["_Region"]:
+        if self.tag == "h1":
+            yield self
+        elif "h1" in self.tags:
+            for child in self.children:
+                yield from child.headlines()
+
+    def starts_with_headline(self) -> bool:
+        first = self.children[:1]
+        return self.tag in _HEADLINE_TAGS or any(child.starts_with_headline() for child in first)
 
     def without(self, unwanted: Callable[["_Region"], bool]) -> "_Region":
         inner = (child.without(unwanted) for child in self.children)
@@ -78,6 +87,7 @@ def listed_texts(wrapper: Node) -> set[Node]:
     """The slots in repeated boxes without a headline, such as readers' comments.
 
     There are none if such boxes hold most of the host's text, as they then make up the article.
+    Nameless boxes of mere paragraphs, right inside an ``article`` element, are part of it too.
     """
     volumes = {True: {}, False: {}}
 
@@ -88,10 +98,12 @@ def listed_texts(wrapper: Node) -> set[Node]:
             tags = set(map(tag_of, part.members))
             inner = {tag_of(label) for member in part.members.values() for label in member.outline}
             boxes = tags.isdisjoint(_PROSE_TAGS | _TABLE_TAGS) and inner.isdisjoint(_HEADLINE_TAGS)
+            own = tag_of(node.label) == "article" and part.members.keys() <= {"div", "section"}
             for member in part.members.values():
                 tag, *names = member.label.split(".")
-                if tag not in _FURNITURE_TAGS and _FURNITURE_NAMES.isdisjoint(names):
-                    visit(member, listed or (part.repeated and boxes))
+                paragraphs = own and all(inside.members.keys() == {"p"} for inside in member.parts)
+                if tag not in FURNITURE_TAGS and not named_as_furniture(names):
+                    visit(member, listed or (part.repeated and boxes and not paragraphs))
 
     visit(wrapper, False)
     listed, others = (sum(volumes[kind].values()) for kind in (True, False))
@@ -103,22 +115,24 @@ def article_slots(shape: Shape, texts: list[Node], listed: set[Node]) -> list[bo
 
     The ``listed`` ones go first, and what the markup declares to be furniture. The article is the
     smallest remaining element that has most of the text that varies from page to page. Inside it,
-    only boxes of links and boxes with the same text on every page are left out.
+    only boxes of links and boxes with the same text on every page are left out. If it has no
+    headline, it gets the last one before it.
     """
     page = _Region.of(shape, enumerate(text.evidence for text in texts))
     page = page.without(lambda region: bool(region.slot) and texts[region.slot[0]] in listed)
-    article = _container(page.without(lambda region: _is_furniture(region, page.mass)))
+    content = page.without(lambda region: _is_furniture(region, page.mass))
+    article = _with_headline(_container(content), content)
     pages = max((seen.pages for _, seen in article.slots if seen.varies), default=0)
     chosen = dict(article.without(lambda region: _is_insert(region, pages)).slots)
     return [slot in chosen for slot in range(len(texts))]
 
 
 def _is_furniture(region: _Region, page_mass: float) -> bool:
-    if region.tag in _FURNITURE_TAGS or "hidden" in region.names:
+    if region.tag in FURNITURE_TAGS or "hidden" in region.names:
         return True
-    if region.tag != "form" and _FURNITURE_NAMES.isdisjoint(region.names):
+    if region.tag != "form" and not named_as_furniture(region.names):
         return False
-    # Some sites wrap everything in a form, or in an element with a name like "has-sidebar".
+    # Some sites wrap everything in a form, or in an element with a name like "sidebar-left".
     without_headline = _MOST if "article" in region.tags else _NEARLY_ALL
     needed = page_mass * (_SHARE_WITH_HEADLINE if "h1" in region.tags else without_headline)
     holds_the_text = "p" in region.tags and len(region.slots) > 1 and region.mass > needed
@@ -129,14 +143,18 @@ def _container(region: _Region) -> _Region:
     boxes = [child for child in region.children if child.tag not in _PROSE_TAGS]
     if region.tag == "article" or not boxes:
         return region
-    for marks in ({"main"}, {"article", "h1"}, {"article"}, {"h1", "p"}):
-        marked = [box for box in boxes if marks <= box.tags]
-        needed = region.mass * _SHARE_WITH_HEADLINE if "p" in marks else 0
-        if len(marked) == 1 and marked[0].mass >= needed:
-            return _container(marked[0])
+    declared = _only_with(boxes, "main") or _only_with(boxes, "article", "h1")
+    if declared:
+        return _container(*declared)
+    least = region.mass * _SHARE_WITH_HEADLINE
+    headed = [box for box in _only_with(boxes, "h1", "p") if box.mass >= least]
+    if likely := _only_with(boxes, "article") + headed:
+        first = max(likely, key=lambda box: box.mass)
+        rest = [box for box in boxes if _continues(box, first)]
+        return _Region(region.tag, region.names, [first, *rest]) if rest else _container(first)
     heaviest = max(boxes, key=lambda box: box.mass)
     beside = [child for child in region.children if child.tag in _PROSE_TAGS - {TEXT}]
-    own_prose = any(seen.varies or seen.pages == 1 for one in beside for _, seen in one.slots)
+    own_prose = any(one.has_own_text for one in beside)
     shapes = [(box.tag, box.names, box.tags) for box in boxes]
     one_of_a_series = shapes.count((heaviest.tag, heaviest.names, heaviest.tags)) > 1
     if own_prose or (one_of_a_series and "p" in heaviest.tags):
@@ -144,6 +162,28 @@ def _container(region: _Region) -> _Region:
     return _container(heaviest) if heaviest.mass >= region.mass * _MOST else region
 
 
+def _only_with(boxes: list[_Region], *tags: str) -> list[_Region]:
+    """The box that has all these tags in it, unless there are several."""
+    marked = [box for box in boxes if box.tags.issuperset(tags)]
+    return marked if len(marked) == 1 else []
+
+
+def _continues(box: _Region, first: _Region) -> bool:
+    """Whether a box is a later part of the article that starts in another box of its kind."""
+    telling = first.tag == "section" or bool(first.names)
+    alike = telling and (box.tag, box.names) == (first.tag, first.names)
+    prose = all(any(child.tag == "p" for child in one.children) for one in (box, first))
+    return alike and prose and box.has_own_text and box.slots[0][0] > first.slots[0][0]
+
+
+def _with_headline(article: _Region, content: _Region) -> _Region:
+    if not article.slots or "h1" in article.tags or article.starts_with_headline():
+        return article
+    before = [one for one in content.headlines() if one.slots[0][0] < article.slots[0][0]]
+    own = [headline for headline in before[-1:] if headline.has_own_text]
+    return _Region(article.tag, article.names, [*own, *article.children], article.slot)
+
+
 def _is_insert(region: _Region, article_pages: int) -> bool:
     if "h1" in region.tags:
         return False

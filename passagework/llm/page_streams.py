@@ -4,6 +4,8 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
+from passagework.llm.furniture import name_words, named_as_furniture
+
 TEXT = "#text"
 
 # Elements of the HTML standard, by the way they take part in the flow of text.
@@ -14,6 +16,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 REPEATING = frozenset("p li dt dd tr option".split())
 _FRAME = frozenset("html head body".split())
+_BOXES = frozenset("article div main page section".split())
 _WITHIN_PARAGRAPH = frozenset(
     "audio button canvas iframe label math noscript object picture select svg video".split()
 )
@@ -40,7 +43,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAMING = re.compile(r"class|id|role|hidden|style", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A character reference far beyond Unicode, which Python would refuse to convert.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -110,7 +112,7 @@ class _Reader:
             if tag == top.tag:
                 top.inner_twins += 1
                 return
-            if "hidden" not in names or tag in VOID:
+            if tag in VOID or not ("hidden" in names or self.starts_furniture(names)):
                 return
         self.end_block()
         if tag in VOID or tag in _FRAME or attributes.endswith("/"):
@@ -124,6 +126,11 @@ class _Reader:
         elif tag == self.open[-1].tag:
             self.open[-1].inner_twins += 1
 
+    def starts_furniture(self, names: list[str]) -> bool:
+        """An inline element may be furniture between blocks, but not within a sentence or code."""
+        in_box = self.open[-1].tag in _BOXES
+        return in_box and named_as_furniture(names) and all(map(str.isspace, reversed(self.parts)))
+
     def end_tag(self, tag: str) -> None:
         top = self.open[-1]
         if tag == "a":
@@ -159,7 +166,7 @@ def _names(attributes: str) -> list[str]:
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role"):
-            names.update(word.lower() for word in _NAME_WORD.findall(value) if word != "hidden")
+            names.update(word for word in name_words(value) if word != "hidden")
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             names.add("hidden")
     return sorted(names)

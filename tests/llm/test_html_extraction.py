@@ -2,7 +2,7 @@
 
 import html
 import re
-from itertools import count
+from itertools import count, product
 
 import pytest
 
@@ -32,6 +32,24 @@ TEMPLATES = {
     "tabular": """<form><table><tr><td>{menu}<td>{article}<td>{ad}<tr><td>{fixed}</table></form>""",
 }
 
+# Ways to lay out an article, which comes as a headline and the paragraphs of its two halves.
+LAYOUTS = [
+    "<main><section>{h1}{first}</section><section>{second}</section></main>",
+    "<div class=body>{h1}{first}</div><div class=ad>{other}</div><div class=body>{second}</div>",
+    "<div class=post><div class=post-header>{h1}</div><div class=text>{first}{second}</div></div>",
+    "<div class=c><div class=title>{h1}</div><div class=text>{first}{second}</div></div>",
+    "<article><header><div>{h1}</div><p>{other}</header>{first}{second}</article>",
+    "<header><h1>Site</h1></header><main>{h1}<article>{first}{second}</article></main>",
+    "<header><h1>Site</h1></header><main><header>{h1}</header>{first}{second}</main>",
+    "<div id=top><h1>Site</h1></div><article>{h2}{first}{second}</article>",
+    "<article>{h1}{first}{boxed}</article>",
+    "<div id=c>{h1}{first}{second}</div><div id=more><article><p>{other}</article></div>",
+    "<article>{h1}{first}<ins class=ad>{other}</ins>{second}<span class=share>{other}</span>",
+    "<div id=c><div id=topnav>{other}</div>{h1}{first}<div class=adbox>{other}</div>{second}",
+    "<div class='c with-sidebar'>{h2}{first}{second}</div><div class=sitefooter><p>{other}</div>",
+    "<div class='post sticky-header'>{h1}{first}{second}</div><footer>{other}</footer>",
+]
+
 
 def made_up_page(template: str, number: int) -> tuple[str, str]:
     """A page of the template, and its article's text."""
@@ -67,6 +85,25 @@ def test_each_host_gets_a_wrapper_for_its_template(spark, shapes_per_wrapper):
     assert found == [(number, text) for number, (_, _, text) in enumerate(pages)]
 
 
+@pytest.mark.parametrize("pages_per_host", [1, 12])
+def test_an_article_is_whole_however_it_is_laid_out(spark, pages_per_host):
+    rows, expected = [], []
+    for (site, layout), number in product(enumerate(LAYOUTS), range(12)):
+        headline = prose(number, 5)
+        first, second = ([prose((number, n, m), 40) for m in range(1 + number % n)] for n in (3, 4))
+        page = layout.format(
+            h1=f"<h1>{headline}</h1>",
+            h2=f"<h2>{headline}</h2>",
+            first="".join(f"<p>{text}</p>" for text in first),
+            second="".join(f"<p>{text}</p>" for text in second),
+            boxed="".join(f"<div><p>{text}</p></div>" for text in second),
+            other=prose((number, "other"), 12),
+        )
+        expected.append((len(rows), " ".join([headline, *first, *second])))
+        rows.append((len(rows), f"//{site}-{number // pages_per_host}.example", page))
+    assert tuples(extract_main_text(frame(PAGES, rows)), "page_id", "text") == expected
+
+
 def test_mismatches_become_slots_options_and_repeats(spark):
     bodies = [
         "<h1>Books</h1><h2>A</h2><address>x</address><footer>1</footer>",
@@ -94,6 +131,8 @@ def test_odd_pages_are_read_as_far_as_they_go(spark):
         ("<p>a<b>b</b> &amp;lt; &#233;<br>c<script>'</p>'</script><!-- <p>no -->", "ab &lt; é c"),
         ("<P title='>'>shown<span hidden>no<span>ne</span>!</span><p>cut <a href=", "shown cut"),
         ("<article><header><h1>Title</h1>By Ann</header><p>Body</article>", "Title Body"),
+        ("<pre><span class=comment># kept</span> code</pre>", "# kept code"),
+        ("<div>a <a class=related>word</a>s</div>", "a words"),
         (f"<p>&#{'9' * 5000};&#xD800;", "\ufffd\ufffd"),
         ("<div>" * 5000 + "deep</p>er", "deep er"),
         (f"<article>{'<h2>x</h2><p>y</p>' * 3000}</article>", " ".join("xy" * 3000)),
