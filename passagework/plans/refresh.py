@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from passagework.functions.times import as_utc
@@ -43,16 +43,15 @@ def refresh(
     No entry is deleted. ``time`` is that of the run, by default now.
     """
     with Scratch(collection.spark) as scratch:
-        newest = scratch.stage(_newest(log, collection))
-        counts, newest_day = _store(
-            newest,
+        newest, figures = _stage_newest(log, collection, scratch, _newest_day(time))
+        counts, _ = _store(
+            figures,
             collection,
-            lambda: _newest_day(newest, time),
             lambda: collection.index.upsert(_entries(newest), batch),
             lambda: collection.snapshot.export(newest.drop("reason"), batch, single_file),
             lambda: collection.rejected_records.replace(_rejects(newest), batch),
         )
-    collection.index.note(newest_day=newest_day)
+    collection.index.note(newest_day=figures["newest_day"])
     return counts
 
 
@@ -73,12 +72,12 @@ def refresh_recent(
     from_day = from_day or index.notes().get("newest_day", "")
     recent = log.where(F.col("processed_dt") >= from_day)
     with Scratch(collection.spark) as scratch:
-        newest = scratch.stage(_newest(recent, collection))
+        newest, figures = _stage_newest(recent, collection, scratch)
         known = quarantine.read().select(newest.columns)
         counts, newest_day = _store(
-            newest,
+            figures,
             collection,
-            lambda: _newest_day(recent, time),
+            lambda: recent.agg(_newest_day(time)).first()[0],
             lambda: index.upsert(_entries(newest), batch),
             lambda: quarantine.append(_rejects(newest).subtract(known), batch),
         )
@@ -93,9 +92,9 @@ def rebuild(log: DataFrame, collection: Collection, before: datetime) -> Refresh
     earlier = log.where(F.col("processed_at") < as_utc(before))
     collection.index.note(newest_day="")
     with Scratch(collection.spark) as scratch:
-        newest = scratch.stage(_newest(earlier, collection))
+        newest, figures = _stage_newest(earlier, collection, scratch)
         counts, _ = _store(
-            newest,
+            figures,
             collection,
             lambda: collection.index.replace(_entries(newest)),
             lambda: collection.rejected_records.replace(_rejects(newest)),
@@ -103,16 +102,22 @@ def rebuild(log: DataFrame, collection: Collection, before: datetime) -> Refresh
     return counts
 
 
-def _newest(log: DataFrame, collection: Collection) -> DataFrame:
-    return newest_per_id(log).withColumn("reason", rejection(collection.index.dimension))
+def _stage_newest(
+    log: DataFrame, collection: Collection, scratch: Scratch, *more: Column
+) -> tuple[DataFrame, dict]:
+    """The newest records with any ``reason`` to reject them, and figures taken as they pass."""
+    newest = newest_per_id(log).withColumn("reason", rejection(collection.index.dimension))
+    seen = Observation()
+    counts = F.count("*").alias("records"), F.count("reason").alias("rejected")
+    return scratch.stage(newest.observe(seen, *counts, *more)), seen.get
 
 
-def _newest_day(taken: DataFrame, time: datetime | None) -> str:
+def _newest_day(time: datetime | None) -> Column:
     """Where the next recent refresh starts. A malformed or future day would hide the real ones."""
     day = F.col("processed_dt")
     is_date = day.rlike(r"\A\d{4}-\d\d-\d\d\z") & day.try_cast("date").isNotNull()
-    possible = taken.where(is_date & (day <= as_utc(time).date().isoformat()))
-    return possible.agg(F.max(day)).first()[0] or ""
+    possible = is_date & (day <= as_utc(time).date().isoformat())
+    return F.coalesce(F.max(F.when(possible, day)), F.lit("")).alias("newest_day")
 
 
 def _entries(newest: DataFrame) -> DataFrame:
@@ -124,11 +129,11 @@ def _rejects(newest: DataFrame) -> DataFrame:
 
 
 def _store(
-    newest: DataFrame, collection: Collection, *actions: Callable[[], object]
+    figures: dict, collection: Collection, *actions: Callable[[], object]
 ) -> tuple[RefreshCounts, object]:
     """Run the actions side by side. Returns the counts, and the first action's result."""
-    tally = newest.agg(F.count("*"), F.count("reason")).first
-    (records, rejected), result, *_ = together(collection.spark, tally, *actions)
+    result, *_ = together(collection.spark, *actions)
+    records, rejected = figures["records"], figures["rejected"]
     counts = RefreshCounts(records - rejected, rejected, collection.index.read().count())
     logger.info("refreshed %s: %s", collection.index.location, counts)
     return counts, result

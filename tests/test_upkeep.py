@@ -89,6 +89,15 @@ def test_an_impossible_day_does_not_hide_later_records(collection):
     assert collection.rejected_records.read().count() == 1
 
 
+def test_a_whole_refresh_notes_its_last_possible_day_even_of_an_empty_log(collection):
+    assert refresh(collection.log.read(), collection) == RefreshCounts(0, 0, 0)
+    assert collection.index.notes()["newest_day"] == ""
+    odd = [record(str(day), processed_dt=day) for day in ("2025-31-03", "2999-01-01", None)]
+    assert refresh(log_of(record(), *odd), collection) == RefreshCounts(4, 0, 4)
+    assert collection.index.notes()["newest_day"] == "2025-03-10"
+    assert rebuild(log_of(record()), collection, before=NOON) == RefreshCounts(0, 0, 0)
+
+
 def test_a_rebuild_undoes_later_loads(collection):
     log = log_of(record(chunk="good", time=at(microseconds=-1)), record(chunk="bad"), record("b"))
     refresh(log, collection)
