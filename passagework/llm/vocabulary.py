@@ -10,12 +10,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from passagework.llm.arrays import as_lists, list_offsets, offsets_of, raw_bytes
-
-# The published pre-tokeniser of the 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from passagework.llm.pretokens import Pretokenizer
 
 _NO_MERGE = (1 << 31) - 1
 _LONGEST_IN_STEP = 64
@@ -24,10 +21,10 @@ _LONGEST_IN_STEP = 64
 class Vocabulary:
     """Tokens by rank. A token's rank is its id, and the merge of lowest rank is applied first."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
             raise ValueError(f"the vocabulary has no token for byte {missing[0]}")
-        self._pattern = regex.compile(pattern)
+        self._pretokenizer = Pretokenizer()
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
@@ -50,8 +47,7 @@ class Vocabulary:
 
     def split(self, texts: pa.Array) -> pa.ListArray:
         """The pre-tokens, or pieces, of each text. A null text has none."""
-        pieces = [self._pattern.findall(text or "", concurrent=False) for text in texts.to_pylist()]
-        return pa.array(pieces, pa.list_(pa.string()))
+        return self._pretokenizer.split(texts)
 
     def encode(self, pieces: pa.ListArray) -> pa.ListArray:
         """The token ids of each list of pieces. A piece that recurs is merged only once."""

@@ -2,17 +2,20 @@ import base64
 import os
 import random
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from passagework.llm import queries
+from passagework.llm.pretokens import SPLIT_PATTERN
 from passagework.llm.tokenizing import Chunking, Tokenizer
-from passagework.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from passagework.llm.vocabulary import Vocabulary
 from tests.llm.corpora import assert_extras_kept, documents, numbered, prose, with_extras
 from tests.support import dicts, table, tuples
 
@@ -48,6 +51,21 @@ def test_ids_are_those_of_the_library_and_decode_again(vocabulary, library_ids,
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_all_short_texts_are_split_as_by_the_pattern(vocabulary):
+    letters = ["", "'", "l", "s", "r", "e", " ", "\n", "\x1c", "7", "語"]
+    texts = [None, *map("".join, product(letters, repeat=5))]
+    pattern = regex.compile(SPLIT_PATTERN)
+    expected = [pattern.findall(text or "") for text in texts]
+    assert vocabulary.split(pa.array(texts)).to_pylist() == expected
+
+
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for(vocabulary, library_ids):
+    # The contraction is a piece of its own unless the character before it is a symbol.
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    text = "".join(f"{character}'s  {character}1" for character in characters)
+    assert vocabulary.encode(vocabulary.split(pa.array([text]))).to_pylist() == [library_ids(text)]
+
+
 def test_the_sample_documents_have_the_right_digests(spark, sample_dir, library_ids):
     expected = []
     for row in table(sample_dir, "documents"):
