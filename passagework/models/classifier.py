@@ -46,9 +46,9 @@ def train(examples: DataFrame, location: str) -> Training:
         predictions = examples.drop("features").withColumn("probability", F.lit(0.5))
     else:
         learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, family="binomial")
-        model = learner.fit(training)
-        model.save(location)
-        predictions = predict(examples.where(~trains), model)
+        learner.fit(training).save(location)
+        # A freshly fitted model holds its session, which cannot always be sent to the executors.
+        predictions = predict(examples.where(~trains), location)
     quality = judge(predictions.where(F.col("target").isNotNull()))
     logger.info("trained %s: %s", location, quality)
     return Training(predictions, quality)
