@@ -25,7 +25,6 @@ from passagework.sources.scratch import stage
 from passagework.sources.tables import spread
 
 SHARDS = 24
-PRUNING_FACTOR = 5.0
 
 
 def jump_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +86,13 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every vector whose id is divisible by 20, the 20 others of largest inner product."""
+    """For every vector whose id is divisible by 20, the 20 others of largest inner product.
+
+    The search is exact, since bolder pruning loses many neighbours once vectors differ in length.
+    """
     vectors = _table(spark, data_dir, "embeddings")
     asking = vectors.where(F.col("vec_id") % 20 == 0)
-    return TreeIndex.build(vectors).search(asking, k=20, factor=PRUNING_FACTOR)
+    return TreeIndex.build(vectors).search(asking, k=20)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

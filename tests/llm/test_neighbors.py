@@ -29,6 +29,22 @@ def test_the_sample_vectors_find_their_neighbours(spark, sample_dir):
     assert len(right) >= 0.9 * len(exact)
 
 
+def test_a_few_long_vectors_hide_no_neighbours(spark, tmp_path):
+    matrix = np.random.default_rng(0).normal(size=(10_000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[7::1000] *= 2
+    matrix = matrix.astype(np.float32).astype(np.float64)
+    rows = frame(VECTORS, list(enumerate(matrix.tolist())))
+    rows.write.parquet(str(tmp_path / "embeddings.parquet"))
+    exact = set()
+    for query in range(0, len(matrix), 20):
+        order = np.argsort(-(matrix @ matrix[query]))
+        exact.update((query, key) for key in order[order != query][:20].tolist())
+    found = tuples(queries.tree_neighbors(spark, str(tmp_path)), "query_id", "vec_id")
+    recall = len(exact.intersection(found)) / len(exact)
+    assert recall == 1
+
+
 def test_factor_one_is_exact_among_copies_and_unequal_lengths(spark):
     random = np.random.default_rng(0)
     matrix = (random.normal(size=(900, 4)) * random.lognormal(size=(900, 1))).astype(np.float32)
