@@ -21,14 +21,17 @@ class LineLimits:
     """Which lines are removed, and which documents that leaves depleted.
 
     A line goes if more than ``max_documents`` documents of its host have it, and those are more
-    than ``max_share`` of the host's documents. A document that loses lines is depleted if it is
-    left with fewer than ``min_words`` words, or with less than ``min_share`` of its words.
+    than ``max_share`` of the host's documents. A line in more than ``ceiling`` documents goes
+    whatever its share, so a large host does not keep its templates. A document that loses lines is
+    depleted if it is left with fewer than ``min_words`` words, or with less than ``min_share`` of
+    its words.
     """
 
     max_documents: int = 3
     max_share: float = 0.005
     min_words: int = 20
     min_share: float = 0.5
+    ceiling: int = 10
 
 
 def remove_frequent_lines(
@@ -67,9 +70,9 @@ def _losses(pages: DataFrame, limits: LineLimits, scratch: Scratch) -> DataFrame
     hosts = scratch.stage(pages.groupBy(host).agg(F.count("*").alias("pages")))
     holders = pages.select(host, F.explode(F.array_distinct("lines.line")).alias("line"))
     counted = holders.groupBy("host", "line").count().where(F.col("count") > limits.max_documents)
-    over_share = F.col("count") > F.col("pages") * limits.max_share
+    too_many = F.col("count") > F.least(F.col("pages") * limits.max_share, F.lit(limits.ceiling))
     host_line = F.struct("host", "line").alias("host_line")
-    frequent = scratch.stage(counted.join(hosts, "host").where(over_share).select(host_line))
+    frequent = scratch.stage(counted.join(hosts, "host").where(too_many).select(host_line))
 
     lines = pages.select("page", host, "words", F.inline("lines")).select("*", host_line)
     removed = narrowed(lines, frequent, "host_line").join(frequent, "host_line", "left_semi")

@@ -74,8 +74,8 @@ hosts AS (
 ),
 counted AS (
     SELECT doc_id, line, len(normal) AS length,
-        count(DISTINCT page) OVER (PARTITION BY hosts.source, normal) > greatest(3, pages * 0.005)
-            AS frequent
+        count(DISTINCT page) OVER (PARTITION BY hosts.source, normal)
+            > greatest(3, least(pages * 0.005, 10)) AS frequent
     FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
 ),
 losses AS (

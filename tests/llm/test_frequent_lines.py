@@ -1,9 +1,10 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from passagework.llm import queries
+from passagework.llm import queries, queries_sql
 from passagework.llm.frequent_lines import LineLimits, remove_frequent_lines
 from passagework.llm.statistics import with_text_statistics
 from tests.llm.corpora import (
@@ -15,7 +16,7 @@ from tests.llm.corpora import (
     with_extras,
     words,
 )
-from tests.support import dicts, plan_of, table, tuples
+from tests.support import assert_same_rows, dicts, plan_of, run_sql, table, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -73,6 +74,16 @@ def test_a_line_must_exceed_the_share_too():
     assert tuples(found, "removed_lines") == [(1,)] * 10
 
 
+def test_a_template_goes_however_small_its_share_of_a_large_host(spark, tmp_path):
+    texts = [f"{prose(n, 5)}\n{prose('template', 30)}" for n in range(16)]
+    texts += [prose(n, 25) for n in range(16, 4000)]
+    pq.write_table(numbered(texts).toArrow(), tmp_path / "documents.parquet")
+    found = queries.line_frequency_rules(spark, str(tmp_path))
+    expected = [(n, 30, False) if n < 16 else (n, 0, True) for n in range(4000)]
+    assert tuples(found, "doc_id", "removed_words", "kept") == expected
+    assert_same_rows(found, run_sql(str(tmp_path), queries_sql.LINE_RULE_VERDICTS))
+
+
 def test_nothing_counts_as_zero():
     assert remove_frequent_lines(with_text_statistics(documents([]))).isEmpty()
     counted = with_text_statistics(numbered([None, "", " \n \n"]).select("text")).drop("text")
