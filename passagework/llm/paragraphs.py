@@ -6,18 +6,31 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagework.llm.arrays import ShingleSets, Words, as_lists, as_structs, list_offsets, scramble
-from passagework.llm.frames import document_key, narrowed, sliced_udf
+from passagework.llm.arrays import (
+    ShingleSets,
+    Words,
+    as_lists,
+    as_structs,
+    list_offsets,
+    offsets_of,
+    ranges,
+    scramble,
+)
+from passagework.llm.frames import document_key, narrowed, sliced_udf, with_findings
 from passagework.llm.linking import SET, Similarity, similarity_classes
 from passagework.sources.scratch import Scratch
 
 _SIGNATURES = (
-    "array<struct<start: bigint, end: bigint, fingerprint: binary, size: bigint, "
+    "array<struct<start: bigint, end: bigint, joined: boolean, fingerprint: binary, size: bigint, "
     "values: array<bigint>>>"
 )
+_SHINGLES = (
+    "array<struct<paragraph: struct<start: bigint, end: bigint, joined: boolean, size: bigint, "
+    "class_id: bigint>, shingle: bigint, start: bigint, end: bigint>>"
+)
 
 
 def tune_bands(threshold: float, recall: float, hashes: int) -> tuple[int, int]:
@@ -33,7 +46,9 @@ def tune_bands(threshold: float, recall: float, hashes: int) -> tuple[int, int]:
 class Banding:
     """How paragraphs are compared.
 
-    A paragraph is a line of at least ``min_words`` words. Two are linked if their sets of
+    A paragraph is a line of at least ``min_words`` words, or consecutive shorter lines joined until
+    they have that many. Every short line starts one and ends one if its neighbours suffice, so a
+    passage is divided alike whatever surrounds it. Two paragraphs are linked if their sets of
     ``shingle_words``-word shingles have a Jaccard similarity of at least ``threshold``. The
     ``hashes`` of a signature are banded so that a pair right at the threshold is found with a
     probability of ``recall`` or more; more similar pairs are found more surely.
@@ -60,7 +75,7 @@ class Banding:
 
     def signatures(self, texts: pa.Array) -> pa.ListArray:
         """Each text's paragraphs: their place in words, their set and one key for each band."""
-        paragraphs, starts, ends, offsets = self._paragraphs(texts)
+        paragraphs, places, offsets = self._paragraphs(texts)
         sets = ShingleSets(paragraphs, self.shingle_words)
         shingles, bands = sets.values.astype(np.uint32), len(self._multipliers)
         keys = np.tile(scramble(np.arange(bands, dtype=np.uint64)), (len(paragraphs), 1))
@@ -70,30 +85,65 @@ class Banding:
                 keys[:, band] = scramble(keys[:, band] + least)
         values = as_lists(keys.ravel(), np.arange(len(paragraphs) + 1) * bands)
         described = as_structs(
-            start=starts, end=ends, fingerprint=sets.fingerprints(), size=sets.sizes, values=values
+            **places, fingerprint=sets.fingerprints(), size=sets.sizes, values=values
         )
         return as_lists(described, offsets)
 
     def full_sets(self, texts: pa.Array) -> pa.ListArray:
-        paragraphs, _, _, offsets = self._paragraphs(texts)
+        paragraphs, _, offsets = self._paragraphs(texts)
         return as_lists(ShingleSets(paragraphs, self.shingle_words).to_arrow(), offsets)
 
-    def _paragraphs(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    def placed_shingles(self, texts: pa.Array, paragraphs: pa.ListArray) -> pa.ListArray:
+        """Each shingle of the given paragraphs, with the span in words of the lines it lies in."""
+        by_text = pc.split_pattern(pc.ascii_lower(texts), "\n")
+        words, offsets = Words(by_text.flatten()), list_offsets(paragraphs)
+        given = paragraphs.flatten()
+        starts, ends = (np.asarray(given.field(name)) for name in ("start", "end"))
+        widths = np.minimum(ends - starts, self.shingle_words)
+        counts = ends - starts - widths + 1
+        owner = np.repeat(np.arange(len(given)), counts)
+        before = np.repeat(words.offsets[list_offsets(by_text)[:-1]], np.diff(offsets))
+        firsts, bounds = ranges(starts + before, counts), words.offsets
+        shingles = as_structs(
+            paragraph=given.take(owner),
+            shingle=words.sequence_hashes(firsts, widths[owner]),
+            start=bounds[bounds.searchsorted(firsts, "right") - 1] - before[owner],
+            end=bounds[bounds.searchsorted(firsts + widths[owner])] - before[owner],
+        )
+        return as_lists(shingles, offsets_of(counts)[offsets])
+
+    def _paragraphs(self, texts: pa.Array) -> tuple[pa.Array, dict[str, np.ndarray], np.ndarray]:
         by_text = pc.split_pattern(texts, "\n")
         lines, line_offsets = by_text.flatten(), list_offsets(by_text)
-        words = Words(lines)
-        chosen = np.flatnonzero(words.counts >= self.min_words)
-        offsets = np.searchsorted(chosen, line_offsets)
-        before = np.repeat(words.offsets[line_offsets[:-1]], np.diff(offsets))
-        starts = words.offsets[chosen] - before
-        return lines.take(chosen), starts, starts + words.counts[chosen], offsets
+        counts = Words(lines).counts
+        filled = np.flatnonzero(counts)
+        bounds, line_offsets = offsets_of(counts[filled]), filled.searchsorted(line_offsets)
+        first, end = self._line_ranges(bounds, line_offsets)
+        offsets, sizes = first.searchsorted(line_offsets), end - first
+        before = np.repeat(bounds[line_offsets[:-1]], np.diff(offsets))
+        members = as_lists(lines.take(filled[ranges(first, sizes)]), offsets_of(sizes))
+        places = {"start": bounds[first] - before, "end": bounds[end] - before, "joined": sizes > 1}
+        return pc.binary_join(members, pa.scalar(" ", lines.type)), places, offsets
+
+    def _line_ranges(self, bounds: np.ndarray, line_offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each paragraph's first line and the one after it, given the words before each line."""
+        own = np.arange(len(bounds))
+        first = np.append(own, bounds.searchsorted(bounds - self.min_words, "right") - 1)
+        end = np.append(bounds.searchsorted(bounds + self.min_words), own)
+        # No paragraph reaches across the edge of a text or of a long line.
+        long = np.flatnonzero(np.diff(bounds) >= self.min_words)
+        edges = np.sort(np.concatenate([line_offsets, long, long + 1]))
+        unbroken = edges.searchsorted(first, "right") == edges.searchsorted(end)
+        whole = unbroken & (first >= 0) & (end < len(bounds))
+        return np.divmod(np.unique(first[whole] * len(bounds) + end[whole]), len(bounds))
 
 
 def repeated_paragraphs(texts: DataFrame, banding: Banding, scratch: Scratch) -> DataFrame:
     """``(key, start, end)``, in words, of each paragraph whose class starts in an earlier document.
 
     Paragraphs that collide in a band are verified by their exact Jaccard similarity, and a class
-    is a connected component of the verified links.
+    is a connected component of the verified links. Of a paragraph of joined lines, only the lines
+    that earlier documents bear out are given.
     """
     signatures = F.inline(sliced_udf(banding.signatures, _SIGNATURES)("text"))
     keyed = texts.select("doc_id", document_key().alias("key"), "text")
@@ -105,5 +155,52 @@ def repeated_paragraphs(texts: DataFrame, banding: Banding, scratch: Scratch) ->
 
     similarity = Similarity(banding.threshold, banding.tile_size)
     classes = similarity_classes(signed, F.lit(1), full_sets, similarity, scratch)
-    later = ~F.col("doc_id").eqNullSafe(F.col("first_id"))
-    return signed.join(classes, "fingerprint").where(later).select("key", "start", "end")
+    classed = scratch.stage(signed.drop("values").join(classes, "fingerprint"))
+    lines = classed.where(_after("first_id") & ~F.col("joined")).select("key", "start", "end")
+
+    repeated = classed.where(_after("first_id") & F.col("joined"))
+    members = scratch.stage(_classmates(classed, repeated, scratch))
+    holders = scratch.stage(members.groupBy("fingerprint").agg(F.min("doc_id").alias("holder_id")))
+    held = scratch.stage(members.join(holders, "fingerprint"))
+    copies = held.where(_after("holder_id") & F.col("joined")).select("key", "start", "end")
+
+    originals = held.where(~_after("holder_id"))
+    edited = originals.where(_after("first_id") & F.col("joined"))
+    compared = _classmates(originals, edited, scratch)
+    return lines.union(copies).union(_borne_out(texts, compared, banding, scratch))
+
+
+def _after(earliest: str) -> Column:
+    return ~F.col("doc_id").eqNullSafe(F.col(earliest))
+
+
+def _classmates(paragraphs: DataFrame, chosen: DataFrame, scratch: Scratch) -> DataFrame:
+    classes = scratch.stage(chosen.select("class_id").distinct())
+    return narrowed(paragraphs, classes, "class_id").join(classes, "class_id", "left_semi")
+
+
+def _borne_out(
+    texts: DataFrame, paragraphs: DataFrame, banding: Banding, scratch: Scratch
+) -> DataFrame:
+    """``(key, start, end)`` of the joined lines that their class has said in earlier documents.
+
+    Joined paragraphs overlap, so a class can creep from a repeat into new text, line by line. One
+    therefore counts only if the threshold's share of its shingles was said before, and only from
+    the first to the last line with such a shingle, which spares a new heading above a repeat.
+    """
+    paragraph = F.struct("start", "end", "joined", "size", "class_id")
+    wanted = scratch.stage(paragraphs.groupBy("key").agg(F.collect_set(paragraph).alias("finding")))
+    found = with_findings(texts, wanted, "paragraphs")[0].where(F.col("paragraphs").isNotNull())
+    placed = sliced_udf(banding.placed_shingles, _SHINGLES)("text", "paragraphs")
+    shingles = found.select("doc_id", document_key().alias("key"), F.inline(placed))
+    shingles = scratch.stage(shingles.withColumn("class_id", F.col("paragraph.class_id")))
+    phrase = ["class_id", "shingle"]
+    firsts = scratch.stage(shingles.groupBy(phrase).agg(F.min("doc_id").alias("first_id")))
+    said = shingles.where("paragraph.joined").join(firsts, phrase).where(_after("first_id"))
+    spans = said.groupBy("key", "paragraph").agg(
+        F.count_distinct("shingle").alias("said"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+    )
+    enough = Similarity(banding.threshold).reached(F.col("said"), F.col("paragraph.size"))
+    return spans.where(enough).select("key", "start", "end")

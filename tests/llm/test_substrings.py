@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import accumulate, pairwise, takewhile
 
 import pytest
 
@@ -23,6 +24,23 @@ from tests.support import dicts, table, tuples
 pytestmark = pytest.mark.usefixtures("spark")
 
 
+def line_spans(text: str | None) -> list[tuple[int, int]]:
+    counts = (len(words(line)) for line in (text or "").split("\n"))
+    return list(pairwise(accumulate(filter(None, counts), initial=0)))
+
+
+def joined_spans(text: str | None) -> set[tuple[int, int]]:
+    """From each short line, forwards and backwards, the fewest short lines that have 50 words."""
+    lines, spans = line_spans(text), set()
+    for number, own in enumerate(lines):
+        for onward in (lines[number:], lines[number::-1]):
+            for other in takewhile(lambda line: line[1] - line[0] < 50, onward):
+                if max(*own, *other) - min(*own, *other) >= 50:
+                    spans.add((min(*own, *other), max(*own, *other)))
+                    break
+    return spans
+
+
 def repeats_by_brute_force(texts: dict) -> dict[int, set[int]]:
     """For each document, the numbers of the words that must go."""
     removed, first_holder, paragraphs = defaultdict(set), {}, {}
@@ -35,9 +53,19 @@ def repeats_by_brute_force(texts: dict) -> dict[int, set[int]]:
             if (count := len(words(line))) >= 50:
                 paragraphs[key, start, start + count] = shingles(line)
             start += count
-    for (key, start, end), first in classes_by_brute_force(paragraphs, "0.8").items():
-        if first[0] < key:
-            removed[key].update(range(start, end))
+        for start, end in joined_spans(text):
+            paragraphs[key, start, end] = shingles(" ".join(words(text)[start:end]))
+    first_sayer = {}
+    for (key, start, end), first in sorted(classes_by_brute_force(paragraphs, "0.8").items()):
+        own = enumerate(windows(folded_words(texts[key])[start:end], 5), start)
+        said = {at: one for at, one in own if first_sayer.setdefault((first, one), key) < key}
+        lines = line_spans(texts[key])
+        if (start, end) in lines:
+            if first[0] < key:
+                removed[key].update(range(start, end))
+        elif 5 * len(set(said.values())) >= 4 * len(paragraphs[key, start, end]):
+            touched = (line for line in lines if min(said) < line[1] and line[0] < max(said) + 5)
+            removed[key].update(*(range(*line) for line in touched))
     return removed
 
 
@@ -71,6 +99,26 @@ def test_edited_paragraphs_and_pasted_passages_are_cut():
     assert_cut_as_by_brute_force(dicts(found), dict(enumerate(texts)))
 
 
+def test_an_edited_passage_of_short_lines_is_cut_whatever_surrounds_it():
+    halves = [(prose(("left", n), 22), prose(("right", n), 23)) for n in range(4)]
+    lines = [" ".join(pair) for pair in halves]
+    texts, expected = ["\n".join(lines)], [(0, "\n".join(lines))]
+    for key, lead in enumerate((2, 17, 35, 60), start=1):
+        copy = [f" edit{key} ".join(pair) for pair in halves]
+        top, end = prose((key, "top"), lead), prose((key, "end"), lead)
+        texts.append("\n".join([top, *copy, end]))
+        expected.append((key, f"{top}\n{end}"))
+    texts.append(f"{prose('own', 60)}\n{lines[3]}\n{prose('more', 60)}")
+    expected.append((5, texts[-1]))
+    assert tuples(remove_repeats(numbered(texts)), "doc_id", "text") == expected
+
+
+def test_a_cut_does_not_creep_along_a_list():
+    items = [prose(("item", n), 2) for n in range(100)]
+    found = remove_repeats(numbered(["\n".join(items[:30]), "\n".join(items)]))
+    assert tuples(found, "doc_id", "removed_words") == [(0, 0), (1, 60)]
+
+
 def test_cuts_keep_lines_apart_and_ids_may_be_null_or_repeated():
     shared, own = prose("shared", 60), prose("own", 90)
     rows = [(1, shared), (1, shared), (2, f"Top\n{shared}\nEnd\n"), (2, "Other"), (3, shared)]
