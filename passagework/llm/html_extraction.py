@@ -5,16 +5,16 @@ billion pages of a hundred shapes sends a hundred token streams to be aligned.
 """
 
 import json
-from dataclasses import fields
+from dataclasses import astuple, fields
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from passagework.llm.article_slots import article_slots, listed_texts
 from passagework.llm.frames import sliced_udf, text_column
-from passagework.llm.page_streams import Page, read_page
+from passagework.llm.page_streams import Page, Shape, read_page
 from passagework.llm.wrappers import Evidence, Node
 from passagework.operators.skew import spare_name
 from passagework.sources.scratch import Scratch, stage
@@ -24,6 +24,9 @@ _MEASURES = pa.struct({"shape_key": pa.binary(), "shape": pa.string(), "slots":
 _BLOCK = pa.struct({"slot": pa.int32(), "text": pa.string()})
 _CONTENT = pa.struct({"shape_key": pa.binary(), "blocks": pa.list_(_BLOCK)})
 _RULES = "host string, shape_key binary, in_article array<boolean>, wrapper string"
+_PARTIAL = "host string, part bigint, parts bigint, wrapper string"
+_VERDICTS = "host string, part bigint, verdicts string"
+_MERGED_AT_ONCE = 16
 
 
 def host_of(url: Column) -> Column:
@@ -36,7 +39,8 @@ def infer_wrappers(pages: DataFrame, shapes_per_wrapper: int = 256) -> DataFrame
     """One row for each host and shape of all ``(url, html)`` pages, with its article's slots.
 
     ``wrapper`` shows the inferred expression, on the first of the shapes that it covers. A host
-    with more than ``shapes_per_wrapper`` shapes has them dealt to several wrappers by a hash.
+    with more than ``shapes_per_wrapper`` shapes has them dealt to several wrappers by a hash. Those
+    are aligned in turn, so that each slot is judged by the evidence of all the host's pages.
     """
     measured = sliced_udf(_measure, _MEASURES).asNondeterministic()(text_column("html"))
     by_page = pages.select(host_of(F.col("url")).alias("host"), measured.alias("page"))
@@ -54,11 +58,13 @@ def infer_wrappers(pages: DataFrame, shapes_per_wrapper: int = 256) -> DataFrame
     with Scratch(pages.sparkSession) as scratch:
         by_shape = by_slot.groupBy("host", "shape_key")
         shapes = scratch.stage(by_shape.agg(F.max("shape").alias("shape"), in_order.alias("slots")))
-        wrappers = F.ceil(F.count("*") / shapes_per_wrapper).alias("wrappers")
-        counts = scratch.stage(shapes.groupBy("host").agg(wrappers))
-        part = F.pmod(F.xxhash64("shape_key"), "wrappers")
+        parts = F.ceil(F.count("*") / shapes_per_wrapper).alias("parts")
+        counts = scratch.stage(shapes.groupBy("host").agg(parts))
+        part = F.pmod(F.xxhash64("shape_key"), "parts")
         dealt = shapes.join(counts, "host").withColumn("part", part)
-        return stage(dealt.groupBy("host", "part").applyInArrow(_infer, _RULES))
+        divided = _by_part(dealt.where(F.col("parts") > 1))
+        verdicts = _host_verdicts(divided.applyInArrow(_partial_wrapper, _PARTIAL), scratch)
+        return stage(_by_part(dealt).cogroup(_by_part(verdicts)).applyInArrow(_infer, _RULES))
 
 
 def extract_main_text(pages: DataFrame, shapes_per_wrapper: int = 256) -> DataFrame:
@@ -106,8 +112,45 @@ def _content(htmls: pa.Array) -> pa.StructArray:
     return pa.array([(_shape_key(page), blocks(page)) for page in pages], _CONTENT)
 
 
-def _infer(shapes: pa.Table) -> pa.Table:
-    """Align one wrapper's shapes, the most common first, and give each its article's slots."""
+def _by_part(rows: DataFrame) -> GroupedData:
+    return rows.groupBy("host", "part")
+
+
+def _host_verdicts(partials: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each slot of each partial wrapper, its evidence on the whole host and if it is listed.
+
+    Wrappers are merged a few at a time until one is left for a host, and what that one knows is
+    handed back down the same way.
+    """
+    partials = scratch.stage(partials)
+    if partials.isEmpty():
+        return partials.select("host", "part", F.col("wrapper").alias("verdicts"))
+    grouped = partials.select(
+        *("host", "wrapper", F.col("part").alias("member")),
+        F.floor(F.col("part") / _MERGED_AT_ONCE).alias("part"),
+        F.ceil(F.col("parts") / _MERGED_AT_ONCE).alias("parts"),
+    )
+    divided = _by_part(grouped.where(F.col("parts") > 1))
+    above = _host_verdicts(divided.applyInArrow(_merged_wrapper, _PARTIAL), scratch)
+    paired = _by_part(grouped).cogroup(_by_part(above))
+    return scratch.stage(paired.applyInArrow(_hand_down, _VERDICTS))
+
+
+def _partial_wrapper(shapes: pa.Table) -> pa.Table:
+    return _wrapper_row(shapes, _align_shapes(shapes)[0])
+
+
+def _merged_wrapper(partials: pa.Table) -> pa.Table:
+    return _wrapper_row(partials, _align_wrappers(partials)[0])
+
+
+def _wrapper_row(group: pa.Table, wrapper: Node) -> pa.Table:
+    written = pa.array([json.dumps(wrapper.to_plain())])
+    return group.select(["host", "part", "parts"])[:1].append_column("wrapper", written)
+
+
+def _align_shapes(shapes: pa.Table) -> tuple[Node, list[dict], list[tuple[Shape, list[Node]]]]:
+    """The wrapper of some shapes, their rows with the most common first, and each one's slots."""
     rows = sorted(shapes.to_pylist(), key=lambda row: (-row["slots"][0]["pages"], row["shape"]))
     wrapper, samples = None, []
     for row in rows:
@@ -118,7 +161,51 @@ def _infer(shapes: pa.Table) -> pa.Table:
             wrapper.absorb(sample)
         else:
             wrapper = sample
-    listed = listed_texts(wrapper)
+    return wrapper, rows, samples
+
+
+def _align_wrappers(partials: pa.Table) -> tuple[Node, dict[int, list[Node]]]:
+    """The wrapper that covers some partial ones, and the slots that each of them had."""
+    wrapper, slots = None, {}
+    for row in partials.sort_by("member").to_pylist():
+        partial = Node.from_plain(json.loads(row["wrapper"]))
+        slots[row["member"]] = list(partial.texts())
+        if wrapper:
+            wrapper.absorb(partial)
+        else:
+            wrapper = partial
+    return wrapper, slots
+
+
+def _adopt(wrapper: Node, verdicts: pa.Table) -> set[Node]:
+    """Give a wrapper's slots the whole host's evidence, and return the listed ones.
+
+    There are no verdicts for a wrapper that covers its host already.
+    """
+    if not len(verdicts):
+        return listed_texts(wrapper)
+    listed, given = set(), json.loads(verdicts["verdicts"][0].as_py())
+    for text, (evidence, is_listed) in zip(wrapper.texts(), given, strict=True):
+        text.evidence = Evidence(*evidence)
+        if is_listed:
+            listed.add(text)
+    return listed
+
+
+def _hand_down(partials: pa.Table, verdicts: pa.Table) -> pa.Table:
+    wrapper, slots = _align_wrappers(partials)
+    listed = _adopt(wrapper, verdicts)
+    written = [
+        json.dumps([(astuple(text.evidence), text in listed) for text in map(Node.in_wrapper, own)])
+        for own in slots.values()
+    ]
+    return pa.table({"host": partials["host"], "part": list(slots), "verdicts": written})
+
+
+def _infer(shapes: pa.Table, verdicts: pa.Table) -> pa.Table:
+    """Align one wrapper's shapes, and give each its article's slots."""
+    wrapper, rows, samples = _align_shapes(shapes)
+    listed = _adopt(wrapper, verdicts)
     chosen = [
         article_slots(shape, [text.in_wrapper() for text in texts], listed)
         for shape, texts in samples

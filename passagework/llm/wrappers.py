@@ -6,7 +6,7 @@ becomes a repeated group, and any other surplus becomes optional.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 
 from passagework.llm.page_streams import REPEATING, TEXT, Shape
 
@@ -67,6 +67,30 @@ class Node:
         outline = frozenset().union(*(one.outline | ({one.label} - {TEXT}) for one in inner))
         return cls(label, parts, outline=outline)
 
+    @classmethod
+    def from_plain(cls, plain: list) -> "Node":
+        label, parts, evidence, outline = plain
+        inner = [
+            Part({node.label: node for node in map(cls.from_plain, members)}, optional, repeated)
+            for members, optional, repeated in parts
+        ]
+        return cls(label, inner, evidence and Evidence(*evidence), frozenset(outline))
+
+    def to_plain(self) -> list:
+        """The expression and its evidence, as lists that JSON can hold."""
+        parts = [
+            [[node.to_plain() for node in part.members.values()], part.optional, part.repeated]
+            for part in self.parts
+        ]
+        return [self.label, parts, self.evidence and astuple(self.evidence), sorted(self.outline)]
+
+    def texts(self) -> Iterator["Node"]:
+        if self.evidence:
+            yield self
+        for part in self.parts:
+            for node in part.members.values():
+                yield from node.texts()
+
     def in_wrapper(self) -> "Node":
         """The node of the wrapper that this one has become a part of."""
         node = self

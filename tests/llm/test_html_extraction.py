@@ -104,6 +104,20 @@ def test_an_article_is_whole_however_it_is_laid_out(spark, pages_per_host):
     assert tuples(extract_main_text(frame(PAGES, rows)), "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("shapes_per_wrapper", [1, 4, 256])
+def test_a_rare_box_is_judged_by_all_pages_of_its_host(spark, shapes_per_wrapper):
+    rows, expected = [], []
+    for number in range(40):
+        headline, body, quote = (prose((number, size), size) for size in (5, 60, 12))
+        box = f"<div class=k>{prose('fixed', 12)}</div>" if number < 3 else ""
+        box += f"<div class=q>{quote}</div>" if number > 36 else ""
+        article = f"<article><h1>{headline}</h1><p>{body}</p>{box}</article>"
+        rows.append((number, "//one.example", f"{article}<nav class={'x' * (number + 1)}>Up</nav>"))
+        expected.append((number, " ".join([headline, body, *[quote] * (number > 36)])))
+    found = extract_main_text(frame(PAGES, rows), shapes_per_wrapper)
+    assert tuples(found, "page_id", "text") == expected
+
+
 def test_mismatches_become_slots_options_and_repeats(spark):
     bodies = [
         "<h1>Books</h1><h2>A</h2><address>x</address><footer>1</footer>",
