@@ -1,10 +1,11 @@
 """Turn a web page into a balanced stream of block tags and text, for wrappers to be aligned on."""
 
 import re
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
-from passagework.llm.furniture import name_words, named_as_furniture
+from passagework.llm.furniture import FURNITURE_TAGS, name_words, named_as_furniture
 
 TEXT = "#text"
 
@@ -47,8 +48,10 @@ _NAMING = re.compile(r"class|id|role|hidden|style", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Deeper elements still separate blocks, but their text counts as that of the element at this depth.
-_DEEPEST = 64
+# Deeper elements still separate blocks, but enter the shape only if they mark furniture or the
+# article, and are not within several others of their kind there. That bounds a shape's depth.
+_DEEPEST, _NESTED_OF_A_KIND = 64, 3
+_TELLING_TAGS = FURNITURE_TAGS | frozenset("article form h1 h2 h3 main p".split())
 
 Shape = tuple[str, tuple["Shape", ...]]
 
@@ -75,6 +78,8 @@ class _Open:
     children: list[Shape] = field(default_factory=list)
     slots: list[list[int]] = field(default_factory=list)
     inner_twins: int = 0
+    deep_kind: str | None = None
+    flattened: bool = False
 
     def add(self, shape: Shape, slots: list[list[int]], may_repeat: bool) -> None:
         if may_repeat and self.children and self.children[-1] == shape:
@@ -88,6 +93,7 @@ class _Open:
 class _Reader:
     def __init__(self):
         self.open = [_Open("page", "page")]
+        self.depths, self.deep_kinds = defaultdict(list), Counter()
         self.blocks, self.link_lengths = [], []
         self.parts, self.linked, self.in_link = [], 0, False
 
@@ -121,10 +127,16 @@ class _Reader:
             self.close_to(len(self.open) - 1)
         if tag in _ENDED_BY:
             self.close_nearest(*_ENDED_BY[tag])
-        if len(self.open) < _DEEPEST:
-            self.open.append(_Open(tag, ".".join([tag, *names])))
-        elif tag == self.open[-1].tag:
-            self.open[-1].inner_twins += 1
+        element = _Open(tag, ".".join([tag, *names]))
+        if len(self.open) >= _DEEPEST:
+            kind, parent = _kind(tag, names), self.open[-1]
+            if kind and self.deep_kinds[kind] < _NESTED_OF_A_KIND:
+                element.deep_kind = kind
+                self.deep_kinds[kind] += 1
+            else:
+                element = _Open(tag, tag, parent.children, parent.slots, flattened=True)
+        self.depths[tag].append(len(self.open))
+        self.open.append(element)
 
     def starts_furniture(self, names: list[str]) -> bool:
         """An inline element may be furniture between blocks, but not within a sentence or code."""
@@ -145,21 +157,33 @@ class _Reader:
             self.end_block()
 
     def close_nearest(self, tags, shields) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in shields:
-                return
-            if self.open[depth].tag in tags:
-                return self.close_to(depth)
+        if (depth := self.innermost(tags)) and depth > self.innermost(shields):
+            self.close_to(depth)
+
+    def innermost(self, tags) -> int:
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
 
     def close_to(self, depth: int) -> None:
         self.end_block()
         while len(self.open) > max(depth, 1):
             done = self.open.pop()
-            if done.children:
+            self.depths[done.tag].pop()
+            if done.deep_kind:
+                self.deep_kinds[done.deep_kind] -= 1
+            if done.children and not done.flattened:
                 shape = done.label, tuple(done.children)
                 self.open[-1].add(shape, done.slots, done.tag in REPEATING)
 
 
+def _kind(tag: str, names: list[str]) -> str | None:
+    """What an element tells about the text inside it; nothing if it is a plain box."""
+    if "hidden" in names:
+        return "hidden"
+    if tag in _TELLING_TAGS:
+        return tag
+    return "furniture" if named_as_furniture(names) else None
+
+
 def _names(attributes: str) -> list[str]:
     """The words of an element's class, id and role, and ``hidden`` if it is not displayed."""
     names = set()

@@ -167,3 +167,14 @@ def test_long_sequences_are_folded_into_one_group():
     wrapper = expression("<h2>a</h2><p>b</p>" * 2000)
     wrapper.absorb(expression("<h2>a</h2><p>b</p>" * 3000))
     assert str(wrapper) == "<page>((<h2>#slot</>)?(<p>#slot</>)?)+</>"
+
+
+def test_furniture_is_told_from_the_article_at_any_depth(spark):
+    first, second = prose("first", 40), prose("second", 40)
+    page = f"""<nav><div>Menu</div>More</nav><article><header><h1>Title</h1>By Ann</header>
+        <p>{first}<span hidden>Unseen</span><div class=ad><div>Buy</div>Now</div><p>{second}
+        <aside>Aside</aside></article><div class=comments><p>Nice</div><footer>End</footer>"""
+    endless = "<aside><div class=ad><nav><div hidden>Nested" * 2000
+    rows = [(n, f"//{n}.example", "<div>" * n + page + endless) for n in (0, 61, 62, 63, 70, 5000)]
+    found = extract_main_text(frame(PAGES, rows))
+    assert tuples(found, "text") == [(f"Title {first} {second}",)] * len(rows)
