@@ -4,7 +4,6 @@ Lists of varying length are kept as Arrow keeps them: all values in one array, a
 say where each list starts, with the total at the end.
 """
 
-from collections.abc import Iterator
 from functools import cached_property
 from hashlib import blake2b
 from itertools import pairwise
@@ -13,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from passagework.functions.slicing import bounded_slices as bounded_slices
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIXER, _SECOND_MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -75,15 +76,6 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def bounded_slices(values: pa.Array, budget: int) -> Iterator[slice]:
-    """Cover texts or lists in slices that exceed ``budget`` bytes or items by one row at most."""
-    is_list = pa.types.is_list(values.type)
-    lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
-    filled = offsets_of(np.asarray(lengths.fill_null(0)))[:-1] // budget
-    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(values)]
-    return (slice(start, end) for start, end in pairwise(cuts))
-
-
 def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty range of bytes, read eight bytes at a time."""
     padded = np.append(data, np.zeros(8, np.uint8))

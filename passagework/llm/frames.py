@@ -5,30 +5,17 @@ plain shuffles, which lets adaptive execution split the partition of a hot key o
 broadcast the aggregate if its measured size allows.
 """
 
-from collections.abc import Callable
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from passagework.llm.arrays import bounded_slices
+from passagework.functions.slicing import sliced_udf as sliced_udf
+from passagework.functions.slicing import use_small_batches as use_small_batches
 from passagework.operators.skew import MAX_BLOOM_WORDS, spare_name, split_by_keys
 
 _KEYS_PER_BLOOM_WORD = 4
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Send 4 MB to Python at a time, unless the session says otherwise. No result depends on it.
-
-    Spark's 64 MB of text become several times that in token ids and in the buffers that the JVM
-    and each Python worker keep, which is too much for small executors.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 class Shared:
@@ -45,21 +32,6 @@ class Shared:
         return cloudpickle.loads(self._pickled.value)
 
 
-def sliced_udf(
-    function: Callable[..., pa.Array], returns: str | pa.DataType, budget: int = 1 << 19
-) -> Callable[..., Column]:
-    """A column function that hands ``function`` Arrow arrays of a bounded size.
-
-    The size is that of the first argument: about ``budget`` bytes of text or items of lists.
-    """
-
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = bounded_slices(columns[0], budget)
-        return pa.concat_arrays([function(*(one[part] for one in columns)) for part in parts])
-
-    return F.arrow_udf(apply, returns if isinstance(returns, str) else from_arrow_type(returns))
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     name = spare_name(rows, "_fields")

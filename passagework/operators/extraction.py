@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from passagework.formats import pdf, plain, web
 from passagework.functions.paths import stem
+from passagework.functions.slicing import bounded_slices, release_memory, use_small_batches
 
 # Turns the bytes of a document into (label, text) pairs, and raises an error if it cannot.
 Parser = Callable[[bytes], Iterable[tuple]]
@@ -79,12 +80,18 @@ def _parse(
         except Exception:
             return None
 
+    def with_items(files: pa.RecordBatch) -> pa.RecordBatch:
+        contents = (content.as_py() for content in files["content"])
+        items = pa.array(map(items_of, files["_kind"].to_pylist(), contents), arrow_type)
+        return files.select(others.names).append_column("items", items)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents = (content.as_py() for content in batch["content"])
-            items = pa.array(map(items_of, batch["_kind"].to_pylist(), contents), arrow_type)
-            yield batch.select(others.names).append_column("items", items)
+            # As Python objects, items take many times the bytes of their files.
+            yield from (with_items(batch[part]) for part in bounded_slices(batch["content"]))
+            release_memory()
 
+    use_small_batches(documents.sparkSession)
     wanted = F.when(kind.isNotNull(), F.col("content"))
     schema = StructType([*others, StructField("items", items_type)])
     return documents.withColumns({"_kind": kind, "content": wanted}).mapInArrow(parse, schema)

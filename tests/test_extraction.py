@@ -15,7 +15,16 @@ from passagework.sources.files import read_folder, write_folder
 from passagework.sources.stored import StoredTable
 from passagework.sources.tables import read_table
 from tests import plain_reading
-from tests.support import assert_same_rows, frame, pdf_file, table, tagged, tuples
+from tests.support import (
+    assert_same_rows,
+    counted_texts,
+    filler_files,
+    frame,
+    pdf_file,
+    table,
+    tagged,
+    tuples,
+)
 
 FILES = "path string, content binary"
 
@@ -147,3 +156,11 @@ def test_layout_agrees_with_the_tags_that_it_is_not_shown(spark, sample_dir):
 def test_layout_keeps_tagged_blocks_apart(spark):
     files = frame(FILES, [("a.pdf", pdf_file(tagged("P", b"Short") + tagged("LI", b"Point.")))])
     assert tuples(layout_items(files), "item_index", "label") == [(0, "text"), (1, "list_item")]
+
+
+def test_only_a_few_files_have_their_items_in_memory_at_once(spark):
+    new_text = counted_texts()
+    items = file_items(filler_files(spark, 400, 10_000), {"pdf": lambda _: [("text", new_text())]})
+    paths, in_memory = zip(*tuples(items, "path", "text"))
+    assert list(paths) == sorted(f"{number}.pdf" for number in range(400))
+    assert max(map(int, in_memory)) < 60
