@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from passagework.functions.slicing import sliced_udf
+
 # Where text may be cut, best first. Failing all of them, it is cut between any two characters.
 SEPARATORS = ("\n\n", "\n", ".", "!", "?", " ")
 
@@ -40,7 +42,6 @@ class Splitter:
     def chunks_of_all(self, texts: Column) -> Column:
         """The chunks of an array of texts, in order. Each text is split on its own."""
 
-        @F.arrow_udf("array<string>")
         def split_texts(rows: pa.Array) -> pa.Array:
             chunks = (
                 row and [chunk for text in row for chunk in self.split(text)]
@@ -48,7 +49,7 @@ class Splitter:
             )
             return pa.array(chunks, pa.list_(pa.string()))
 
-        return split_texts(texts)
+        return sliced_udf(split_texts, "array<string>")(texts)
 
     def split(self, text: str) -> list[str]:
         """The chunks of one text. White space around it does not count towards any size."""

@@ -4,6 +4,7 @@ from hypothesis import strategies as st
 
 from passagework.functions.splitting import SEPARATORS, Splitter
 from passagework.functions.text import WHITE_SPACE
+from tests.support import counted_texts, frame, tuples
 
 
 @pytest.mark.parametrize(
@@ -70,3 +71,17 @@ def test_chunks_follow_the_rule_and_lose_nothing(text, size, overlap):
 
 def test_white_space_is_what_python_strips():
     assert WHITE_SPACE == "".join(filter(str.isspace, map(chr, range(0x110000))))
+
+
+def test_only_a_few_documents_have_their_chunks_in_memory_at_once(spark):
+    new_text = counted_texts()
+
+    class Counting(Splitter):
+        def split(self, text):
+            return [new_text()]
+
+    bodies = [["x" * 5000] * 2, None, []] * 300
+    documents = frame("id int, body array<string>", list(enumerate(bodies))).repartition(1)
+    _, chunks = zip(*tuples(documents.select("id", Counting().chunks_of_all(documents.body))))
+    assert [own and len(own) for own in chunks] == [2, None, []] * 300
+    assert max(int(chunk) for own in chunks for chunk in own or []) < 120
