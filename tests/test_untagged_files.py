@@ -9,12 +9,23 @@ import pytest
 
 from passagework.formats import pdf, pdf_lines
 from passagework.functions.splitting import Splitter
-from passagework.operators.layout import layout_items, scan_readers
+from passagework.operators.layout import layout_items, parse_or_lay_out, scan_readers
 from passagework.plans.ingest import load_files
 from passagework.queries import runs
 from passagework.sources.scratch import Scratch
 from passagework.sources.tables import read_table
-from tests.support import NOON, assert_same_rows, dicts, frame, pdf_file, table, tagged, tuples
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    counted_texts,
+    dicts,
+    filler_files,
+    frame,
+    pdf_file,
+    table,
+    tagged,
+    tuples,
+)
 
 FILES = "path string, content binary"
 
@@ -133,3 +144,12 @@ def test_the_archive_is_ingested_beside_the_other_files(spark, sample_dir):
             body = typeset_body(content)
             assert found[path] == [chunk for text in body for chunk in Splitter().split(text)]
     assert len(scanned) > 500 and np.mean([word in known for word in scanned]) > 0.9
+
+
+def test_only_a_few_untagged_files_have_their_lines_in_memory_at_once(spark):
+    new_text, files = counted_texts(), filler_files(spark, 400, 10_000)
+    line_readers = {"pdf": lambda _: [pdf_lines.Line(1, 50, 400, 9, new_text())]}
+    with Scratch(spark) as scratch:
+        parsed = dicts(parse_or_lay_out(files, {"pdf": lambda _: []}, line_readers, scratch))
+    in_memory = [int(item["text"]) for file in parsed for item in file["items"]]
+    assert len(in_memory) == 400 and max(in_memory) < 60
