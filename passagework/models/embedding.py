@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.arrow import to_matrix, to_vectors, unit_rows
+from passagework.functions.slicing import sliced_udf
 from passagework.functions.text import digest, tokens
 from passagework.functions.vectors import norm, vector_sum
 from passagework.operators.skew import salted_join
@@ -54,11 +55,10 @@ class TokenVectorModel:
         if shared is None:
             return self._embed_by_join(rows, text, vector)
 
-        @F.arrow_udf("array<float>")
         def sum_token_vectors(texts: pa.Array) -> pa.Array:
             return _finish(_token_sums(texts, *shared.value), texts)
 
-        return rows.withColumn(vector, sum_token_vectors(text))
+        return rows.withColumn(vector, sliced_udf(sum_token_vectors, "array<float>")(text))
 
     def _embed_by_join(self, rows: DataFrame, text: str, vector: str) -> DataFrame:
         keyed = stage(
@@ -98,7 +98,6 @@ class HashingModel:
     def embed(self, rows: DataFrame, text: str, vector: str) -> DataFrame:
         dimension = self.dimension
 
-        @F.arrow_udf("array<float>")
         def hash_tokens(texts: pa.Array) -> pa.Array:
             words, owners = batch_tokens(texts)
             encoded = words.cast(pa.binary()).dictionary_encode()
@@ -113,7 +112,7 @@ class HashingModel:
             sums = np.bincount(cells, signs[codes], minlength=len(texts) * dimension)
             return _finish(sums.reshape(len(texts), dimension), texts)
 
-        return rows.withColumn(vector, hash_tokens(text))
+        return rows.withColumn(vector, sliced_udf(hash_tokens, "array<float>")(text))
 
 
 def batch_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

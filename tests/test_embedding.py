@@ -8,11 +8,12 @@ import pytest
 
 from passagework import schemas
 from passagework.functions.text import tokens
+from passagework.models import embedding
 from passagework.models.embedding import HashingModel, TokenVectorModel, batch_tokens
 from passagework.models.neural import BatchedModel, onnx_encoder, server_encoder
 from passagework.operators.reembedding import embed_or_reuse
 from passagework.queries import documents, embeddings
-from tests.support import dicts, entry, frame, table, tuples
+from tests.support import assert_same_rows, dicts, entry, frame, table, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -155,3 +156,22 @@ def test_chunks_get_what_the_network_gives_each_alone(spark, sample_dir, tmp_pat
         ((vector,),) = network.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})
         expected.append((row["path"], row["chunk_index"], row["id"], vector.tolist()))
     assert tuples(embeddings.embed_with_neural_model(session, sample_dir)) == sorted(expected)
+
+
+@pytest.mark.parametrize("hashing", [False, True])
+def test_the_words_of_only_a_few_texts_are_in_memory_at_once(monkeypatch, hashing):
+    weights = frame("token string, vector array<float>", WEIGHTS)
+    model = HashingModel(2) if hashing else TokenVectorModel(weights, 2)
+    texts = [("año sol " * 500,), (None,), ("",), ("no " * 500,)]
+
+    def embedded(rows: list) -> list[dict]:
+        return dicts(model.embed(frame("text string", rows).coalesce(1), "text", "vector"))
+
+    def few_tokens(batch: pa.Array):
+        if batch.nbytes > 600_000:
+            raise MemoryError("too many texts at once")
+        return batch_tokens(batch)
+
+    expected = embedded(texts) * 400
+    monkeypatch.setattr(embedding, "batch_tokens", few_tokens)
+    assert_same_rows(embedded(texts * 400), expected)
