@@ -16,7 +16,7 @@ from passagework.formats.pdf_lines import LINE_SCHEMA, Line, read_lines
 from passagework.formats.scans import Typeface
 from passagework.functions.paths import stem
 from passagework.operators.extraction import Parser, parse_files
-from passagework.sources.scratch import Scratch
+from passagework.sources.scratch import Scratch, stage
 
 # For each file extension, a function from a document's bytes to its lines.
 DEFAULT_READERS: Mapping[str, Parser] = {"pdf": read_lines}
@@ -24,6 +24,12 @@ DEFAULT_READERS: Mapping[str, Parser] = {"pdf": read_lines}
 # A typeface travels with every task.
 MAX_GLYPHS = 4096
 
+# Each of a dozen sorts holds all the lines of its task, so a task gets about this much of them.
+BYTES_PER_TASK = 16 << 20
+_LEAST_BYTES_PER_TASK = 1 << 20
+# What a line takes beside its text.
+_LINE_BYTES = 200
+
 # Running headers and footers stand within these distances of the page's edges.
 _HEADER_POINTS, _FOOTER_POINTS = 48, 60
 # The parts of a page, in reading order.
@@ -68,7 +74,7 @@ def layout_items(
     item has one row with "unsupported", "unreadable" or "no_text".
     """
     parsed = parse_files(files.select("path", "content"), readers, LINE_SCHEMA)
-    return _items(parsed, use_tags)
+    return _items(stage(parsed), use_tags)
 
 
 def parse_or_lay_out(
@@ -97,10 +103,20 @@ def parse_or_lay_out(
     return parsed.where(~has_lines).withColumn("items", tagged).unionByName(untagged)
 
 
+def _tasks(parsed: DataFrame) -> int:
+    """Over how many tasks to deal the lines of these files: more of them, not larger ones."""
+    line_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _LINE_BYTES
+    lines = parsed.select(F.explode_outer("items.text").alias("text"))
+    total = lines.agg(F.sum(line_bytes)).first()[0] or 0
+    cores = parsed.sparkSession.sparkContext.defaultParallelism
+    return max(total // BYTES_PER_TASK + 1, min(cores, total // _LEAST_BYTES_PER_TASK))
+
+
 def _items(parsed: DataFrame, use_tags: bool) -> DataFrame:
+    """The items of parsed files, which are read twice and so should be staged."""
     lines = parsed.select("path", "failure", F.posexplode_outer("items").alias("drawn", "line"))
     # Each document was one row, so it fits a task; one shuffle serves every window below.
-    lines = lines.repartition("path").select("path", "failure", "drawn", "line.*")
+    lines = lines.repartition(_tasks(parsed), "path").select("path", "failure", "drawn", "line.*")
     if not use_tags:
         lines = lines.withColumns({"block": F.lit(None), "tag": F.lit(None).cast("string")})
 

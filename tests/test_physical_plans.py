@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from passagework.formats.pdf_lines import Line
 from passagework.models.embedding import HashingModel
-from passagework.operators import chunking, history
+from passagework.operators import chunking, history, layout
 from passagework.queries import answers, documents, log, search
 from passagework.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import filler_files, plan_of, tuples
 
 
 def shuffles(plan: str) -> int:
@@ -55,3 +57,12 @@ def test_only_one_row_per_day_meets_in_a_window_by_source(spark, sample_dir):
     plan = plan_of(history.join_runs(fragments))
     windows = re.findall(r"windowspecdefinition\(source#\d+, (\w+)", plan)
     assert set(windows) == {"day"}
+
+
+def test_more_lines_are_laid_out_by_more_tasks_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(layout, "BYTES_PER_TASK", 40_000, raising=False)
+    readers = {"pdf": lambda _: [Line(1, 50, 400, 9, "sun " * 200)]}
+    for count in (200, 1000):
+        items = layout.layout_items(filler_files(spark, count, 1), readers)
+        (sizes,) = zip(*tuples(items.groupBy(F.spark_partition_id()).count(), "count"))
+        assert sum(sizes) == count and max(sizes) < 80
