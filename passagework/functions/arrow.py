@@ -1,6 +1,7 @@
 """Conversions between Arrow batches and NumPy, for code that runs inside tasks."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -65,3 +66,19 @@ def whole_groups(
     if unfinished:
         rows = pa.Table.from_batches(unfinished)
         yield rows, np.zeros(len(rows), np.int64)
+
+
+def streamed_groups(
+    batches: Iterable[pa.RecordBatch], keys: list[str]
+) -> Iterator[tuple[list[int], Iterator[pa.RecordBatch]]]:
+    """Each key of batches that are sorted by non-null whole numbers, with its rows as they come."""
+
+    def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([np.asarray(batch[key], np.int64) for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes, len(batch)]):
+                yield values[start].tolist(), batch[start:end]
+
+    for key, group in groupby(runs(), lambda run: run[0]):
+        yield key, (rows for _, rows in group)

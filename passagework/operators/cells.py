@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from passagework.functions.arrow import slices, to_matrix
 from passagework.models.kmeans import centre_scores, nearest_centre
-from passagework.operators.nearest import nearest_in_tiles
+from passagework.operators.nearest import MAX_BLOCK_VALUES, nearest_in_packs, nearest_in_tiles
 from passagework.operators.scoring import Selection
 from passagework.operators.skew import first_rows
 from passagework.sources.scratch import stage
 
 # A cell is crowded if it holds this many times the mean number of entries.
 _CROWDING = 6
+# Packs of whole cells are uneven, so on average they leave some room in their block.
+_PACK_VALUES = MAX_BLOCK_VALUES * 3 // 4
 
 
 def assign_cells(entries: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -40,6 +42,25 @@ def cell_sizes(entries: DataFrame, cells: int) -> np.ndarray:
     return sizes
 
 
+def pack_cells(centres: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+    """Each cell's pack, of ``count`` with about equally many entries. Near cells share a pack.
+
+    The cells are halved again and again, across the direction in which their centres spread most.
+    """
+    packs = np.zeros(len(sizes), np.int32)
+    waiting = [(np.flatnonzero(sizes), 0, count)]
+    while waiting:
+        cells, first, parts = waiting.pop()
+        packs[cells] = first
+        if parts > 1 and len(cells) > 1:
+            offsets = centres[cells] - centres[cells].mean(axis=0)
+            cells = cells[np.linalg.svd(offsets, full_matrices=False).U[:, 0].argsort()]
+            half, filled = parts // 2, sizes[cells].cumsum()
+            cut = np.abs(filled[:-1] - filled[-1] * half / parts).argmin() + 1
+            waiting += [(cells[:cut], first, half), (cells[cut:], first + half, parts - half)]
+    return packs
+
+
 class Cells:
     """Entries that have a ``cell``, with the centres and sizes of the cells."""
 
@@ -47,7 +68,10 @@ class Cells:
         self._entries = entries
         self._numbers = np.flatnonzero(sizes).astype(np.int32)
         self._sizes = sizes[self._numbers]
-        self._centres = entries.sparkSession.sparkContext.broadcast(centres[self._numbers])
+        context = entries.sparkSession.sparkContext
+        self._centres = context.broadcast(centres[self._numbers])
+        fewest = int(sizes.sum()) * centres.shape[1] // _PACK_VALUES + 1
+        self._packs = pack_cells(centres, sizes, max(fewest, context.defaultParallelism))
 
     def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
         """The fewest cells to probe so that the share ``recall`` of the true hits is found.
@@ -72,7 +96,7 @@ class Cells:
         probed = routed.withColumn("cell", F.explode("cell"))
         wanted = probed.select("cell").distinct().toArrow()["cell"].to_pylist()
         entries = self._without_surplus_copies(self._entries.where(_in_cells(wanted)), k)
-        return nearest_in_tiles(probed, entries, Selection(k), scope="cell")
+        return nearest_in_packs(routed, entries, Selection(k), "cell", self._packs)
 
     def neighbours(self, k: int, probes: int) -> DataFrame:
         """Rows ``(id, rank, neighbor_id, distance)`` that link each entry to ``k`` near others."""

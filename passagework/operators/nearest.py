@@ -11,15 +11,17 @@ Pairs exist only inside a task's matrix product: each block passes on just its o
 and a window picks the best of those.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from passagework.functions.arrow import whole_groups
+from passagework.functions.arrow import streamed_groups, whole_groups
+from passagework.functions.slicing import release_memory
 from passagework.operators.scoring import SCOPE, Selection, score_block
 from passagework.operators.skew import first_rows, largest_groups
 
@@ -29,6 +31,9 @@ MAX_BLOCK_VALUES = 1 << 23
 LEAST_TILE_ROWS = 4096
 _TILES_PER_PARTITION = 2
 _FIRST_LOOK = 1024
+# A pack is copied to another tile whenever this many queries for each of its entries have come.
+_QUERIES_PER_ENTRY = 2
+_QUERY_BATCHES_AT_ONCE = 2
 
 _TILE = [SCOPE, "_query_block", "_entry_block"]
 
@@ -76,9 +81,6 @@ def nearest_in_tiles(
     asked, offered = _scoped(queries, scope), _scoped(entries, scope)
     query_columns, entry_columns = asked.columns, offered.columns
 
-    def side(rows: DataFrame, is_query: bool, identity: list[str]) -> DataFrame:
-        return rows.withColumns({"_is_query": F.lit(is_query), "_row": F.xxhash64(*identity)})
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, tile_numbers in whole_groups(batches, _TILE):
             tiles = rows.drop_columns(SCOPE).append_column(SCOPE, pa.array(tile_numbers))
@@ -86,10 +88,48 @@ def nearest_in_tiles(
             entry_rows = tiles.select(entry_columns).filter(pc.invert(tiles["_is_query"]))
             yield from score_block(query_rows, entry_rows, selection)
 
-    both = side(asked, True, _carried(asked).names).unionByName(
-        side(offered, False, ["id"]), allowMissingColumns=True
+    dealt = _deal(_both_sides(asked, offered), *_even_blocks(queries.sparkSession, tile_rows))
+    by_tile = dealt.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    return _merge(by_tile.mapInArrow(score, _hit_schema(asked, offered)), asked, selection)
+
+
+def nearest_in_packs(
+    queries: DataFrame, entries: DataFrame, selection: Selection, scope: str, packs: Iterable[int]
+) -> DataFrame:
+    """The hits of every query, where its ``scope`` is an array of the scopes that it sees.
+
+    Scopes are numbered from 0, and ``packs`` gives each the number of its pack. A query is
+    shuffled once for each pack that it needs, however many of the scopes there it sees, and gets
+    one set of hits from it. A task holds a block of a pack's entries while the queries pass by.
+    """
+    asked, offered = _scoped(queries, scope), _scoped(entries, scope)
+    listing = asked.withColumnRenamed(SCOPE, "_seen")
+    placed = offered.withColumnRenamed(SCOPE, "_own")
+    query_columns, entry_columns = listing.columns, placed.columns
+    order = [*_TILE, "_is_query"]
+    listed = F.expr(f"array({', '.join(map(str, packs))})").cast("array<int>")
+
+    def pack_of(number: Column) -> Column:
+        return F.get(listed, number)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_tile = held = None
+        for (*tile, is_query), rows in streamed_groups(batches, order):
+            if not is_query:
+                held = pa.Table.from_batches(rows).select(entry_columns)
+                held_tile, held = tile, held.rename_columns({"_own": SCOPE})
+            elif tile == held_tile:
+                for some in batched(rows, _QUERY_BATCHES_AT_ONCE):
+                    block = pa.Table.from_batches(some).select(query_columns)
+                    yield from score_block(block.rename_columns({"_seen": SCOPE}), held, selection)
+            release_memory()
+
+    sent = listing.withColumn(SCOPE, F.explode(F.array_distinct(F.transform("_seen", pack_of))))
+    in_pack = F.filter("_seen", lambda number: pack_of(number) == F.col(SCOPE))
+    both = _both_sides(
+        sent.withColumn("_seen", in_pack), placed.withColumn(SCOPE, pack_of(F.col("_own")))
     )
-    by_tile = _deal(both, tile_rows).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    by_tile = _deal(both, *_pack_blocks()).repartition(*_TILE).sortWithinPartitions(*order)
     return _merge(by_tile.mapInArrow(score, _hit_schema(asked, offered)), asked, selection)
 
 
@@ -109,20 +149,49 @@ def _scoped(rows: DataFrame, scope: str | None) -> DataFrame:
     return rows.where(F.col(scope).isNotNull()).withColumnRenamed(scope, SCOPE)
 
 
-def _deal(both: DataFrame, tile_rows: int) -> DataFrame:
-    """Put each row in one block of its own side, and copy it to each block of the other side."""
+def _both_sides(queries: DataFrame, entries: DataFrame) -> DataFrame:
+    def side(rows: DataFrame, is_query: bool, identity: list[str]) -> DataFrame:
+        return rows.withColumns({"_is_query": F.lit(is_query), "_row": F.xxhash64(*identity)})
+
+    return side(queries, True, _carried(queries).names).unionByName(
+        side(entries, False, ["id"]), allowMissingColumns=True
+    )
+
+
+def _even_blocks(spark: SparkSession, tile_rows: int) -> tuple[Column, Column]:
+    """How many blocks of queries and of entries cut a scope into square tiles."""
     is_query = F.col("_is_query")
-    keyed = both.withColumn("_key", F.xxhash64(SCOPE))
-    tiles = _TILES_PER_PARTITION * int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = _TILES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     even_side = F.sqrt(F.count_if(is_query) / tiles * F.count_if(~is_query))
 
     def blocks(side: Column) -> Column:
         by_rows = F.count_if(side) / F.greatest(even_side, F.lit(tile_rows))
-        by_values = F.sum(F.when(side, F.size("vector"))) / MAX_BLOCK_VALUES
-        return F.ceil(F.greatest(by_rows, by_values))
+        return F.ceil(F.greatest(by_rows, _blocks_in_memory(side)))
+
+    return blocks(is_query), blocks(~is_query)
+
+
+def _pack_blocks() -> tuple[Column, Column]:
+    """The same for a pack, whose entries are cut only where they would not fit in memory."""
+    is_query = F.col("_is_query")
+    entry_blocks = F.greatest(F.ceil(_blocks_in_memory(~is_query)), F.lit(1))
+    passing = F.count_if(~is_query) / entry_blocks * _QUERIES_PER_ENTRY
+    return F.ceil(F.count_if(is_query) / F.greatest(passing, F.lit(LEAST_TILE_ROWS))), entry_blocks
 
+
+def _blocks_in_memory(side: Column) -> Column:
+    return F.sum(F.when(side, F.size("vector"))) / MAX_BLOCK_VALUES
+
+
+def _deal(both: DataFrame, of_queries: Column, of_entries: Column) -> DataFrame:
+    """Put each row in one block of its own side, and copy it to each block of the other side.
+
+    The two aggregates say how many blocks each side of a scope has.
+    """
+    is_query = F.col("_is_query")
+    keyed = both.withColumn("_key", F.xxhash64(SCOPE))
     grids = keyed.groupBy("_key").agg(
-        blocks(is_query).alias("_query_blocks"), blocks(~is_query).alias("_entry_blocks")
+        of_queries.alias("_query_blocks"), of_entries.alias("_entry_blocks")
     )
     longer_side = F.greatest("_query_blocks", "_entry_blocks")
     large = largest_groups(grids.where(longer_side > 1), longer_side)

@@ -17,7 +17,7 @@ from passagework.functions.arrow import slices, squared_lengths, to_matrix, unit
 # Distances are rounded to this many decimals before they are compared.
 DECIMALS = 6
 
-# The column in which a query and an entry must agree to be compared.
+# The column in which a query and an entry must agree to be compared. A query may list several.
 SCOPE = "_scope"
 
 # Up to this many pairs in a scope, measuring them all is quicker than ruling some out.
@@ -58,7 +58,8 @@ class Selection:
 
 def score_block(queries: pa.Table, entries: pa.Table, selection: Selection) -> list[pa.RecordBatch]:
     """The hits within a block: both sides' columns but the vector and scope, and a distance."""
-    entries = entries.filter(pc.is_in(entries[SCOPE], queries[SCOPE].unique()))
+    wanted, owners = _wanted_scopes(queries[SCOPE])
+    entries = entries.filter(pc.is_in(entries[SCOPE], wanted.unique()))
     if not entries.num_rows:
         return []
     left = to_matrix(queries["vector"])
@@ -70,19 +71,32 @@ def score_block(queries: pa.Table, entries: pa.Table, selection: Selection) -> l
     groups = _ranks(entries[group]) if group else np.zeros(len(right), np.int64)
     id_ranks = _ranks(entries["id"])
 
+    def selected(*pairs: np.ndarray) -> list[np.ndarray]:
+        rows, columns, distances = pairs
+        best = _best(rows, groups[columns], distances, id_ranks[columns], selection)
+        return [values[best] for values in pairs]
+
     found = []
-    scopes = _scope_members(queries[SCOPE], entries[SCOPE])
+    scopes = ((owners[rows], columns) for rows, columns in _scope_members(wanted, entries[SCOPE]))
     for rows, columns in _candidates(scopes, left, right, groups, id_ranks, selection):
-        distances = _pair_distances(left, right, rows, columns)
-        best = _best(rows, groups[columns], distances, id_ranks[columns], selection)
-        found.append((rows[best], columns[best], distances[best]))
+        found.append(selected(rows, columns, _pair_distances(left, right, rows, columns)))
     rows, columns, distances = map(np.concatenate, zip(*found))
+    if pa.types.is_list(queries[SCOPE].type):
+        rows, columns, distances = selected(rows, columns, distances)
     asked = queries.drop_columns(["vector", SCOPE]).take(rows)
     hit = entries.drop_columns(["vector", SCOPE]).take(columns)
     names = [*asked.column_names, *hit.column_names, "distance"]
     return pa.table([*asked.columns, *hit.columns, distances], names=names).to_batches()
 
 
+def _wanted_scopes(scopes: pa.ChunkedArray) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """Every scope that a query names, and the position of that query."""
+    positions = np.arange(len(scopes))
+    if not pa.types.is_list(scopes.type):
+        return scopes, positions
+    return pc.list_flatten(scopes), positions.repeat(np.asarray(pc.list_value_length(scopes)))
+
+
 def _scope_members(query_scopes: pa.ChunkedArray, entry_scopes: pa.ChunkedArray) -> _Positions:
     """For each scope of the entries: the positions of its queries, and those of its entries."""
     scopes = entry_scopes.unique()
