@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from passagework.functions.slicing import sliced_udf as sliced_udf
 from passagework.functions.slicing import use_small_batches as use_small_batches
-from passagework.operators.skew import MAX_BLOOM_WORDS, spare_name, split_by_keys
-
-_KEYS_PER_BLOOM_WORD = 4
+from passagework.operators.skew import bloom_words, spare_name, split_by_keys
 
 
 class Shared:
@@ -71,5 +69,4 @@ def with_findings(
 
 
 def _split(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    words = min(wanted.count() // _KEYS_PER_BLOOM_WORD + 1, MAX_BLOOM_WORDS)
-    return split_by_keys(rows, wanted, [key], words)
+    return split_by_keys(rows, wanted, [key], bloom_words(wanted.count()))

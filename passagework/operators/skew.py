@@ -10,6 +10,7 @@ MAX_BLOOM_WORDS = 1 << 21
 
 ROWS_PER_SALT = 4096
 
+_KEYS_PER_BLOOM_WORD = 4
 _RANGES_PER_PARTITION = 8
 _MAX_RANGES = 1 << 15
 
@@ -88,6 +89,11 @@ def split_by_keys(
     )
 
 
+def bloom_words(keys: int) -> int:
+    """The size of a filter for this many wanted keys."""
+    return min(keys // _KEYS_PER_BLOOM_WORD + 1, MAX_BLOOM_WORDS)
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has, in any case."""
     taken = {name.lower() for name in rows.columns}

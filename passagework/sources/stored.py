@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from passagework.operators.skew import bloom_words, split_by_keys
 from passagework.sources.filesystem import Folder, literal
 from passagework.sources.scratch import Scratch
 
@@ -249,9 +250,10 @@ class KeyedTable(StoredTable):
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows that have one of these keys."""
-        has_buckets = self._is_partitioned()
-        stored = self.read_partitions(self._touched(keys)) if has_buckets else self.read()
-        return stored.join(keys.select(self._key), self._key, "left_semi")
+        touched = self._touched(keys)
+        stored = self.read_partitions(touched) if self._is_partitioned() else self.read()
+        named, _ = self._split(stored, keys, touched)
+        return named.join(keys.select(self._key), self._key, "left_semi")
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert or replace by key. The rows are read several times, so should be staged."""
@@ -262,16 +264,26 @@ class KeyedTable(StoredTable):
 
     def _change(self, keys: DataFrame, complete: Change, batch: Batch | None = None) -> None:
         def change(stored: DataFrame) -> DataFrame:
-            return complete(stored.join(keys.select(self._key), self._key, "left_anti"))
+            named, others = self._split(stored, keys, touched)
+            spared = named.join(keys.select(self._key), self._key, "left_anti")
+            return complete(others.unionByName(spared))
 
+        touched = self._touched(keys)
         if self._is_partitioned():
-            self.rewrite_partitions(self._touched(keys), change, batch)
+            self.rewrite_partitions(touched, change, batch)
         else:
             # Another job wrote this table without buckets. It has them from now on.
             self.rewrite(change, batch)
 
-    def _touched(self, keys: DataFrame) -> list[int]:
-        return [row.bucket for row in self._placed(keys).select("bucket").distinct().collect()]
+    def _touched(self, keys: DataFrame) -> dict[int, int]:
+        """The buckets of the keys, and how many each has."""
+        return dict(self._placed(keys).groupBy("bucket").count().collect())
+
+    def _split(
+        self, stored: DataFrame, keys: DataFrame, touched: Mapping[int, int]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and the others, which no join need shuffle."""
+        return split_by_keys(stored, keys, [self._key], bloom_words(sum(touched.values())))
 
     def _prepared(self, rows: DataFrame, gather: bool = True) -> DataFrame:
         self.note(buckets=self._buckets())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from passagework.operators.records import INDEX_COLUMNS, indexable, newest_per_id, not_indexable
+from passagework.operators.skew import bloom_words, prefilter
 from passagework.plans.concurrency import together
 from passagework.plans.ingest import IngestSettings, load_files
 from passagework.sources.collection import Collection
@@ -35,17 +36,32 @@ def keep_index_current(
 
     The stream has no state. A table beside its checkpoint holds the time of each entry that it
     wrote, so a late, older record never replaces a newer one. A batch reads and rewrites only the
-    buckets of its documents.
+    buckets of its documents. Times are compared first, so that the texts and vectors of records
+    that lose need no shuffle, and an entry is fetched only to break a tie.
     """
     index, spark = collection.index, collection.spark
     versions = KeyedTable(
         spark, f"{progress.checkpoint}/versions", _VERSIONS, key="id", locality=index.locality
     )
 
+    def not_late(usable: DataFrame) -> DataFrame:
+        """The newest time of each id, unless its ``standing`` version is newer. Null is oldest."""
+        times = stage(usable.groupBy("id").agg(F.max("processed_at").alias("processed_at")))
+        written = versions.lookup(times).join(index.lookup(times), "id", "left_semi")
+        standing = written.select("id", F.struct("processed_at", "processed_dt").alias("standing"))
+        newest = F.greatest("processed_at", "standing.processed_at")
+        return times.join(standing, "id", "left").where(F.col("processed_at").eqNullSafe(newest))
+
     def winners(rows: DataFrame) -> DataFrame:
-        new = stage(newest_per_id(indexable(rows, index.dimension)))
-        standing = versions.lookup(new).join(index.lookup(new), "id")
-        return newest_per_id(new.unionByName(standing))
+        usable = indexable(rows, index.dimension)
+        times = stage(not_late(usable))
+        new = prefilter(usable, times, ["id", "processed_at"], bloom_words(times.count()))
+        same_time = F.col("processed_at").eqNullSafe(F.col("standing.processed_at"))
+        tied = times.where(F.col("standing").isNotNull() & same_time).select("id", "standing.*")
+        newest = newest_per_id(new.unionByName(tied.join(index.lookup(tied), "id")))
+        # The filter lets a few late records through. Spark would move a semi-join that drops
+        # them in front of the window, at the cost of another shuffle.
+        return newest.join(times.select("id"), "id")
 
     def store(rows: DataFrame, batch: Batch) -> None:
         newest = decide_once(spark, progress, batch, lambda: winners(rows))

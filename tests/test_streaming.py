@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from passagework import schemas
+from passagework.operators.records import INDEX_COLUMNS, newest_per_id
 from passagework.plans.approximate import CellIndex
 from passagework.sources.files import watch_folder
 from passagework.sources.filesystem import Folder
@@ -119,6 +120,38 @@ def test_a_late_record_never_replaces_a_newer_one(collection, deliver, tmp_path)
     assert not (tmp_path / "progress" / "state").exists()
 
 
+def test_ties_and_null_times_are_decided_alike_across_batches(collection, deliver):
+    times = [None, NOON, at(days=1)]
+    pairs = [(one, other, chunk) for one in times for other in times for chunk in "amz"] * 9
+    first = [record(number=n, chunk="m", time=time) for n, (time, _, _) in enumerate(pairs)]
+    second = [record(number=n, chunk=chunk, time=time) for n, (_, time, chunk) in enumerate(pairs)]
+    # A filter of one word lets late records through.
+    with patch("passagework.operators.skew.MAX_BLOOM_WORDS", 1):
+        for records in (first, second):
+            job = partial(loading.keep_index_current, collection=collection)
+            deliver(job, schemas.LOG, records)
+    at_once = newest_per_id(frame(schemas.LOG, first + second))
+    assert_same_rows(collection.index.read(), at_once.select(INDEX_COLUMNS))
+
+
+def test_late_records_lose_without_a_shuffle_of_their_texts(collection, deliver):
+    compared = []
+
+    def counting(records):
+        compared.append(records.count())
+        return newest_per_id(records)
+
+    job = partial(loading.keep_index_current, collection=collection)
+    first, late = ([record(number=n, time=at(days=day)) for n in range(200)] for day in (0, -1))
+    newer = record(chunk="newer", time=at(days=1))
+    deliver(job, schemas.LOG, first)
+    with patch.object(loading, "newest_per_id", counting):
+        deliver(job, schemas.LOG, [newer, *(one | {"chunk": "late"} for one in late)])
+    assert 1 <= sum(compared) < 10
+    expected = frame(schemas.LOG, [newer, *first[1:]])
+    assert_same_rows(collection.index.read(), expected.select(INDEX_COLUMNS))
+
+
 def test_a_late_record_counts_in_its_own_hour(spark, deliver, tmp_path):
     counts = StoredTable(spark, str(tmp_path / "counts"), schemas.HOURLY_LOADS)
     job = partial(monitoring.count_hourly_loads, counts=counts, dimension=2)
