@@ -71,7 +71,7 @@ class Tokenizer:
         self._chunking = chunking
         # Unless it is marked so, Spark encodes a text anew for each function that reads its ids.
         self._encode_text = sliced_udf(
-            lambda texts: shared.value.encode(shared.value.split(texts)), "array<int>", 1 << 21
+            lambda texts: shared.value.encode(shared.value.split(texts)), "array<int>"
         ).asNondeterministic()
         self._encode_pieces = sliced_udf(lambda pieces: shared.value.encode(pieces), "array<int>")
         self._scan = sliced_udf(lambda texts: chunking.boundaries(shared.value.split(texts)), _SCAN)

@@ -103,3 +103,16 @@ def test_null_empty_long_and_repeated_texts_are_encoded(spark, vocabulary, libra
 def test_an_unknown_id_is_refused(vocabulary, unknown):
     with pytest.raises(ValueError, match="is not a token id"):
         vocabulary.decode(pa.array([[1, unknown]]))
+
+
+def test_little_text_is_encoded_at_once(spark, library_ids):
+    class Frugal(Vocabulary):
+        def split(self, texts):
+            if texts.nbytes > 600_000:
+                raise MemoryError("too much text at once")
+            return super().split(texts)
+
+    text = "the sun and the moon " * 500
+    rows = spark.createDataFrame(pa.table({"text": [text] * 200})).repartition(1)
+    encoded = Tokenizer(spark, Frugal.read()).encode(rows)
+    assert tuples(encoded, "token_ids") == [(library_ids(text),)] * 200
