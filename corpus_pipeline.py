@@ -74,10 +74,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null text has no tokens.
     """
     use_small_batches(spark)
-    tokenizer = Tokenizer(spark, Vocabulary.read())
-    original = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    counted = tokenizer.encode(docs).withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return counted.withColumn("lossless", tokenizer.decode() == original).drop("text")
+    return Tokenizer(spark, Vocabulary.read()).encode_checked(docs).drop("text")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

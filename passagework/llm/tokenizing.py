@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from passagework.llm.arrays import as_structs, offsets_of
-from passagework.llm.frames import Shared, sliced_udf, text_column
+from passagework.llm.frames import Shared, sliced_udf, text_column, with_fields
 from passagework.llm.vocabulary import Vocabulary
 from passagework.operators.skew import spare_name
 from passagework.sources.scratch import stage
 
 _SCAN = "pieces array<string>, head array<int>, tail array<int>, before_tail int"
+_CHECKED = "token_ids array<int>, n_tokens bigint, lossless boolean"
 
 # Where a chunk is cut off, its last pieces may differ from those of the whole text: the end, the
 # start of the cut piece, and the start of the white space or apostrophe before it are in doubt.
@@ -73,6 +74,9 @@ class Tokenizer:
         self._encode_text = sliced_udf(
             lambda texts: shared.value.encode(shared.value.split(texts)), "array<int>"
         ).asNondeterministic()
+        self._round_trip = sliced_udf(
+            lambda texts, intact: _round_trip(shared.value, texts, intact), _CHECKED
+        ).asNondeterministic()
         self._encode_pieces = sliced_udf(lambda pieces: shared.value.encode(pieces), "array<int>")
         self._scan = sliced_udf(lambda texts: chunking.boundaries(shared.value.split(texts)), _SCAN)
         self._decode = sliced_udf(lambda ids: shared.value.decode(ids), "binary")
@@ -83,25 +87,40 @@ class Tokenizer:
         Special tokens are ordinary text. A null or empty text has no ids. Every row is returned,
         repeated ones too, and no other column plays a part. Texts of one chunk are not shuffled.
         """
+        short, long = self._encode_long(documents)
+        return short.withColumn("token_ids", self._encode_text(text_column())).union(long)
+
+    def encode_checked(self, documents: DataFrame) -> DataFrame:
+        """As ``encode``, with ``n_tokens`` and ``lossless``: whether the ids decode to the text.
+
+        A task needs one Python worker for this, where ``decode`` after ``encode`` needs two.
+        """
+        original = F.coalesce(F.col("text").cast("string"), F.lit(""))
+        short, long = self._encode_long(documents)
+        short = with_fields(short, self._round_trip(text_column(), F.is_valid_utf8(original)))
+        long = long.withColumn("n_tokens", F.size("token_ids").cast("long"))
+        return short.union(long.withColumn("lossless", self.decode() == original.cast("binary")))
+
+    def decode(self, ids: Column | str = "token_ids") -> Column:
+        """The bytes that the ids stand for; none for null. A part of a text may not be UTF-8."""
+        return self._decode(ids)
+
+    def _encode_long(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The documents of one chunk as they are, and the others with their ``token_ids``."""
         text, one_chunk = text_column(), self._chunking.size + self._chunking.overlap
         is_long = F.coalesce(F.length(text), F.lit(0)) > one_chunk
-        short = documents.where(~is_long).withColumn("token_ids", self._encode_text(text))
         key, ids = spare_name(documents, "_text"), spare_name(documents, "_ids")
         long = documents.where(is_long).withColumn(key, F.sha2(text, 256))
         encoded = self._encode_in_chunks(long.select(F.col(key).alias("key"), text.alias("text")))
         joined = long.join(encoded.toDF(key, ids), key).withColumn("token_ids", F.col(ids))
-        return short.union(joined.drop(key, ids))
-
-    def decode(self, ids: Column | str = "token_ids") -> Column:
-        """The bytes that the ids stand for; none for null. A part of a text may not be UTF-8."""
-        return self._decode(ids)
+        return documents.where(~is_long), joined.drop(key, ids)
 
     def _encode_in_chunks(self, texts: DataFrame) -> DataFrame:
         """``(key, ids)`` for each distinct ``(key, text)``."""
         cut = F.posexplode(sliced_udf(self._chunking.cut, "array<string>")("text"))
         chunks = texts.select("key", cut.alias("number", "chunk")).distinct()
         scanned = chunks.select("key", "number", self._scan("chunk").alias("scan"))
-        scanned = stage(scanned.select("key", "number", "scan.*"))
+        scanned = stage(scanned.select("key", "number", "scan.*"), large_rows=True)
         stitched = scanned.join(_seams(scanned), ["key", "number"])
 
         count = F.coalesce("end_piece", F.size("pieces")) - F.col("first_piece")
@@ -119,7 +138,19 @@ class Tokenizer:
             F.min("number").alias("number"), F.array_join(_in_order("text"), "").alias("text")
         )
         parts = parts.union(rests.select("key", "number", self._encode_text("text")))
-        return stage(parts.groupBy("key").agg(F.flatten(_in_order("ids")).alias("ids")))
+        whole = parts.groupBy("key").agg(F.flatten(_in_order("ids")).alias("ids"))
+        return stage(whole, large_rows=True)
+
+
+def _round_trip(vocabulary: Vocabulary, texts: pa.Array, intact: pa.Array) -> pa.StructArray:
+    """Encode and decode. A text that is not ``intact`` has lost stray bytes on its way here."""
+    ids = vocabulary.encode(vocabulary.split(texts))
+    restored = pc.equal(vocabulary.decode(ids), texts.fill_null("").cast(pa.binary()))
+    return as_structs(
+        token_ids=ids,
+        n_tokens=pc.list_value_length(ids).cast(pa.int64()),
+        lossless=pc.and_(restored, intact),
+    )
 
 
 def _seams(scanned: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from passagework.sources.filesystem import Folder, literal
 
 _workspace: ContextVar[ExitStack | None] = ContextVar("workspace", default=None)
 
+_SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 19, "parquet.page.size.row.check.min": 1}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -52,10 +54,14 @@ class Scratch(Folder):
         if owner := _workspace.get():
             owner.push(self)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and return them as a table, with its size known to the planner."""
+    def stage(self, rows: DataFrame, large_rows: bool = False) -> DataFrame:
+        """Compute the rows once and return them as a table, with its size known to the planner.
+
+        A task unpacks thousands of rows at once, whatever their size, unless their row group ends
+        first. ``large_rows``, such as long arrays, are therefore stored in small groups.
+        """
         path = self.path(f"stage-{uuid.uuid4().hex}")
-        rows.write.parquet(path)
+        rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(literal(path))
 
     def close(self) -> None:
@@ -70,6 +76,6 @@ class Scratch(Folder):
         self.close()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Stage rows that the result of an operator keeps reading after the operator has returned."""
-    return Scratch(rows.sparkSession).stage(rows)
+    return Scratch(rows.sparkSession).stage(rows, large_rows)

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from passagework.sources.scratch import Scratch
 from tests.llm.corpora import assert_extras_kept, documents, prose, with_extras
-from tests.support import dicts
+from tests.support import dicts, plan_of
 
 RESULT_NAMES = "score", "rejected", "kept", "removed_words", "size", "copy"
 
@@ -52,3 +52,8 @@ def test_a_corpus_without_text_gives_no_tokens(spark, tmp_path, rows):
     documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert "token_ids" in result.columns and result.isEmpty()
+
+
+def test_encoding_takes_one_python_worker_for_short_texts_and_one_for_long_ones(spark):
+    docs = documents([(1, prose("short", 20)), (2, prose("long", 9000))])
+    assert plan_of(corpus_pipeline.encode_tokens(spark, docs, "")).count("ArrowEvalPython") == 2

@@ -6,6 +6,8 @@ from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 import regex
 import tiktoken
@@ -16,8 +18,9 @@ from passagework.llm import queries
 from passagework.llm.pretokens import SPLIT_PATTERN
 from passagework.llm.tokenizing import Chunking, Tokenizer
 from passagework.llm.vocabulary import Vocabulary
+from passagework.sources.scratch import shared_folder
 from tests.llm.corpora import assert_extras_kept, documents, numbered, prose, with_extras
-from tests.support import dicts, table, tuples
+from tests.support import dicts, frame, table, tuples
 
 PIECES = ["'", "'ll", "l", "s", "re", "the", " ", " ", "  ", "\n", "\xa0", "!", "7", "é", "語", "😀"]
 
@@ -116,3 +119,33 @@ def test_little_text_is_encoded_at_once(spark, library_ids):
     rows = spark.createDataFrame(pa.table({"text": [text] * 200})).repartition(1)
     encoded = Tokenizer(spark, Frugal.read()).encode(rows)
     assert tuples(encoded, "token_ids") == [(library_ids(text),)] * 200
+
+
+def test_pieces_and_ids_of_long_texts_are_read_back_a_few_at_a_time(spark, vocabulary):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    text, folder = prose("long", 10_000), Path(shared_folder(session))
+    earlier = set(folder.rglob("*.parquet"))
+    rows = session.createDataFrame(pa.table({"text": [f"{n} {text}" for n in range(100)]}))
+    assert Tokenizer(session, vocabulary).encode(rows).count() == 100
+    values = [
+        stored.row_group(group).column(column).num_values
+        for stored in map(pq.read_metadata, set(folder.rglob("*.parquet")) - earlier)
+        for group, column in product(range(stored.num_row_groups), range(stored.num_columns))
+    ]
+    assert sum(values) > 2_000_000 and max(values) < 300_000
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(5, 5)])
+def test_only_texts_that_decode_to_their_own_bytes_are_lossless(spark, library_ids, chunking):
+    class Faulty(Vocabulary):
+        def decode(self, ids):
+            return pc.replace_substring(super().decode(ids), "moon", "noon")
+
+    # The text with a stray byte is made up for this test.
+    contents = [None, b"", "the sun, señor".encode(), b"a stray \xff byte", b"the sun and the moon"]
+    rows = frame("doc_id bigint, text binary", list(enumerate(contents)))
+    checked = Tokenizer(spark, Faulty.read(), chunking).encode_checked(rows)
+    assert checked.columns == ["doc_id", "text", "token_ids", "n_tokens", "lossless"]
+    ids = [library_ids(content and content.decode(errors="replace")) for content in contents]
+    assert tuples(checked.drop("text")) == [(n, own, len(own), n < 3) for n, own in enumerate(ids)]
