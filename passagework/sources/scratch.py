@@ -64,6 +64,12 @@ class Scratch(Folder):
         rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(literal(path))
 
+    def stage_by(self, rows: DataFrame, column: str) -> DataFrame:
+        """As ``stage``, in a folder for each value of a column. A filter on it skips the others."""
+        path = self.path(f"stage-{uuid.uuid4().hex}")
+        rows.write.parquet(path, partitionBy=column)
+        return self._spark.read.schema(rows.schema).parquet(literal(path))
+
     def close(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._at(""), True)

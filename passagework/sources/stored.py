@@ -29,6 +29,9 @@ FILE_FORMATS = ("parquet", "orc", "json", "avro")
 
 Change = Callable[[DataFrame], DataFrame]
 
+# The buckets of some keys, and how many each has.
+Touched = Mapping[int, int]
+
 
 class Batch(NamedTuple):
     """Names one delivery of rows, such as a run or a micro-batch."""
@@ -230,6 +233,8 @@ class KeyedTable(StoredTable):
     Rows lie in ``bucket=N`` folders by a hash of ``locality``, a function of the key that should
     agree for keys that change together. An upsert rewrites only the buckets that it touches. The
     first write fixes the number of ``buckets``; by default, the session's shuffle partitions.
+
+    A caller that knows the ``touched`` buckets of its keys may pass them, which saves a scan.
     """
 
     def __init__(
@@ -248,49 +253,66 @@ class KeyedTable(StoredTable):
         self.locality = F.col(key) if locality is None else locality
         self._new_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that have one of these keys."""
-        touched = self._touched(keys)
+    def buckets(self) -> int:
+        return self.notes().get("buckets", self._new_buckets)
+
+    def bucket(self) -> Column:
+        """The bucket in which a row belongs."""
+        return F.pmod(F.xxhash64(self.locality), self.buckets())
+
+    def touched(self, keys: DataFrame) -> Touched:
+        """The buckets of the keys, and how many each has."""
+        return dict(self._placed(keys).groupBy("bucket").count().collect())
+
+    def lookup(
+        self, keys: DataFrame, touched: Touched | None = None, exact: bool = True
+    ) -> DataFrame:
+        """The stored rows that have one of these keys.
+
+        Unless ``exact``, others may come with them, for a caller that joins them to its keys.
+        """
+        touched = self.touched(keys) if touched is None else touched
         stored = self.read_partitions(touched) if self._is_partitioned() else self.read()
         named, _ = self._split(stored, keys, touched)
-        return named.join(keys.select(self._key), self._key, "left_semi")
+        return named.join(keys.select(self._key), self._key, "left_semi") if exact else named
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, touched: Touched | None = None
+    ) -> None:
         """Insert or replace by key. The rows are read several times, so should be staged."""
-        self._change(rows, lambda others: others.unionByName(rows), batch)
+        self._change(rows, lambda others: others.unionByName(rows), batch, touched)
 
     def delete(self, keys: DataFrame) -> None:
         self._change(keys, lambda others: others)
 
-    def _change(self, keys: DataFrame, complete: Change, batch: Batch | None = None) -> None:
+    def _change(
+        self,
+        keys: DataFrame,
+        complete: Change,
+        batch: Batch | None = None,
+        touched: Touched | None = None,
+    ) -> None:
         def change(stored: DataFrame) -> DataFrame:
             named, others = self._split(stored, keys, touched)
             spared = named.join(keys.select(self._key), self._key, "left_anti")
             return complete(others.unionByName(spared))
 
-        touched = self._touched(keys)
+        touched = self.touched(keys) if touched is None else touched
         if self._is_partitioned():
             self.rewrite_partitions(touched, change, batch)
         else:
             # Another job wrote this table without buckets. It has them from now on.
             self.rewrite(change, batch)
 
-    def _touched(self, keys: DataFrame) -> dict[int, int]:
-        """The buckets of the keys, and how many each has."""
-        return dict(self._placed(keys).groupBy("bucket").count().collect())
-
     def _split(
-        self, stored: DataFrame, keys: DataFrame, touched: Mapping[int, int]
+        self, stored: DataFrame, keys: DataFrame, touched: Touched
     ) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and the others, which no join need shuffle."""
         return split_by_keys(stored, keys, [self._key], bloom_words(sum(touched.values())))
 
     def _prepared(self, rows: DataFrame, gather: bool = True) -> DataFrame:
-        self.note(buckets=self._buckets())
+        self.note(buckets=self.buckets())
         return super()._prepared(rows, gather)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(self.locality), self._buckets()))
-
-    def _buckets(self) -> int:
-        return self.notes().get("buckets", self._new_buckets)
+        return rows.withColumn("bucket", self.bucket())

@@ -10,7 +10,7 @@ from passagework.plans.concurrency import together
 from passagework.plans.ingest import IngestSettings, load_files
 from passagework.sources.collection import Collection
 from passagework.sources.scratch import Scratch, stage
-from passagework.sources.stored import Batch, KeyedTable
+from passagework.sources.stored import Batch, KeyedTable, Touched
 from passagework.streaming.batches import Progress, decide_once, for_each_batch
 
 _VERSIONS = "id string, processed_at timestamp, processed_dt string"
@@ -40,36 +40,50 @@ def keep_index_current(
     that lose need no shuffle, and an entry is fetched only to break a tie.
     """
     index, spark = collection.index, collection.spark
+    location = f"{progress.checkpoint}/versions"
     versions = KeyedTable(
-        spark, f"{progress.checkpoint}/versions", _VERSIONS, key="id", locality=index.locality
+        spark, location, _VERSIONS, key="id", locality=index.locality, buckets=index.buckets()
     )
 
-    def not_late(usable: DataFrame) -> DataFrame:
-        """The newest time of each id, unless its ``standing`` version is newer. Null is oldest."""
-        times = stage(usable.groupBy("id").agg(F.max("processed_at").alias("processed_at")))
-        written = versions.lookup(times).join(index.lookup(times), "id", "left_semi")
+    def touched(keys: DataFrame) -> tuple[Touched, Touched]:
+        """The keys' buckets in index and versions. One count serves if the two are cut alike."""
+        in_index, alike = index.touched(keys), versions.buckets() == index.buckets()
+        return in_index, in_index if alike else versions.touched(keys)
+
+    def not_late(times: DataFrame, in_index: Touched, in_versions: Touched) -> DataFrame:
+        """The times that are after their ``standing`` version, or ``tied``. Null is oldest."""
+        entries = index.lookup(times, in_index, exact=False)
+        written = versions.lookup(times, in_versions, exact=False).join(entries, "id", "left_semi")
         standing = written.select("id", F.struct("processed_at", "processed_dt").alias("standing"))
-        newest = F.greatest("processed_at", "standing.processed_at")
-        return times.join(standing, "id", "left").where(F.col("processed_at").eqNullSafe(newest))
+        time, standing_time = F.col("processed_at"), F.col("standing.processed_at")
+        return (
+            times.join(standing, "id", "left")
+            .where(time.eqNullSafe(F.greatest(time, standing_time)))
+            .withColumn("tied", F.col("standing").isNotNull() & time.eqNullSafe(standing_time))
+        )
 
     def winners(rows: DataFrame) -> DataFrame:
         usable = indexable(rows, index.dimension)
-        times = stage(not_late(usable))
-        new = prefilter(usable, times, ["id", "processed_at"], bloom_words(times.count()))
-        same_time = F.col("processed_at").eqNullSafe(F.col("standing.processed_at"))
-        tied = times.where(F.col("standing").isNotNull() & same_time).select("id", "standing.*")
-        newest = newest_per_id(new.unionByName(tied.join(index.lookup(tied), "id")))
+        arrived = stage(usable.groupBy("id").agg(F.max("processed_at").alias("processed_at")))
+        in_index, in_versions = touched(arrived)
+        scratch = Scratch(rows.sparkSession)
+        times = scratch.stage_by(not_late(arrived, in_index, in_versions), "tied")
+        new = prefilter(usable, times, ["id", "processed_at"], bloom_words(sum(in_index.values())))
+        tied = times.where("tied").select("id", "standing.*")
+        newest = newest_per_id(new.unionByName(tied.join(index.lookup(tied, exact=False), "id")))
         # The filter lets a few late records through. Spark would move a semi-join that drops
         # them in front of the window, at the cost of another shuffle.
         return newest.join(times.select("id"), "id")
 
     def store(rows: DataFrame, batch: Batch) -> None:
         newest = decide_once(spark, progress, batch, lambda: winners(rows))
+        times = newest.select("id", "processed_at", "processed_dt")
+        in_index, in_versions = touched(newest)
         rejects = not_indexable(rows, index.dimension)
         together(
             spark,
-            lambda: index.upsert(newest.select(INDEX_COLUMNS), batch),
-            lambda: versions.upsert(newest.select("id", "processed_at", "processed_dt"), batch),
+            lambda: index.upsert(newest.select(INDEX_COLUMNS), batch, in_index),
+            lambda: versions.upsert(times, batch, in_versions),
             lambda: collection.rejected_records.append(rejects, batch),
         )
 

@@ -1,8 +1,10 @@
 """Builders for small inputs, and comparisons of results."""
 
+import json
 import math
 import zlib
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest.mock import patch
@@ -166,5 +168,36 @@ def _comparable(value):
     return value
 
 
+def logged_events(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """Spark's event log of an action, which is written to a new folder."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    settings = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{option}", "false")
+    folder.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    return [json.loads(line) for line in (folder / "events").read_bytes().splitlines()]
+
+
+def by_task(events: list[dict], group: str, counter: str) -> list[int]:
+    """One counter of every task in an event log."""
+    return [event["Task Metrics"][group][counter] for event in events if "Task Metrics" in event]
+
+
+def rows_read(events: list[dict]) -> int:
+    return sum(by_task(events, "Input Metrics", "Records Read"))
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

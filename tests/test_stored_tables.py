@@ -110,6 +110,16 @@ def test_upserts_replace_by_key_and_rewrite_only_their_buckets(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path)), "key") == [*zip("abce")]
 
 
+def test_a_null_key_matches_no_stored_row(spark, tmp_path):
+    schema = "value int, key string"
+    table = KeyedTable(spark, str(tmp_path), schema, key="key")
+    for step, keys in enumerate([[None, "", "a", "b"], [None, "", "a", "a"], []]):
+        table.upsert(frame(schema, [(step, key) for key in keys]))
+    assert tuples(table.read()) == [(0, None), (0, "b"), (1, None), (1, ""), (1, "a"), (1, "a")]
+    found = table.lookup(frame("key string", [(None,), ("b",), ("b",)]))
+    assert tuples(found, "value", "key") == [(0, "b")]
+
+
 def test_a_plain_table_of_another_job_opens_as_an_index(collection):
     frame(schemas.INDEX, [entry("a"), entry("b")]).write.parquet(collection.locations.index)
     assert collection.index.exists() and collection.index.read().count() == 2

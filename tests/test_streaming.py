@@ -23,7 +23,9 @@ from tests.support import (
     entry,
     failing_writes,
     frame,
+    logged_events,
     record,
+    rows_read,
     stored_files,
     stored_lines,
     tuples,
@@ -152,6 +154,40 @@ def test_late_records_lose_without_a_shuffle_of_their_texts(collection, deliver)
     assert_same_rows(collection.index.read(), expected.select(INDEX_COLUMNS))
 
 
+def test_a_batch_does_not_read_its_ids_anew_for_every_step(spark, collection, progress, tmp_path):
+    inbox, count = str(tmp_path / "inbox"), 300
+
+    def catch_up(day: int) -> None:
+        records = [record(number=n, time=at(days=day if n else 0)) for n in range(count)]
+        frame(schemas.LOG, records).write.parquet(inbox, mode="append")
+        stream = spark.readStream.schema(schemas.LOG).parquet(inbox)
+        loading.keep_index_current(stream, progress, collection).awaitTermination()
+
+    catch_up(0)
+    events = logged_events(spark, tmp_path / "events", partial(catch_up, 1))
+    # Each of these has ``count`` rows. The one tied record must not cost whole scans of its own.
+    scans = {"batch": 3, "times": 5, "changes": 7, "index": 4, "versions": 3}
+    assert 0 < rows_read(events) // count <= sum(scans.values())
+
+
+def test_versions_may_have_other_buckets_than_the_index(spark, collection, deliver, progress):
+    StoredTable(spark, f"{progress.checkpoint}/versions").note(buckets=61)
+    job = partial(loading.keep_index_current, collection=collection)
+    for chunk, day in [("first", 0), ("newest", 2), ("late", 1)]:
+        deliver(job, schemas.LOG, [record(name, chunk=chunk, time=at(days=day)) for name in "abc"])
+    assert tuples(collection.index.read(), "chunk") == [("newest",)] * 3
+
+
+def test_repeats_null_ids_and_deleted_entries_in_a_stream(collection, deliver):
+    job = partial(loading.keep_index_current, collection=collection)
+    deliver(job, schemas.LOG, [record(id=None)] * 2)
+    deliver(job, schemas.LOG, [record("a", chunk=None), record("b")] * 2)
+    collection.index.delete(frame(schemas.INDEX, [entry("b")]))
+    deliver(job, schemas.LOG, [record(name, chunk="", time=at(days=-1)) for name in "abab"])
+    assert tuples(collection.index.read(), "metadata.source", "chunk") == [("a", None), ("b", "")]
+    assert tuples(collection.rejected_records.read(), "reason") == [("no_id",)] * 2
+
+
 def test_a_late_record_counts_in_its_own_hour(spark, deliver, tmp_path):
     counts = StoredTable(spark, str(tmp_path / "counts"), schemas.HOURLY_LOADS)
     job = partial(monitoring.count_hourly_loads, counts=counts, dimension=2)
