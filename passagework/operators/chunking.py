@@ -9,6 +9,7 @@ from passagework.functions.paths import base_name, stem
 from passagework.functions.splitting import Splitter
 from passagework.functions.text import strip
 from passagework.operators.extraction import DEFAULT_PARSERS, Parser, parse_files
+from passagework.sources.scratch import Scratch
 
 # Only items with exactly this label are indexed.
 BODY_LABEL = "text"
@@ -101,14 +102,20 @@ def bodies_of(parsed: DataFrame) -> DataFrame:
     )
 
 
-def document_chunks(documents: DataFrame, splitter: Splitter = Splitter()) -> DataFrame:
+def document_chunks(
+    documents: DataFrame, splitter: Splitter = Splitter(), scratch: Scratch | None = None
+) -> DataFrame:
     """Replace each document's array of ``body`` texts by rows of ``chunk_index`` and ``chunk``.
 
     A document that is still one row is numbered without a shuffle. One without chunks keeps a
-    single row, in which both columns are null.
+    single row, in which both columns are null. With a ``scratch`` folder the split documents are
+    staged there, so the result can be read several times without splitting them again.
     """
-    chunks = F.posexplode_outer(splitter.chunks_of_all(F.col("body")))
-    return documents.select(*documents.drop("body").columns, chunks.alias("chunk_index", "chunk"))
+    split = documents.withColumn("body", splitter.chunks_of_all(F.col("body")))
+    if scratch:
+        split = scratch.stage(split)
+    chunks = F.posexplode_outer("body").alias("chunk_index", "chunk")
+    return split.select(*split.drop("body").columns, chunks)
 
 
 def describe(chunks: DataFrame, source: Column | None = None) -> DataFrame:

@@ -80,7 +80,7 @@ def load_files(
     if with_vectors:
         outcomes = scratch.stage(_file_outcomes(bodies, collection, settings))
         return _store(outcomes, collection, settings, batch, one_day)
-    outcomes = _file_outcomes(scratch.stage(bodies), collection, settings)
+    outcomes = _file_outcomes(bodies, collection, settings, scratch)
     return _store(outcomes, collection, settings, batch, one_day).drop("embeddings")
 
 
@@ -222,9 +222,13 @@ def _bodies(files: DataFrame, settings: IngestSettings, scratch: Scratch) -> Dat
 
 
 def _file_outcomes(
-    bodies: DataFrame, collection: Collection, settings: IngestSettings
+    bodies: DataFrame,
+    collection: Collection,
+    settings: IngestSettings,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    return _embedded(chunking.document_chunks(bodies, settings.splitter), collection, settings)
+    chunks = chunking.document_chunks(bodies, settings.splitter, scratch)
+    return _embedded(chunks, collection, settings)
 
 
 def _embedded(chunks: DataFrame, collection: Collection, settings: IngestSettings) -> DataFrame:

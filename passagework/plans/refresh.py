@@ -8,8 +8,9 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.times import as_utc
@@ -17,10 +18,12 @@ from passagework.operators.records import INDEX_COLUMNS, newest_per_id, rejectio
 from passagework.plans.concurrency import together
 from passagework.sources.collection import Collection
 from passagework.sources.scratch import Scratch
-from passagework.sources.stored import Batch, StoredTable
+from passagework.sources.stored import Batch, StoredTable, Touched
 
 logger = logging.getLogger(__name__)
 
+_NO_BUCKET = -1
+
 
 @dataclass(frozen=True)
 class RefreshCounts:
@@ -31,6 +34,14 @@ class RefreshCounts:
     total: int
 
 
+class _Tally(NamedTuple):
+    """The usable records in each bucket of the index, the others, and the newest day of all."""
+
+    touched: Touched
+    rejected: int
+    newest_day: str
+
+
 def refresh(
     log: DataFrame,
     collection: Collection,
@@ -44,15 +55,15 @@ def refresh(
     """
     with Scratch(collection.spark) as scratch:
         newest = scratch.stage(_newest(log, collection))
-        counts, newest_day = _store(
-            newest,
+        tally = _tally(newest, collection, time)
+        counts = _store(
+            tally,
             collection,
-            lambda: _newest_day(newest, time),
-            lambda: collection.index.upsert(_entries(newest), batch),
+            lambda: collection.index.upsert(_entries(newest), batch, tally.touched),
             lambda: collection.snapshot.export(newest.drop("reason"), batch, single_file),
             lambda: collection.rejected_records.replace(_rejects(newest), batch),
         )
-    collection.index.note(newest_day=newest_day)
+    collection.index.note(newest_day=tally.newest_day)
     return counts
 
 
@@ -75,11 +86,12 @@ def refresh_recent(
     with Scratch(collection.spark) as scratch:
         newest = scratch.stage(_newest(recent, collection))
         known = quarantine.read().select(newest.columns)
-        counts, newest_day = _store(
-            newest,
+        tally = _tally(newest, collection, time)
+        (newest_day,) = recent.agg(_newest_day(time)).first()
+        counts = _store(
+            tally,
             collection,
-            lambda: _newest_day(recent, time),
-            lambda: index.upsert(_entries(newest), batch),
+            lambda: index.upsert(_entries(newest), batch, tally.touched),
             lambda: quarantine.append(_rejects(newest).subtract(known), batch),
         )
         if written_ids:
@@ -94,8 +106,8 @@ def rebuild(log: DataFrame, collection: Collection, before: datetime) -> Refresh
     collection.index.note(newest_day="")
     with Scratch(collection.spark) as scratch:
         newest = scratch.stage(_newest(earlier, collection))
-        counts, _ = _store(
-            newest,
+        counts = _store(
+            _tally(newest, collection, before),
             collection,
             lambda: collection.index.replace(_entries(newest)),
             lambda: collection.rejected_records.replace(_rejects(newest)),
@@ -107,12 +119,21 @@ def _newest(log: DataFrame, collection: Collection) -> DataFrame:
     return newest_per_id(log).withColumn("reason", rejection(collection.index.dimension))
 
 
-def _newest_day(taken: DataFrame, time: datetime | None) -> str:
+def _newest_day(time: datetime | None) -> Column:
     """Where the next recent refresh starts. A malformed or future day would hide the real ones."""
     day = F.col("processed_dt")
-    is_date = day.rlike(r"\A\d{4}-\d\d-\d\d\z") & day.try_cast("date").isNotNull()
-    possible = taken.where(is_date & (day <= as_utc(time).date().isoformat()))
-    return possible.agg(F.max(day)).first()[0] or ""
+    possible = day.rlike(r"\A\d{4}-\d\d-\d\d\z") & (day <= as_utc(time).date().isoformat())
+    # Spark would sort the rows of a grouping to find its greatest text, but not for a date.
+    return F.max(F.when(possible, day.try_cast("date"))).cast("string")
+
+
+def _tally(newest: DataFrame, collection: Collection, time: datetime | None) -> _Tally:
+    """All that a refresh needs to know about its records, from one narrow scan."""
+    bucket = F.when(F.col("reason").isNull(), collection.index.bucket()).otherwise(_NO_BUCKET)
+    groups = newest.groupBy(bucket).agg(F.count("*"), _newest_day(time)).collect()
+    touched = {number: records for number, records, _ in groups}
+    rejected = touched.pop(_NO_BUCKET, 0)
+    return _Tally(touched, rejected, max((day for _, _, day in groups if day), default=""))
 
 
 def _entries(newest: DataFrame) -> DataFrame:
@@ -123,12 +144,10 @@ def _rejects(newest: DataFrame) -> DataFrame:
     return newest.where(F.col("reason").isNotNull()).hint("rebalance")
 
 
-def _store(
-    newest: DataFrame, collection: Collection, *actions: Callable[[], object]
-) -> tuple[RefreshCounts, object]:
-    """Run the actions side by side. Returns the counts, and the first action's result."""
-    tally = newest.agg(F.count("*"), F.count("reason")).first
-    (records, rejected), result, *_ = together(collection.spark, tally, *actions)
-    counts = RefreshCounts(records - rejected, rejected, collection.index.read().count())
+def _store(tally: _Tally, collection: Collection, *writes: Callable[[], object]) -> RefreshCounts:
+    """Run the writes side by side, and report the counts."""
+    together(collection.spark, *writes)
+    total = collection.index.read().count()
+    counts = RefreshCounts(sum(tally.touched.values()), tally.rejected, total)
     logger.info("refreshed %s: %s", collection.index.location, counts)
-    return counts, result
+    return counts

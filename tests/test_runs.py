@@ -16,7 +16,7 @@ from passagework.functions.splitting import Splitter
 from passagework.models.embedding import HashingModel
 from passagework.operators.records import METADATA_FIELDS
 from passagework.plans import ingest
-from passagework.plans.refresh import RefreshCounts
+from passagework.plans.refresh import RefreshCounts, refresh
 from passagework.plans.run import RunReport, run
 from passagework.queries import documents, embeddings_sql, index_sql, runs, search_sql, streams
 from passagework.sources.collection import Collection
@@ -31,7 +31,9 @@ from tests.support import (
     dicts,
     failing_writes,
     frame,
+    logged_events,
     record,
+    rows_read,
     run_sql,
     running,
     stored_files,
@@ -195,6 +197,44 @@ def test_a_run_survives_the_loss_of_its_tasks(collection, settings, start):
     assert report == RunReport(3, RefreshCounts(upserted=3, rejected=0, total=3))
 
 
+def test_a_run_splits_each_text_once(settings, start, tmp_path):
+    seen = tmp_path / "split.txt"
+
+    class Watched(Splitter):
+        def split(self, text):
+            with seen.open("a") as lines:
+                lines.write(f"{text}\n")
+            return super().split(text)
+
+    assert start(replace(settings, splitter=Watched()), stop_after="log") == RunReport(3)
+    assert sorted(seen.read_text().split()) == ["moon", "rain", "sun"]
+
+
+def test_a_resumed_run_takes_its_counts_from_one_scan(spark, collection, settings, start, tmp_path):
+    count = 300
+    collection.log.append(frame(schemas.LOG, [record(number=n) for n in range(count)]))
+    start(settings, NOON, stop_after="log")
+    resume = partial(start, settings, NOON, stop_after="index")
+    events = logged_events(spark, tmp_path / "events", resume)
+    scans = ["log", "counts", "snapshot", "filter", "entries", "total"]
+    assert 0 < rows_read(events) // count <= len(scans)
+
+
+def test_a_run_counts_repeated_null_and_misdated_records(collection, settings, start):
+    days = [None, "", "2025-02-30", "2025-3-14", "2025-03-13 ", "2999-01-01"]
+    misdated = [record(number=n, chunk=None, processed_dt=day) for n, day in enumerate(days)]
+    rejected = [record(id=None), record("c.pdf", vector=None, time=at(days=2))]
+    collection.log.append(frame(schemas.LOG, (misdated + rejected) * 2))
+    report = start(settings, at(days=1), stop_after="index")
+    assert report == RunReport(3, RefreshCounts(upserted=9, rejected=2, total=9))
+    assert collection.index.notes()["newest_day"] == "2025-03-11"
+
+    refresh(collection.log.read(), collection, time=at(days=999))
+    assert collection.index.notes()["newest_day"] == "2025-03-12"
+    assert refresh(frame(schemas.LOG, []), collection) == RefreshCounts(0, 0, total=9)
+    assert collection.index.notes()["newest_day"] == ""
+
+
 def test_a_strict_run_logs_nothing_if_a_file_is_rejected(collection, settings, start):
     with pytest.raises(ingest.RejectedDocuments):
         start(replace(settings, strict=True), NOON)
