knn_bulk_exact: let neighbouring tiles share shuffled rows

Symptom: For ten times the rows, the shuffle of an exact bulk search grew from 2.6 to 59.8 MB.
Evidence: Each vector was copied to every tile before the shuffle, so 84,740 vectors became 254,800 rows, and tiles fell unevenly on tasks by their hash.
Fix: Deal squares of four tiles to the tasks in turn, shuffle a vector once for each square, and copy it to the tiles on arrival. Tiles keep their size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 440 -> 545 s, shuffle 2.13 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 193 -> 84 MB; at 6 GB of input CPU 9462 -> 6263 s, shuffle 14.22 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 142 -> 70 s, peak JVM execution memory of a task 419 -> 268 MB; with hot keys, at 1 GB of input CPU 479 -> 406 s, shuffle 2.01 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 159 -> 73 MB.

@@ -30,6 +30,8 @@ MAX_BROADCAST_QUERIES = 32_768
 MAX_BLOCK_VALUES = 1 << 23
 LEAST_TILE_ROWS = 4096
 _TILES_PER_PARTITION = 2
+# A patch is a square of neighbouring tiles, with this many along each side.
+_PATCH_SIDE = 2
 _FIRST_LOOK = 1024
 # A pack is copied to another tile whenever this many queries for each of its entries have come.
 _QUERIES_PER_ENTRY = 2
@@ -75,8 +77,9 @@ def nearest_in_tiles(
     """The hits of every query, where both sides may be large.
 
     Each side of a scope is cut into blocks, and each pair of blocks is a tile that any task can
-    score. A row is shuffled once for each block of the other side. So blocks grow from
-    ``tile_rows`` rows as far as still keeps the cluster busy and a tile within memory.
+    score. A row is shuffled once for each block of the other side or, without a ``scope``, for
+    every second one. So blocks grow from ``tile_rows`` rows as far as still keeps the cluster busy
+    and a tile within memory.
     """
     asked, offered = _scoped(queries, scope), _scoped(entries, scope)
     query_columns, entry_columns = asked.columns, offered.columns
@@ -88,8 +91,9 @@ def nearest_in_tiles(
             entry_rows = tiles.select(entry_columns).filter(pc.invert(tiles["_is_query"]))
             yield from score_block(query_rows, entry_rows, selection)
 
-    dealt = _deal(_both_sides(asked, offered), *_even_blocks(queries.sparkSession, tile_rows))
-    by_tile = dealt.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    blocks = _even_blocks(queries.sparkSession, tile_rows)
+    dealt = _deal(_both_sides(asked, offered), *blocks, in_patches=scope is None)
+    by_tile = dealt.sortWithinPartitions(*_TILE)
     return _merge(by_tile.mapInArrow(score, _hit_schema(asked, offered)), asked, selection)
 
 
@@ -129,7 +133,7 @@ def nearest_in_packs(
     both = _both_sides(
         sent.withColumn("_seen", in_pack), placed.withColumn(SCOPE, pack_of(F.col("_own")))
     )
-    by_tile = _deal(both, *_pack_blocks()).repartition(*_TILE).sortWithinPartitions(*order)
+    by_tile = _deal(both, *_pack_blocks()).sortWithinPartitions(*order)
     return _merge(by_tile.mapInArrow(score, _hit_schema(asked, offered)), asked, selection)
 
 
@@ -183,10 +187,14 @@ def _blocks_in_memory(side: Column) -> Column:
     return F.sum(F.when(side, F.size("vector"))) / MAX_BLOCK_VALUES
 
 
-def _deal(both: DataFrame, of_queries: Column, of_entries: Column) -> DataFrame:
-    """Put each row in one block of its own side, and copy it to each block of the other side.
+def _deal(
+    both: DataFrame, of_queries: Column, of_entries: Column, in_patches: bool = False
+) -> DataFrame:
+    """Put each row in one block of its own side, and send it to each block of the other side.
 
-    The two aggregates say how many blocks each side of a scope has.
+    The two aggregates say how many blocks each side of a scope has. Tiles go to tasks by their
+    hash or, for a single scope, ``in_patches`` that the tasks get in turn. A row is then shuffled
+    once for each patch, and copied to its tiles on arrival.
     """
     is_query = F.col("_is_query")
     keyed = both.withColumn("_key", F.xxhash64(SCOPE))
@@ -197,15 +205,29 @@ def _deal(both: DataFrame, of_queries: Column, of_entries: Column) -> DataFrame:
     large = largest_groups(grids.where(longer_side > 1), longer_side)
     query_blocks = F.greatest("_query_blocks", F.lit(1))
     entry_blocks = F.greatest("_entry_blocks", F.lit(1))
-    copies = F.when(is_query, entry_blocks).otherwise(query_blocks)
-    copy = F.col("_copy")
-    return (
-        keyed.join(large, "_key", "left")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        .withColumn("_query_block", F.when(is_query, F.pmod("_row", query_blocks)).otherwise(copy))
-        .withColumn("_entry_block", F.when(is_query, copy).otherwise(F.pmod("_row", entry_blocks)))
-        .drop("_key", "_row", "_copy", "_query_blocks", "_entry_blocks")
-    )
+    own_block = F.pmod("_row", F.when(is_query, query_blocks).otherwise(entry_blocks))
+    placed = keyed.join(large, "_key", "left").withColumn("_block", own_block)
+    block, copy = F.col("_block"), F.col("_copy")
+    last_copy = F.when(is_query, entry_blocks).otherwise(query_blocks) - 1
+
+    def copied(rows: DataFrame, to_blocks: Column) -> DataFrame:
+        return (
+            rows.withColumn("_copy", F.explode(to_blocks))
+            .withColumn("_query_block", F.when(is_query, block).otherwise(copy))
+            .withColumn("_entry_block", F.when(is_query, copy).otherwise(block))
+        )
+
+    if in_patches:
+        partitions = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        down = F.floor(F.col("_query_block") / _PATCH_SIDE)
+        across = F.floor(F.col("_entry_block") / _PATCH_SIDE)
+        patch = down * F.ceil(entry_blocks / _PATCH_SIDE) + across
+        one_per_patch = copied(placed, F.sequence(F.lit(0), last_copy, F.lit(_PATCH_SIDE)))
+        arrived = one_per_patch.repartitionById(partitions, patch.cast("int"))
+        dealt = copied(arrived, F.sequence(copy, F.least(copy + _PATCH_SIDE - 1, last_copy)))
+    else:
+        dealt = copied(placed, F.sequence(F.lit(0), last_copy)).repartition(*_TILE)
+    return dealt.drop("_key", "_row", "_block", "_copy", "_query_blocks", "_entry_blocks")
 
 
 def _carried(rows: DataFrame) -> StructType:
