knn_bulk_exact: pass over the distances once

Symptom: An exact search does work for every pair of request and entry, and that part outgrows all others.
Evidence: A profile of one tile shows that after the matrix product, all distances were passed over again to add lengths, find a limit, compare with it and list the matches.
Fix: Let the product add the lengths, take the least distance of each strip of entries in one pass, and read only the close strips again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 440 -> 545 s, shuffle 2.13 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 193 -> 84 MB; at 6 GB of input CPU 9462 -> 6263 s, shuffle 14.22 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 142 -> 70 s, peak JVM execution memory of a task 419 -> 268 MB; with hot keys, at 1 GB of input CPU 479 -> 406 s, shuffle 2.01 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 159 -> 73 MB.

@@ -5,6 +5,7 @@ The rest are measured again in double precision, so the result is exact and does
 how Spark cuts the data into blocks.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -55,6 +56,11 @@ class Selection:
         if sum(option is not None for option in (self.radius, self.one_per, self.k_per)) > 1:
             raise ValueError("radius, one_per and k_per exclude each other")
 
+    @property
+    def is_top_k(self) -> bool:
+        """Whether the hits are simply the ``k`` nearest entries."""
+        return self.radius is None and not (self.one_per or self.k_per)
+
 
 def score_block(queries: pa.Table, entries: pa.Table, selection: Selection) -> list[pa.RecordBatch]:
     """The hits within a block: both sides' columns but the vector and scope, and a distance."""
@@ -118,13 +124,12 @@ def _candidates(
     selection: Selection,
 ) -> _Positions:
     """The pairs that may be hits, in portions that keep each query's pairs together."""
-    top_k = selection.radius is None and not (selection.one_per or selection.k_per)
     of_small_scopes = []
     for asked, offered in scopes:
         if len(asked) * len(offered) <= _FEW_PAIRS:
             of_small_scopes.append((np.repeat(asked, len(offered)), np.tile(offered, len(asked))))
             continue
-        if top_k and len(asked) >= _QUERIES_WORTH_THINNING:
+        if selection.is_top_k and len(asked) >= _QUERIES_WORTH_THINNING:
             offered = offered[_first_copies(right[offered], id_ranks[offered], selection.k)]
         offered = offered[np.argsort(groups[offered], kind="stable")]
         for rows, columns in _shortlists(left[asked], right[offered], groups[offered], selection):
@@ -142,6 +147,9 @@ def _shortlists(
     precision = np.float32 if scale < 1e4 else np.float64
     # Covers the error of the product in a distance and in its limit, and the rounding to come.
     slack = 2 * (left.shape[1] + 4) * float(np.finfo(precision).eps) * scale + 2 / 10**DECIMALS
+    if selection.is_top_k:
+        yield from _shortlists_by_strips(left, right, selection, precision, slack)
+        return
     factors, offsets = -2 * right.astype(precision).T, right_lengths.astype(precision)
     for part in slices(len(left), min(len(right), _WIDEST_COST)):
         # A query's own length is the same along its row, so it is left out.
@@ -155,6 +163,30 @@ def _shortlists(
         yield close // len(right) + part.start, close % len(right)
 
 
+def _shortlists_by_strips(
+    left: np.ndarray, right: np.ndarray, selection: Selection, precision: type, slack: float
+) -> _Positions:
+    """The same for the ``k`` nearest, in one pass over the rough distances.
+
+    Entries are dealt to strips in turn. Only a strip whose nearest entry is close is read again.
+    """
+    count, dimension = right.shape
+    strips = min(count, math.isqrt(selection.k * count))
+    depth = math.ceil(count / strips)
+    # Against a column of ones, the product adds each entry's length. Fillers are out of reach.
+    factors = np.zeros((depth * strips, dimension + 1), precision)
+    factors[:count, :-1], factors[:count, -1] = right, squared_lengths(right)
+    factors[count:, -1] = np.finfo(precision).max
+    for part in slices(len(left), min(count, _WIDEST_COST)):
+        asked = np.pad(-2 * left[part].astype(precision), [(0, 0), (0, 1)], constant_values=1)
+        rough = (factors @ asked.T).reshape(depth, strips, len(asked))
+        minima = rough.min(axis=0).T
+        limits = (_limits(minima, np.arange(strips), selection) + slack).astype(precision)
+        rows, close = np.nonzero(minima <= limits)
+        places, found = np.nonzero(rough[:, close, rows] <= limits[rows, 0])
+        yield rows[found] + part.start, places * strips + close[found]
+
+
 def _limits(rough: np.ndarray, sorted_groups: np.ndarray, selection: Selection) -> np.ndarray:
     """For each row or each pair, a rough distance that no hit exceeds."""
     _, starts, groups = np.unique(sorted_groups, return_index=True, return_inverse=True)
